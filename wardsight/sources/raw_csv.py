@@ -1,0 +1,62 @@
+"""The raw layer as CSV files with a header. Writing and reading change no value."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardsight import schemas
+
+# Quotes are doubled inside quotes, backslashes are ordinary and outer white space is part of a value.
+_DIALECT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
+# An empty field is null and a quoted one is the empty text. The reader keeps them apart only if its marker for
+# null is not the empty text, so it gets one made of Unicode noncharacters. Headers are checked against the
+# schema, and a record that doesn't fit it stops the read instead of turning into nulls.
+READ_OPTIONS = _DIALECT | {
+    "nullValue": chr(0xFFFF) + chr(0xFFFE),
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+}
+
+# Values may hold line breaks, so a file can't be split between tasks and must stay small.
+RECORDS_PER_FILE = 500_000
+
+
+@dataclass(frozen=True)
+class RawCsv:
+    """A folder of raw CSV files.
+
+    Attributes:
+        folder: where the files are.
+        plain_export: the files are a hospital's export as it came: the 50 source columns, taken by position
+            however the header spells them. Otherwise they also have the three delivery columns, and all names
+            must match.
+    """
+
+    folder: str
+    plain_export: bool = False
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All files under the declared raw schema, which spares the pass that inference would take."""
+        reader = spark.read.options(**READ_OPTIONS)
+        if self.plain_export:
+            return reader.csv(self.folder, schemas.SOURCE, enforceSchema=True).to(schemas.RAW)
+        return reader.csv(self.folder, schemas.RAW)
+
+
+def export_raw_csv(raw: DataFrame, folder: str) -> RawCsv:
+    """Write raw rows to a new folder. Raw files are never replaced, so an existing folder is refused."""
+    raw = raw.select(schemas.RAW.names)
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        raw = raw.repartition(cores)
+    raw.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    return RawCsv(folder)
