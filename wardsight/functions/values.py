@@ -8,9 +8,9 @@ from pyspark.sql.types import DataType, StringType
 
 from wardsight.settings import ADMISSION_LABELS, NOT_READMITTED, PLACEHOLDER, READMITTED_EARLY, UNKNOWN
 
-# Plain decimal notation between optional spaces; the group is the whole part. A bare cast would also take
-# "1e3", "NaN", "3d" and tabs, and "$" would let a trailing line break through.
-_NUMBER = r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"
+# Plain decimal notation between optional spaces. A bare cast would also take "1e3", "NaN", "3d" and tabs, and
+# "$" would let a trailing line break through.
+_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
 
 def is_number(text: Column | str) -> Column:
@@ -28,7 +28,7 @@ def whole_number(text: Column | str, data_type: DataType | str = "int") -> Colum
 
     The digits are cut rather than the value, so that ids beyond the precision of a double stay exact.
     """
-    return F.regexp_extract(text, _NUMBER, 1).try_cast(data_type)
+    return F.when(is_number(text), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def is_text(rows: DataFrame, name: str) -> bool:

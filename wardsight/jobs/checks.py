@@ -24,11 +24,11 @@ def run_gated_refresh(
 ) -> DataFrame:
     """Check the quality rules and, only if no blocking one fails, replace the curated tables.
 
-    The results are written to ``<curated_folder>/_quality`` either way, and returned or raised in ``CheckFailed``.
+    The results are written to ``<curated_folder>/_reports/quality`` either way, and returned or raised in ``CheckFailed``.
     """
     log = RunLog(encounters.sparkSession, curated_folder, "gated_refresh")
     with log.stage("quality_gate"):
-        report = replace_folder(check_rules(rules, encounters, raw), f"{curated_folder}/_quality")
+        report = replace_folder(check_rules(rules, encounters, raw), f"{curated_folder}/_reports/quality")
         if failed := sorted(row.rule_name for row in configuration_rows(report) if row.status == "fail"):
             raise CheckFailed(f"Curated tables are held back by: {', '.join(failed)}.", report)
     with log.stage("curated_tables") as figures:
@@ -41,12 +41,12 @@ def run_validation(
 ) -> DataFrame:
     """Reconcile the stored curated tables with their input, and log the run as failed if one doesn't pass.
 
-    The results are written to ``<curated_folder>/_validation`` either way, and returned or raised in ``CheckFailed``.
+    The results are written to ``<curated_folder>/_reports/validation`` either way, and returned or raised in ``CheckFailed``.
     """
     spark = encounters.sparkSession
     with (log or RunLog(spark, curated_folder, "validation")).stage("validation"):
         results = validate_tables(read_curated(spark, curated_folder), encounters, raw, settings)
-        report = replace_folder(results, f"{curated_folder}/_validation")
+        report = replace_folder(results, f"{curated_folder}/_reports/validation")
         if failed := sorted(row.table_name for row in configuration_rows(report) if not row.passed):
             raise CheckFailed(f"Curated tables don't match their input: {', '.join(failed)}.", report)
     return report

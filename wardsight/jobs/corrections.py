@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.operators.cleaning import TALLY_SCHEMA, compact_tally, visit_tally
-from wardsight.operators.corrections import (
-    CORRECTED_SCHEMA,
-    effective_corrections,
-    tally_change,
-    uncorrected,
-    winning_corrections,
-)
+from wardsight.operators.corrections import CORRECTED_SCHEMA, effective_corrections, tally_change, uncorrected
 from wardsight.operators.departments import department_scorecard
 from wardsight.operators.joins import KeySet
 from wardsight.schemas import CURATED_TABLES, DEPARTMENT_TABLE, KPI_COLUMNS
@@ -34,13 +28,13 @@ class CorrectedEncounters:
         """Start afresh from uncorrected encounters."""
         self.table.load(uncorrected(encounters))
 
-    def changes_from(self, corrections: DataFrame) -> DataFrame:
-        """The corrections of a batch that would change something. Only their encounters' rows are shuffled."""
-        stored = self.table.read(KeySet(corrections, "encounter_id"))
-        return materialize(effective_corrections(winning_corrections(corrections), stored))
+    def prepare(self, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The corrections of a batch that would change something, and the stored rows of the batch's encounters."""
+        affected = materialize(self.table.read_unresolved(KeySet(corrections, "encounter_id")))
+        return materialize(effective_corrections(corrections, affected)), affected
 
     def apply(self, changes: DataFrame) -> dict:
-        """Commit the result of :meth:`changes_from` at once, and count the ids inserted, updated and withdrawn."""
+        """Commit the changes from :meth:`prepare` at once, and count the ids inserted, updated and withdrawn."""
         withdrawn, was_present = F.col("withdrawn"), F.col("was_present")
         figures = changes.agg(
             F.count_if(~withdrawn & ~was_present).alias("inserted"),
@@ -55,7 +49,8 @@ class CorrectedEncounters:
 
     def merge(self, corrections: DataFrame) -> dict:
         """Apply a batch of corrections, and return the counts, which the table's journal keeps too."""
-        return self.apply(self.changes_from(corrections))
+        changes, _ = self.prepare(corrections)
+        return self.apply(changes)
 
     def read(self) -> DataFrame:
         """The standing encounters. ``correction_id`` is null in rows that were never corrected."""
@@ -96,9 +91,8 @@ class IncrementalDepartments:
 
     def refresh(self, corrections: DataFrame) -> dict:
         """Apply a batch of corrections and publish the department table. A replayed batch publishes nothing."""
-        changes = self.encounters.changes_from(corrections)
-        replaced = self.encounters.table.read(KeySet(changes, "encounter_id"))
-        self._prepare_tally(self._tally().unionByName(tally_change(changes, replaced)))
+        changes, affected = self.encounters.prepare(corrections)
+        self._prepare_tally(self._tally().unionByName(tally_change(changes, affected)))
         counts = self.encounters.apply(changes)
         self._publish()
         return counts

@@ -9,7 +9,7 @@ from wardsight.functions.measures import total
 from wardsight.jobs.run_log import RunLog
 from wardsight.operators.admissions import bucketed_volume, volume_by_label
 from wardsight.operators.cleaning import visit_tally
-from wardsight.operators.cohorts import readmission_by, risk_profile, sum_by_cohort
+from wardsight.operators.cohorts import COHORT_TALLY_SCHEMA, readmission_by, risk_profile, sum_by_cohort
 from wardsight.operators.departments import department_scorecard, stay_by_department
 from wardsight.operators.enrichment import match_layers
 from wardsight.schemas import ADMISSION_TABLE, AGE_TABLE, CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, STAY_TABLE
@@ -21,6 +21,8 @@ from wardsight.sources.workspace import materialize
 OPERATIONS_TABLES = (STAY_TABLE, ADMISSION_TABLE)
 READMISSION_TABLES = (DEPARTMENT_TABLE, RISK_TABLE, AGE_TABLE)
 
+_COHORT_TALLY = "_work/cohort_tally"
+
 
 def read_curated(
     spark: SparkSession, curated_folder: str, names: Iterable[str] = tuple(CURATED_TABLES)
@@ -29,6 +31,11 @@ def read_curated(
     return {name: spark.read.schema(CURATED_TABLES[name]).parquet(f"{curated_folder}/{name}") for name in names}
 
 
+def read_cohort_tally(spark: SparkSession, curated_folder: str) -> DataFrame:
+    """The counts of all cohorts, small ones too, which the readmission job keeps beside its tables."""
+    return spark.read.schema(COHORT_TALLY_SCHEMA).parquet(f"{curated_folder}/{_COHORT_TALLY}").where(F.col("visits") > 0)
+
+
 def write_operations_tables(encounters: DataFrame, curated_folder: str, settings: KpiSettings = DEFAULTS) -> dict:
     """Replace the tables of stay by department and volume by admission type.
 
@@ -53,14 +60,13 @@ def write_readmission_tables(
     Returns the number of input rows, of those without a raw record and of ids that the raw layer repeats. The raw
     layer is read and joined once for all of this; the department table doesn't need it.
     """
-    cohorts = materialize(
-        sum_by_cohort(
-            match_layers(encounters, raw, how="full"),
-            total("visits", F.col("raw_rows").isNull()).alias("unmatched_rows"),
-            F.count_if(F.col("raw_rows") > 1).alias("repeated_raw_ids"),
-        )
+    counts = sum_by_cohort(
+        match_layers(encounters, raw, how="full"),
+        total("visits", F.col("raw_rows").isNull()).alias("unmatched_rows"),
+        F.count_if(F.col("raw_rows") > 1).alias("repeated_raw_ids"),
     )
-    visited = cohorts.where(F.col("visits") > 0)
+    cohorts = replace_folder(counts, f"{curated_folder}/{_COHORT_TALLY}")
+    visited = read_cohort_tally(encounters.sparkSession, curated_folder)
     replace_folder(department_scorecard(visit_tally(encounters), settings), f"{curated_folder}/{DEPARTMENT_TABLE}")
     replace_folder(risk_profile(visited, settings.min_cohort_visits), f"{curated_folder}/{RISK_TABLE}")
     replace_folder(readmission_by(visited, "age"), f"{curated_folder}/{AGE_TABLE}")

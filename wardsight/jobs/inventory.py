@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsight.functions.literals import record_array
 from wardsight.operators.joins import stack
 from wardsight.sources.catalog import Registration, quoted
-from wardsight.sources.tables import literal_array
 
 
 def _describe(spark: SparkSession, layer: str, registration: Registration) -> DataFrame:
     table = spark.table(registration.table)
-    columns = literal_array(
+    columns = record_array(
         ({"name": name, "type": data_type, "is_new": name in registration.added} for name, data_type in table.dtypes),
         "name string, type string, is_new boolean",
     )

@@ -1,9 +1,9 @@
 """Outputs for people: the dashboard's feeds, a report per parameter set, and the follow-up worklist."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.jobs.curated import read_curated
+from wardsight.jobs.curated import read_cohort_tally, read_curated
 from wardsight.operators.cleaning import visit_tally
 from wardsight.operators.cohorts import cohort_tally, readmission_by, risk_profile
 from wardsight.operators.departments import scorecards_by_setting
@@ -18,14 +18,14 @@ def _points(table: DataFrame, category: str, measure: str, *extra: Column | str)
     return table.select(F.col(category).alias("category"), F.col(measure).cast("double").alias("measure_value"), *extra)
 
 
-def publish_feeds(encounters: DataFrame, raw: DataFrame, curated_folder: str, feeds_folder: str) -> DataFrame:
+def publish_feeds(spark: SparkSession, curated_folder: str, feeds_folder: str) -> DataFrame:
     """Replace one folder per dashboard visual, and return all points as stored, with their ``feed``.
 
     Each feed has one row per category, so a dashboard that sums whatever it is given still shows right means and
-    rates. The rate by insulin comes from the encounters, because the stored risk profile lacks the small cohorts.
+    rates. The rate by insulin comes from the stored cohort counts, as the risk profile lacks the small cohorts.
     """
     stays, admissions, departments, ages = read_curated(
-        encounters.sparkSession, curated_folder, (STAY_TABLE, ADMISSION_TABLE, DEPARTMENT_TABLE, AGE_TABLE)
+        spark, curated_folder, (STAY_TABLE, ADMISSION_TABLE, DEPARTMENT_TABLE, AGE_TABLE)
     ).values()
     rate, bubble_size = "readmit_30_day_rate_pct", F.col("total_visits").alias("bubble_size")
     feeds = {
@@ -34,7 +34,7 @@ def publish_feeds(encounters: DataFrame, raw: DataFrame, curated_folder: str, fe
         "visits_by_admission_type": _points(admissions, "admission_type_bucketed", "total_visits"),
         "stay_vs_readmission": _points(departments, "medical_specialty", rate, "avg_los_days", bubble_size),
         "rate_by_age": _points(ages, "age", rate),
-        "rate_by_insulin": _points(readmission_by(cohort_tally(encounters, raw), "insulin"), "insulin", rate),
+        "rate_by_insulin": _points(readmission_by(read_cohort_tally(spark, curated_folder), "insulin"), "insulin", rate),
     }
     return stack(
         replace_folder(points, f"{feeds_folder}/{name}").select(F.lit(name).alias("feed"), "*")

@@ -6,14 +6,17 @@ All of it follows from counts per field, value and fold, which take one pass.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.functions.literals import text_array
 from wardsight.functions.measures import percentage, total
 from wardsight.functions.values import numeric_column, readmitted_early, whole_number
 from wardsight.operators.ordering import with_place
 from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
+from wardsight.sources.tables import spread
 
 CANDIDATE_FIELDS = tuple(name for name in SOURCE_COLUMNS if name != "readmitted")
 
@@ -37,13 +40,13 @@ def _log_loss(visits: Column, readmits: Column, risk: Column) -> Column:
     return -(readmits * F.log2(risk) + (visits - readmits) * F.log2(1 - risk))
 
 
-def _held_out_loss(overall_risk: Column, prior_visits: int) -> Column:
+def _held_out_loss(counts: Sequence[Column], overall_risk: Column, prior_visits: int) -> Column:
     """The loss on a value's visits when each fold is predicted from the others."""
     def fold_loss(visits: Column, readmits: Column) -> Column:
         risk = (F.col("readmits") - readmits + prior_visits * overall_risk) / (F.col("visits") - visits + prior_visits)
         return _log_loss(visits, readmits, risk)
 
-    return sum(fold_loss(F.col(f"visits_{fold}"), F.col(f"readmits_{fold}")) for fold in range(_FOLDS))
+    return sum(fold_loss(others + readmits, readmits) for others, readmits in batched(counts, 2))
 
 
 def rank_fields(raw: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS) -> DataFrame:
@@ -55,28 +58,23 @@ def rank_fields(raw: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS) -> Dat
     """
     outcomes = raw.where(F.col("readmitted").isNotNull())
     overall_risk = F.lit(outcomes.agg((F.count_if(readmitted_early()) + 0.5) / (F.count("*") + 1)).first()[0])
-    in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
+    # One small number per row says both its fold and its outcome, which keeps the work per value low.
+    fold = F.pmod(F.xxhash64(F.coalesce("patient_nbr", "encounter_id")), F.lit(_FOLDS))
+    outcome_code = (2 * fold + readmitted_early().cast("int")).alias("code")
+    levels = spread(outcomes).select(outcome_code, F.array(*(_level(raw, name) for name in fields)).alias("values"))
+    counts = [F.col(f"count_{code}") for code in range(2 * _FOLDS)]
     per_value = (
-        outcomes.select(
-            F.pmod(F.xxhash64(F.coalesce("patient_nbr", "encounter_id")), F.lit(_FOLDS)).alias("fold"),
-            readmitted_early().alias("is_readmitted"),
-            F.array(*(_level(raw, name) for name in fields)).alias("values"),
-        )
-        .select("fold", "is_readmitted", F.posexplode("values").alias("position", "value"))
+        levels.select("code", F.posexplode_outer("values").alias("position", "value"))
         .groupBy("position", "value")
-        .agg(
-            F.count("*").alias("visits"),
-            F.count_if("is_readmitted").alias("readmits"),
-            *(F.count_if(test).alias(f"visits_{fold}") for fold, test in enumerate(in_fold)),
-            *(F.count_if(test & F.col("is_readmitted")).alias(f"readmits_{fold}") for fold, test in enumerate(in_fold)),
-        )
+        .agg(*(F.sum((F.col("code") == code).cast("long")).alias(f"count_{code}") for code in range(2 * _FOLDS)))
+        .withColumns({"visits": sum(counts), "readmits": sum(counts[1::2])})
     )
     quoted = F.struct(percentage("readmits", "visits").alias("rate_pct"), "value")
-    per_field = per_value.groupBy(F.get(F.lit(list(fields)), "position").alias("column_name")).agg(
+    per_field = per_value.groupBy(F.get(text_array(fields), "position").alias("column_name")).agg(
         total("visits").alias("visits"),
         F.count("value").alias("distinct_values"),
         F.sum(_log_loss(F.col("visits"), F.col("readmits"), overall_risk)).alias("blind_loss"),
-        F.least(*(F.sum(_held_out_loss(overall_risk, prior)) for prior in _PRIOR_VISITS)).alias("informed_loss"),
+        F.least(*(F.sum(_held_out_loss(counts, overall_risk, prior)) for prior in _PRIOR_VISITS)).alias("informed_loss"),
         F.max(F.when(F.col("visits") >= _MIN_VISITS_TO_QUOTE, quoted)).alias("riskiest"),
     )
     saved = F.col("blind_loss") - F.col("informed_loss")

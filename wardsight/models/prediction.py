@@ -6,7 +6,7 @@ model is fixed, and a department that it has never seen is simply one that it kn
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -36,7 +36,7 @@ _COUNT_CAPS = {
 }
 _RISK_CAPS = _COUNT_CAPS | {"stay_days": LONGEST_STAY}
 _CATEGORIES = ["medical_specialty", *CODE_COLUMNS, "age", "insulin"]
-_HASH_BUCKETS = 2**14
+_HASH_BUCKETS = 2048
 
 
 def model_inputs(encounters: DataFrame, raw: DataFrame) -> DataFrame:
@@ -77,19 +77,24 @@ def _train(
     if size == 0:
         examples = literal_rows(examples.sparkSession, ({"label": label} for label in label_range), examples.schema)
     numeric = _numeric_features(caps)
-    stages = [
+    preparation = [
         FeatureHasher(inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="hashed", numFeatures=_HASH_BUCKETS),
         VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features"),
-        estimator.setRegParam(shrinkage / max(size, 1)).setStandardization(False).setMaxIter(50).setTol(1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumns(numeric))
+    vectors = PipelineModel(preparation).transform(examples.withColumns(numeric)).select("features", "label").persist()
+    try:
+        fitted = estimator.setRegParam(shrinkage / max(size, 1)).setStandardization(False).fit(vectors)
+    finally:
+        vectors.unpersist()
+    return PipelineModel([*preparation, fitted])
 
 
 def train_risk_model(inputs: DataFrame) -> PipelineModel:
     """Learn 30-day readmission from the :func:`model_inputs` that have an outcome and aren't held out."""
     examples = inputs.where(~F.col("held_out") & F.col("readmitted_30").isNotNull())
     labelled = examples.withColumn("label", F.col("readmitted_30").cast("double"))
-    return _train(labelled, _RISK_CAPS, LogisticRegression(family="binomial"), shrinkage=20.0, label_range=(0, 1))
+    estimator = LogisticRegression(family="binomial", maxIter=20)
+    return _train(labelled, _RISK_CAPS, estimator, shrinkage=20.0, label_range=(0, 1))
 
 
 def predict_risk(model: PipelineModel, inputs: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def _has_usable_stay() -> Column:
 def train_stay_model(inputs: DataFrame) -> PipelineModel:
     """Learn the stay from the :func:`model_inputs` that have a plausible one and aren't held out."""
     labelled = inputs.where(~F.col("held_out") & _has_usable_stay()).withColumn("label", F.col("stay_days"))
-    estimator = LinearRegression(solver="l-bfgs")
+    estimator = LinearRegression(solver="normal")
     return _train(labelled, _COUNT_CAPS, estimator, shrinkage=10.0, label_range=(SHORTEST_STAY, LONGEST_STAY))
 
 

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from wardsight.functions.measures import rate_pct, total
 from wardsight.operators.enrichment import match_layers
+from wardsight.schemas import struct_of
 from wardsight.settings import CHANGED_INSULIN, DEFAULTS, NO_INSULIN
 
 COHORT_KEYS = ("age", "insulin")
 _COUNTS = ("visits", "readmit_30_day_count", "any_readmit_count")
+COHORT_TALLY_SCHEMA = struct_of(**dict.fromkeys(COHORT_KEYS, StringType()), **dict.fromkeys(_COUNTS, LongType()))
 
 
 def sum_by_cohort(counts: DataFrame, *extra: Column) -> DataFrame:

@@ -21,29 +21,53 @@ def uncorrected(encounters: DataFrame) -> DataFrame:
     return encounters.select("encounter_id", *KPI_COLUMNS, F.lit(False).alias("withdrawn")).to(CORRECTED_SCHEMA)
 
 
+def _correction() -> Column:
+    """A correction as one value that orders by precedence; null for a row that was never corrected."""
+    return F.when(F.col("correction_id").isNotNull(), F.struct("changed_at", "correction_id", "withdrawn", *KPI_COLUMNS))
+
+
 def winning_corrections(corrections: DataFrame, *extra: Column) -> DataFrame:
     """Per encounter, the correction that counts, and any extra aggregates over all of its corrections."""
-    winner = F.max(F.struct("changed_at", "correction_id", "withdrawn", *KPI_COLUMNS))
-    return corrections.groupBy("encounter_id").agg(winner.alias("winner"), *extra).select("*", "winner.*").drop("winner")
+    winners = corrections.groupBy("encounter_id").agg(F.max(_correction()).alias("winner"), *extra)
+    return winners.select("*", "winner.*").drop("winner")
 
 
-def effective_corrections(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winners that are newer than what is stored, with ``was_present`` if they replace a standing encounter."""
-    precedence = F.struct("changed_at", "correction_id")
-    before = stored.groupBy("encounter_id").agg(
-        F.max(F.when(F.col("correction_id").isNotNull(), precedence)).alias("applied"),
-        F.bool_or(~F.col("withdrawn")).alias("was_present"),
-    )
+def effective_corrections(corrections: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per encounter, the winning correction if it is newer than all of the encounter's stored rows.
+
+    ``replaces`` is the id of the correction in force so far, if any, and ``was_present`` says whether the encounter
+    was stored and not withdrawn. The stored rows may include superseded ones.
+    """
+    is_stored, applied = F.col("is_stored"), F.col("applied")
     return (
-        winners.join(before.hint("merge"), "encounter_id", "left")
-        .where(F.col("applied").isNull() | (precedence > F.col("applied")))
-        .select(*CORRECTED_COLUMNS, F.col("was_present").eqNullSafe(True).alias("was_present"))
+        corrections.select(*CORRECTED_COLUMNS, F.lit(False).alias("is_stored"))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy("encounter_id")
+        .agg(
+            F.max(_correction()).alias("winner"),
+            F.max(F.when(is_stored, _correction())).alias("applied"),
+            F.bool_or(is_stored).alias("is_stored"),
+        )
+        .where(~applied["correction_id"].eqNullSafe(F.col("winner.correction_id")))
+        .select(
+            "encounter_id",
+            "winner.*",
+            applied["correction_id"].alias("replaces"),
+            F.coalesce(~applied["withdrawn"], is_stored).alias("was_present"),
+        )
     )
 
 
-def tally_change(effective: DataFrame, replaced: DataFrame) -> DataFrame:
-    """What corrections add to a visit tally: their own visits, less those of the stored rows that they replace."""
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where(~F.col("withdrawn")).select(*KPI_COLUMNS, F.lit(sign).alias("sign"))
-
-    return visit_tally(signed(effective, 1).unionByName(signed(replaced, -1)), weight=F.col("sign"))
+def tally_change(effective: DataFrame, stored: DataFrame) -> DataFrame:
+    """What :func:`effective_corrections` add to a visit tally: their own visits, less those that they replace."""
+    is_visit = ~F.col("withdrawn")
+    gained = effective.where(is_visit).select(*KPI_COLUMNS, F.lit(1).alias("change"))
+    lost = (
+        stored.where(is_visit)
+        .groupBy("encounter_id", "correction_id", *KPI_COLUMNS)
+        .agg((-F.count("*")).alias("change"))
+        .join(effective.select("encounter_id", "replaces").hint("merge"), "encounter_id")
+        .where(F.col("correction_id").eqNullSafe(F.col("replaces")))
+        .select(gained.columns)
+    )
+    return visit_tally(gained.unionByName(lost), weight=F.col("change"))

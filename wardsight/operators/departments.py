@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions import measures
+from wardsight.functions.literals import record_array
 from wardsight.functions.values import readmitted_at_all, readmitted_early
 from wardsight.settings import DEFAULTS, UNKNOWN, KpiSettings
-from wardsight.sources.tables import configuration_rows, literal_array
+from wardsight.sources.tables import configuration_rows
 from wardsight.sources.workspace import materialize
 
 
@@ -61,7 +62,7 @@ def scorecards_by_setting(tally: DataFrame, settings_table: DataFrame) -> DataFr
 
     The encounters are aggregated once. Each setting then picks its own departments and scales over those alone.
     """
-    settings = literal_array((row.asDict() for row in configuration_rows(settings_table)), settings_table.schema)
+    settings = record_array((row.asDict() for row in configuration_rows(settings_table)), settings_table.schema)
     stay, rate, visits = F.col("avg_los_days"), F.col("readmit_30_day_rate_pct"), F.col("total_visits")
     scored = (
         materialize(department_figures(tally, min_visits=0))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.sketches import frequent_values
+from wardsight.session import shuffle_partitions
 from wardsight.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -19,31 +20,30 @@ HOT_KEY_SHARE = 0.001
 HOT_KEY_MIN_ROWS = 10_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task. There can't be more than 2 / ``HOT_KEY_SHARE`` of them."""
-    frequent = frequent_values(rows, [key], HOT_KEY_SHARE).where(F.col("approx_count") >= HOT_KEY_MIN_ROWS)
-    return sorted(row.value for row in frequent.collect())
+    """The keys, possibly null, with too many rows for one task. There are at most 2 / ``HOT_KEY_SHARE`` of them."""
+    frequent = frequent_values(rows.select(key), HOT_KEY_SHARE).where(F.col("approx_count") >= HOT_KEY_MIN_ROWS)
+    return [row.value for row in frequent.collect()]
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows to a table of any size that holds each key once; ``how`` is left, inner, semi or anti.
 
-    Rows with a hot or null key are salted with the number of the partition they come from, so they stay as spread
-    out as they were, identical copies too, and a repeated task sends them the same way. Only the table's rows
-    for hot keys are multiplied.
+    Hot keys are found first, from the key column alone. Their rows are salted with the number of the partition they
+    come from, so they stay as spread out as they were, identical copies too, and a repeated task sends them the
+    same way. Only the table's rows for hot keys are multiplied.
     """
-    salts = shuffle_partitions(rows)
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(table.hint("merge"), key, how)
+    salts = shuffle_partitions(rows.sparkSession)
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     partners = table.withColumn("_salt", every_salt).hint("merge")
     return rows.withColumn("_salt", salt).join(partners, [key, "_salt"], how).drop("_salt")

@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from wardsight.operators.joins import hot_keys, shuffle_partitions
+from wardsight.functions.literals import literal_array
+from wardsight.operators.joins import hot_keys
+from wardsight.session import shuffle_partitions
 from wardsight.sources.workspace import materialize
 
 
@@ -26,7 +29,7 @@ def with_place(rows: DataFrame, *order: Column) -> DataFrame:
     for index, first_serial, size in slices:
         shifts[index] = next_place - first_serial
         next_place += size
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
+    shift = F.get(literal_array(shifts, LongType()), "_slice")
     return ordered.select(*rows.columns, (F.col("_serial") + shift).cast("int").alias("place"))
 
 
@@ -56,7 +59,7 @@ def with_running_total(rows: DataFrame, group: str, order: str, weight: str) ->
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows form one sequence per ``key``, ordered by the numeric column ``order``.
+    """Rows form one sequence per non-null ``key``, ordered by the numeric column ``order``.
 
     The sequences of the ``hot`` keys are processed in slices, which meet at the values in ``cuts``.
     """
@@ -69,10 +72,10 @@ class Sequences:
     @classmethod
     def balanced_for(cls, rows: DataFrame, key: str, order: str) -> "Sequences":
         """Find the hot keys of a table and cut their rows into slices of similar size."""
-        hot = hot_keys(rows, key)
+        hot = [value for value in hot_keys(rows, key) if value is not None]
         if not hot:
             return cls(key, order)
-        slices = max(shuffle_partitions(rows), 2)
+        slices = max(shuffle_partitions(rows.sparkSession), 2)
         ranks = [index / slices for index in range(1, slices)]
         cuts = rows.where(F.col(key).isin(hot)).approxQuantile(order, ranks, 0.25 / slices)
         return cls(key, order, hot, sorted(set(cuts)))

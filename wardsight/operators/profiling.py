@@ -6,12 +6,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardsight.functions.literals import text_array
 from wardsight.functions.measures import total
 from wardsight.functions.values import is_blank, is_missing, is_text, numeric_column, record_digest
 from wardsight.operators.joins import KeySet
 from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
 from wardsight.settings import PLACEHOLDER
-from wardsight.sources.tables import literal_rows
+from wardsight.sources.tables import literal_rows, spread
 
 NUMERIC_COLUMNS = ("time_in_hospital", *CODE_COLUMNS, *COUNT_COLUMNS)
 
@@ -23,7 +24,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         rows.selectExpr(f"posexplode(array({texts})) AS (position, value_text)")
         .groupBy("position", "value_text")
         .agg(F.count("*").alias("value_count"))
-        .select(F.get(F.lit(list(columns)), "position").alias("column_name"), "value_text", "value_count")
+        .select(F.get(text_array(columns), "position").alias("column_name"), "value_text", "value_count")
     )
 
 
@@ -122,7 +123,7 @@ def numeric_ranges(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
             F.stddev_samp(value).alias("stddev_value"),
         )
     )
-    return ranges.select(F.get(F.lit(list(columns)), "position").alias("column_name"), *ranges.columns[1:])
+    return ranges.select(F.get(text_array(columns), "position").alias("column_name"), *ranges.columns[1:])
 
 
 def correlations(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -138,13 +139,14 @@ def correlations(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        values.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
+        spread(values)
+        .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
         .unionByName(no_values)
         .groupBy("pair")
         .agg(F.count("x").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
         .select(
-            F.get(F.lit([names[a] for a, _ in pairs]), "pair").alias("column_a"),
-            F.get(F.lit([names[b] for _, b in pairs]), "pair").alias("column_b"),
+            F.get(text_array(names[a] for a, _ in pairs), "pair").alias("column_a"),
+            F.get(text_array(names[b] for _, b in pairs), "pair").alias("column_b"),
             "pair_count",
             "correlation",
         )

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.functions.literals import text_array
 from wardsight.functions.measures import total
 from wardsight.functions.periods import period_start
 from wardsight.functions.values import department, numeric_column
+from wardsight.sources.tables import literal_rows
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 HLL_LOG_REGISTERS = 14
@@ -17,22 +19,19 @@ KLL_SIZE = 4000
 _MERGE_GROUPS = 256
 
 
-def _summarise(rows: DataFrame, columns: Sequence[str], build: str, merge: str) -> DataFrame:
+def _summarise(rows: DataFrame, build: str, merge: str) -> DataFrame:
     """One row per column: ``column_name``, ``total_rows``, ``filled_count`` and the column's ``sketch``.
 
-    ``build`` and ``merge`` are SQL aggregates with ``{0}`` for their argument. The tasks' sketches are merged in
+    ``build`` and ``merge`` are SQL aggregates with ``{}`` for their argument. The tasks' sketches are merged in
     two steps, since a plain global aggregate would send all of them to one task.
     """
-    indexes = range(len(columns))
-    groups = rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
-        F.count("*").alias("total_rows"),
-        *(F.expr(f"count(`{columns[i]}`) AS filled_{i}") for i in indexes),
-        *(F.expr(f"{build.format(f'`{columns[i]}`')} AS sketch_{i}") for i in indexes),
-    )
-    per_column = ", ".join(f"struct(filled_{i} AS filled_count, sketch_{i} AS sketch)" for i in indexes)
+    parts = (f"struct(count(`{name}`) AS filled_count, {build.format(f'`{name}`')} AS sketch)" for name in rows.columns)
     return (
-        groups.selectExpr("total_rows", f"posexplode(array({per_column})) AS (position, part)")
-        .groupBy(F.get(F.lit(list(columns)), "position").alias("column_name"))
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("total_rows"), F.expr(f"array({', '.join(parts)})").alias("parts"))
+        .select("total_rows", F.posexplode("parts").alias("position", "part"))
+        .groupBy(F.get(text_array(rows.columns), "position").alias("column_name"))
         .agg(
             F.sum("total_rows").alias("total_rows"),
             F.sum("part.filled_count").alias("filled_count"),
@@ -43,17 +42,17 @@ def _summarise(rows: DataFrame, columns: Sequence[str], build: str, merge: str)
 
 def _for_every_column(summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the rows that an empty table leaves out."""
-    names = summaries.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = literal_rows(summaries.sparkSession, ({"column_name": name} for name in columns), "column_name string")
     return names.join(summaries, "column_name", "left").fillna(0, ["filled_count"])
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the number of different ones."""
     # The sketch skips empty texts, so it is fed hashes.
-    build = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {HLL_LOG_REGISTERS})"
-    summaries = _for_every_column(_summarise(rows, columns, build, "hll_union_agg({0})"), columns)
+    hashes = rows.selectExpr(*(f"nvl2(`{name}`, xxhash64(`{name}`), NULL) AS `{name}`" for name in columns))
+    summaries = _summarise(hashes, f"hll_sketch_agg({{}}, {HLL_LOG_REGISTERS})", "hll_union_agg({})")
     estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
-    return summaries.select("column_name", "filled_count", estimate.alias("approx_distinct"))
+    return _for_every_column(summaries, columns).select("column_name", "filled_count", estimate.alias("approx_distinct"))
 
 
 def percentile_estimates(
@@ -62,7 +61,7 @@ def percentile_estimates(
     """Per column and percentile rank, one of the column's numbers that lies very near that rank."""
     numbers = rows.select(*(numeric_column(rows, name).alias(name) for name in columns))
     summaries = _summarise(
-        numbers, columns, f"kll_sketch_agg_double({{0}}, {KLL_SIZE})", f"kll_merge_agg_double({{0}}, {KLL_SIZE})"
+        numbers, f"kll_sketch_agg_double({{}}, {KLL_SIZE})", f"kll_merge_agg_double({{}}, {KLL_SIZE})"
     )
     quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([rank / 100 for rank in ranks]))
     return (
@@ -78,19 +77,19 @@ def percentile_estimates(
     )
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """``column_name``, ``value`` and ``approx_count`` of frequent non-null values in columns of one type.
+def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:
+    """``column_name``, ``value`` and ``approx_count`` of the frequent values, null too, of columns of one type.
 
     Every value in ``min_share`` of the rows is found, and none in less than half of that. Both are certain: the
     frequent-items sketch errs by at most 3.5 / capacity of the rows, here under a quarter of ``min_share``.
     """
     capacity = math.ceil(16 / min_share)
     summaries = _summarise(
-        rows, columns, f"approx_top_k_accumulate({{0}}, {capacity})", f"approx_top_k_combine({{0}}, {capacity})"
+        rows, f"approx_top_k_accumulate({{}}, {capacity})", f"approx_top_k_combine({{}}, {capacity})"
     )
     return (
         summaries.selectExpr("column_name", "total_rows", f"inline(approx_top_k_estimate(sketch, {capacity}))")
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_rows") * (0.75 * min_share)))
+        .where(F.col("count") >= F.col("total_rows") * (0.75 * min_share))
         .select("column_name", F.col("item").alias("value"), F.col("count").alias("approx_count"))
     )
 

@@ -8,9 +8,11 @@ from pyspark.sql.types import StringType, StructType
 
 from wardsight import schemas
 from wardsight.functions.csv_fields import field_at, split_fields
+from wardsight.functions.literals import text_array
 from wardsight.functions.measures import total
 from wardsight.functions.values import is_number, whole_number
 from wardsight.operators.joins import fits_broadcast, lookup, stack
+from wardsight.sources.tables import spread
 from wardsight.sources.workspace import materialize
 
 LOADED, BAD_ID, MALFORMED = "loaded", "bad_id", "malformed"
@@ -35,7 +37,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMN
     has no usable encounter id, and otherwise ``loaded``. ``positions`` says where ``columns`` are in its
     ``fields``. Headers are reduced to those positions, so their size is fixed whatever a file holds.
     """
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int"))
+    positions = F.transform(text_array(columns), lambda name: F.array_position("names", name).cast("int"))
     layouts = materialize(
         _headers(lines).select(
             "upload_id",
@@ -44,7 +46,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMN
             positions.alias("positions"),
         )
     )
-    records = lines.where(~_is_header())
+    records = spread(lines.where(~_is_header()))
     if fits_broadcast(layouts, row_bytes=64 + 4 * len(columns)):
         records = records.join(F.broadcast(layouts), "upload_id", "left")
     else:
@@ -61,11 +63,11 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMN
 
 def loaded_records(parsed: DataFrame, schema: StructType = schemas.SOURCE) -> DataFrame:
     """The loaded lines under the schema that they were parsed for. Empty, absent and unreadable fields are null."""
-    positions, fields = F.col("positions"), F.col("fields")
-    texts = parsed.where(F.col("status") == LOADED).select(
-        "upload_id",
-        "line_no",
-        *(field_at(fields, positions[index]).alias(name) for index, name in enumerate(schema.names)),
+    in_schema_order = F.transform("positions", lambda position: field_at(F.col("fields"), position))
+    texts = (
+        parsed.where(F.col("status") == LOADED)
+        .withColumn("texts", in_schema_order)
+        .selectExpr("upload_id", "line_no", *(f"get(texts, {index}) AS {name}" for index, name in enumerate(schema.names)))
     )
     numeric = (field for field in schema if not isinstance(field.dataType, StringType))
     return texts.withColumns({field.name: whole_number(field.name, field.dataType) for field in numeric})
@@ -78,10 +80,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _type_width(value: Column) -> Column:
     """The index of the narrowest type that holds the value; null for an empty field."""
-    # A failing cast is slow, so only numbers too long to be sure of are cast.
+    # Patterns and casts are slow, so the first character and the length decide wherever they can.
     return (
         F.when(value == "", None)
-        .when(~is_number(value), _TYPES_BY_WIDTH.index("string"))
+        .when((F.ascii(value) > ord("9")) | ~is_number(value), _TYPES_BY_WIDTH.index("string"))
         .when(value.contains("."), _TYPES_BY_WIDTH.index("double"))
         .when((F.length(value) < 10) | value.try_cast("int").isNotNull(), _TYPES_BY_WIDTH.index("int"))
         .when(value.try_cast("long").isNotNull(), _TYPES_BY_WIDTH.index("bigint"))
@@ -111,7 +113,7 @@ def column_types(lines: DataFrame) -> DataFrame:
         .select("*", F.explode(F.array_distinct("names")).alias("column_name"))
         .select("upload_id", "column_name", (F.array_position("names", F.col("column_name")) - 1).cast("int").alias("index"))
     )
-    inferred = F.coalesce(F.get(F.lit(list(_TYPES_BY_WIDTH)), F.max("type_width")), F.lit("string"))
+    inferred = F.coalesce(F.get(text_array(_TYPES_BY_WIDTH), F.max("type_width")), F.lit("string"))
     return (
         per_position.join(first_names.hint("merge"), ["upload_id", "index"])
         .groupBy("column_name")
@@ -130,7 +132,7 @@ def header_changes(lines: DataFrame, expected_names: Sequence[str]) -> DataFrame
     A column has moved if its rank among the shared names differs, so adding or dropping others moves nothing. An
     upload without a readable header is missing every column.
     """
-    expected, found, name = F.lit(list(expected_names)), F.col("found"), F.col("column_name")
+    expected, found, name = text_array(expected_names), F.col("found"), F.col("column_name")
 
     def position_in(names: Column) -> Column:
         return F.nullif(F.array_position(names, name), F.lit(0)).cast("int")

@@ -125,10 +125,9 @@ VALIDATE_CURATED_OUTPUTS_SQL = WITH_CURATED_TABLES + sql.union_all(
 
 def publish_dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated tables and publish the six dashboard feeds; one row per point."""
-    encounters, raw = read_layers(spark, data_dir)
     folder = work_folder(spark, "dashboard")
-    curated.write_curated_tables(encounters, raw, f"{folder}/curated")
-    return publish_feeds(encounters, raw, f"{folder}/curated", f"{folder}/feeds")
+    curated.write_curated_tables(*read_layers(spark, data_dir), f"{folder}/curated")
+    return publish_feeds(spark, f"{folder}/curated", f"{folder}/feeds")
 
 
 PUBLISH_DASHBOARD_FEEDS_SQL = f"""{WITH_CURATED_TABLES}

@@ -135,7 +135,8 @@ def approx_numeric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill a hundredth or more of a high-cardinality column."""
     texts = _raw(spark, data_dir).select([F.col(name).cast("string") for name in HIGH_CARDINALITY_COLUMNS])
-    return sketches.frequent_values(texts, texts.columns, min_share=0.01).withColumnRenamed("value", "value_text")
+    frequent = sketches.frequent_values(texts, min_share=0.01)
+    return frequent.where(F.col("value").isNotNull()).withColumnRenamed("value", "value_text")
 
 
 def approx_patients_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

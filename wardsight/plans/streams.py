@@ -1,12 +1,13 @@
 """The streaming jobs, run over a replay of the stored tables: several batches, with a restart after each."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.plans import sql_parts as sql
 from wardsight.plans.kpis import READMISSION_RISK_PROFILE_SQL
-from wardsight.schemas import CLEANED_COLUMNS, KPI_COLUMNS
+from wardsight.schemas import CLEANED_COLUMNS, KPI_COLUMNS, RAW
 from wardsight.sources.tables import read_input, read_layers
 from wardsight.sources.workspace import work_folder
 from wardsight.streaming.alerts import watch_uploads
@@ -16,10 +17,16 @@ from wardsight.streaming.curated import refresh_departments, refresh_risk_profil
 from wardsight.streaming.replay import replay
 
 
+def _replay_raw[Result](spark: SparkSession, data_dir: str, job: Callable[..., Result], columns: Sequence[str]) -> Result:
+    """Replay the raw table, in order of arrival, with the columns that the job reads."""
+    raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, job.__name__)
+    needed = [name for name in raw.columns if name in columns or name == "landed_at"]
+    return replay(raw.select(needed), "landed_at", folder, partial(job, output_folder=folder))
+
+
 def stream_reprocess_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department table, refreshed whenever raw files arrive."""
-    raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "department-stream")
-    return replay(raw, "landed_at", folder, partial(refresh_departments, output_folder=folder)).read()
+    return _replay_raw(spark, data_dir, refresh_departments, KPI_COLUMNS).read()
 
 
 STREAM_REPROCESS_ON_ARRIVAL_SQL = sql.scorecard("raw_encounters")
@@ -28,7 +35,8 @@ STREAM_REPROCESS_ON_ARRIVAL_SQL = sql.scorecard("raw_encounters")
 def stream_enriched_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk profile, refreshed whenever cleaned records arrive."""
     (encounters, raw), folder = read_layers(spark, data_dir), work_folder(spark, "risk-stream")
-    return replay(encounters, "encounter_id", folder, partial(refresh_risk_profile, raw=raw, output_folder=folder)).read()
+    job = partial(refresh_risk_profile, raw=raw, output_folder=folder)
+    return replay(encounters.select("encounter_id", "readmitted"), "encounter_id", folder, job).read()
 
 
 STREAM_ENRICHED_RISK_PROFILE_SQL = READMISSION_RISK_PROFILE_SQL
@@ -36,8 +44,7 @@ STREAM_ENRICHED_RISK_PROFILE_SQL = READMISSION_RISK_PROFILE_SQL
 
 def stream_weekly_admission_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly visits per admission type, with late records counted in the week of their discharge."""
-    raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "weekly-stream")
-    weeks, _ = replay(raw, "landed_at", folder, partial(refresh_weekly_volume, output_folder=folder))
+    weeks, _ = _replay_raw(spark, data_dir, refresh_weekly_volume, RAW.names)
     return weeks.read()
 
 
@@ -52,8 +59,7 @@ FROM raw_encounters WHERE discharged_at IS NOT NULL GROUP BY 1, 2
 
 def stream_cleaned_layer_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer, built by appending each arriving record that wasn't delivered before."""
-    raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "cleaned-stream")
-    return replay(raw, "landed_at", folder, partial(append_new_records, output_folder=folder)).read()
+    return _replay_raw(spark, data_dir, append_new_records, CLEANED_COLUMNS).read()
 
 
 STREAM_CLEANED_LAYER_ONCE_SQL = f"SELECT DISTINCT {', '.join(CLEANED_COLUMNS)} FROM raw_encounters"
@@ -92,8 +98,7 @@ QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY changed_at DESC, c
 
 def stream_upload_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open alerts on uploads that have lost a KPI column."""
-    raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "alert-stream")
-    return replay(raw, "landed_at", folder, partial(watch_uploads, output_folder=folder)).read()
+    return _replay_raw(spark, data_dir, watch_uploads, ("upload_id", *KPI_COLUMNS)).read()
 
 
 STREAM_UPLOAD_QUALITY_ALERTS_SQL = f"""

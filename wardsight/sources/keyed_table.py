@@ -31,9 +31,9 @@ class KeyedTable:
         """The record of every load and upsert, oldest first."""
         return self._journal.records()
 
-    def _layout(self) -> tuple[str | None, list[str]]:
+    def _layout(self) -> tuple[list[str], list[str]]:
         commits = self.commits()
-        return (commits[-1]["base"], commits[-1]["changes"]) if commits else (None, [])
+        return (commits[-1]["base"], commits[-1]["changes"]) if commits else ([], [])
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"commit={len(self.commits())}/write={uuid.uuid4().hex}"
@@ -42,7 +42,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame, **details) -> None:
         """Make the rows the table's whole content. Their keys may repeat or be null."""
-        self._journal.append(name=None, base=self._write(rows), changes=[], **details)
+        self._journal.append(name=None, base=[self._write(rows)], changes=[], **details)
 
     def upsert(self, changed: DataFrame, name: str | None = None, **details) -> None:
         """Insert or replace rows, one per non-null key. An upsert whose ``name`` is on record is skipped."""
@@ -51,24 +51,32 @@ class KeyedTable:
         base, changes = self._layout()
         changes = [*changes, self._write(changed)]
         if len(changes) > self._max_change_folders:
-            base, changes = self._write(self._resolve(base, changes, None)), []
+            base, changes = [self._write(self._resolve(base, changes))], []
         self._journal.append(name=name, base=base, changes=changes, **details)
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """The current rows: all, or those of some keys, which are then picked out before any shuffle."""
         return self._resolve(*self._layout(), keys)
 
+    def read_unresolved(self, keys: KeySet) -> DataFrame:
+        """Every stored row of some keys, superseded ones too. One scan, for callers that can tell them apart."""
+        base, changes = self._layout()
+        return self._scan(base + changes, keys).select(self.schema.names)
+
     def _scan(self, folders: list[str], keys: KeySet | None) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "long").add("write", "string")
+        if not folders:
+            return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         rows = reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
         return rows if keys is None else keys.keep(rows)
 
-    def _resolve(self, base: str | None, changes: list[str], keys: KeySet | None) -> DataFrame:
+    def _resolve(self, base: list[str], changes: list[str], keys: KeySet | None = None) -> DataFrame:
         columns = self.schema.names
-        based = self._scan([base], keys).select(columns) if base else literal_rows(self.spark, [], self.schema)
         if not changes:
-            return based
+            return self._scan(base, keys).select(columns)
         changed = self._scan(changes, keys)
         latest = changed.groupBy(self.key).agg(F.max_by(F.struct(*columns), "commit").alias("row")).select("row.*")
-        return KeySet(changed, self.key).remove(based).unionByName(latest) if base else latest
+        if not base:
+            return latest
+        return KeySet(changed, self.key).remove(self._scan(base, keys).select(columns)).unionByName(latest)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import broadcast_if_small
+from wardsight.schemas import UPLOAD_LINES
+from wardsight.session import cores, shuffle_partitions, temporary_settings
+from wardsight.sources.tables import literal_rows
 from wardsight.sources.workspace import stage
 
 LINES_PER_PART = 100_000
@@ -19,7 +22,11 @@ def read_upload_lines(spark: SparkSession, folder: str, line_end: str | None = N
     Large files are read in splits. Each split is read in order by one task, so a line's number is its place in
     the split plus the lines of the file's earlier splits, and no file has to pass through a single task.
     """
-    texts = spark.read.schema("value string, upload string").text(folder, lineSep=line_end)
+    # By default Spark would start a task for every folder just to list it.
+    with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores(spark)}):
+        texts = spark.read.text(folder, lineSep=line_end)
+    if "upload" not in texts.columns and texts.isEmpty():
+        return literal_rows(spark, [], UPLOAD_LINES)
     # Serial numbers belong to one particular read, so they are stored before they are used twice.
     lines = stage(
         texts.select(
@@ -49,7 +56,7 @@ def export_uploads(lines: DataFrame, folder: str, lines_per_part: int = LINES_PE
     starts_part = ~F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
     (
         lines.withColumn("block", F.floor((F.col("line_no") - 1) / lines_per_part))
-        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "upload_id", "block")
+        .repartition(shuffle_partitions(lines.sparkSession), "upload_id", "block")
         .withColumn("start", F.when(starts_part, F.col("line_no")))
         .withColumn("upload", F.concat_ws("_", "upload_id", F.max("start").over(in_block)))
         .sortWithinPartitions("upload", "line_no")

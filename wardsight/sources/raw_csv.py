@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight import schemas
+from wardsight.sources.tables import spread
 
 # Quotes are doubled inside quotes, backslashes are ordinary and outer white space is part of a value.
 _DIALECT = {
@@ -54,9 +55,5 @@ class RawCsv:
 
 def export_raw_csv(raw: DataFrame, folder: str) -> RawCsv:
     """Write raw rows to a new folder. Raw files are never replaced, so an existing folder is refused."""
-    raw = raw.select(schemas.RAW.names)
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        raw = raw.repartition(cores)
-    raw.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    spread(raw.select(schemas.RAW.names)).write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
     return RawCsv(folder)

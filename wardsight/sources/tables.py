@@ -1,13 +1,14 @@
 """Plain Parquet tables, and small tables that are part of a job's configuration."""
 
-import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
+from wardsight.functions.literals import record_array
 from wardsight.schemas import INPUT_TABLES
+from wardsight.session import cores
 
 MAX_CONFIGURATION_ROWS = 50_000
 
@@ -22,21 +23,21 @@ def read_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_input(spark, data_dir, "encounters"), read_input(spark, data_dir, "raw_encounters")
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that heavy work per row follows. A scan with enough splits isn't shuffled."""
+    wanted = cores(scanned.sparkSession)
+    return scanned if scanned.rdd.getNumPartitions() >= wanted else scanned.repartition(wanted)
+
+
 def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Make the rows the whole content of a Parquet folder, and return them as stored."""
     rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
-def literal_array(records: Iterable[Mapping], schema: StructType | str) -> Column:
-    """A few records as a constant array of structs."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return F.from_json(F.lit(json.dumps(list(records), default=str)), ArrayType(schema))
-
-
 def literal_rows(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A few records as a DataFrame that, unlike one from ``createDataFrame``, needs no Python workers."""
-    return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(record_array(records, schema)))
 
 
 def configuration_rows(table: DataFrame, limit: int = MAX_CONFIGURATION_ROWS) -> list[Row]:

@@ -12,7 +12,7 @@ from wardsight import schemas
 from wardsight.functions.periods import period_start
 from wardsight.functions.values import admission_label, readmitted_early
 from wardsight.operators.cleaning import visit_tally
-from wardsight.operators.cohorts import cohort_tally, risk_profile, sum_by_cohort
+from wardsight.operators.cohorts import COHORT_TALLY_SCHEMA, cohort_tally, risk_profile, sum_by_cohort
 from wardsight.operators.departments import department_scorecard
 from wardsight.schemas import CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, struct_of
 from wardsight.settings import DEFAULTS, KpiSettings
@@ -20,14 +20,6 @@ from wardsight.sources.versioned_table import VersionedTable
 from wardsight.streaming.batch_folders import BatchFolders
 from wardsight.streaming.runner import batch_name, computed_once, run_available
 
-COHORT_TALLY_SCHEMA = struct_of(
-    age=StringType(),
-    insulin=StringType(),
-    visits=LongType(),
-    readmit_30_day_count=LongType(),
-    any_readmit_count=LongType(),
-)
-
 WEEKLY_SCHEMA = struct_of(
     week_start=DateType(),
     admission_type=StringType(),

@@ -1,32 +1,34 @@
 """Replaying a stored table through a streaming job, to build the job's output from history."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.sources.files import Folder
 from wardsight.streaming.runner import arriving_files
 
 
+def _ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
+    """Up to ``count`` consecutive ranges of similar size that together hold every row. Nulls are in the first."""
+    ranks = [index / count for index in range(1, count + 1)]
+    ends = rows.agg(F.array_distinct(F.percentile_approx(order, ranks, 100)).cast("array<string>")).first()[0] or []
+    value, cuts = F.col(order), [F.lit(end).cast(rows.schema[order].dataType) for end in ends[:-1]]
+    if not cuts:
+        return [F.lit(True)]
+    inner = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
+    return [value.isNull() | (value <= cuts[0]), *inner, value > cuts[-1]]
+
+
 def replay[Result](
     rows: DataFrame, order: str, folder: str, run_job: Callable[[DataFrame], Result], deliveries: int = 3
 ) -> Result:
-    """Land all rows as files in ``<folder>/landed``, in deliveries of similar size, earliest ``order`` first.
+    """Land all rows as files in ``<folder>/landed``, in several deliveries, earliest ``order`` first.
 
     ``run_job`` gets the stream of those files anew after each delivery, as it would from a scheduler, so it stops
     and resumes from its checkpoint in between. Its last result is returned.
     """
-    spark, files = rows.sparkSession, Folder(rows.sparkSession, folder)
-    ranks = [(index + 1) / deliveries for index in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(order, ranks, 100)).scalar()
-    delivery = sum((F.when(F.col(order) > F.col("ends")[index], 1).otherwise(0) for index in range(deliveries - 1)), F.lit(0))
-    outgoing = rows.withColumn("ends", ends).select(*rows.columns, delivery.alias("delivery"))
-    outgoing.write.partitionBy("delivery").parquet(f"{folder}/outgoing")
-
-    files.create("landed")
-    for name in (f"delivery={index}" for index in range(deliveries)):
-        if files.exists(f"outgoing/{name}"):
-            files.move(f"outgoing/{name}", f"landed/{name}")
-        result = run_job(arriving_files(spark, f"{folder}/landed", rows.schema))
+    for index, in_delivery in enumerate(_ranges(rows, order, deliveries)):
+        rows.where(in_delivery).write.parquet(f"{folder}/landed/{index}")
+        result = run_job(arriving_files(rows.sparkSession, f"{folder}/landed", rows.schema))
     return result

@@ -4,24 +4,23 @@ Every streaming job processes what has arrived and then ends, so an upload notif
 Its checkpoint lies in its output folder, and the next run on that folder carries on from there.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardsight.session import cores, shuffle_partitions, temporary_settings
 from wardsight.sources import raw_csv
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State that grows with the data is kept on disk, and only its changes are uploaded with each batch.
+# State that grows with the data is kept in RocksDB, off the executors' heaps.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -63,21 +62,6 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_available(
     stream: DataFrame, handle: BatchHandler, output_folder: str, mode: str = "append", large_state: bool = False
 ) -> None:
@@ -87,11 +71,10 @@ def run_available(
     partitions; small state gets no more than there are cores, since every partition costs a commit per batch.
     """
     spark = stream.sparkSession
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    settings = _LARGE_STATE_SETTINGS if large_state else {"spark.sql.shuffle.partitions": str(partitions)}
+    small_state_settings = {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), cores(spark))}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so they can be put back at once.
-    with _session_settings(spark, settings):
+    with temporary_settings(spark, _LARGE_STATE_SETTINGS if large_state else small_state_settings):
         query = writer.start(checkpointLocation=f"{output_folder}/_checkpoint")
     try:
         query.awaitTermination()
