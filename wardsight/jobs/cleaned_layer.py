@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from wardsight.operators import profiling
 from wardsight.schemas import CLEANED_COLUMNS, SOURCE_COLUMNS
 from wardsight.sources.catalog import register_folder
-from wardsight.sources.raw_csv import RawCsv
-from wardsight.sources.tables import configuration_rows, literal_rows, replace_folder
+from wardsight.sources.raw_layer import RawLayer
+from wardsight.sources.tables import configuration_rows, literal_rows, replace_folder, replace_folders
 from wardsight.sources.workspace import materialize
 
 CLEANED_TABLE = "encounters"
 
 
-def run_cleaning_job(spark: SparkSession, raw: RawCsv, cleaned_folder: str, namespace: str = "cleaned") -> str:
+def run_cleaning_job(spark: SparkSession, raw: RawLayer, cleaned_folder: str, namespace: str = "cleaned") -> str:
     """Replace ``<cleaned_folder>/encounters`` with the operational columns of every raw row, and register it.
 
     Returns the table's name. The profile goes to ``<cleaned_folder>/_profile``; what it finds removes no row. The
-    CSV files are parsed once: missing shares are observed during the write, and the rest is read from Parquet.
+    raw files are parsed once: missing shares are observed during the write, and the rest is read from Parquet.
     """
     rows = raw.read(spark)
     shares = Observation()
@@ -32,8 +32,7 @@ def run_cleaning_job(spark: SparkSession, raw: RawCsv, cleaned_folder: str, name
         "numeric_ranges": profiling.numeric_ranges(cleaned),
         "repeated_ids": profiling.repeated_keys(cleaned),
     }
-    for name, findings in profile.items():
-        replace_folder(findings, f"{cleaned_folder}/_profile/{name}")
+    replace_folders(profile, f"{cleaned_folder}/_profile")
     return register_folder(spark, table_folder, namespace, CLEANED_TABLE).table
 
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from wardsight.functions.measures import total
 from wardsight.jobs.run_log import RunLog
 from wardsight.operators.admissions import bucketed_volume, volume_by_label
-from wardsight.operators.cleaning import visit_tally
+from wardsight.operators.cleaning import visit_tally, with_declared_types
 from wardsight.operators.cohorts import COHORT_TALLY_SCHEMA, readmission_by, risk_profile, sum_by_cohort
 from wardsight.operators.departments import department_scorecard, stay_by_department
 from wardsight.operators.enrichment import match_layers
 from wardsight.schemas import ADMISSION_TABLE, AGE_TABLE, CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, STAY_TABLE
+from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
-from wardsight.sources.raw_csv import RawCsv
-from wardsight.sources.tables import replace_folder
+from wardsight.sources.raw_layer import RawLayer
+from wardsight.sources.tables import replace_folders
 from wardsight.sources.workspace import materialize
 
 OPERATIONS_TABLES = (STAY_TABLE, ADMISSION_TABLE)
@@ -33,7 +34,7 @@ def read_curated(
 
 def read_cohort_tally(spark: SparkSession, curated_folder: str) -> DataFrame:
     """The counts of all cohorts, small ones too, which the readmission job keeps beside its tables."""
-    return spark.read.schema(COHORT_TALLY_SCHEMA).parquet(f"{curated_folder}/{_COHORT_TALLY}").where(F.col("visits") > 0)
+    return spark.read.schema(COHORT_TALLY_SCHEMA).parquet(f"{curated_folder}/{_COHORT_TALLY}")
 
 
 def write_operations_tables(encounters: DataFrame, curated_folder: str, settings: KpiSettings = DEFAULTS) -> dict:
@@ -43,8 +44,11 @@ def write_operations_tables(encounters: DataFrame, curated_folder: str, settings
     error, so a jump in the second figure is the only sign of it.
     """
     volumes = materialize(volume_by_label(encounters))
-    replace_folder(stay_by_department(visit_tally(encounters)), f"{curated_folder}/{STAY_TABLE}")
-    replace_folder(bucketed_volume(volumes, settings.min_label_visits), f"{curated_folder}/{ADMISSION_TABLE}")
+    tables = {
+        STAY_TABLE: stay_by_department(visit_tally(encounters)),
+        ADMISSION_TABLE: bucketed_volume(volumes, settings.min_label_visits),
+    }
+    replace_folders(tables, curated_folder)
     figures = volumes.agg(
         total("total_visits").alias("input_rows"),
         total("total_visits", F.col("admission_type").isNull()).alias("unlabelled_rows"),
@@ -60,17 +64,22 @@ def write_readmission_tables(
     Returns the number of input rows, of those without a raw record and of ids that the raw layer repeats. The raw
     layer is read and joined once for all of this; the department table doesn't need it.
     """
-    counts = sum_by_cohort(
-        match_layers(encounters, raw, how="full"),
-        total("visits", F.col("raw_rows").isNull()).alias("unmatched_rows"),
-        F.count_if(F.col("raw_rows") > 1).alias("repeated_raw_ids"),
+    counts = materialize(
+        sum_by_cohort(
+            match_layers(encounters, raw, how="full"),
+            total("visits", F.col("raw_rows").isNull()).alias("unmatched_rows"),
+            F.count_if(F.col("raw_rows") > 1).alias("repeated_raw_ids"),
+        )
     )
-    cohorts = replace_folder(counts, f"{curated_folder}/{_COHORT_TALLY}")
-    visited = read_cohort_tally(encounters.sparkSession, curated_folder)
-    replace_folder(department_scorecard(visit_tally(encounters), settings), f"{curated_folder}/{DEPARTMENT_TABLE}")
-    replace_folder(risk_profile(visited, settings.min_cohort_visits), f"{curated_folder}/{RISK_TABLE}")
-    replace_folder(readmission_by(visited, "age"), f"{curated_folder}/{AGE_TABLE}")
-    figures = cohorts.agg(
+    cohorts = counts.where(F.col("visits") > 0).select(COHORT_TALLY_SCHEMA.names)
+    tables = {
+        DEPARTMENT_TABLE: department_scorecard(visit_tally(encounters), settings),
+        RISK_TABLE: risk_profile(cohorts, settings.min_cohort_visits),
+        AGE_TABLE: readmission_by(cohorts, "age"),
+        _COHORT_TALLY: cohorts,
+    }
+    replace_folders(tables, curated_folder)
+    figures = counts.agg(
         total("visits").alias("input_rows"),
         total("unmatched_rows").alias("unmatched_rows"),
         total("repeated_raw_ids").alias("repeated_raw_ids"),
@@ -82,8 +91,12 @@ def write_curated_tables(
     encounters: DataFrame, raw: DataFrame, curated_folder: str, settings: KpiSettings = DEFAULTS
 ) -> dict:
     """Replace all five curated tables, and return the figures of both steps."""
-    operations = write_operations_tables(encounters, curated_folder, settings)
-    return operations | write_readmission_tables(encounters, raw, curated_folder, settings)
+    operations, readmission = in_parallel(
+        encounters.sparkSession,
+        lambda: write_operations_tables(encounters, curated_folder, settings),
+        lambda: write_readmission_tables(encounters, raw, curated_folder, settings),
+    )
+    return operations | readmission
 
 
 def run_operations_job(
@@ -91,7 +104,8 @@ def run_operations_job(
 ) -> dict:
     """Run :func:`write_operations_tables` on a registered table. Success is logged only after both writes."""
     with RunLog(spark, curated_folder, job_name).stage("operations_kpis") as figures:
-        figures |= write_operations_tables(spark.table(cleaned_table), curated_folder, settings)
+        encounters = with_declared_types(spark.table(cleaned_table))
+        figures |= write_operations_tables(encounters, curated_folder, settings)
     return figures
 
 
@@ -99,11 +113,12 @@ def run_readmission_job(
     spark: SparkSession,
     job_name: str,
     cleaned_table: str,
-    raw: RawCsv,
+    raw: RawLayer,
     curated_folder: str,
     settings: KpiSettings = DEFAULTS,
 ) -> dict:
     """Run :func:`write_readmission_tables` on a registered table. Success is logged only after all writes."""
     with RunLog(spark, curated_folder, job_name).stage("readmission_kpis") as figures:
-        figures |= write_readmission_tables(spark.table(cleaned_table), raw.read(spark), curated_folder, settings)
+        encounters = with_declared_types(spark.table(cleaned_table))
+        figures |= write_readmission_tables(encounters, raw.read(spark), curated_folder, settings)
     return figures

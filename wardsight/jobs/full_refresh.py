@@ -1,5 +1,6 @@
 """Reprocessing of everything, from the raw files to the department report."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from wardsight.jobs.checks import run_validation
 from wardsight.jobs.cleaned_layer import run_cleaning_job
 from wardsight.jobs.curated import write_operations_tables, write_readmission_tables
 from wardsight.jobs.run_log import RunLog
+from wardsight.operators.enrichment import DETAIL_COLUMNS
 from wardsight.operators.reports import department_report
 from wardsight.schemas import DEPARTMENT_TABLE
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.catalog import Registration, qualified_name, register_layer
-from wardsight.sources.raw_csv import RawCsv
-from wardsight.sources.workspace import stage
+from wardsight.sources.raw_layer import RawLayer
+from wardsight.sources.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -33,21 +35,22 @@ class Layers:
         }
 
 
-def run_full_refresh(spark: SparkSession, raw: RawCsv, layers: Layers, settings: KpiSettings = DEFAULTS) -> DataFrame:
+def run_full_refresh(spark: SparkSession, raw: RawLayer, layers: Layers, settings: KpiSettings = DEFAULTS) -> DataFrame:
     """Rebuild, register and validate both layers, and return the department report.
 
     A stage starts only if all before it succeeded. Each outcome is logged in ``<curated_folder>/_runs``.
     """
     log = RunLog(spark, layers.curated_folder, "full_refresh")
-    with log.stage("cleaned_layer"):
-        encounters = spark.table(run_cleaning_job(spark, raw, layers.cleaned_folder, layers.cleaned_namespace))
-    with log.stage("operations_kpis") as figures:
-        figures |= write_operations_tables(encounters, layers.curated_folder, settings)
-    with log.stage("readmission_kpis") as figures:
-        # The validation needs these columns again, and shouldn't have to parse the CSV files for them.
-        details = stage(raw.read(spark).select("encounter_id", "landed_at", "age", "insulin"), "raw-details")
-        figures |= write_readmission_tables(encounters, details, layers.curated_folder, settings)
-    with log.stage("registration"):
-        layers.register(spark)
-    run_validation(encounters, details, layers.curated_folder, settings, log)
+    with ExitStack() as cleanup:
+        with log.stage("cleaned_layer"):
+            encounters = spark.table(run_cleaning_job(spark, raw, layers.cleaned_folder, layers.cleaned_namespace))
+        with log.stage("operations_kpis") as figures:
+            figures |= write_operations_tables(encounters, layers.curated_folder, settings)
+        with log.stage("readmission_kpis") as figures:
+            # The validation needs these columns again, and shouldn't have to parse the raw files for them.
+            details = cleanup.enter_context(staged(raw.read(spark).select(*DETAIL_COLUMNS)))
+            figures |= write_readmission_tables(encounters, details, layers.curated_folder, settings)
+        with log.stage("registration"):
+            layers.register(spark)
+        run_validation(encounters, details, layers.curated_folder, settings, log)
     return department_report(spark.table(qualified_name(layers.curated_namespace, DEPARTMENT_TABLE)), settings)

@@ -1,6 +1,7 @@
 """Dated versions of a curated table, and how they differ from one to the next."""
 
 from collections.abc import Callable
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -49,9 +50,10 @@ def version_changes(table: VersionedTable, settings: KpiSettings = DEFAULTS) ->
         )
 
     # The order of versions comes from the journal, since an empty version leaves no trace in the rows.
+    dates = map(date.fromisoformat, table.versions())
     steps = literal_rows(
         table.spark,
-        ({"previous_as_of": earlier, "as_of": later} for earlier, later in pairwise(table.versions())),
+        ({"previous_as_of": earlier, "as_of": later} for earlier, later in pairwise(dates)),
         "as_of date, previous_as_of date",
     )
     is_new = F.col("visits_before").isNull()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators.uploads import loaded_records, parse_lines, rejected_lines
-from wardsight.sources.landed import read_upload_lines
+from wardsight.session import in_parallel
+from wardsight.sources.landed import upload_lines
 from wardsight.sources.tables import replace_folder
 
 
@@ -15,6 +16,11 @@ def ingest_uploads(
     Both outputs are replaced and returned as stored. Their rows name the upload and line that they came from, so
     a fault can be traced to its file. The landed files are only read.
     """
-    parsed = parse_lines(read_upload_lines(spark, landed_folder, line_end))
-    loaded = replace_folder(loaded_records(parsed), loaded_folder)
-    return loaded, replace_folder(rejected_lines(parsed), quarantine_folder)
+    with upload_lines(spark, landed_folder, line_end) as lines:
+        parsed = parse_lines(lines)
+        loaded, rejected = in_parallel(
+            spark,
+            lambda: replace_folder(loaded_records(parsed), loaded_folder),
+            lambda: replace_folder(rejected_lines(parsed), quarantine_folder),
+        )
+    return loaded, rejected

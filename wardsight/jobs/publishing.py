@@ -11,7 +11,7 @@ from wardsight.operators.joins import stack
 from wardsight.operators.patients import patients_in_cohorts
 from wardsight.operators.reports import riskiest_cohorts
 from wardsight.schemas import ADMISSION_TABLE, AGE_TABLE, DEPARTMENT_TABLE, STAY_TABLE
-from wardsight.sources.tables import replace_folder
+from wardsight.sources.tables import replace_folder, replace_folders
 
 
 def _points(table: DataFrame, category: str, measure: str, *extra: Column | str) -> DataFrame:
@@ -28,18 +28,17 @@ def publish_feeds(spark: SparkSession, curated_folder: str, feeds_folder: str) -
         spark, curated_folder, (STAY_TABLE, ADMISSION_TABLE, DEPARTMENT_TABLE, AGE_TABLE)
     ).values()
     rate, bubble_size = "readmit_30_day_rate_pct", F.col("total_visits").alias("bubble_size")
+    by_insulin = readmission_by(read_cohort_tally(spark, curated_folder), "insulin")
     feeds = {
         "visits_by_department": _points(stays, "medical_specialty", "total_visits"),
         "stay_by_department": _points(stays, "medical_specialty", "avg_length_of_stay_days"),
         "visits_by_admission_type": _points(admissions, "admission_type_bucketed", "total_visits"),
         "stay_vs_readmission": _points(departments, "medical_specialty", rate, "avg_los_days", bubble_size),
         "rate_by_age": _points(ages, "age", rate),
-        "rate_by_insulin": _points(readmission_by(read_cohort_tally(spark, curated_folder), "insulin"), "insulin", rate),
+        "rate_by_insulin": _points(by_insulin, "insulin", rate),
     }
-    return stack(
-        replace_folder(points, f"{feeds_folder}/{name}").select(F.lit(name).alias("feed"), "*")
-        for name, points in feeds.items()
-    )
+    stored = replace_folders(feeds, feeds_folder)
+    return stack(points.select(F.lit(name).alias("feed"), "*") for name, points in stored.items())
 
 
 def publish_setting_reports(encounters: DataFrame, settings_table: DataFrame, output_folder: str) -> DataFrame:
@@ -51,9 +50,8 @@ def publish_setting_reports(encounters: DataFrame, settings_table: DataFrame, ou
     settings = replace_folder(settings_table, f"{output_folder}/settings")
     reports = scorecards_by_setting(visit_tally(encounters), settings)
     # A folder's name can't hold every text, the empty one for instance, so the name is stored in the rows too.
-    return replace_folder(reports.withColumn("setting", F.col("setting_name")), f"{output_folder}/reports", "setting").drop(
-        "setting"
-    )
+    by_folder = reports.withColumn("setting", F.col("setting_name"))
+    return replace_folder(by_folder, f"{output_folder}/reports", "setting").drop("setting")
 
 
 def publish_worklist(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from wardsight.functions.measures import total
 from wardsight.functions.values import admission_label, readmitted_early, whole_number
 from wardsight.schemas import CODE_COLUMNS
 from wardsight.settings import ADMISSION_LABELS, DEFAULTS, OTHER
-from wardsight.sources.tables import configuration_rows, literal_rows
+from wardsight.sources.tables import configuration_table
 
 
 def admission_codes(encounters: DataFrame, labels: Mapping[int, str] = ADMISSION_LABELS) -> DataFrame:
@@ -23,7 +23,8 @@ def admission_codes(encounters: DataFrame, labels: Mapping[int, str] = ADMISSION
 
 def volume_by_label(encounters: DataFrame, labels: Mapping[int, str] = ADMISSION_LABELS) -> DataFrame:
     """Visits per admission label. Codes without a label share the null label, so the volumes add up."""
-    return admission_codes(encounters, labels).groupBy("admission_type").agg(total("total_visits").alias("total_visits"))
+    codes = admission_codes(encounters, labels)
+    return codes.groupBy("admission_type").agg(total("total_visits").alias("total_visits"))
 
 
 def fold_rare_labels(volumes: DataFrame, label: str, min_visits: int, within: Sequence[str] = ()) -> DataFrame:
@@ -61,8 +62,7 @@ def volume_by_mapping(
     The encounters are counted per code in one pass; only those counts meet the mappings.
     """
     mapping = ["code_column", "mapping_version"]
-    known = configuration_rows(code_labels.where(F.col("code_column").isin(*CODE_COLUMNS)))
-    labels = literal_rows(encounters.sparkSession, (row.asDict() for row in known), code_labels.schema)
+    labels = configuration_table(code_labels.where(F.col("code_column").isin(*CODE_COLUMNS)))
     sums = [total(name).alias(name) for name in ("total_visits", "readmit_30_day_count")]
     per_label = (
         encounters.groupBy(*CODE_COLUMNS)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField
 
-from wardsight.functions.values import department, stay_days, whole_number
-from wardsight.schemas import struct_of
+from wardsight.functions.values import department, is_text, stay_days, whole_number
+from wardsight.schemas import CLEANED, struct_of
 
 TALLY_KEYS = ("medical_specialty", "stay_days", "readmitted")
 TALLY_SCHEMA = struct_of(
@@ -13,6 +13,23 @@ TALLY_SCHEMA = struct_of(
 )
 
 
+def with_declared_types(encounters: DataFrame) -> DataFrame:
+    """Give a cleaned table that another tool wrote the declared types, in the columns that it has.
+
+    Such tables often hold ids as text or codes as numbers. Left alone, a text id would fail or miss the join with
+    the raw layer. What can't be converted becomes null.
+    """
+
+    def converted(field: StructField) -> Column:
+        if is_text(encounters, field.name):
+            return whole_number(field.name, field.dataType)
+        return F.col(field.name).try_cast(field.dataType)
+
+    found = {field.name: field.dataType for field in encounters.schema}
+    differing = [field for field in CLEANED if found.get(field.name, field.dataType) != field.dataType]
+    return encounters.withColumns({field.name: converted(field) for field in differing})
+
+
 def clean(encounters: DataFrame) -> DataFrame:
     """Standardise the department, and turn stay and admission code into numbers. No row is dropped."""
     return encounters.withColumns(

@@ -10,6 +10,8 @@ from wardsight.functions.values import readmitted_at_all, readmitted_early
 from wardsight.operators.joins import lookup
 from wardsight.settings import UNKNOWN
 
+DETAIL_COLUMNS = ("encounter_id", "landed_at", "age", "insulin")
+
 
 def raw_details(raw: DataFrame) -> DataFrame:
     """Per encounter id, its number of ``raw_rows`` and the trimmed age and insulin of the one that landed last.

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of a table, and broadcasts whose size is counted first.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here the other side is
-nearly always an aggregate, so hot keys are spread explicitly. Spark's own choice to broadcast rests on
+nearly always an aggregate, so hot keys are taken out explicitly. Spark's own choice to broadcast rests on
 compressed file sizes, which understate these tables many times over, so the strategy is always stated too.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.sketches import frequent_values
-from wardsight.session import shuffle_partitions
 from wardsight.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -32,32 +31,29 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join rows to a table of any size that holds each key once; ``how`` is left, inner, semi or anti.
+    """Join stored rows to a table of any size that holds each key once; ``how`` is left, inner, semi or anti.
 
-    Hot keys are found first, from the key column alone. Their rows are salted with the number of the partition they
-    come from, so they stay as spread out as they were, identical copies too, and a repeated task sends them the
-    same way. Only the table's rows for hot keys are multiplied.
+    Hot keys are found first, from the key column alone. Their rows aren't shuffled at all: they stay where they are
+    and get their few partners by broadcast. All other rows go through a sort-merge join.
     """
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(table.hint("merge"), key, how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    partners = table.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", salt).join(partners, [key, "_salt"], how).drop("_salt")
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    stays_put = F.col(key).isNull() | is_hot
+    in_place = rows.where(stays_put).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~stays_put).join(table.hint("merge"), key, how).unionByName(in_place)
 
 
-def fits_broadcast(stored: DataFrame, row_bytes: int | None = None) -> bool:
-    """Whether a materialized table of fixed-width rows is small enough. Give ``row_bytes`` if it has arrays."""
-    return stored.count() * (row_bytes or 8 * (len(stored.columns) + 2)) <= MAX_BROADCAST_BYTES
+def fits_broadcast(row_count: int, row_bytes: int) -> bool:
+    """Whether a table with so many rows of a fixed width may be broadcast."""
+    return row_count * (row_bytes + 16) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A table of fixed-width rows, marked for a broadcast if it is small and for a sort-merge join if not."""
+    """A table of numbers, marked for a broadcast if it is small and for a sort-merge join if not."""
     stored = materialize(table)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored.count(), 8 * len(stored.columns)) else stored.hint("merge")
 
 
 class KeySet:
@@ -69,7 +65,9 @@ class KeySet:
     def __init__(self, rows: DataFrame, key: str):
         self._key = key
         self._keys = materialize(rows.select(key).where(F.col(key).isNotNull()).distinct())
-        self._is_small = fits_broadcast(self._keys)
+        size, lowest, highest = self._keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+        self._is_small = fits_broadcast(size, row_bytes=8)
+        self._in_range = F.col(key).between(lowest, highest)
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self._is_small:
@@ -77,8 +75,8 @@ class KeySet:
         return lookup(rows, keys, self._key, how)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set."""
-        return self._join(rows, self._keys, "semi").select(rows.columns)
+        """The rows whose key is in the set. Ids rise with time, so the set's range lets a scan skip older files."""
+        return self._join(rows.where(self._in_range), self._keys, "semi").select(rows.columns)
 
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is null or not in the set."""

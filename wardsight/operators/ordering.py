@@ -33,6 +33,11 @@ def with_place(rows: DataFrame, *order: Column) -> DataFrame:
     return ordered.select(*rows.columns, (F.col("_serial") + shift).cast("int").alias("place"))
 
 
+def first_places(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+    """The first ``count`` rows, numbered from 1 in ``place``. Only those rows ever meet in one task."""
+    return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
 def with_running_total(rows: DataFrame, group: str, order: str, weight: str) -> DataFrame:
     """Add ``running_total``, the group's weight up to and including the row, and ``group_total``.
 

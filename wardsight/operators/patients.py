@@ -11,7 +11,7 @@ from wardsight.functions.measures import percentage
 from wardsight.functions.values import department, readmitted_early
 from wardsight.operators.enrichment import enrich
 from wardsight.operators.ordering import Sequences
-from wardsight.sources.tables import configuration_rows, literal_rows
+from wardsight.sources.tables import configuration_table
 from wardsight.sources.workspace import materialize
 
 
@@ -64,10 +64,9 @@ def patients_in_cohorts(encounters: DataFrame, raw: DataFrame, ranked_cohorts: D
         .groupBy("patient_nbr")
         .agg(F.max("encounter_id").alias("encounter_id"), F.count("*").alias("total_stays"))
     )
-    listed = (row.asDict() for row in configuration_rows(ranked_cohorts))
     # As one struct, a cohort with a null age still finds its patients.
     cohort = F.struct("age", "insulin").alias("cohort")
-    cohorts = literal_rows(encounters.sparkSession, listed, ranked_cohorts.schema).select(
+    cohorts = configuration_table(ranked_cohorts).select(
         cohort, F.col("place").alias("cohort_place"), F.col("readmit_30_day_rate_pct").alias("cohort_rate_pct")
     )
     return (

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight.functions.literals import text_array
-from wardsight.functions.measures import total
-from wardsight.functions.values import is_blank, is_missing, is_text, numeric_column, record_digest
+from wardsight.functions.measures import total, weighted_mean
+from wardsight.functions.values import is_blank, is_missing, is_text, number, record_digest
 from wardsight.operators.joins import KeySet
 from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
 from wardsight.settings import PLACEHOLDER
 from wardsight.sources.tables import literal_rows, spread
+from wardsight.sources.workspace import materialize
 
 NUMERIC_COLUMNS = ("time_in_hospital", *CODE_COLUMNS, *COUNT_COLUMNS)
 
@@ -28,19 +29,19 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _counts_of_every_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`value_counts` and a count of 0 per column, which keeps the columns of an empty table in a profile."""
+    counts = value_counts(rows, columns)
+    zeros = ({"column_name": name, "value_count": 0} for name in columns)
+    return counts.unionByName(literal_rows(rows.sparkSession, zeros, counts.schema))
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Per column: its nulls, placeholders and blanks, their joint share, and its number of different values."""
-    # These keep the columns of an empty table in the profile.
-    zero_counts = literal_rows(
-        rows.sparkSession,
-        ({"column_name": name, "value_count": 0} for name in columns),
-        "column_name string, value_text string, value_count bigint",
-    )
     value = F.col("value_text")
     missing = F.col("null_count") + F.col("placeholder_count") + F.col("blank_count")
     return (
-        value_counts(rows, columns)
-        .unionByName(zero_counts)
+        _counts_of_every_column(rows, columns)
         .groupBy("column_name")
         .agg(
             total("value_count").alias("total_rows"),
@@ -55,6 +56,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
 
 def missing_shares(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> list[Column]:
     """Each column's ``missing_share`` as a plain aggregate, which can be observed while rows are being written."""
+
     def share(name: str) -> Column:
         missing = is_missing(F.col(name)) if is_text(rows, name) else F.col(name).isNull()
         return F.avg(missing.cast("int")).alias(name)
@@ -96,34 +98,36 @@ def top_values(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, count:
 
 
 def numeric_ranges(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Per column: how many values are numbers, unreadable or negative, and the numbers' range, mean and spread."""
-    readings = F.array(
-        *(
-            F.struct(numeric_column(rows, name).alias("value"), F.col(name).isNotNull().alias("is_filled"))
-            for name in columns
+    """Per text or integer column: its numbers, unreadable and negative values, and the range, mean and spread.
+
+    Values are counted first, so each is parsed once, and the spread can be taken around the true mean without a
+    second pass over the rows.
+    """
+    value, copies = F.col("value"), F.col("copies")
+    numbers = materialize(
+        _counts_of_every_column(rows, columns).select(
+            "column_name",
+            number("value_text").alias("value"),
+            F.col("value_text").isNotNull().alias("is_filled"),
+            F.col("value_count").alias("copies"),
         )
     )
-    no_readings = literal_rows(
-        rows.sparkSession,
-        ({"position": position} for position in range(len(columns))),
-        "position int, reading struct<value: double, is_filled: boolean>",
-    )
-    value = F.col("reading.value")
-    ranges = (
-        rows.select(F.posexplode(readings).alias("position", "reading"))
-        .unionByName(no_readings)
-        .groupBy("position")
+    mean_per_column = numbers.groupBy("column_name").agg(weighted_mean("value", "copies").alias("mean"))
+    count = total(copies, value.isNotNull())
+    squares = F.sum(copies * (value - F.col("mean")) ** 2)
+    return (
+        numbers.join(F.broadcast(mean_per_column), "column_name")
+        .groupBy("column_name")
         .agg(
-            F.count(value).alias("value_count"),
-            F.count_if(F.col("reading.is_filled") & value.isNull()).alias("unreadable_count"),
-            F.count_if(value < 0).alias("negative_count"),
+            count.alias("value_count"),
+            total(copies, F.col("is_filled") & value.isNull()).alias("unreadable_count"),
+            total(copies, value < 0).alias("negative_count"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-            F.stddev_samp(value).alias("stddev_value"),
+            F.max("mean").alias("mean_value"),
+            F.when(count > 1, F.sqrt(squares / (count - 1))).alias("stddev_value"),
         )
     )
-    return ranges.select(F.get(text_array(columns), "position").alias("column_name"), *ranges.columns[1:])
 
 
 def correlations(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions import measures
-from wardsight.operators.ordering import with_place
+from wardsight.operators.ordering import first_places, with_place
 from wardsight.settings import BENCHMARK_DEPARTMENT, CHANGED_INSULIN, COMPARED_DEPARTMENTS, DEFAULTS, KpiSettings
 
 _RATE = "readmit_30_day_rate_pct"
@@ -34,8 +34,8 @@ def _above(departments: DataFrame, benchmark: Column | float) -> DataFrame:
     return departments.where(F.col(_RATE) > benchmark).select("*", _excess(benchmark))
 
 
-def _best_first(departments: DataFrame) -> DataFrame:
-    return with_place(departments, F.desc_nulls_last("efficiency_score"), F.asc("medical_specialty"))
+def _best_first() -> tuple[Column, ...]:
+    return F.desc_nulls_last("efficiency_score"), F.asc("medical_specialty")
 
 
 def department_report(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
@@ -74,12 +74,13 @@ def excess_over_department(
 
 def efficiency_ranking(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
     """Large departments with their efficiency band, best score first."""
-    return _best_first(_large(scorecard, settings).select(*_SUMMARY, _band(settings)))
+    return with_place(_large(scorecard, settings).select(*_SUMMARY, _band(settings)), *_best_first())
 
 
 def head_to_head(scorecard: DataFrame, departments: Sequence[str] = COMPARED_DEPARTMENTS) -> DataFrame:
     """The named departments, best score first. One that wasn't scored is left out."""
-    return _best_first(scorecard.where(F.col("medical_specialty").isin(*departments)).select(*_SUMMARY))
+    named = scorecard.where(F.col("medical_specialty").isin(*departments)).select(*_SUMMARY)
+    return first_places(named, len(departments), *_best_first())
 
 
 def least_efficient(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
@@ -115,4 +116,4 @@ def riskiest_cohorts(
     """The ``count`` sizeable cohorts with a changed insulin dose that have the highest 30-day rates."""
     order = (F.desc(_RATE), F.asc_nulls_last("age"), F.asc("insulin"))
     eligible = profile.where(F.col("insulin").isin(*insulin) & (F.col("total_patients") >= min_visits))
-    return with_place(eligible.select("age", "insulin", "total_patients", _RATE).orderBy(*order).limit(count), *order)
+    return first_places(eligible.select("age", "insulin", "total_patients", _RATE), count, *order)

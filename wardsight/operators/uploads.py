@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMN
         )
     )
     records = spread(lines.where(~_is_header()))
-    if fits_broadcast(layouts, row_bytes=64 + 4 * len(columns)):
+    if fits_broadcast(layouts.count(), row_bytes=48 + 4 * len(columns)):
         records = records.join(F.broadcast(layouts), "upload_id", "left")
     else:
         records = lookup(records, layouts, "upload_id")

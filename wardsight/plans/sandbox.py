@@ -5,19 +5,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.jobs.full_refresh import Layers
-from wardsight.sources.catalog import register_folder
-from wardsight.sources.raw_csv import RawCsv, export_raw_csv
+from wardsight.sources.catalog import create_namespace, register_folder
+from wardsight.sources.raw_layer import RawLayer, export_raw_csv
 from wardsight.sources.tables import read_input, replace_folder
 from wardsight.sources.workspace import work_folder
 
 
 def new_layers(spark: SparkSession) -> Layers:
-    """Empty cleaned and curated layers."""
+    """Empty cleaned and curated layers. Their namespaces lie in the work folder too, not in the warehouse."""
     folder, suffix = work_folder(spark, "layers"), uuid.uuid4().hex[:12]
-    return Layers(f"{folder}/cleaned", f"{folder}/curated", f"cleaned_{suffix}", f"curated_{suffix}")
+    layers = Layers(f"{folder}/cleaned", f"{folder}/curated", f"cleaned_{suffix}", f"curated_{suffix}")
+    for namespace in (layers.cleaned_namespace, layers.curated_namespace):
+        create_namespace(spark, namespace, f"{folder}/{namespace}.db")
+    return layers
 
 
-def raw_as_csv(spark: SparkSession, data_dir: str) -> RawCsv:
+def raw_as_csv(spark: SparkSession, data_dir: str) -> RawLayer:
     """The raw table in the form that the jobs read it in."""
     return export_raw_csv(read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "raw"))
 

@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs work best with. Any other session will do as well."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -15,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_PARALLEL_ACTIONS = 8
+
 
 def build_session(app_name: str = "wardsight", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shared folder come from ``settings`` or spark-submit."""
@@ -22,13 +26,25 @@ def build_session(app_name: str = "wardsight", settings: Mapping[str, str] | Non
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def in_parallel(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side, so that one's small stages don't leave the cluster idle.
+
+    Returns their results in order. If one fails, its error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change session settings for a block, and leave the session as it was found."""

@@ -27,7 +27,17 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Make sure that a namespace exists. A new one lies in ``location``, or else in the session's warehouse."""
+    statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}"
+    if location is None:
+        spark.sql(statement)
+    else:
+        spark.sql(f"{statement} LOCATION :location", args={"location": Folder(spark, location).uri()})
+
+
 def qualified_name(namespace: str, name: str) -> str:
+    """The name under which a registered table is read."""
     return f"{quoted(namespace)}.{quoted(name)}"
 
 
@@ -42,7 +52,7 @@ def register_folder(spark: SparkSession, folder: str, namespace: str, name: str)
     found = spark.read.option("mergeSchema", "true").parquet(location)
     before, after = {}, dict(found.dtypes)
 
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
+    create_namespace(spark, namespace)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table.")

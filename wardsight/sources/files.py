@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,16 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The location of a new folder with a random name, which is removed when the block ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield f"{self.location}/{name}"
+        finally:
+            self._fs.delete(self._path(name), True)
+
     def subfolders(self) -> list[str]:
         """Sorted names of the visible folders inside. As in Spark, a leading ``_`` or ``.`` hides one."""
         if not self.exists():

@@ -1,9 +1,12 @@
 """Landed uploads as numbered lines, before anything is known about their columns.
 
-An upload is one CSV file, or several consecutive parts of one if it is large. Each file lies in a folder of its
-own, ``upload=<upload id>_<number of the file's first line>``; a whole upload is thus ``upload=<id>_1``.
+An upload is one CSV file in a folder named ``upload=<upload id>``. A large one may instead come in consecutive
+parts, each in a folder named ``upload=<upload id>_<number of the part's first line>``.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,33 +14,32 @@ from wardsight.operators.joins import broadcast_if_small
 from wardsight.schemas import UPLOAD_LINES
 from wardsight.session import cores, shuffle_partitions, temporary_settings
 from wardsight.sources.tables import literal_rows
-from wardsight.sources.workspace import stage
+from wardsight.sources.workspace import staged
 
 LINES_PER_PART = 100_000
 
 
-def read_upload_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """``upload_id``, ``line_no`` and ``line_text`` of every line. By default LF, CR and CRLF all end a line.
+def _small_file_settings(spark: SparkSession) -> dict:
+    """Uploads are many and mostly small. By default Spark would start a task to list each, and one to read 32."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores(spark),
+        "spark.sql.files.openCostInBytes": 256 * 2**10,
+    }
 
-    Large files are read in splits. Each split is read in order by one task, so a line's number is its place in
-    the split plus the lines of the file's earlier splits, and no file has to pass through a single task.
-    """
-    # By default Spark would start a task for every folder just to list it.
-    with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores(spark)}):
-        texts = spark.read.text(folder, lineSep=line_end)
-    if "upload" not in texts.columns and texts.isEmpty():
-        return literal_rows(spark, [], UPLOAD_LINES)
-    # Serial numbers belong to one particular read, so they are stored before they are used twice.
-    lines = stage(
-        texts.select(
-            F.substring_index("upload", "_", 1).cast("long").alias("upload_id"),
-            F.substring_index("upload", "_", -1).cast("long").alias("first_line"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        ),
-        "landed-lines",
+
+def _lines_as_read(texts: DataFrame) -> DataFrame:
+    name_parts = F.split(F.col("upload").cast("string"), "_")
+    return texts.select(
+        name_parts[0].cast("long").alias("upload_id"),
+        F.coalesce(F.get(name_parts, 1).cast("long"), F.lit(1)).alias("first_line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's number is its place in its split plus the lines of the file's earlier splits."""
     split = ["upload_id", "first_line", "split_start"]
     lines_before = F.sum("lines").over(Window.partitionBy(split[:2]).orderBy("split_start")) - F.col("lines")
     shifts = (
@@ -50,6 +52,25 @@ def read_upload_lines(spark: SparkSession, folder: str, line_end: str | None = N
     )
 
 
+@contextmanager
+def upload_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> Iterator[DataFrame]:
+    """``upload_id``, ``line_no`` and ``line_text`` of every line. By default LF, CR and CRLF all end a line.
+
+    Large files are read in splits, so none has to pass through a single task. The files are read once and staged
+    for the length of the block, because the serial numbers that order their lines belong to one particular read.
+    """
+    with ExitStack() as cleanup:
+        with temporary_settings(spark, _small_file_settings(spark)):
+            texts = spark.read.text(folder, lineSep=line_end)
+            if "upload" in texts.columns:
+                lines = _numbered(cleanup.enter_context(staged(_lines_as_read(texts))))
+            elif texts.isEmpty():
+                lines = literal_rows(spark, [], UPLOAD_LINES)
+            else:
+                raise ValueError(f"Each file in {folder} must lie in a folder named upload=<upload id>.")
+        yield lines
+
+
 def export_uploads(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write numbered lines back to files, ended by LF. A gap in an upload's numbering starts a new part."""
     in_block = Window.partitionBy("upload_id", "block").orderBy("line_no")

@@ -1,14 +1,15 @@
 """Plain Parquet tables, and small tables that are part of a job's configuration."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardsight.functions.literals import record_array
 from wardsight.schemas import INPUT_TABLES
-from wardsight.session import cores
+from wardsight.session import cores, in_parallel
 
 MAX_CONFIGURATION_ROWS = 50_000
 
@@ -35,19 +36,32 @@ def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
+def replace_folders(tables: Mapping[str, DataFrame], parent_folder: str) -> dict[str, DataFrame]:
+    """Replace one folder per table, named like it, and return the tables as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(replace_folder, rows, f"{parent_folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, in_parallel(spark, *writes), strict=True))
+
+
 def literal_rows(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
-    """A few records as a DataFrame that, unlike one from ``createDataFrame``, needs no Python workers."""
-    return spark.range(1, numPartitions=1).select(F.inline(record_array(records, schema)))
+    """A few records as a local table, which Spark knows the size of. A field that a record leaves out is null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def configuration_rows(table: DataFrame, limit: int = MAX_CONFIGURATION_ROWS) -> list[Row]:
+def configuration_rows(table: DataFrame) -> list[Row]:
     """All rows of a table that steers a job, such as settings or a list of periods. A large one is refused."""
-    rows = table.head(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit} rows of ({', '.join(table.columns)}).")
+    rows = table.head(MAX_CONFIGURATION_ROWS + 1)
+    if len(rows) > MAX_CONFIGURATION_ROWS:
+        raise ValueError(f"Expected at most {MAX_CONFIGURATION_ROWS} rows of ({', '.join(table.columns)}).")
     return rows
 
 
+def configuration_table(table: DataFrame) -> DataFrame:
+    """The :func:`configuration_rows` of a table as a local one, which is therefore safe to broadcast."""
+    return literal_rows(table.sparkSession, (row.asDict() for row in configuration_rows(table)), table.schema)
+
+
 def distinct_periods(rows: DataFrame, period: Column) -> list:
     """The months or quarters that occur, oldest first and null last. The calendar bounds their number."""
     periods = [row[0] for row in configuration_rows(rows.select(period).distinct())]

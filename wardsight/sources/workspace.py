@@ -3,9 +3,13 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardsight.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,8 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize` for results as large as the input: Parquet is compact and read by column."""
-    folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for results as large as the input: Parquet is compact and read by column.
+
+    The files last only as long as the block, so whatever is made from them must be stored inside it.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as scratch:
+        rows.write.parquet(f"{scratch}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
