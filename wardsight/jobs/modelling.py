@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from wardsight.models import prediction, segments
 from wardsight.sources.tables import replace_folder
-from wardsight.sources.workspace import stage
+from wardsight.sources.workspace import staged
 
 
 def _saved(model: PipelineModel, folder: str) -> PipelineModel:
@@ -16,25 +16,25 @@ def _saved(model: PipelineModel, folder: str) -> PipelineModel:
 
 def run_risk_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:
     """Replace the readmission ``model``, its ``scores`` and their held-out ``quality``; return the scores."""
-    inputs = stage(prediction.model_inputs(encounters, raw), "model-inputs")
-    model = _saved(prediction.train_risk_model(inputs), f"{output_folder}/model")
-    scores = replace_folder(prediction.predict_risk(model, inputs), f"{output_folder}/scores")
+    with staged(prediction.model_inputs(encounters, raw)) as inputs:
+        model = _saved(prediction.train_risk_model(inputs), f"{output_folder}/model")
+        scores = replace_folder(prediction.predict_risk(model, inputs), f"{output_folder}/scores")
     replace_folder(prediction.risk_quality(scores), f"{output_folder}/quality")
     return scores
 
 
 def run_stay_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:
     """Replace the stay ``model``, its ``predictions`` and their held-out ``quality``; return the predictions."""
-    inputs = stage(prediction.model_inputs(encounters, raw), "model-inputs")
-    model = _saved(prediction.train_stay_model(inputs), f"{output_folder}/model")
-    predictions = replace_folder(prediction.predict_stay(model, inputs), f"{output_folder}/predictions")
+    with staged(prediction.model_inputs(encounters, raw)) as inputs:
+        model = _saved(prediction.train_stay_model(inputs), f"{output_folder}/model")
+        predictions = replace_folder(prediction.predict_stay(model, inputs), f"{output_folder}/predictions")
     replace_folder(prediction.stay_quality(predictions), f"{output_folder}/quality")
     return predictions
 
 
 def run_segmentation_job(encounters: DataFrame, output_folder: str) -> DataFrame:
     """Replace the segmented ``patients`` and the summary of the ``segments``; return the patients."""
-    profiles = stage(segments.patient_profiles(encounters), "patient-profiles")
-    patients = replace_folder(segments.with_segment(profiles), f"{output_folder}/patients")
+    with staged(segments.patient_profiles(encounters)) as profiles:
+        patients = replace_folder(segments.with_segment(profiles), f"{output_folder}/patients")
     replace_folder(segments.segment_summary(patients), f"{output_folder}/segments")
     return patients

@@ -9,13 +9,16 @@ from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wardsight.session import cores, shuffle_partitions, temporary_settings
-from wardsight.sources import raw_csv
+from wardsight.sources.raw_layer import RawLayer
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+FILES_PER_BATCH = 10_000
+
 # State that grows with the data is kept in RocksDB, off the executors' heaps.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,13 +28,20 @@ _LARGE_STATE_SETTINGS = {
 }
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+
+
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet or CSV files that appear anywhere under a folder, as a stream with a declared schema."""
-    dialect = raw_csv.READ_OPTIONS if file_format == "csv" else {}
-    reader = spark.readStream.options(**dialect, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.load(folder, file_format, schema)
+    """The Parquet files that appear anywhere under a folder, as a stream with a declared schema."""
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def arriving_raw(spark: SparkSession, raw: RawLayer, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files that appear anywhere in a raw layer, as a stream with the declared raw schema."""
+    return raw.read_with(_file_reader(spark, files_per_batch))
 
 
 def batch_name(batch_id: int) -> str:
