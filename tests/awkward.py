@@ -11,8 +11,8 @@ ODD_TEXTS = [
     "Unité", "\U0001f3e5", "Ａ", "note " * 2000,
 ]
 ODD_NUMBERS = [
-    None, "", "?", "1.0", "03", "+3", " 2 ", "4.5", "2.7", "2,5", "n/a", "3 days", "0", "-3", "-0.5", "120", "1e1", "3d",
-    "NaN", ".5", "5.", "\t3", "3\n", "٣", "4294967297",
+    None, "", "?", "1.0", "03", "+3", " 2 ", "4.5", "2.7", "2,5", "n/a", "3 days", "0", "-3", "-0.5", "120", "1e1",
+    "3d", "NaN", ".5", "5.", "\t3", "3\n", "٣", "4294967297",
 ]
 HOT_ID, HOT_PATIENT, HOT_UPLOAD = 7, 999, 1
 

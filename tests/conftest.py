@@ -4,8 +4,8 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
-from wardsight.jobs.full_refresh import Layers
 from wardsight.session import build_session
+from wardsight.sources.catalog import Layers
 
 
 @pytest.fixture(scope="session")

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from wardsight import schemas
 
+Rows = DataFrame | Iterable[tuple]
+
 LANDED = datetime(2024, 3, 1)
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -51,8 +53,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 
 def visit(department: str | None = "Cardiology", stay: str | None = "3", outcome: str | None = "NO", **others) -> dict:
     """A row of the cleaned layer."""
-    values = {"medical_specialty": department, "time_in_hospital": stay, "admission_type_id": "1", "readmitted": outcome}
-    return values | others
+    return dict(zip(schemas.KPI_COLUMNS, (department, stay, "1", outcome), strict=True)) | others
 
 
 def raw_row(encounter_id: int, **others) -> dict:
@@ -87,17 +88,19 @@ def _sort_key(row: tuple) -> list:
     return [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Check that both sides hold the same rows, each as often, in any order."""
+
+    def alike(a: object, b: object) -> bool:
+        both_floats = isinstance(a, float) and isinstance(b, float)
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12) if both_floats else a == b
+
     got, wanted = (
         sorted(map(tuple, side.collect() if isinstance(side, DataFrame) else side), key=_sort_key)
         for side in (actual, expected)
     )
     for got_row, wanted_row in zip(got, wanted):
-        assert len(got_row) == len(wanted_row) and all(
-            math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
-            for a, b in zip(got_row, wanted_row)
-        ), f"{got_row} != {wanted_row}"
+        assert len(got_row) == len(wanted_row) and all(map(alike, got_row, wanted_row)), f"{got_row} != {wanted_row}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 

@@ -1,4 +1,4 @@
-"""Constant arrays, each passed to Spark as one JSON text. ``lit`` makes several JVM calls for every element."""
+"""Constant arrays and maps, each passed to Spark as one JSON text. ``lit`` makes several JVM calls per element."""
 
 import json
 from collections.abc import Iterable, Mapping
@@ -9,10 +9,17 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 
 def literal_array(elements: Iterable, element_type: DataType) -> Column:
+    """An array of values of one type."""
     return F.from_json(F.lit(json.dumps(list(elements), default=str)), ArrayType(element_type), {"mode": "FAILFAST"})
 
 
+def literal_map(entries: Mapping, key_type: DataType, value_type: DataType) -> Column:
+    """A map. Spark searches it from the front, so the commonest keys should come first."""
+    return F.map_from_arrays(literal_array(entries, key_type), literal_array(entries.values(), value_type))
+
+
 def text_array(texts: Iterable[str]) -> Column:
+    """An array of texts."""
     return literal_array(texts, StringType())
 
 

@@ -31,6 +31,16 @@ def rate_pct(part: Column | str, whole: Column | str) -> Column:
     return F.round(percentage(part, whole), 1)
 
 
+def clamped(value: Column | str, low: float, high: float) -> Column:
+    """The value within its limits; null becomes the lower one."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that belongs to log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def score_bounds(stay: Column | str, rate: Column | str) -> Column:
     """Aggregate: the ranges of mean stay and 30-day rate over which efficiency scores are scaled."""
     return F.struct(

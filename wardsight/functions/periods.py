@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardsight.functions.values import stay_days
+
 
 def period_start(timestamp: str, period: str) -> Column:
     """The first day of the ``week`` (Monday), ``month`` or ``quarter`` that holds the timestamp."""
@@ -12,3 +14,10 @@ def period_start(timestamp: str, period: str) -> Column:
 def day_after_quarter(timestamp: str) -> Column:
     """The first day after the quarter that holds the timestamp."""
     return F.add_months(period_start(timestamp, "quarter"), 3)
+
+
+def admission_day(longest_stay: int = 365) -> Column:
+    """The day on which a raw row's stay began, a started day counting in full; null if the stay is implausible."""
+    stay = stay_days()
+    nights = F.when(stay.between(0, longest_stay), F.ceil(stay).try_cast("int"))
+    return F.date_sub(F.col("discharged_at").cast("date"), nights)

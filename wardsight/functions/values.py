@@ -1,11 +1,13 @@
 """How delivered values are read. A value that can't be read becomes null; it never fails a job."""
 
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, IntegerType, StringType
 
+from wardsight.functions.literals import literal_map
 from wardsight.settings import ADMISSION_LABELS, NOT_READMITTED, PLACEHOLDER, READMITTED_EARLY, UNKNOWN
 
 # Plain decimal notation between optional spaces. A bare cast would also take "1e3", "NaN", "3d" and tabs, and
@@ -15,7 +17,9 @@ _NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
 def is_number(text: Column | str) -> Column:
     """Whether the text is a number in plain decimal notation."""
-    return F.rlike(text, F.lit(_NUMBER))
+    # Most stays and codes are a single digit, which is far cheaper to recognise without the pattern.
+    is_digit = (F.octet_length(text) == 1) & F.contains(F.lit(string.digits), text)
+    return is_digit | F.rlike(text, F.lit(_NUMBER))
 
 
 def number(text: Column | str) -> Column:
@@ -68,8 +72,7 @@ def stay_days(name: str = "time_in_hospital") -> Column:
 
 def admission_label(name: str = "admission_type_id", labels: Mapping[int, str] = ADMISSION_LABELS) -> Column:
     """The readable admission type; null, which differs from the label ``Unknown``, if the code has none."""
-    by_code = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
-    return F.try_element_at(by_code, whole_number(name))
+    return F.try_element_at(literal_map(labels, IntegerType(), StringType()), whole_number(name))
 
 
 def readmitted_early(name: str = "readmitted") -> Column:

@@ -24,7 +24,7 @@ def run_gated_refresh(
 ) -> DataFrame:
     """Check the quality rules and, only if no blocking one fails, replace the curated tables.
 
-    The results are written to ``<curated_folder>/_reports/quality`` either way, and returned or raised in ``CheckFailed``.
+    The results go to ``<curated_folder>/_reports/quality``, and are returned or raised in ``CheckFailed``.
     """
     log = RunLog(encounters.sparkSession, curated_folder, "gated_refresh")
     with log.stage("quality_gate"):
@@ -37,11 +37,15 @@ def run_gated_refresh(
 
 
 def run_validation(
-    encounters: DataFrame, raw: DataFrame, curated_folder: str, settings: KpiSettings = DEFAULTS, log: RunLog | None = None
+    encounters: DataFrame,
+    raw: DataFrame,
+    curated_folder: str,
+    settings: KpiSettings = DEFAULTS,
+    log: RunLog | None = None,
 ) -> DataFrame:
     """Reconcile the stored curated tables with their input, and log the run as failed if one doesn't pass.
 
-    The results are written to ``<curated_folder>/_reports/validation`` either way, and returned or raised in ``CheckFailed``.
+    The results go to ``<curated_folder>/_reports/validation``, and are returned or raised in ``CheckFailed``.
     """
     spark = encounters.sparkSession
     with (log or RunLog(spark, curated_folder, "validation")).stage("validation"):

@@ -2,38 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators import profiling
-from wardsight.schemas import CLEANED_COLUMNS, SOURCE_COLUMNS
+from wardsight.schemas import CLEANED_COLUMNS, CLEANED_TABLE, SOURCE_COLUMNS
+from wardsight.session import in_parallel
 from wardsight.sources.catalog import register_folder
 from wardsight.sources.raw_layer import RawLayer
-from wardsight.sources.tables import configuration_rows, literal_rows, replace_folder, replace_folders
+from wardsight.sources.tables import configuration_rows, replace_folder
 from wardsight.sources.workspace import materialize
 
-CLEANED_TABLE = "encounters"
+
+def store_cleaned_layer(rows: DataFrame, missing: profiling.MissingShares, cleaned_folder: str, namespace: str) -> str:
+    """Replace ``<cleaned_folder>/encounters`` with the operational columns of the rows, and register it.
+
+    Returns the table's name. The profile goes to ``<cleaned_folder>/_profile``; what it finds removes no row.
+    ``missing`` must be watching the raw rows that ``rows`` come from.
+    """
+    table_folder, profile_folder = f"{cleaned_folder}/{CLEANED_TABLE}", f"{cleaned_folder}/_profile"
+    cleaned = replace_folder(rows.select(*CLEANED_COLUMNS), table_folder)
+    in_parallel(
+        rows.sparkSession,
+        lambda: replace_folder(missing.result(), f"{profile_folder}/missing_shares"),
+        lambda: replace_folder(profiling.numeric_ranges(cleaned), f"{profile_folder}/numeric_ranges"),
+        lambda: replace_folder(profiling.repeated_keys(cleaned), f"{profile_folder}/repeated_ids"),
+    )
+    return register_folder(rows.sparkSession, table_folder, namespace, CLEANED_TABLE, cleaned.schema).table
 
 
 def run_cleaning_job(spark: SparkSession, raw: RawLayer, cleaned_folder: str, namespace: str = "cleaned") -> str:
-    """Replace ``<cleaned_folder>/encounters`` with the operational columns of every raw row, and register it.
+    """Build, profile and register the cleaned layer from the raw files, and return the table's name.
 
-    Returns the table's name. The profile goes to ``<cleaned_folder>/_profile``; what it finds removes no row. The
-    raw files are parsed once: missing shares are observed during the write, and the rest is read from Parquet.
+    The files are parsed once: missing shares are taken during the write, and the rest of the profile from Parquet.
     """
-    rows = raw.read(spark)
-    shares = Observation()
-    observed = rows.observe(shares, *profiling.missing_shares(rows))
-    table_folder = f"{cleaned_folder}/{CLEANED_TABLE}"
-    cleaned = replace_folder(observed.select(*CLEANED_COLUMNS), table_folder)
-
-    missing = ({"column_name": name, "missing_share": share} for name, share in shares.get.items())
-    profile = {
-        "missing_shares": literal_rows(spark, missing, "column_name string, missing_share double"),
-        "numeric_ranges": profiling.numeric_ranges(cleaned),
-        "repeated_ids": profiling.repeated_keys(cleaned),
-    }
-    replace_folders(profile, f"{cleaned_folder}/_profile")
-    return register_folder(spark, table_folder, namespace, CLEANED_TABLE).table
+    missing = profiling.MissingShares(raw.read(spark))
+    return store_cleaned_layer(missing.watched, missing, cleaned_folder, namespace)
 
 
 def keep_useful_columns(raw: DataFrame, output_folder: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.operators.cleaning import TALLY_SCHEMA, compact_tally, visit_tally
-from wardsight.operators.corrections import CORRECTED_SCHEMA, effective_corrections, tally_change, uncorrected
+from wardsight.operators.corrections import (
+    CORRECTED_SCHEMA,
+    change_counts,
+    effective_corrections,
+    tally_change,
+    uncorrected,
+)
 from wardsight.operators.departments import department_scorecard
-from wardsight.operators.joins import KeySet
+from wardsight.operators.joins import KeySet, LookupTable
 from wardsight.schemas import CURATED_TABLES, DEPARTMENT_TABLE, KPI_COLUMNS
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.keyed_table import KeyedTable
@@ -28,24 +34,16 @@ class CorrectedEncounters:
         """Start afresh from uncorrected encounters."""
         self.table.load(uncorrected(encounters))
 
-    def prepare(self, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def prepare(self, corrections: DataFrame) -> tuple[LookupTable, DataFrame]:
         """The corrections of a batch that would change something, and the stored rows of the batch's encounters."""
         affected = materialize(self.table.read_unresolved(KeySet(corrections, "encounter_id")))
-        return materialize(effective_corrections(corrections, affected)), affected
+        return LookupTable(effective_corrections(corrections, affected), "encounter_id", **change_counts()), affected
 
-    def apply(self, changes: DataFrame) -> dict:
+    def apply(self, changes: LookupTable) -> dict:
         """Commit the changes from :meth:`prepare` at once, and count the ids inserted, updated and withdrawn."""
-        withdrawn, was_present = F.col("withdrawn"), F.col("was_present")
-        figures = changes.agg(
-            F.count_if(~withdrawn & ~was_present).alias("inserted"),
-            F.count_if(~withdrawn & was_present).alias("updated"),
-            F.count_if(withdrawn & was_present).alias("withdrawn"),
-            F.count_if(withdrawn & ~was_present).alias("already_absent"),
-        )
-        counts = figures.first().asDict()
-        if any(counts.values()):
-            self.table.upsert(changes, **counts)
-        return counts
+        if any(changes.facts.values()):
+            self.table.upsert(changes.rows, **changes.facts)
+        return changes.facts
 
     def merge(self, corrections: DataFrame) -> dict:
         """Apply a batch of corrections, and return the counts, which the table's journal keeps too."""
@@ -83,6 +81,10 @@ class IncrementalDepartments:
     def _publish(self) -> None:
         self.departments.publish(department_scorecard(self._tally(), self._settings), self._commit_name())
 
+    def is_loaded(self) -> bool:
+        """Whether there are encounters to correct yet."""
+        return bool(self.encounters.table.commits())
+
     def load(self, encounters: DataFrame) -> None:
         """Start afresh from uncorrected encounters. This is the only step that aggregates all of them."""
         self._prepare_tally(visit_tally(encounters))

@@ -16,8 +16,8 @@ from wardsight.schemas import ADMISSION_TABLE, AGE_TABLE, CURATED_TABLES, DEPART
 from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.raw_layer import RawLayer
-from wardsight.sources.tables import replace_folders
-from wardsight.sources.workspace import materialize
+from wardsight.sources.tables import replace_folder, replace_folders
+from wardsight.sources.workspace import measured
 
 OPERATIONS_TABLES = (STAY_TABLE, ADMISSION_TABLE)
 READMISSION_TABLES = (DEPARTMENT_TABLE, RISK_TABLE, AGE_TABLE)
@@ -37,23 +37,51 @@ def read_cohort_tally(spark: SparkSession, curated_folder: str) -> DataFrame:
     return spark.read.schema(COHORT_TALLY_SCHEMA).parquet(f"{curated_folder}/{_COHORT_TALLY}")
 
 
+def _write_admission_table(encounters: DataFrame, curated_folder: str, settings: KpiSettings) -> dict:
+    volumes, figures = measured(
+        volume_by_label(encounters, settings.admission_labels),
+        input_rows=total("total_visits"),
+        unlabelled_rows=total("total_visits", F.col("admission_type").isNull()),
+    )
+    replace_folder(bucketed_volume(volumes, settings.min_label_visits), f"{curated_folder}/{ADMISSION_TABLE}")
+    return figures
+
+
+def _write_cohort_tables(encounters: DataFrame, raw: DataFrame, curated_folder: str, settings: KpiSettings) -> dict:
+    per_cohort = sum_by_cohort(
+        match_layers(encounters, raw, how="full"),
+        total("visits", F.col("raw_rows").isNull()).alias("unmatched_rows"),
+        F.count_if(F.col("raw_rows") > 1).alias("repeated_raw_ids"),
+    )
+    counts, figures = measured(
+        per_cohort,
+        input_rows=total("visits"),
+        unmatched_rows=total("unmatched_rows"),
+        repeated_raw_ids=total("repeated_raw_ids"),
+    )
+    cohorts = counts.where(F.col("visits") > 0).select(COHORT_TALLY_SCHEMA.names)
+    tables = {
+        RISK_TABLE: risk_profile(cohorts, settings.min_cohort_visits),
+        AGE_TABLE: readmission_by(cohorts, "age"),
+        _COHORT_TALLY: cohorts,
+    }
+    replace_folders(tables, curated_folder)
+    return figures
+
+
 def write_operations_tables(encounters: DataFrame, curated_folder: str, settings: KpiSettings = DEFAULTS) -> dict:
     """Replace the tables of stay by department and volume by admission type.
 
     Returns the number of input rows and of those without an admission label. A lookup that goes wrong raises no
     error, so a jump in the second figure is the only sign of it.
     """
-    volumes = materialize(volume_by_label(encounters))
-    tables = {
-        STAY_TABLE: stay_by_department(visit_tally(encounters)),
-        ADMISSION_TABLE: bucketed_volume(volumes, settings.min_label_visits),
-    }
-    replace_folders(tables, curated_folder)
-    figures = volumes.agg(
-        total("total_visits").alias("input_rows"),
-        total("total_visits", F.col("admission_type").isNull()).alias("unlabelled_rows"),
+    stays = stay_by_department(visit_tally(encounters))
+    figures, _ = in_parallel(
+        encounters.sparkSession,
+        lambda: _write_admission_table(encounters, curated_folder, settings),
+        lambda: replace_folder(stays, f"{curated_folder}/{STAY_TABLE}"),
     )
-    return figures.first().asDict()
+    return figures
 
 
 def write_readmission_tables(
@@ -64,27 +92,13 @@ def write_readmission_tables(
     Returns the number of input rows, of those without a raw record and of ids that the raw layer repeats. The raw
     layer is read and joined once for all of this; the department table doesn't need it.
     """
-    counts = materialize(
-        sum_by_cohort(
-            match_layers(encounters, raw, how="full"),
-            total("visits", F.col("raw_rows").isNull()).alias("unmatched_rows"),
-            F.count_if(F.col("raw_rows") > 1).alias("repeated_raw_ids"),
-        )
-    )
-    cohorts = counts.where(F.col("visits") > 0).select(COHORT_TALLY_SCHEMA.names)
-    tables = {
-        DEPARTMENT_TABLE: department_scorecard(visit_tally(encounters), settings),
-        RISK_TABLE: risk_profile(cohorts, settings.min_cohort_visits),
-        AGE_TABLE: readmission_by(cohorts, "age"),
-        _COHORT_TALLY: cohorts,
-    }
-    replace_folders(tables, curated_folder)
-    figures = counts.agg(
-        total("visits").alias("input_rows"),
-        total("unmatched_rows").alias("unmatched_rows"),
-        total("repeated_raw_ids").alias("repeated_raw_ids"),
+    departments = department_scorecard(visit_tally(encounters), settings)
+    figures, _ = in_parallel(
+        encounters.sparkSession,
+        lambda: _write_cohort_tables(encounters, raw, curated_folder, settings),
+        lambda: replace_folder(departments, f"{curated_folder}/{DEPARTMENT_TABLE}"),
     )
-    return figures.first().asDict()
+    return figures
 
 
 def write_curated_tables(

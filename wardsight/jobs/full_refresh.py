@@ -1,56 +1,48 @@
 """Reprocessing of everything, from the raw files to the department report."""
 
 from contextlib import ExitStack
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.jobs.checks import run_validation
-from wardsight.jobs.cleaned_layer import run_cleaning_job
+from wardsight.jobs.cleaned_layer import store_cleaned_layer
 from wardsight.jobs.curated import write_operations_tables, write_readmission_tables
 from wardsight.jobs.run_log import RunLog
 from wardsight.operators.enrichment import DETAIL_COLUMNS
+from wardsight.operators.profiling import MissingShares
 from wardsight.operators.reports import department_report
-from wardsight.schemas import DEPARTMENT_TABLE
+from wardsight.schemas import CLEANED_COLUMNS, DEPARTMENT_TABLE
+from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
-from wardsight.sources.catalog import Registration, qualified_name, register_layer
+from wardsight.sources.catalog import Layers
 from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.workspace import staged
 
 
-@dataclass(frozen=True)
-class Layers:
-    """Where the cleaned and curated tables are stored, and under which namespaces they are registered."""
-
-    cleaned_folder: str
-    curated_folder: str
-    cleaned_namespace: str = "cleaned"
-    curated_namespace: str = "curated"
-
-    def register(self, spark: SparkSession) -> dict[str, list[Registration]]:
-        """Register every table folder of both layers with the schema that it has now."""
-        return {
-            "cleaned": register_layer(spark, self.cleaned_folder, self.cleaned_namespace),
-            "curated": register_layer(spark, self.curated_folder, self.curated_namespace),
-        }
-
-
 def run_full_refresh(spark: SparkSession, raw: RawLayer, layers: Layers, settings: KpiSettings = DEFAULTS) -> DataFrame:
     """Rebuild, register and validate both layers, and return the department report.
 
-    A stage starts only if all before it succeeded. Each outcome is logged in ``<curated_folder>/_runs``.
+    The raw files are parsed once, so all stages see the same rows even if more files arrive meanwhile. A stage
+    starts only if those that it needs succeeded. Each outcome is logged in ``<curated_folder>/_runs``.
     """
     log = RunLog(spark, layers.curated_folder, "full_refresh")
-    with ExitStack() as cleanup:
-        with log.stage("cleaned_layer"):
-            encounters = spark.table(run_cleaning_job(spark, raw, layers.cleaned_folder, layers.cleaned_namespace))
+
+    def operations_kpis(encounters: DataFrame) -> None:
         with log.stage("operations_kpis") as figures:
             figures |= write_operations_tables(encounters, layers.curated_folder, settings)
+
+    def readmission_kpis(encounters: DataFrame, raw_rows: DataFrame) -> None:
         with log.stage("readmission_kpis") as figures:
-            # The validation needs these columns again, and shouldn't have to parse the raw files for them.
-            details = cleanup.enter_context(staged(raw.read(spark).select(*DETAIL_COLUMNS)))
-            figures |= write_readmission_tables(encounters, details, layers.curated_folder, settings)
+            figures |= write_readmission_tables(encounters, raw_rows, layers.curated_folder, settings)
+
+    with ExitStack() as cleanup:
+        with log.stage("raw_files"):
+            missing = MissingShares(raw.read(spark))
+            parsed = cleanup.enter_context(staged(missing.watched.select(*CLEANED_COLUMNS, *DETAIL_COLUMNS)))
+        with log.stage("cleaned_layer"):
+            cleaned = spark.table(store_cleaned_layer(parsed, missing, layers.cleaned_folder, layers.cleaned_namespace))
+        in_parallel(spark, lambda: operations_kpis(cleaned), lambda: readmission_kpis(cleaned, parsed))
         with log.stage("registration"):
             layers.register(spark)
-        run_validation(encounters, details, layers.curated_folder, settings, log)
-    return department_report(spark.table(qualified_name(layers.curated_namespace, DEPARTMENT_TABLE)), settings)
+        run_validation(cleaned, parsed, layers.curated_folder, settings, log)
+    return department_report(spark.table(layers.curated_table(DEPARTMENT_TABLE)), settings)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,22 +11,30 @@ from pyspark.sql import functions as F
 from wardsight.functions.measures import efficiency_band
 from wardsight.functions.periods import day_after_quarter
 from wardsight.operators.cleaning import visit_tally
+from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.tables import distinct_periods, literal_rows
 from wardsight.sources.versioned_table import VersionedTable
 from wardsight.sources.workspace import materialize
 
 
-def publish_quarterly_versions(raw: DataFrame, table: VersionedTable, build: Callable[[DataFrame], DataFrame]) -> None:
+def publish_quarterly_versions(
+    raw: DataFrame, table: VersionedTable, build: Callable[[DataFrame], DataFrame], until: date = date.max
+) -> None:
     """Publish the table as it stood at the end of each quarter in which rows landed.
 
     A version is named for the first day after its quarter, and ``build`` computes it from a visit tally. The raw
-    layer is read once for all versions. Those that exist already are left as they are.
+    layer is read once for all versions. Those that exist already are left as they are, so a scheduled run
+    passes today's date as ``until``, which holds back the quarter that is still filling.
     """
     tally = materialize(visit_tally(raw.withColumn("as_of", day_after_quarter("landed_at")), "as_of"))
-    for as_of in distinct_periods(tally, F.col("as_of")):
+
+    def publish(as_of: date) -> None:
         table.publish(build(tally.where(F.col("as_of") <= as_of)), as_of.isoformat())
 
+    due = (as_of for as_of in distinct_periods(tally, F.col("as_of")) if as_of <= until)
+    in_parallel(raw.sparkSession, *(partial(publish, as_of) for as_of in due))
+
 
 def version_history(table: VersionedTable) -> DataFrame:
     """The rows of all dated versions, with ``as_of`` and ``is_current``."""
@@ -37,6 +46,7 @@ def version_history(table: VersionedTable) -> DataFrame:
 
 def version_changes(table: VersionedTable, settings: KpiSettings = DEFAULTS) -> DataFrame:
     """Each department of each stored version of the department table but the first, beside the version before."""
+
     def band(score: str) -> Column:
         return efficiency_band(F.col(score), settings.high_cut, settings.medium_cut)
 

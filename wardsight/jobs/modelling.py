@@ -1,6 +1,8 @@
-"""Jobs that train a model, apply it to everyone and store how well it did."""
+"""Jobs that train a model, apply it to everyone and store how well it did.
+
+A model is applied as read back from its folder, so what is scored and judged is what later readers get.
+"""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from wardsight.models import prediction, segments
@@ -8,17 +10,11 @@ from wardsight.sources.tables import replace_folder
 from wardsight.sources.workspace import staged
 
 
-def _saved(model: PipelineModel, folder: str) -> PipelineModel:
-    """Save a model and load it back, so that what is scored and judged is what later readers of the folder get."""
-    model.write().overwrite().save(folder)
-    return PipelineModel.load(folder)
-
-
 def run_risk_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:
     """Replace the readmission ``model``, its ``scores`` and their held-out ``quality``; return the scores."""
     with staged(prediction.model_inputs(encounters, raw)) as inputs:
-        model = _saved(prediction.train_risk_model(inputs), f"{output_folder}/model")
-        scores = replace_folder(prediction.predict_risk(model, inputs), f"{output_folder}/scores")
+        saved_model = replace_folder(prediction.train_risk_model(inputs), f"{output_folder}/model")
+        scores = replace_folder(prediction.predict_risk(saved_model, inputs), f"{output_folder}/scores")
     replace_folder(prediction.risk_quality(scores), f"{output_folder}/quality")
     return scores
 
@@ -26,8 +22,8 @@ def run_risk_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> D
 def run_stay_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:
     """Replace the stay ``model``, its ``predictions`` and their held-out ``quality``; return the predictions."""
     with staged(prediction.model_inputs(encounters, raw)) as inputs:
-        model = _saved(prediction.train_stay_model(inputs), f"{output_folder}/model")
-        predictions = replace_folder(prediction.predict_stay(model, inputs), f"{output_folder}/predictions")
+        saved_model = replace_folder(prediction.train_stay_model(inputs), f"{output_folder}/model")
+        predictions = replace_folder(prediction.predict_stay(saved_model, inputs), f"{output_folder}/predictions")
     replace_folder(prediction.stay_quality(predictions), f"{output_folder}/quality")
     return predictions
 

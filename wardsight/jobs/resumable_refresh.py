@@ -23,11 +23,12 @@ Builders = Mapping[str, Callable[[], DataFrame]]
 
 def curated_builders(encounters: DataFrame, raw: DataFrame, settings: KpiSettings = DEFAULTS) -> Builders:
     """How to compute each curated table. Passes over the input are shared, and made only when a table needs them."""
+    volumes = volume_by_label(encounters, settings.admission_labels)
     visits = cache(lambda: materialize(visit_tally(encounters)))
     cohorts = cache(lambda: materialize(cohort_tally(encounters, raw)))
     return {
         STAY_TABLE: lambda: stay_by_department(visits()),
-        ADMISSION_TABLE: lambda: bucketed_volume(volume_by_label(encounters), settings.min_label_visits),
+        ADMISSION_TABLE: lambda: bucketed_volume(volumes, settings.min_label_visits),
         DEPARTMENT_TABLE: lambda: department_scorecard(visits(), settings),
         RISK_TABLE: lambda: risk_profile(cohorts(), settings.min_cohort_visits),
         AGE_TABLE: lambda: readmission_by(cohorts(), "age"),
@@ -43,7 +44,9 @@ class ResumableRefresh:
 
     def __init__(self, spark: SparkSession, folder: str, refresh_id: str):
         self.refresh_id = refresh_id
-        self.tables = {name: VersionedTable(spark, f"{folder}/{name}", schema) for name, schema in CURATED_TABLES.items()}
+        self.tables = {
+            name: VersionedTable(spark, f"{folder}/{name}", schema) for name, schema in CURATED_TABLES.items()
+        }
         self._attempts = Journal(spark, f"{folder}/_attempts/{refresh_id}")
 
     def pending(self) -> list[str]:

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.models.factor_model import LOGISTIC, MULTIPLICATIVE, fit_factors
+from wardsight.models.factor_model import fit_factors
+from wardsight.models.families import LOGISTIC, MULTIPLICATIVE
 from wardsight.operators.departments import department_figures
 from wardsight.settings import BENCHMARK_DEPARTMENT, DEFAULTS, NO_INSULIN
-from wardsight.sources.tables import literal_rows
 from wardsight.sources.workspace import materialize
 
 BASELINE_LEVELS = {"medical_specialty": BENCHMARK_DEPARTMENT, "age": "[50-60)", "insulin": NO_INSULIN}
@@ -21,8 +21,7 @@ def odds_ratios(cells: DataFrame, baselines: Mapping[str, str] = BASELINE_LEVELS
     ratio of 1 and makes the solution unique, even for a level in which nobody or everybody came back.
     """
     outcomes = cells.withColumnRenamed("readmits", "outcome")
-    fit = fit_factors(outcomes, "medical_specialty", ("age", "insulin"), LOGISTIC, penalty, baselines)
-    return fit.wide.unionByName(literal_rows(cells.sparkSession, fit.shared, fit.wide.schema)).select(
+    return fit_factors(outcomes, "medical_specialty", ("age", "insulin"), LOGISTIC, penalty, baselines).select(
         "factor",
         F.col("level").alias("level_value"),
         F.col("visits").alias("total_visits"),
@@ -43,7 +42,8 @@ def adjusted_stays(cases: DataFrame, min_visits: int = DEFAULTS.min_department_v
         .agg(F.sum("visits").alias("visits"), F.sum(F.col("stay_days") * F.col("visits")).alias("outcome"))
         .join(department_figures(cases, min_visits).hint("merge"), "medical_specialty", "semi")
     )
-    departments = materialize(fit_factors(cells, "medical_specialty", ("age", "admission_type"), MULTIPLICATIVE).wide)
+    levels = fit_factors(cells, "medical_specialty", ("age", "admission_type"), MULTIPLICATIVE)
+    departments = materialize(levels.where(F.col("factor") == "medical_specialty"))
     # Fitted days equal real days per department, so dividing them by its factor leaves what its cases contribute.
     factor = F.exp("coefficient")
     mean_case = departments.agg(F.sum(F.col("outcome") / factor) / F.sum("visits")).scalar()

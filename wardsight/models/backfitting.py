@@ -1,0 +1,95 @@
+"""Fitting a factor model one factor at a time, for data in which several factors have very many levels.
+
+Every coefficient stays in the cells, so nothing is limited by the size of one machine. The price is a few passes
+per factor and sweep, and more sweeps the more the factors overlap.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardsight.models.families import INTERCEPT, Family
+from wardsight.operators.joins import LookupTable, stack
+from wardsight.sources.workspace import materialize
+
+_TOLERANCE = 1e-9
+
+
+def _coefficient(factor: str) -> str:
+    return f"{factor}_coefficient"
+
+
+def _level_key(factor: str) -> Column:
+    """A text for each level, null included, to join on."""
+    return F.to_json(F.array(factor))
+
+
+class _Fit:
+    """The intercept, and the cells with the coefficient of each of their levels beside them."""
+
+    def __init__(self, cells: DataFrame, factors: Sequence[str], family: Family, penalty: float):
+        self.cells = cells.withColumns({_coefficient(factor): F.lit(0.0) for factor in factors})
+        self.intercept = 0.0
+        self._factors, self._family, self._penalty = factors, family, penalty
+
+    def _levels(self, factor: str, baseline: str | None) -> LookupTable:
+        """Per level, its Newton ``step`` if the intercept stays, and the ``give`` for each unit that that moves."""
+        eta = sum((F.col(_coefficient(name)) for name in self._factors), F.lit(self.intercept))
+        residual = F.sum(F.col("visits") * self._family.mean(eta, F.exp) - F.col("outcome"))
+        weight = F.sum(F.col("visits") * self._family.variance(eta, F.exp))
+        slack = F.when(F.max(factor) == baseline, 0.0).otherwise(1 / (weight + self._penalty))
+        levels = self.cells.groupBy(_level_key(factor).alias("level")).agg(
+            residual.alias("residual"),
+            weight.alias("weight"),
+            (-(residual + self._penalty * F.max(_coefficient(factor))) * slack).alias("step"),
+            (weight * slack).alias("give"),
+        )
+        return LookupTable(
+            levels,
+            "level",
+            gradient=F.sum(F.col("residual") + F.col("weight") * F.col("step")),
+            curvature=F.sum(F.col("weight") * (1 - F.col("give"))),
+            weight=F.sum("weight"),
+            longest_step=F.max(F.abs("step")),
+        )
+
+    def improve(self, factor: str, baseline: str | None) -> float:
+        """Take one Newton step in the intercept and one factor together, and return its length before damping."""
+        levels = self._levels(factor, baseline)
+        gradient = levels.facts["gradient"] + self._penalty * self.intercept
+        curvature = levels.facts["curvature"] + self._penalty
+        # Without a penalty or a baseline, the factor can stand in for the intercept, which then stays put.
+        shift = -gradient / curvature if curvature > 1e-13 * levels.facts["weight"] else 0.0
+        length = levels.facts["longest_step"] + abs(shift)
+        damping = 1 / (1 + length)
+
+        self.intercept += damping * shift
+        moved = F.col(_coefficient(factor)) + damping * (F.col("step") - F.col("give") * shift)
+        joined = levels.join(self.cells.withColumn("level", _level_key(factor)), "inner")
+        self.cells = materialize(joined.withColumn(_coefficient(factor), moved).select(self.cells.columns))
+        return length
+
+    def coefficients(self) -> DataFrame:
+        """The result, in the columns of :func:`~wardsight.models.factor_model.fit_factors`."""
+        intercept = {INTERCEPT: F.lit(None).cast("string"), _coefficient(INTERCEPT): F.lit(self.intercept)}
+        return stack(
+            self.cells.withColumns(intercept)
+            .groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+            .agg(
+                F.sum("visits").alias("visits"),
+                F.sum("outcome").alias("outcome"),
+                F.max(_coefficient(factor)).alias("coefficient"),
+            )
+            for factor in (INTERCEPT, *self._factors)
+        )
+
+
+def fit_by_sweeps(
+    cells: DataFrame, factors: Sequence[str], family: Family, penalty: float, baselines: Mapping[str, str]
+) -> DataFrame:
+    """Improve the factors in turn until none moves any more. The loss is convex, so that is its minimum."""
+    fit = _Fit(cells, factors, family, penalty)
+    while max(fit.improve(factor, baselines.get(factor)) for factor in factors) > _TOLERANCE:
+        pass
+    return fit.coefficients()

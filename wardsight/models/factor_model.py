@@ -4,11 +4,12 @@ Departments are free text, so their coefficients never leave the cluster. Given
 shared factors, each department's own has a one-dimensional solution that its task finds. Newton's method then
 runs on the shared coefficients alone, with the departments eliminated from the Hessian (a Schur complement). It
 reaches full precision in a handful of passes over the aggregated cells, where a first-order solver takes hundreds.
+
+If the shared factors have too many levels for a dense Hessian, :mod:`~wardsight.models.backfitting` takes over.
 """
 
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,52 +18,22 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.sources.tables import configuration_rows
+from wardsight.functions.literals import record_array
+from wardsight.models import families
+from wardsight.models.backfitting import fit_by_sweeps
+from wardsight.models.families import INTERCEPT, Family
+from wardsight.sources.tables import literal_rows
 from wardsight.sources.workspace import materialize
 
-# Tasks receive this module's functions by value, so executors don't need the package installed.
+# Tasks receive these modules' functions by value, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(families)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-INTERCEPT = "intercept"
-MAX_SHARED_LEVELS = 2000
+MAX_SHARED_LEVELS = 500
 _MAX_STEPS = 2000
 _TOLERANCE = 1e-6
 
 
-@dataclass(frozen=True)
-class Family:
-    """A distribution with its canonical link. All but ``link`` are functions of the linear predictor."""
-
-    link: Callable
-    cumulant: Callable
-    mean: Callable
-    variance: Callable
-
-
-LOGISTIC = Family(
-    link=lambda share: np.log(share / (1 - share)),
-    cumulant=lambda eta: np.logaddexp(0, eta),
-    mean=lambda eta: np.exp(-np.logaddexp(0, -eta)),
-    variance=lambda eta: np.exp(-np.logaddexp(0, -eta) - np.logaddexp(0, eta)),
-)
-
-# Its fitted totals equal the real ones for every level of every factor.
-MULTIPLICATIVE = Family(link=np.log, cumulant=np.exp, mean=np.exp, variance=np.exp)
-
-
-@dataclass(frozen=True)
-class FactorFit:
-    """``factor``, ``level``, ``visits``, ``outcome`` and ``coefficient`` of every level.
-
-    Attributes:
-        wide: the levels of the wide factor.
-        shared: the intercept and the levels of the shared factors.
-    """
-
-    wide: DataFrame
-    shared: list[dict]
-
-
 class _Block:
     """The cells of some levels of the wide factor, fitted to given shared coefficients."""
 
@@ -77,7 +48,8 @@ class _Block:
         offset = shared[self.terms].sum(axis=1)
         for _ in range(_MAX_STEPS):
             eta = offset + self.own[self.owner]
-            self.residual, self.weight = visits * family.mean(eta) - outcome, visits * family.variance(eta)
+            self.residual = visits * family.mean(eta, np.exp) - outcome
+            self.weight = visits * family.variance(eta, np.exp)
             self.curvature = self.per_level(self.weight) + penalty
             step = -(self.per_level(self.residual) + penalty * self.own) / self.curvature * self.is_free
             if np.abs(step).max() < 1e-12:
@@ -87,6 +59,7 @@ class _Block:
         self.loss = visits @ family.cumulant(eta) - outcome @ eta + penalty / 2 * (self.own @ self.own)
 
     def per_level(self, values: np.ndarray) -> np.ndarray:
+        """The sums of the cells' values for each level."""
         return np.bincount(self.owner, values)
 
     def newton_terms(self, size: int) -> np.ndarray:
@@ -145,22 +118,33 @@ def _fit_shared(packed: DataFrame, start: np.ndarray, free: np.ndarray, family:
     raise ArithmeticError("The factor model didn't converge.")
 
 
-def _shared_levels(cells: DataFrame, factors: Sequence[str]) -> list[dict]:
-    levels = (
+def _shared_levels(cells: DataFrame, factors: Sequence[str]) -> list[dict] | None:
+    """The intercept and each factor's levels with their totals; None if there are more than ``MAX_SHARED_LEVELS``."""
+    found = (
         cells.withColumn(INTERCEPT, F.lit(None).cast("string"))
         .unpivot(["visits", "outcome"], [INTERCEPT, *factors], "factor", "level")
         .groupBy("factor", "level")
         .agg(F.sum("visits").alias("visits"), F.sum("outcome").alias("outcome"))
+        .head(MAX_SHARED_LEVELS + 1)
     )
-    found = [row.asDict() for row in configuration_rows(levels, MAX_SHARED_LEVELS)]
-    return sorted(found, key=lambda entry: (entry["factor"] != INTERCEPT, entry["factor"], repr(entry["level"])))
+    found.sort(key=lambda row: (row.factor != INTERCEPT, row.factor, repr(row.level)))
+    return [row.asDict() for row in found] if len(found) <= MAX_SHARED_LEVELS else None
 
 
 def _level_index(levels: list[dict], factor: str) -> Column:
-    """The position of a cell's level in ``levels``. Wrapped in an array, the null level can be found too."""
-    positions = [index for index, entry in enumerate(levels) if entry["factor"] == factor]
-    wrapped = F.lit([[levels[index]["level"]] for index in positions]).cast("array<array<string>>")
-    return (F.array_position(wrapped, F.array(factor)) - 1 + min(positions, default=0)).alias(factor)
+    """The position of a cell's level in ``levels``. As part of a struct, the null level can be found too."""
+    wanted = F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+    return (F.array_position(record_array(levels, "factor string, level string"), wanted) - 1).alias(factor)
+
+
+def _packed(cells: DataFrame, wide_factor: str, shared_indexes: list[Column], baseline: str | None) -> DataFrame:
+    """One row per level of the wide factor. It has at most one cell per combination of the counted shared levels."""
+    cell = F.struct(F.col("visits").cast("double").alias("visits"), "outcome", *shared_indexes)
+    return materialize(
+        cells.groupBy(F.col(wide_factor).alias("level"))
+        .agg(F.collect_list(cell).alias("cells"), F.sum("visits").alias("visits"), F.sum("outcome").alias("outcome"))
+        .withColumn("is_held", (F.col("level") == baseline).eqNullSafe(True))
+    )
 
 
 def fit_factors(
@@ -170,37 +154,28 @@ def fit_factors(
     family: Family,
     penalty: float = 0.0,
     baselines: Mapping[str, str] | None = None,
-) -> FactorFit:
+) -> DataFrame:
     """Fit an intercept and one coefficient per level by maximum likelihood.
 
     Args:
         cells: one row per combination of the text factors, with its ``visits`` and their summed ``outcome``.
-        wide_factor: the factor that may have any number of levels.
-        shared_factors: the others, with at most ``MAX_SHARED_LEVELS`` levels between them.
+        wide_factor: the factor that is expected to have the most levels.
+        shared_factors: the others.
         family: how the outcome depends on the sum of a cell's coefficients.
         penalty: half of this times the sum of all squared coefficients is added to the loss.
         baselines: per factor, a level whose coefficient is held at 0.
+
+    Returns:
+        ``factor``, ``level``, ``visits``, ``outcome`` and ``coefficient`` of the intercept and of every level.
     """
     baselines = baselines or {}
-    cells = materialize(cells)
+    cells = materialize(cells.withColumn("outcome", F.col("outcome").cast("double")))
     levels = _shared_levels(cells, shared_factors)
-    cell = F.struct(
-        F.col("visits").cast("double").alias("visits"),
-        F.col("outcome").cast("double").alias("outcome"),
-        *(_level_index(levels, factor) for factor in shared_factors),
-    )
-    is_held = F.col("level").eqNullSafe(baselines[wide_factor]) if wide_factor in baselines else F.lit(False)
-    # A level has at most one cell per combination of shared levels, and those have just been counted.
-    packed = materialize(
-        cells.groupBy(F.col(wide_factor).alias("level"))
-        .agg(
-            F.collect_list(cell).alias("cells"),
-            F.sum("visits").alias("visits"),
-            F.sum("outcome").cast("double").alias("outcome"),
-        )
-        .withColumn("is_held", is_held)
-    )
+    if levels is None:
+        return fit_by_sweeps(cells, [wide_factor, *shared_factors], family, penalty, baselines)
 
+    indexes = [_level_index(levels, factor) for factor in shared_factors]
+    packed = _packed(cells, wide_factor, indexes, baselines.get(wide_factor))
     shared = np.zeros(len(levels))
     if levels:
         shared[0] = family.link((levels[0]["outcome"] + 0.5) / (levels[0]["visits"] + 1))
@@ -210,8 +185,6 @@ def fit_factors(
     fit_block = partial(_Block, shared=shared, family=family, penalty=penalty)
     wide = packed.mapInArrow(
         partial(_own_coefficients, fit_block), "level string, visits long, outcome double, coefficient double"
-    )
-    return FactorFit(
-        wide=wide.select(F.lit(wide_factor).alias("factor"), "*"),
-        shared=[entry | {"coefficient": float(value)} for entry, value in zip(levels, shared)],
-    )
+    ).select(F.lit(wide_factor).alias("factor"), "*")
+    fitted_levels = (entry | {"coefficient": value} for entry, value in zip(levels, shared, strict=True))
+    return wide.unionByName(literal_rows(cells.sparkSession, fitted_levels, wide.schema))

@@ -42,6 +42,7 @@ def _log_loss(visits: Column, readmits: Column, risk: Column) -> Column:
 
 def _held_out_loss(counts: Sequence[Column], overall_risk: Column, prior_visits: int) -> Column:
     """The loss on a value's visits when each fold is predicted from the others."""
+
     def fold_loss(visits: Column, readmits: Column) -> Column:
         risk = (F.col("readmits") - readmits + prior_visits * overall_risk) / (F.col("visits") - visits + prior_visits)
         return _log_loss(visits, readmits, risk)
@@ -70,11 +71,12 @@ def rank_fields(raw: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS) -> Dat
         .withColumns({"visits": sum(counts), "readmits": sum(counts[1::2])})
     )
     quoted = F.struct(percentage("readmits", "visits").alias("rate_pct"), "value")
+    informed_losses = (F.sum(_held_out_loss(counts, overall_risk, prior)) for prior in _PRIOR_VISITS)
     per_field = per_value.groupBy(F.get(text_array(fields), "position").alias("column_name")).agg(
         total("visits").alias("visits"),
         F.count("value").alias("distinct_values"),
         F.sum(_log_loss(F.col("visits"), F.col("readmits"), overall_risk)).alias("blind_loss"),
-        F.least(*(F.sum(_held_out_loss(counts, overall_risk, prior)) for prior in _PRIOR_VISITS)).alias("informed_loss"),
+        F.least(*informed_losses).alias("informed_loss"),
         F.max(F.when(F.col("visits") >= _MIN_VISITS_TO_QUOTE, quoted)).alias("riskiest"),
     )
     saved = F.col("blind_loss") - F.col("informed_loss")

@@ -1,119 +1,92 @@
 """Learned predictions per encounter: the risk of a 30-day readmission, and the stay to expect.
 
-Both are linear models on capped counts and hashed categories. Hashing needs no list of values, so the size of a
-model is fixed, and a department that it has never seen is simply one that it knows nothing about.
+Both are :mod:`~wardsight.models.additive` models. They never see an id, or the value that they are to predict.
 """
 
-from collections.abc import Mapping
-
-from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardsight.functions.measures import clamped, logistic, total
 from wardsight.functions.values import department, stay_days, whole_number
+from wardsight.models.additive import Features, fit_weights, score
 from wardsight.operators.enrichment import enrich
 from wardsight.schemas import CODE_COLUMNS, COUNT_COLUMNS, ID_COLUMNS
 from wardsight.settings import READMITTED_EARLY
-from wardsight.sources.tables import literal_rows
 
 SHORTEST_STAY, LONGEST_STAY = 1.0, 14.0
 HELD_OUT_EVERY = 5
 
-# Numbers are cut off at these values, so that one absurd entry can't steer a model or a prediction.
-_COUNT_CAPS = {
-    "num_lab_procedures": 150,
-    "num_procedures": 10,
-    "num_medications": 60,
-    "number_outpatient": 20,
-    "number_emergency": 10,
-    "number_inpatient": 15,
-    "number_diagnoses": 20,
-}
-_RISK_CAPS = _COUNT_CAPS | {"stay_days": LONGEST_STAY}
-_CATEGORIES = ["medical_specialty", *CODE_COLUMNS, "age", "insulin"]
-_HASH_BUCKETS = 2048
+STAY_FEATURES = Features(
+    caps={
+        "num_lab_procedures": 150,
+        "num_procedures": 10,
+        "num_medications": 60,
+        "number_outpatient": 20,
+        "number_emergency": 10,
+        "number_inpatient": 15,
+        "number_diagnoses": 20,
+    },
+    categories=("medical_specialty", *CODE_COLUMNS, "age", "insulin"),
+)
+RISK_FEATURES = Features({**STAY_FEATURES.caps, "stay_days": LONGEST_STAY}, STAY_FEATURES.categories)
+
+_RISK_BINS = 10_000
 
 
 def model_inputs(encounters: DataFrame, raw: DataFrame) -> DataFrame:
     """Per encounter, what the models learn from and predict. Whole patients are held out, never single visits."""
-    return enrich(encounters, raw).select(
+    cleaned = encounters.select(
         *ID_COLUMNS,
         department().alias("medical_specialty"),
         *(whole_number(name).alias(name) for name in CODE_COLUMNS),
         *COUNT_COLUMNS,
-        "age",
-        "insulin",
         stay_days().alias("stay_days"),
         (F.col("readmitted") == READMITTED_EARLY).alias("readmitted_30"),
-        (F.col("patient_nbr") % HELD_OUT_EVERY).eqNullSafe(0).alias("held_out"),
     )
+    held_out = (F.col("patient_nbr") % HELD_OUT_EVERY).eqNullSafe(0)
+    return enrich(cleaned, raw).drop("matched").withColumn("held_out", held_out)
 
 
-def _clamped(value: Column | str, low: float, high: float) -> Column:
-    """The value within its limits; null becomes the lower one."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
-def _numeric_features(caps: Mapping[str, float]) -> dict[str, Column]:
-    capped = {f"{name}_capped": _clamped(name, 0.0, cap) for name, cap in caps.items()}
-    missing = {f"{name}_missing": F.coalesce(F.col(name) < 0, F.lit(True)).cast("double") for name in caps}
-    return capped | missing
-
-
-def _train(
-    examples: DataFrame, caps: Mapping[str, float], estimator: Estimator, shrinkage: float, label_range: tuple
-) -> PipelineModel:
-    """Fit a linear estimator to the ``label`` of the examples.
-
-    The penalty is fixed rather than per row, so rare categories are shrunk at any scale and common ones never.
-    Without any example, the model predicts the middle of ``label_range``.
-    """
-    size = examples.count()
-    if size == 0:
-        examples = literal_rows(examples.sparkSession, ({"label": label} for label in label_range), examples.schema)
-    numeric = _numeric_features(caps)
-    preparation = [
-        FeatureHasher(inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="hashed", numFeatures=_HASH_BUCKETS),
-        VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features"),
-    ]
-    vectors = PipelineModel(preparation).transform(examples.withColumns(numeric)).select("features", "label").persist()
-    try:
-        fitted = estimator.setRegParam(shrinkage / max(size, 1)).setStandardization(False).fit(vectors)
-    finally:
-        vectors.unpersist()
-    return PipelineModel([*preparation, fitted])
-
-
-def train_risk_model(inputs: DataFrame) -> PipelineModel:
-    """Learn 30-day readmission from the :func:`model_inputs` that have an outcome and aren't held out."""
+def train_risk_model(inputs: DataFrame) -> DataFrame:
+    """Weights for the log odds of a 30-day readmission, from the inputs that have an outcome and aren't held out."""
     examples = inputs.where(~F.col("held_out") & F.col("readmitted_30").isNotNull())
     labelled = examples.withColumn("label", F.col("readmitted_30").cast("double"))
-    estimator = LogisticRegression(family="binomial", maxIter=20)
-    return _train(labelled, _RISK_CAPS, estimator, shrinkage=20.0, label_range=(0, 1))
+    return fit_weights(labelled, RISK_FEATURES, LogisticRegression(family="binomial", tol=1e-4))
 
 
-def predict_risk(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+def predict_risk(weights: DataFrame, inputs: DataFrame) -> DataFrame:
     """Every encounter's probability of a readmission within 30 days."""
-    scored = model.transform(inputs.withColumns(_numeric_features(_RISK_CAPS)))
-    return scored.select(*ID_COLUMNS, "readmitted_30", "held_out", vector_to_array("probability")[1].alias("risk"))
+    risk = logistic(score(weights, RISK_FEATURES))
+    return inputs.select(*ID_COLUMNS, "readmitted_30", "held_out", risk.alias("risk"))
 
 
 def risk_quality(scores: DataFrame) -> DataFrame:
-    """One row on the held-out scores: how well they are calibrated, and how well they rank."""
-    tested = scores.where(F.col("held_out") & F.col("readmitted_30").isNotNull())
-    tested = tested.select("risk", F.col("readmitted_30").cast("double").alias("label"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(tested)
-    return tested.agg(
-        F.count("*").alias("held_out_rows"),
-        F.avg("label").alias("readmitted_share"),
-        F.avg("risk").alias("mean_risk"),
-        F.avg((F.col("risk") - F.col("label")) ** 2).alias("brier_score"),
-        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+    """One row on the held-out scores: how well they are calibrated, and how well they rank.
+
+    The area under the ROC curve comes from counts in a fixed number of bins, so the scores are never sorted.
+    """
+    risk, label = F.col("risk"), F.col("readmitted_30").cast("double")
+    bins = (
+        scores.where(F.col("held_out") & label.isNotNull())
+        .groupBy(F.floor(risk * _RISK_BINS).alias("bin"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.sum(label).alias("readmits"),
+            F.sum(1 - label).alias("others"),
+            F.sum(risk).alias("risks"),
+            F.sum((risk - label) ** 2).alias("squared_errors"),
+        )
+        .withColumn("outranked", F.sum("others").over(Window.orderBy("bin")) - F.col("others") / 2)
+    )
+    area = F.try_divide(F.sum(F.col("readmits") * F.col("outranked")), F.sum("readmits") * F.sum("others"))
+    return bins.agg(
+        total("visits").alias("held_out_rows"),
+        (F.sum("readmits") / F.sum("visits")).alias("readmitted_share"),
+        (F.sum("risks") / F.sum("visits")).alias("mean_risk"),
+        (F.sum("squared_errors") / F.sum("visits")).alias("brier_score"),
+        area.alias("area_under_roc"),
     )
 
 
@@ -121,18 +94,16 @@ def _has_usable_stay() -> Column:
     return F.col("stay_days").between(SHORTEST_STAY, LONGEST_STAY)
 
 
-def train_stay_model(inputs: DataFrame) -> PipelineModel:
-    """Learn the stay from the :func:`model_inputs` that have a plausible one and aren't held out."""
+def train_stay_model(inputs: DataFrame) -> DataFrame:
+    """Weights for the days of a stay, from the inputs that have a plausible one and aren't held out."""
     labelled = inputs.where(~F.col("held_out") & _has_usable_stay()).withColumn("label", F.col("stay_days"))
-    estimator = LinearRegression(solver="normal")
-    return _train(labelled, _COUNT_CAPS, estimator, shrinkage=10.0, label_range=(SHORTEST_STAY, LONGEST_STAY))
+    return fit_weights(labelled, STAY_FEATURES, LinearRegression(solver="normal"))
 
 
-def predict_stay(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+def predict_stay(weights: DataFrame, inputs: DataFrame) -> DataFrame:
     """Every encounter's real stay beside the one that its case explains."""
-    predicted = model.transform(inputs.withColumns(_numeric_features(_COUNT_CAPS)))
-    expected = _clamped("prediction", SHORTEST_STAY, LONGEST_STAY)
-    return predicted.select(*ID_COLUMNS, "stay_days", "held_out", expected.alias("expected_days"))
+    expected = clamped(score(weights, STAY_FEATURES), SHORTEST_STAY, LONGEST_STAY)
+    return inputs.select(*ID_COLUMNS, "stay_days", "held_out", expected.alias("expected_days"))
 
 
 def stay_quality(predictions: DataFrame) -> DataFrame:

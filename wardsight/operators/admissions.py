@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.measures import total
 from wardsight.functions.values import admission_label, readmitted_early, whole_number
+from wardsight.operators.joins import broadcast_if_small
 from wardsight.schemas import CODE_COLUMNS
 from wardsight.settings import ADMISSION_LABELS, DEFAULTS, OTHER
-from wardsight.sources.tables import configuration_table
 
 
 def admission_codes(encounters: DataFrame, labels: Mapping[int, str] = ADMISSION_LABELS) -> DataFrame:
@@ -62,15 +62,16 @@ def volume_by_mapping(
     The encounters are counted per code in one pass; only those counts meet the mappings.
     """
     mapping = ["code_column", "mapping_version"]
-    labels = configuration_table(code_labels.where(F.col("code_column").isin(*CODE_COLUMNS)))
+    labels = code_labels.where(F.col("code_column").isin(*CODE_COLUMNS))
     sums = [total(name).alias(name) for name in ("total_visits", "readmit_30_day_count")]
     per_label = (
         encounters.groupBy(*CODE_COLUMNS)
         .agg(F.count("*").alias("total_visits"), F.count_if(readmitted_early()).alias("readmit_30_day_count"))
         .unpivot(["total_visits", "readmit_30_day_count"], list(CODE_COLUMNS), "code_column", "code_text")
-        .withColumn("code_value", whole_number("code_text").cast("long"))
-        .join(F.broadcast(labels.select(mapping).distinct()), "code_column")
-        .join(F.broadcast(labels), [*mapping, "code_value"], "left")
+        .groupBy("code_column", whole_number("code_text").cast("long").alias("code_value"))
+        .agg(*sums)
+        .join(broadcast_if_small(labels.select(mapping).distinct()), "code_column")
+        .join(broadcast_if_small(labels), [*mapping, "code_value"], "left")
         .groupBy(*mapping, "code_label")
         .agg(*sums)
     )

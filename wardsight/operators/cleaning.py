@@ -41,21 +41,21 @@ def clean(encounters: DataFrame) -> DataFrame:
     )
 
 
-def visit_tally(encounters: DataFrame, *extra_keys: str, weight: Column | None = None) -> DataFrame:
+def as_tally(counted: DataFrame, *extra_keys: str) -> DataFrame:
+    """Clean rows that each stand for a number of ``visits``, which may be negative, into a :func:`visit_tally`."""
+    return counted.select(
+        *extra_keys, department().alias("medical_specialty"), stay_days().alias("stay_days"), "readmitted", "visits"
+    )
+
+
+def visit_tally(encounters: DataFrame, *extra_keys: str) -> DataFrame:
     """``visits`` per department, ``stay_days`` and outcome: all that the department KPIs need to know.
 
     Rows are counted first and cleaned afterwards, so each text is parsed once instead of once per row; a key may
-    therefore come more than once. Counts are whole numbers, which lets tallies be added and, with a negative
-    ``weight`` per row, subtracted without drift.
+    therefore come more than once. Counts are whole numbers, so tallies can be added and subtracted without drift.
     """
-    visits = F.count("*") if weight is None else F.sum(weight)
-    return (
-        encounters.groupBy(*extra_keys, "medical_specialty", "time_in_hospital", "readmitted")
-        .agg(visits.alias("visits"))
-        .select(
-            *extra_keys, department().alias("medical_specialty"), stay_days().alias("stay_days"), "readmitted", "visits"
-        )
-    )
+    keys = (*extra_keys, "medical_specialty", "time_in_hospital", "readmitted")
+    return as_tally(encounters.groupBy(*keys).agg(F.count("*").alias("visits")), *extra_keys)
 
 
 def compact_tally(tally: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardsight import schemas
-from wardsight.operators.cleaning import visit_tally
+from wardsight.operators.cleaning import as_tally
+from wardsight.operators.joins import LookupTable
 from wardsight.schemas import KPI_COLUMNS
 
 CORRECTED_COLUMNS = ("encounter_id", *KPI_COLUMNS, "correction_id", "changed_at", "withdrawn")
@@ -23,7 +24,8 @@ def uncorrected(encounters: DataFrame) -> DataFrame:
 
 def _correction() -> Column:
     """A correction as one value that orders by precedence; null for a row that was never corrected."""
-    return F.when(F.col("correction_id").isNotNull(), F.struct("changed_at", "correction_id", "withdrawn", *KPI_COLUMNS))
+    by_precedence = F.struct("changed_at", "correction_id", "withdrawn", *KPI_COLUMNS)
+    return F.when(F.col("correction_id").isNotNull(), by_precedence)
 
 
 def winning_corrections(corrections: DataFrame, *extra: Column) -> DataFrame:
@@ -58,16 +60,22 @@ def effective_corrections(corrections: DataFrame, stored: DataFrame) -> DataFram
     )
 
 
-def tally_change(effective: DataFrame, stored: DataFrame) -> DataFrame:
+def change_counts() -> dict[str, Column]:
+    """Aggregates over :func:`effective_corrections`: the number of encounters for each kind of change."""
+    withdrawn, was_present = F.col("withdrawn"), F.col("was_present")
+    return {
+        "inserted": F.count_if(~withdrawn & ~was_present),
+        "updated": F.count_if(~withdrawn & was_present),
+        "withdrawn": F.count_if(withdrawn & was_present),
+        "already_absent": F.count_if(withdrawn & ~was_present),
+    }
+
+
+def tally_change(effective: LookupTable, stored: DataFrame) -> DataFrame:
     """What :func:`effective_corrections` add to a visit tally: their own visits, less those that they replace."""
-    is_visit = ~F.col("withdrawn")
-    gained = effective.where(is_visit).select(*KPI_COLUMNS, F.lit(1).alias("change"))
-    lost = (
-        stored.where(is_visit)
-        .groupBy("encounter_id", "correction_id", *KPI_COLUMNS)
-        .agg((-F.count("*")).alias("change"))
-        .join(effective.select("encounter_id", "replaces").hint("merge"), "encounter_id")
-        .where(F.col("correction_id").eqNullSafe(F.col("replaces")))
-        .select(gained.columns)
+    replaced = effective.join(stored, "inner", "replaces").where(F.col("correction_id").eqNullSafe(F.col("replaces")))
+    gained, lost = (
+        rows.where(~F.col("withdrawn")).select(*KPI_COLUMNS, F.lit(visits).alias("visits"))
+        for rows, visits in [(effective.rows, 1), (replaced, -1)]
     )
-    return visit_tally(gained.unionByName(lost), weight=F.col("change"))
+    return as_tally(gained.unionByName(lost))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardsight.functions import measures
 from wardsight.functions.literals import record_array
 from wardsight.functions.values import readmitted_at_all, readmitted_early
+from wardsight.operators.joins import lookup
 from wardsight.settings import DEFAULTS, UNKNOWN, KpiSettings
 from wardsight.sources.tables import configuration_rows
 from wardsight.sources.workspace import materialize
@@ -101,3 +102,20 @@ def rate_intervals(
         upper.alias("upper_pct"),
         verdict.alias("verdict"),
     )
+
+
+def spelling_variants(tally: DataFrame) -> DataFrame:
+    """The names that differ from a commoner one only in case or white space, with that ``usual_name``.
+
+    The KPIs take names as they come, so each variant is a department of its own whose visits the usual one lacks.
+    """
+    letters = F.lower(F.regexp_replace("medical_specialty", r"[\s\p{Z}]", ""))
+    names = materialize(
+        tally.groupBy("medical_specialty").agg(F.sum("visits").alias("total_visits")).withColumn("letters", letters)
+    )
+    usual = names.groupBy("letters").agg(
+        F.min_by("medical_specialty", F.struct(-F.col("total_visits"), "medical_specialty")).alias("usual_name"),
+        F.max("total_visits").alias("usual_visits"),
+    )
+    variants = lookup(names, usual, "letters").where(F.col("medical_specialty") != F.col("usual_name"))
+    return variants.drop("letters")

@@ -10,21 +10,27 @@ from wardsight.functions.values import readmitted_at_all, readmitted_early
 from wardsight.operators.joins import lookup
 from wardsight.settings import UNKNOWN
 
-DETAIL_COLUMNS = ("encounter_id", "landed_at", "age", "insulin")
+# What the enrichment reads of a raw row, apart from its id.
+DETAIL_COLUMNS = ("landed_at", "age", "insulin")
 
 
-def raw_details(raw: DataFrame) -> DataFrame:
-    """Per encounter id, its number of ``raw_rows`` and the trimmed age and insulin of the one that landed last.
+def latest_records(raw: DataFrame, *columns: str) -> DataFrame:
+    """Per encounter id, its number of ``raw_rows`` and the columns of the one that landed last.
 
-    Ties go to the greatest age and then insulin, so the choice never depends on the order of rows.
+    Ties go to the greatest values, in the order of the columns, so the choice never depends on the order of rows.
     """
     return (
         raw.groupBy("encounter_id")
-        .agg(F.count("*").alias("raw_rows"), F.max(F.struct("landed_at", "age", "insulin")).alias("last"))
-        .select("encounter_id", "raw_rows", F.trim("last.age").alias("age"), F.trim("last.insulin").alias("insulin"))
+        .agg(F.count("*").alias("raw_rows"), F.max(F.struct("landed_at", *columns)).alias("last"))
+        .select("encounter_id", "raw_rows", *(f"last.{name}" for name in columns))
     )
 
 
+def raw_details(raw: DataFrame) -> DataFrame:
+    """The :func:`latest_records` with their age and insulin, trimmed."""
+    return latest_records(raw, "age", "insulin").withColumns({"age": F.trim("age"), "insulin": F.trim("insulin")})
+
+
 def enrich(rows: DataFrame, raw: DataFrame) -> DataFrame:
     """Add ``age``, ``insulin`` and ``matched`` to each row. Without a match, age is null and insulin ``Unknown``."""
     return (

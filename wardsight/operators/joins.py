@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table, and broadcasts whose size is counted first.
+"""Joins that stay balanced when one key holds much of a table, and broadcasts whose size is measured first.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here the other side is
 nearly always an aggregate, so hot keys are taken out explicitly. Spark's own choice to broadcast rests on
@@ -8,15 +8,20 @@ compressed file sizes, which understate these tables many times over, so the str
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
-from wardsight.operators.sketches import frequent_values
-from wardsight.sources.workspace import materialize
+from wardsight.functions.measures import total
+from wardsight.sources.workspace import measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-HOT_KEY_SHARE = 0.001
+MAX_FILTER_KEYS = 500_000
 HOT_KEY_MIN_ROWS = 10_000
+MAX_HOT_KEYS = 1000
+
+# A key on the edge of being hot is expected this often among the keys that are counted.
+_HOT_KEY_SIGHTINGS = 100
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,16 +30,22 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, possibly null, with too many rows for one task. There are at most 2 / ``HOT_KEY_SHARE`` of them."""
-    frequent = frequent_values(rows.select(key), HOT_KEY_SHARE).where(F.col("approx_count") >= HOT_KEY_MIN_ROWS)
-    return [row.value for row in frequent.collect()]
+    """The commonest keys, possibly null, among those with about ``HOT_KEY_MIN_ROWS`` rows or more.
+
+    The counts are estimates from a fraction of the key column. They decide only which way a row is sent, never
+    what comes out. A key that doesn't make the list is rare, or has less than 1 / ``MAX_HOT_KEYS`` of the rows.
+    """
+    fraction = min(_HOT_KEY_SIGHTINGS / HOT_KEY_MIN_ROWS, 1.0)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    commonest = counts.where(F.col("count") >= HOT_KEY_MIN_ROWS * fraction).orderBy(F.desc("count"))
+    return [row[key] for row in commonest.head(MAX_HOT_KEYS)]
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join stored rows to a table of any size that holds each key once; ``how`` is left, inner, semi or anti.
 
-    Hot keys are found first, from the key column alone. Their rows aren't shuffled at all: they stay where they are
-    and get their few partners by broadcast. All other rows go through a sort-merge join.
+    Rows with a hot key aren't shuffled at all: they stay where they are and get their partners, at most
+    ``MAX_HOT_KEYS`` rows, by broadcast. All other rows go through a sort-merge join.
     """
     hot = hot_keys(rows, key)
     if not hot:
@@ -45,44 +56,82 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.where(~stays_put).join(table.hint("merge"), key, how).unionByName(in_place)
 
 
-def fits_broadcast(row_count: int, row_bytes: int) -> bool:
-    """Whether a table with so many rows of a fixed width may be broadcast."""
-    return row_count * (row_bytes + 16) <= MAX_BROADCAST_BYTES
+def possible_partners(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table that may share an id with a batch, narrowed down as far as possible without a shuffle.
+
+    Ids rise with time, so the batch's range lets the scan skip most files. A batch of at most ``MAX_FILTER_KEYS``
+    rows is broadcast as well, which leaves exactly its partners.
+    """
+    size, lowest, highest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(lowest, highest))
+    return in_range.join(F.broadcast(batch.select(key).dropna()), key, "semi") if size <= MAX_FILTER_KEYS else in_range
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    """An upper estimate of what a value takes up in a broadcast."""
+    match data_type:
+        case StringType() | BinaryType():
+            return 16 + F.zeroifnull(F.octet_length(value))
+        case ArrayType(elementType=NumericType()):
+            return 24 + 8 * F.zeroifnull(F.array_size(value))
+        case StructType():
+            return 16 + sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        case AtomicType():
+            return 8
+    raise TypeError(f"The size of a {data_type.simpleString()} column can't be measured.")
+
+
+def _table_bytes(table: DataFrame) -> Column:
+    """Aggregate: an upper estimate of what the table takes up in a broadcast."""
+    return total(F.lit(_value_bytes(F.struct(*table.columns), table.schema)))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A table of numbers, marked for a broadcast if it is small and for a sort-merge join if not."""
-    stored = materialize(table)
-    return F.broadcast(stored) if fits_broadcast(stored.count(), 8 * len(stored.columns)) else stored.hint("merge")
+    """The table, computed once, marked for a broadcast if it turns out small and for a sort-merge join if not."""
+    stored, facts = measured(table, size=_table_bytes(table))
+    return F.broadcast(stored) if facts["size"] <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
 
+class LookupTable:
+    """A table with one row per key, computed once and measured, for joining to large tables.
 
-class KeySet:
-    """The different values of an id column, computed once, for picking rows out of large tables.
+    A small one is broadcast, so that the large table isn't shuffled. A large one goes through :func:`lookup`.
 
-    A small set is broadcast, so that the large table isn't shuffled. A large one goes through :func:`lookup`.
+    Attributes:
+        rows: the table as computed.
+        facts: the aggregates over it that were asked for by keyword.
+        is_small: whether it fits into ``MAX_BROADCAST_BYTES``.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._key = key
-        self._keys = materialize(rows.select(key).where(F.col(key).isNotNull()).distinct())
-        size, lowest, highest = self._keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-        self._is_small = fits_broadcast(size, row_bytes=8)
-        self._in_range = F.col(key).between(lowest, highest)
+    def __init__(self, table: DataFrame, key: str, **facts: Column):
+        self.key = key
+        self.rows, self.facts = measured(table, table_bytes=_table_bytes(table), **facts)
+        self.is_small = self.facts.pop("table_bytes") <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, how: str = "left", *columns: Column | str) -> DataFrame:
+        """The rows joined to the table, or to just some of its columns."""
+        table = self.rows.select(self.key, *columns) if columns else self.rows
+        return rows.join(F.broadcast(table), self.key, how) if self.is_small else lookup(rows, table, self.key, how)
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        if self._is_small:
-            return rows.join(F.broadcast(keys), self._key, how)
-        return lookup(rows, keys, self._key, how)
+
+class KeySet(LookupTable):
+    """The different non-null values of an id column, for picking rows out of large tables."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        super().__init__(keys, key, lowest=F.min(key), highest=F.max(key))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. Ids rise with time, so the set's range lets a scan skip older files."""
-        return self._join(rows.where(self._in_range), self._keys, "semi").select(rows.columns)
+        in_range = rows.where(F.col(self.key).between(self.facts["lowest"], self.facts["highest"]))
+        # Spark moves a semi join ahead of projections. That saves work in a broadcast, but would widen a shuffle.
+        return self.join(in_range, "semi" if self.is_small else "inner").select(rows.columns)
 
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is null or not in the set."""
-        return self._join(rows, self._keys, "anti").select(rows.columns)
+        return self.join(rows, "anti").select(rows.columns)
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that says whether their key is in the set."""
-        flagged = self._join(rows, self._keys.withColumn(name, F.lit(True)), "left")
+        flagged = self.join(rows, "left", F.lit(True).alias(name))
         return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.measures import percentage
+from wardsight.functions.periods import admission_day
 from wardsight.functions.values import department, readmitted_early
-from wardsight.operators.enrichment import enrich
+from wardsight.operators.enrichment import enrich, latest_records
+from wardsight.operators.joins import broadcast_if_small
 from wardsight.operators.ordering import Sequences
-from wardsight.sources.tables import configuration_table
-from wardsight.sources.workspace import materialize
+from wardsight.settings import NOT_READMITTED, READMITTED_EARLY, READMITTED_LATE
+from wardsight.sources.workspace import materialize, staged
 
 
 def patient_stays(encounters: DataFrame) -> DataFrame:
@@ -66,13 +68,13 @@ def patients_in_cohorts(encounters: DataFrame, raw: DataFrame, ranked_cohorts: D
     )
     # As one struct, a cohort with a null age still finds its patients.
     cohort = F.struct("age", "insulin").alias("cohort")
-    cohorts = configuration_table(ranked_cohorts).select(
+    cohorts = ranked_cohorts.select(
         cohort, F.col("place").alias("cohort_place"), F.col("readmit_30_day_rate_pct").alias("cohort_rate_pct")
     )
     return (
         enrich(latest_stays, raw)
         .select("*", cohort)
-        .join(F.broadcast(cohorts), "cohort")
+        .join(broadcast_if_small(cohorts), "cohort")
         .select("patient_nbr", "encounter_id", "age", "insulin", "cohort_place", "cohort_rate_pct", "total_stays")
     )
 
@@ -89,3 +91,32 @@ def return_flows(encounters: DataFrame) -> DataFrame:
     outflows = flows.groupBy("from_department").agg(F.sum("flagged_visits").alias("outflow"))
     share = F.col("flagged_visits") / F.col("outflow")
     return flows.join(outflows.hint("merge"), "from_department").select(*flows.columns, share.alias("flow_share"))
+
+
+def outcome_audit(raw: DataFrame, early_days: int = 30) -> DataFrame:
+    """Stays per recorded outcome and per outcome as observed from the admission date of the patient's next stay.
+
+    The hospitals record the outcome themselves, and every rate rests on it. ``overlap`` means that the next stay
+    began before this one ended, which points to a patient number that several people share. Stays without a
+    patient or without usable dates are left out.
+    """
+    stays = (
+        latest_records(raw, "patient_nbr", "discharged_at", "time_in_hospital", "readmitted")
+        .withColumns({"admitted_on": admission_day(), "discharged_on": F.col("discharged_at").cast("date")})
+        .select("patient_nbr", "encounter_id", "admitted_on", "discharged_on", "readmitted")
+    )
+    gap = F.date_diff("next_admitted_on", "discharged_on")
+    observed = (
+        F.when(gap.isNull(), NOT_READMITTED)
+        .when(gap < 0, "overlap")
+        .when(gap <= early_days, READMITTED_EARLY)
+        .otherwise(READMITTED_LATE)
+    )
+    with staged(stays) as stored:
+        usable = stored.where(F.col("patient_nbr").isNotNull() & F.col("admitted_on").isNotNull())
+        sequences = Sequences.balanced_for(usable, "patient_nbr", "encounter_id")
+        return materialize(
+            sequences.with_next(usable, "admitted_on", "next_admitted_on")
+            .groupBy(F.col("readmitted").alias("recorded_outcome"), observed.alias("observed_outcome"))
+            .agg(F.count("*").alias("stay_count"), F.avg(gap).alias("avg_gap_days"))
+        )

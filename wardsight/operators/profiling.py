@@ -3,16 +3,16 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from wardsight.functions.literals import text_array
+from wardsight.functions.literals import record_array, text_array
 from wardsight.functions.measures import total, weighted_mean
 from wardsight.functions.values import is_blank, is_missing, is_text, number, record_digest
 from wardsight.operators.joins import KeySet
 from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
 from wardsight.settings import PLACEHOLDER
-from wardsight.sources.tables import literal_rows, spread
+from wardsight.sources.tables import literal_rows
 from wardsight.sources.workspace import materialize
 
 NUMERIC_COLUMNS = ("time_in_hospital", *CODE_COLUMNS, *COUNT_COLUMNS)
@@ -54,14 +54,30 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
     )
 
 
-def missing_shares(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> list[Column]:
-    """Each column's ``missing_share`` as a plain aggregate, which can be observed while rows are being written."""
+class MissingShares:
+    """Each column's share of missing values, counted on the side while rows are stored for another purpose.
 
-    def share(name: str) -> Column:
-        missing = is_missing(F.col(name)) if is_text(rows, name) else F.col(name).isNull()
-        return F.avg(missing.cast("int")).alias(name)
+    Attributes:
+        watched: the same rows. Store them, or some of their columns, before asking for the result.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS):
+        def mark(name: str) -> Column:
+            return F.when(is_missing(F.col(name)) if is_text(rows, name) else F.isnull(name), True)
 
-    return [share(name) for name in columns]
+        self._observation = Observation()
+        # Observed aggregates aren't compiled, so the tests are made beforehand and only the counting is left to them.
+        marked = rows.withColumns({f"{name}_mark": mark(name) for name in columns})
+        counts = (F.count(f"{name}_mark").alias(name) for name in columns)
+        self.watched = marked.observe(self._observation, F.count("*").alias("*"), *counts).select(rows.columns)
+
+    def result(self) -> DataFrame:
+        """``column_name``, ``missing_rows`` and ``missing_share`` of every column."""
+        counts = self._observation.get
+        all_rows = F.lit(counts.pop("*"))
+        records = ({"column_name": name, "missing_rows": count} for name, count in counts.items())
+        missing = literal_rows(self.watched.sparkSession, records, "column_name string, missing_rows bigint")
+        return missing.withColumn("missing_share", F.try_divide("missing_rows", all_rows))
 
 
 def column_decisions(
@@ -130,30 +146,57 @@ def numeric_ranges(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
     )
 
 
+def _moments_per_pattern(values: DataFrame) -> DataFrame:
+    """Per pattern of nulls: its ``size``, the ``sums`` of each column, and the summed ``products`` of each two.
+
+    Each column is first shifted by its value nearest to 0, which keeps the sums precise if all values are large.
+    """
+    names = values.columns
+    origins = values.agg(*(F.min_by(name, F.abs(name)) for name in names)).first()
+    shifted = values.withColumns({name: F.col(name) - origin for name, origin in zip(names, origins) if origin})
+    sums = (f"struct(sum({x}) AS plain, sum({x} * {x}) AS squares, min({x}) AS low, max({x}) AS high)" for x in names)
+    products = (f"sum({x} * {y})" for x, y in combinations(names, 2))
+    # One row of nulls adds to no sum, but gives an empty table a pattern too.
+    return (
+        shifted.unionByName(literal_rows(values.sparkSession, [{}], values.schema))
+        .groupBy(*map(F.isnull, names))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr(f"array({', '.join(sums)})").alias("sums"),
+            F.expr(f"array({', '.join(products)})").alias("products"),
+        )
+    )
+
+
 def correlations(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """The Pearson correlation of each pair of measures, over the rows where both are known, in one pass."""
+    """The Pearson correlation of each two measures, over the rows where both are known.
+
+    Rows are summed up by which of the measures they lack. Each correlation then follows from the few patterns
+    that have both of its measures, so no row is ever multiplied.
+    """
     names = sorted(measures)
-    pairs = list(combinations(range(len(names)), 2))
     values = rows.select(*(measures[name].cast("double").alias(f"m{index}") for index, name in enumerate(names)))
-    no_values = literal_rows(
-        rows.sparkSession, ({"pair": pair} for pair in range(len(pairs))), "pair int, x double, y double"
+    pairs = record_array(
+        ({"a": a, "b": b, "column_a": names[a], "column_b": names[b]} for a, b in combinations(range(len(names)), 2)),
+        "a int, b int, column_a string, column_b string",
     )
-    stacked = ", ".join(f"{pair}, nvl2(m{b}, m{a}, NULL), nvl2(m{a}, m{b}, NULL)" for pair, (a, b) in enumerate(pairs))
+    has_both = F.col("product").isNotNull()
+    x, y = (F.when(has_both, F.get("sums", index)) for index in ("pair.a", "pair.b"))
+    count = total("size", has_both)
+
+    def centred(products: Column, left: Column, right: Column) -> Column:
+        return F.sum(products) - F.try_divide(F.sum(left["plain"]) * F.sum(right["plain"]), count)
+
+    spreads = F.sqrt(centred(x["squares"], x, x)) * F.sqrt(centred(y["squares"], y, y))
+    pearson = F.try_divide(centred(F.col("product"), x, y), spreads)
     # Rounding can leave a constant with a tiny variance, so its range decides whether a measure varies.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    both_vary = (F.min(x["low"]) < F.max(x["high"])) & (F.min(y["low"]) < F.max(y["high"]))
     return (
-        spread(values)
-        .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
-        .unionByName(no_values)
-        .groupBy("pair")
-        .agg(F.count("x").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
-        .select(
-            F.get(text_array(names[a] for a, _ in pairs), "pair").alias("column_a"),
-            F.get(text_array(names[b] for _, b in pairs), "pair").alias("column_b"),
-            "pair_count",
-            "correlation",
-        )
+        _moments_per_pattern(values)
+        .select("size", "sums", F.posexplode("products").alias("position", "product"))
+        .withColumn("pair", F.get(pairs, "position"))
+        .groupBy("pair.column_a", "pair.column_b")
+        .agg(count.alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
     )
 
 

@@ -33,6 +33,7 @@ def _row_fault(encounters: DataFrame, column: str, kind: str) -> Column | None:
 
 def _fault_counts(encounters: DataFrame, raw: DataFrame, checks: list[tuple[str, str]]) -> Iterator[DataFrame]:
     """``fault_count`` of each check that can be made. However many there are, they take at most three passes."""
+
     def result(column: Column, kind: str, count: Column) -> list[Column]:
         return [column.alias("column_name"), F.lit(kind).alias("fault_kind"), count.alias("fault_count")]
 

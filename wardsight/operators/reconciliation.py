@@ -37,11 +37,14 @@ def layer_differences(encounters: DataFrame, raw: DataFrame) -> DataFrame:
 
     Both layers are grouped together, by record and then by id, so there is no join for repeats to blow up.
     """
+
     def tagged(layer: DataFrame, is_raw: bool) -> DataFrame:
         return layer.select(*CLEANED_COLUMNS, F.lit(is_raw).alias("is_raw"))
 
     status = (
-        F.when(F.col("cleaned_rows") == 0, "raw_only").when(F.col("raw_rows") == 0, "cleaned_only").otherwise("different")
+        F.when(F.col("cleaned_rows") == 0, "raw_only")
+        .when(F.col("raw_rows") == 0, "cleaned_only")
+        .otherwise("different")
     )
     per_id = (
         tagged(raw, True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions import measures
 from wardsight.operators.ordering import first_places, with_place
-from wardsight.settings import BENCHMARK_DEPARTMENT, CHANGED_INSULIN, COMPARED_DEPARTMENTS, DEFAULTS, KpiSettings
+from wardsight.settings import CHANGED_INSULIN, COMPARED_DEPARTMENTS, DEFAULTS, KpiSettings
 
 _RATE = "readmit_30_day_rate_pct"
 _SUMMARY = ("medical_specialty", "total_visits", "avg_los_days", _RATE, "efficiency_score")
@@ -59,17 +59,32 @@ def excess_total(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> Data
     )
 
 
-def excess_over_department(
-    scorecard: DataFrame, benchmark_department: str = BENCHMARK_DEPARTMENT, settings: KpiSettings = DEFAULTS
-) -> DataFrame:
-    """Excess readmissions against one department's present rate; no rows if that department isn't scored."""
-    benchmark = scorecard.where(F.col("medical_specialty") == benchmark_department).select(_RATE).scalar()
-    large = _large(scorecard, settings).select(
-        "medical_specialty", "total_visits", _RATE, benchmark.alias("benchmark_rate_pct")
+def _of_benchmark_department(scorecard: DataFrame, measure: str, settings: KpiSettings) -> Column:
+    return scorecard.where(F.col("medical_specialty") == settings.benchmark_department).select(measure).scalar()
+
+
+def _with_share(departments: DataFrame, excess: str) -> DataFrame:
+    return departments.withColumn("excess_share", F.try_divide(excess, departments.agg(F.sum(excess)).scalar()))
+
+
+def excess_over_department(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
+    """Excess readmissions against the benchmark department's present rate; no rows if it isn't scored."""
+    benchmark = _of_benchmark_department(scorecard, _RATE, settings).alias("benchmark_rate_pct")
+    large = _large(scorecard, settings).select("medical_specialty", "total_visits", _RATE, benchmark)
+    return _with_share(_above(large, F.col("benchmark_rate_pct")), "excess_readmissions")
+
+
+def excess_bed_days(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
+    """The bed days that large departments would free at the benchmark department's mean stay, if that is scored."""
+    benchmark = _of_benchmark_department(scorecard, "avg_los_days", settings).alias("benchmark_los_days")
+    extra_days = F.col("avg_los_days") - F.col("benchmark_los_days")
+    slower = (
+        _large(scorecard, settings)
+        .select("medical_specialty", "total_visits", "avg_los_days", benchmark)
+        .where(extra_days > 0)
+        .withColumn("excess_bed_days", F.round(extra_days * F.col("total_visits")))
     )
-    above = _above(large, F.col("benchmark_rate_pct"))
-    all_excess = above.agg(F.sum("excess_readmissions")).scalar()
-    return above.withColumn("excess_share", F.try_divide("excess_readmissions", all_excess))
+    return _with_share(slower, "excess_bed_days")
 
 
 def efficiency_ranking(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.literals import text_array
@@ -51,8 +51,8 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # The sketch skips empty texts, so it is fed hashes.
     hashes = rows.selectExpr(*(f"nvl2(`{name}`, xxhash64(`{name}`), NULL) AS `{name}`" for name in columns))
     summaries = _summarise(hashes, f"hll_sketch_agg({{}}, {HLL_LOG_REGISTERS})", "hll_union_agg({})")
-    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
-    return _for_every_column(summaries, columns).select("column_name", "filled_count", estimate.alias("approx_distinct"))
+    estimate = F.zeroifnull(F.hll_sketch_estimate("sketch")).alias("approx_distinct")
+    return _for_every_column(summaries, columns).select("column_name", "filled_count", estimate)
 
 
 def percentile_estimates(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.measures import total
-from wardsight.operators.joins import stack
+from wardsight.operators.joins import LookupTable, stack
 from wardsight.operators.ordering import with_running_total
 from wardsight.settings import DEFAULTS, UNKNOWN
 from wardsight.sources.workspace import materialize
@@ -38,7 +38,8 @@ def stay_distribution(tally: DataFrame) -> DataFrame:
     )
     fence = F.col("p75_days") + 1.5 * (F.col("p75_days") - F.col("p25_days"))
     return (
-        histogram.join(summary.hint("merge"), "medical_specialty")
+        LookupTable(summary, "medical_specialty")
+        .join(histogram, "inner")
         .groupBy(summary.columns)
         .agg(total("visits", stay > fence).alias("long_stay_count"))
     )
@@ -86,16 +87,12 @@ def trimmed_stays(
     next_moments = _moments((stay <= longest) & ~_is_outlier(stay, deviations))
     settled = []
     for passes in count():
-        state = materialize(state)
-        settled.append(state.where(~has_outlier).withColumn("trim_rounds", F.lit(passes)))
-        unsettled = state.where(has_outlier)
-        if unsettled.isEmpty():
+        departments = LookupTable(state, "medical_specialty", unsettled=F.count_if(has_outlier))
+        settled.append(departments.rows.where(~has_outlier).withColumn("trim_rounds", F.lit(passes)))
+        if not departments.facts["unsettled"]:
             break
-        state = (
-            histogram.join(unsettled.hint("merge"), "medical_specialty")
-            .groupBy("medical_specialty", "all_stays")
-            .agg(*next_moments)
-        )
+        unsettled = departments.join(histogram, "inner").where(has_outlier)
+        state = unsettled.groupBy("medical_specialty", "all_stays").agg(*next_moments)
     return stack(settled).select(
         "medical_specialty",
         "trim_rounds",

@@ -11,9 +11,8 @@ from wardsight.functions.csv_fields import field_at, split_fields
 from wardsight.functions.literals import text_array
 from wardsight.functions.measures import total
 from wardsight.functions.values import is_number, whole_number
-from wardsight.operators.joins import fits_broadcast, lookup, stack
+from wardsight.operators.joins import LookupTable, stack
 from wardsight.sources.tables import spread
-from wardsight.sources.workspace import materialize
 
 LOADED, BAD_ID, MALFORMED = "loaded", "bad_id", "malformed"
 
@@ -38,44 +37,39 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMN
     ``fields``. Headers are reduced to those positions, so their size is fixed whatever a file holds.
     """
     positions = F.transform(text_array(columns), lambda name: F.array_position("names", name).cast("int"))
-    layouts = materialize(
-        _headers(lines).select(
-            "upload_id",
-            F.array_size("names").alias("width"),
-            F.array_position("names", "encounter_id").cast("int").alias("id_position"),
-            positions.alias("positions"),
-        )
+    layouts = _headers(lines).select(
+        "upload_id",
+        F.array_size("names").alias("width"),
+        F.array_position("names", "encounter_id").cast("int").alias("id_position"),
+        positions.alias("positions"),
     )
-    records = spread(lines.where(~_is_header()))
-    if fits_broadcast(layouts.count(), row_bytes=48 + 4 * len(columns)):
-        records = records.join(F.broadcast(layouts), "upload_id", "left")
-    else:
-        records = lookup(records, layouts, "upload_id")
+    records = LookupTable(layouts, "upload_id").join(spread(lines.where(~_is_header())))
 
     has_id = whole_number(field_at(F.col("fields"), F.col("id_position")), "long").isNotNull()
     status = F.when(F.array_size("fields") == F.col("width"), F.when(has_id, LOADED).otherwise(BAD_ID))
     # Filters can't be pushed through a generator, so a later one on the status doesn't split the line again.
     fields = F.explode(F.array(split_fields(F.col("line_text"))))
     return records.withColumn("fields", fields).select(
-        "upload_id", "line_no", "line_text", "fields", "positions", status.otherwise(MALFORMED).alias("status")
+        *lines.columns, "fields", "positions", status.otherwise(MALFORMED).alias("status")
     )
 
 
 def loaded_records(parsed: DataFrame, schema: StructType = schemas.SOURCE) -> DataFrame:
     """The loaded lines under the schema that they were parsed for. Empty, absent and unreadable fields are null."""
     in_schema_order = F.transform("positions", lambda position: field_at(F.col("fields"), position))
-    texts = (
+    numeric = (field for field in schema if not isinstance(field.dataType, StringType))
+    return (
         parsed.where(F.col("status") == LOADED)
-        .withColumn("texts", in_schema_order)
-        .selectExpr("upload_id", "line_no", *(f"get(texts, {index}) AS {name}" for index, name in enumerate(schema.names)))
+        .withColumn("fields", in_schema_order)
+        .selectExpr("*", *(f"get(fields, {index}) AS {name}" for index, name in enumerate(schema.names)))
+        .withColumns({field.name: whole_number(field.name, field.dataType) for field in numeric})
+        .drop("line_text", "fields", "positions", "status")
     )
-    numeric = (field for field in schema if not isinstance(field.dataType, StringType))
-    return texts.withColumns({field.name: whole_number(field.name, field.dataType) for field in numeric})
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that weren't loaded, with their text and status."""
-    return parsed.where(F.col("status") != LOADED).select("upload_id", "line_no", "status", "line_text")
+    return parsed.where(F.col("status") != LOADED).drop("fields", "positions")
 
 
 def _type_width(value: Column) -> Column:
@@ -111,7 +105,8 @@ def column_types(lines: DataFrame) -> DataFrame:
     first_names = (
         _headers(lines)
         .select("*", F.explode(F.array_distinct("names")).alias("column_name"))
-        .select("upload_id", "column_name", (F.array_position("names", F.col("column_name")) - 1).cast("int").alias("index"))
+        .withColumn("index", (F.array_position("names", F.col("column_name")) - 1).cast("int"))
+        .drop("names")
     )
     inferred = F.coalesce(F.get(text_array(_TYPES_BY_WIDTH), F.max("type_width")), F.lit("string"))
     return (

@@ -136,7 +136,8 @@ STAY_DISTRIBUTION_BY_DEPARTMENT_SQL = f"""
 SELECT * EXCLUDE (stays),
        len(list_filter(stays, lambda stay: stay > p75_days + 1.5e0 * (p75_days - p25_days))) AS long_stay_count
 FROM (
-    SELECT department AS medical_specialty, list(stay ORDER BY stay) AS stays, count(*) AS stay_count, sum(stay) AS bed_days,
+    SELECT department AS medical_specialty, list(stay ORDER BY stay) AS stays, count(*) AS stay_count,
+           sum(stay) AS bed_days,
            stays[(stay_count + 3) // 4] AS p25_days, stays[(stay_count + 1) // 2] AS median_days,
            stays[(3 * stay_count + 3) // 4] AS p75_days, stays[(9 * stay_count + 9) // 10] AS p90_days
     FROM {sql.visits()} WHERE stay IS NOT NULL GROUP BY department

@@ -21,7 +21,9 @@ LATE_FROM = date(2025, 1, 1)
 _WITH_VERSIONS = f"""
 WITH runs AS (
     SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS previous_as_of
-    FROM (SELECT DISTINCT CAST(date_trunc('quarter', landed_at) + INTERVAL 3 MONTH AS DATE) AS as_of FROM raw_encounters)
+    FROM (
+        SELECT DISTINCT CAST(date_trunc('quarter', landed_at) + INTERVAL 3 MONTH AS DATE) AS as_of FROM raw_encounters
+    )
 ), known AS (
     SELECT * FROM raw_encounters JOIN runs ON landed_at < as_of
 ), versions AS (

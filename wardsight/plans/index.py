@@ -6,9 +6,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsight.plans import analyses, changes, kpis, layers, models, profiles, quality, reports, streams, uploads
-
-_MODULES = (uploads, layers, kpis, reports, profiles, quality, changes, streams, analyses, models)
+from wardsight.plans import (
+    analyses,
+    changes,
+    kpis,
+    layers,
+    models,
+    profiles,
+    quality,
+    raw_analyses,
+    reports,
+    streams,
+    uploads,
+)
+
+_MODULES = (uploads, layers, kpis, reports, profiles, quality, changes, streams, analyses, raw_analyses, models)
 
 
 @dataclass(frozen=True)

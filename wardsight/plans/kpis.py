@@ -123,7 +123,8 @@ def readmission_drilldown_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 READMISSION_DRILLDOWN_TOTALS_SQL = f"""
-SELECT concat(1 - grouping(department), 1 - grouping(admission_type), 1 - grouping(age), 1 - grouping(insulin)) AS grain,
+SELECT concat(1 - grouping(department), 1 - grouping(admission_type), 1 - grouping(age), 1 - grouping(insulin))
+           AS grain,
        department AS medical_specialty, admission_type, age, insulin,
        count(*) AS total_visits, {sql.EARLY_READMITS} AS readmit_30_day_count,
        {sql.EARLY_READMITS} / count(*) * 100 AS readmit_30_day_rate_pct, avg(stay) AS avg_los_days

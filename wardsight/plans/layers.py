@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardsight.jobs import curated
 from wardsight.jobs.checks import CheckFailed, run_validation
-from wardsight.jobs.cleaned_layer import CLEANED_TABLE, run_cleaning_job
-from wardsight.jobs.full_refresh import Layers, run_full_refresh
+from wardsight.jobs.cleaned_layer import run_cleaning_job
+from wardsight.jobs.full_refresh import run_full_refresh
 from wardsight.jobs.publishing import publish_feeds
 from wardsight.operators.validation import stack_curated
 from wardsight.plans import kpis
@@ -16,12 +16,13 @@ from wardsight.schemas import (
     ADMISSION_TABLE,
     AGE_TABLE,
     CLEANED_COLUMNS,
+    CLEANED_TABLE,
     CURATED_TABLES,
     DEPARTMENT_TABLE,
     RISK_TABLE,
     STAY_TABLE,
 )
-from wardsight.sources.catalog import register_folder
+from wardsight.sources.catalog import Layers, register_folder
 from wardsight.sources.tables import read_layers
 from wardsight.sources.workspace import work_folder
 
@@ -40,8 +41,8 @@ def _register_encounters(spark: SparkSession, data_dir: str, layers: Layers) ->
 
 def build_cleaned_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer as built from the raw CSV files, read by its registered name."""
-    layers = new_layers(spark)
-    return spark.table(run_cleaning_job(spark, raw_as_csv(spark, data_dir), layers.cleaned_folder, layers.cleaned_namespace))
+    raw, layers = raw_as_csv(spark, data_dir), new_layers(spark)
+    return spark.table(run_cleaning_job(spark, raw, layers.cleaned_folder, layers.cleaned_namespace))
 
 
 BUILD_CLEANED_LAYER_SQL = f"SELECT {', '.join(CLEANED_COLUMNS)} FROM raw_encounters"
@@ -50,7 +51,8 @@ BUILD_CLEANED_LAYER_SQL = f"SELECT {', '.join(CLEANED_COLUMNS)} FROM raw_encount
 def operations_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the two tables that the operations job writes."""
     layers = new_layers(spark)
-    curated.run_operations_job(spark, "operations", _register_encounters(spark, data_dir, layers), layers.curated_folder)
+    cleaned_table = _register_encounters(spark, data_dir, layers)
+    curated.run_operations_job(spark, "operations", cleaned_table, layers.curated_folder)
     stored = stack_curated(curated.read_curated(spark, layers.curated_folder, curated.OPERATIONS_TABLES))
     label = F.coalesce("medical_specialty", "admission_type_bucketed").alias("group_label")
     return stored.select("table_name", label, "total_visits", "avg_length_of_stay_days")
@@ -62,7 +64,9 @@ FROM {STAY_TABLE}
 UNION ALL SELECT '{ADMISSION_TABLE}', admission_type_bucketed, total_visits, NULL FROM {ADMISSION_TABLE}
 """
 
-_READMISSION_JOB_COLUMNS = ("table_name", "medical_specialty", "age", "insulin", *CURATED_TABLES[DEPARTMENT_TABLE].names[1:])
+_READMISSION_JOB_COLUMNS = (
+    "table_name", "medical_specialty", "age", "insulin", *CURATED_TABLES[DEPARTMENT_TABLE].names[1:]
+)
 
 
 def readmission_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,8 @@ def validate_curated_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _validation_sql(table: str, size: str, left_out: str = "SELECT 0 AS visits") -> str:
     return f"""
     SELECT *, covered_visits + excluded_visits = input_rows AS passed FROM (
-        SELECT '{table}' AS table_name, count(*) AS stored_rows, CAST(coalesce(sum({size}), 0) AS BIGINT) AS covered_visits,
+        SELECT '{table}' AS table_name, count(*) AS stored_rows,
+               CAST(coalesce(sum({size}), 0) AS BIGINT) AS covered_visits,
                (SELECT CAST(coalesce(sum(visits), 0) AS BIGINT) FROM ({left_out})) AS excluded_visits,
                (SELECT count(*) FROM encounters) AS input_rows, CAST(0 AS BIGINT) AS bad_rows
         FROM {table})
@@ -111,7 +116,8 @@ VALIDATE_CURATED_OUTPUTS_SQL = WITH_CURATED_TABLES + sql.union_all(
         _validation_sql(
             DEPARTMENT_TABLE,
             "total_visits",
-            f"SELECT count(*) AS visits FROM {sql.visits()} GROUP BY department HAVING department = 'Unknown' OR visits < 200",
+            f"SELECT count(*) AS visits FROM {sql.visits()} GROUP BY department "
+            "HAVING department = 'Unknown' OR visits < 200",
         ),
         _validation_sql(
             RISK_TABLE,
@@ -138,7 +144,8 @@ UNION ALL SELECT 'visits_by_department', medical_specialty, total_visits, NULL,
 UNION ALL SELECT 'stay_by_department', medical_specialty, avg_length_of_stay_days, NULL, NULL FROM {STAY_TABLE}
 UNION ALL SELECT 'visits_by_admission_type', admission_type_bucketed, total_visits, NULL, NULL FROM {ADMISSION_TABLE}
 UNION ALL SELECT 'rate_by_age', age, readmit_30_day_rate_pct, NULL, NULL FROM {AGE_TABLE}
-UNION ALL SELECT 'rate_by_insulin', insulin, readmit_30_day_rate_pct, NULL, NULL FROM ({kpis.READMISSION_BY_INSULIN_SQL})
+UNION ALL SELECT 'rate_by_insulin', insulin, readmit_30_day_rate_pct, NULL, NULL
+FROM ({kpis.READMISSION_BY_INSULIN_SQL})
 """
 
 

@@ -37,7 +37,8 @@ def expected_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utilisation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's segment, one of five, by their use of hospital resources."""
-    segmented = modelling.run_segmentation_job(read_input(spark, data_dir, "encounters"), work_folder(spark, "segments"))
+    encounters = read_input(spark, data_dir, "encounters")
+    segmented = modelling.run_segmentation_job(encounters, work_folder(spark, "segments"))
     return segmented.select("patient_nbr", "total_visits", "readmit_30_day_count", "segment")
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.jobs.checks import CheckFailed, quarantine_encounters, run_gated_refresh
-from wardsight.operators import admissions, reconciliation
+from wardsight.operators import admissions, departments, reconciliation
+from wardsight.operators.cleaning import visit_tally
 from wardsight.plans import sql_parts as sql
 from wardsight.schemas import CLEANED_COLUMNS, COUNT_COLUMNS, ID_COLUMNS
 from wardsight.sources.tables import read_input, read_layers
@@ -43,12 +44,27 @@ def unmatched_admission_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNMATCHED_ADMISSION_CODES_SQL = f"""
 SELECT admission_type_id AS raw_value, {_ADMISSION_CODE} AS parsed_code,
-       CASE WHEN raw_value IS NULL THEN 'missing' WHEN parsed_code IS NULL THEN 'unreadable' ELSE 'unmapped' END AS reason,
+       CASE WHEN raw_value IS NULL THEN 'missing' WHEN parsed_code IS NULL THEN 'unreadable'
+            ELSE 'unmapped' END AS reason,
        count(*) AS total_visits, min(encounter_id) AS first_encounter_id
 FROM encounters WHERE {_HAS_NO_LABEL} GROUP BY admission_type_id
 """
 
 
+def department_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department names that differ from a commoner one only in case or white space, and so split its KPIs."""
+    return departments.spelling_variants(visit_tally(read_input(spark, data_dir, "encounters")))
+
+
+DEPARTMENT_NAME_VARIANTS_SQL = rf"""
+SELECT department AS medical_specialty, total_visits, first(department) OVER alike AS usual_name,
+       first(total_visits) OVER alike AS usual_visits
+FROM (SELECT department, count(*) AS total_visits FROM {sql.visits()} GROUP BY department)
+WINDOW alike AS (PARTITION BY lower(regexp_replace(department, '[\s\pZ]', '', 'g')) ORDER BY -total_visits, department)
+QUALIFY department <> usual_name
+"""
+
+
 def reconcile_raw_and_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters that the cleaned layer lost, gained or altered compared with the raw layer."""
     return reconciliation.layer_differences(*read_layers(spark, data_dir))

@@ -65,6 +65,23 @@ WHERE total_visits >= 500 AND readmit_30_day_rate_pct > benchmark_rate_pct
 """
 
 
+def excess_bed_days_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bed days that large departments use beyond the benchmark department's mean stay."""
+    return reports.excess_bed_days(_department_table(spark, data_dir))
+
+
+EXCESS_BED_DAYS_BY_DEPARTMENT_SQL = f"""
+SELECT medical_specialty, total_visits, avg_los_days, benchmark_los_days,
+       {sql.rounded("(avg_los_days - benchmark_los_days) * total_visits", 0)} AS excess_bed_days,
+       excess_bed_days / nullif(sum(excess_bed_days) OVER (), 0) AS excess_share
+FROM (
+    SELECT *, max(avg_los_days) FILTER (medical_specialty = 'Cardiology') OVER () AS benchmark_los_days
+    FROM ({READMISSION_BY_DEPARTMENT_SQL})
+)
+WHERE total_visits >= 500 AND avg_los_days > benchmark_los_days
+"""
+
+
 def department_efficiency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large departments classed as high, medium or low efficiency, best first."""
     return reports.efficiency_ranking(_department_table(spark, data_dir))

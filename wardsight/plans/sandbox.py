@@ -4,8 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsight.jobs.full_refresh import Layers
-from wardsight.sources.catalog import create_namespace, register_folder
+from wardsight.sources.catalog import Layers, create_namespace, register_folder
 from wardsight.sources.raw_layer import RawLayer, export_raw_csv
 from wardsight.sources.tables import read_input, replace_folder
 from wardsight.sources.workspace import work_folder
@@ -30,5 +29,5 @@ def as_curated_table(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     layers = new_layers(spark)
     folder = f"{layers.curated_folder}/{name}"
-    replace_folder(rows, folder)
-    return spark.table(register_folder(spark, folder, layers.curated_namespace, name).table)
+    stored = replace_folder(rows, folder)
+    return spark.table(register_folder(spark, folder, layers.curated_namespace, name, stored.schema).table)

@@ -16,6 +16,7 @@ def code(text: str) -> str:
 
 
 def admission_label(text: str) -> str:
+    """The label of an admission type text, else null."""
     cases = " ".join(f"WHEN {value} THEN '{label}'" for value, label in ADMISSION_LABELS.items())
     return f"CASE {code(text)} {cases} END"
 
@@ -26,6 +27,7 @@ def rounded(value: str, decimals: int) -> str:
 
 
 def rate(part: str, whole: str) -> str:
+    """A percentage with one decimal."""
     return rounded(f"{part} / {whole} * 100", 1)
 
 
@@ -39,6 +41,7 @@ def score(stay_weight: str = "0.5e0", window: str = "") -> str:
 
 
 def band(value: str = "efficiency_score", high_cut: str = "80", medium_cut: str = "50") -> str:
+    """The efficiency band of a score."""
     return (
         f"CASE WHEN {value} >= {high_cut} THEN 'High Efficiency' "
         f"WHEN {value} >= {medium_cut} THEN 'Medium Efficiency' ELSE 'Low Efficiency' END"
@@ -46,11 +49,13 @@ def band(value: str = "efficiency_score", high_cut: str = "80", medium_cut: str
 
 
 def excess(benchmark: str = "7.9e0") -> str:
+    """A department's readmissions beyond a benchmark rate."""
     amount = rounded(f"(readmit_30_day_rate_pct - {benchmark}) / 100 * total_visits", 0)
     return f"CASE WHEN readmit_30_day_rate_pct > {benchmark} THEN {amount} ELSE 0e0 END"
 
 
 def union_all(statements: Iterable[str]) -> str:
+    """The rows of all statements."""
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)
 
 
@@ -64,15 +69,19 @@ def visits(source: str = "encounters") -> str:
     return f"(SELECT *, {DEPARTMENT} AS department, {number('time_in_hospital')} AS stay FROM {source})"
 
 
+def latest(*columns: str) -> str:
+    """A subquery: some columns of each encounter's latest raw row. Ties go to their greatest values."""
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in ("landed_at", *columns))
+    return f"""(
+    SELECT encounter_id, {", ".join(columns)} FROM raw_encounters
+    QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY {order}) = 1
+)"""
+
+
 ENRICHED = f"""(
     SELECT v.*, trim(r.age, ' ') AS age, coalesce(trim(r.insulin, ' '), 'Unknown') AS insulin,
            r.encounter_id IS NOT NULL AS matched
-    FROM {visits()} v
-    LEFT JOIN (
-        SELECT encounter_id, age, insulin FROM raw_encounters
-        QUALIFY row_number() OVER (
-            PARTITION BY encounter_id ORDER BY landed_at DESC, age DESC NULLS LAST, insulin DESC NULLS LAST) = 1
-    ) r ON v.encounter_id = r.encounter_id
+    FROM {visits()} v LEFT JOIN {latest("age", "insulin")} r ON v.encounter_id = r.encounter_id
 )"""
 
 

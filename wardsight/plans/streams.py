@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.plans import sql_parts as sql
 from wardsight.plans.kpis import READMISSION_RISK_PROFILE_SQL
-from wardsight.schemas import CLEANED_COLUMNS, KPI_COLUMNS, RAW
+from wardsight.schemas import CLEANED_COLUMNS, KPI_COLUMNS
 from wardsight.sources.tables import read_input, read_layers
 from wardsight.sources.workspace import work_folder
 from wardsight.streaming.alerts import watch_uploads
@@ -17,7 +17,9 @@ from wardsight.streaming.curated import refresh_departments, refresh_risk_profil
 from wardsight.streaming.replay import replay
 
 
-def _replay_raw[Result](spark: SparkSession, data_dir: str, job: Callable[..., Result], columns: Sequence[str]) -> Result:
+def _replay_raw[Result](
+    spark: SparkSession, data_dir: str, job: Callable[..., Result], columns: Sequence[str]
+) -> Result:
     """Replay the raw table, in order of arrival, with the columns that the job reads."""
     raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, job.__name__)
     needed = [name for name in raw.columns if name in columns or name == "landed_at"]
@@ -44,7 +46,8 @@ STREAM_ENRICHED_RISK_PROFILE_SQL = READMISSION_RISK_PROFILE_SQL
 
 def stream_weekly_admission_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly visits per admission type, with late records counted in the week of their discharge."""
-    weeks, _ = _replay_raw(spark, data_dir, refresh_weekly_volume, RAW.names)
+    columns = ("encounter_id", "upload_id", "discharged_at", "admission_type_id", "readmitted")
+    weeks, _ = _replay_raw(spark, data_dir, refresh_weekly_volume, columns)
     return weeks.read()
 
 

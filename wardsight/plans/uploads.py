@@ -110,7 +110,10 @@ WITH announced AS (
     QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY notified_at DESC, declared_rows DESC NULLS LAST) = 1
 ), arrived AS (
     SELECT upload_id, count(*) FILTER (is_record) AS records
-    FROM (SELECT upload_id, true AS is_record FROM raw_encounters UNION ALL SELECT upload_id, line_no <> 1 FROM upload_lines)
+    FROM (
+        SELECT upload_id, true AS is_record FROM raw_encounters
+        UNION ALL SELECT upload_id, line_no <> 1 FROM upload_lines
+    )
     GROUP BY upload_id
 )
 SELECT upload_id, coalesce(notices, 0) AS notice_count, declared_rows, coalesce(records, 0) AS found_rows,

@@ -115,6 +115,8 @@ INPUT_TABLES = {
     "quality_rules": QUALITY_RULES,
 }
 
+CLEANED_TABLE = "encounters"
+
 STAY_TABLE = "avg_length_of_stay_by_department"
 ADMISSION_TABLE = "patient_volume_by_admission_type"
 DEPARTMENT_TABLE = "readmission_by_department"
@@ -130,7 +132,9 @@ _READMISSION_MEASURES = {
 
 # The curated tables, in the order in which a refresh writes them.
 CURATED_TABLES = {
-    STAY_TABLE: struct_of(medical_specialty=StringType(), avg_length_of_stay_days=DoubleType(), total_visits=LongType()),
+    STAY_TABLE: struct_of(
+        medical_specialty=StringType(), avg_length_of_stay_days=DoubleType(), total_visits=LongType()
+    ),
     ADMISSION_TABLE: struct_of(admission_type_bucketed=StringType(), total_visits=LongType()),
     DEPARTMENT_TABLE: struct_of(
         medical_specialty=StringType(),

@@ -35,6 +35,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, so that one's small stages don't leave the cluster idle.
 

@@ -1,6 +1,7 @@
 """The thresholds, weights and labels that define the KPIs."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 # What the exports write for a missing value, and the names that reports give to missing and rare values.
 PLACEHOLDER = "?"
@@ -56,6 +57,8 @@ class KpiSettings:
         stay_weight: weight of the mean stay in the efficiency score; the 30-day rate has the rest.
         high_cut: lowest score of the high efficiency band.
         medium_cut: lowest score of the medium efficiency band.
+        benchmark_department: the department whose present figures others are measured against.
+        admission_labels: the readable name of each admission type code.
     """
 
     min_department_visits: int = 200
@@ -66,6 +69,12 @@ class KpiSettings:
     stay_weight: float = 0.5
     high_cut: float = 80.0
     medium_cut: float = 50.0
+    benchmark_department: str = BENCHMARK_DEPARTMENT
+    admission_labels: Mapping[int, str] = field(default_factory=ADMISSION_LABELS.copy)
+
+    def __post_init__(self):
+        if not 0 <= self.stay_weight <= 1:
+            raise ValueError(f"stay_weight must lie between 0 and 1, not at {self.stay_weight}.")
 
 
 DEFAULTS = KpiSettings()

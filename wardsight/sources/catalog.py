@@ -1,9 +1,12 @@
 """Registration of Parquet folders as tables, so that SQL users and jobs can read them by name."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from wardsight.session import in_parallel
 from wardsight.sources.files import Folder
 
 
@@ -19,6 +22,7 @@ class Registration:
 
     @property
     def table(self) -> str:
+        """The name under which the table is read."""
         return qualified_name(self.namespace, self.name)
 
 
@@ -27,8 +31,16 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def qualified_name(namespace: str, name: str) -> str:
+    """The name under which a registered table is read."""
+    return f"{quoted(namespace)}.{quoted(name)}"
+
+
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Make sure that a namespace exists. A new one lies in ``location``, or else in the session's warehouse."""
+    """Make sure that a namespace exists. A new one lies in ``location``, or else in the session's warehouse.
+
+    Dropping a namespace deletes its location, so that must never be a folder that holds data.
+    """
     statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}"
     if location is None:
         spark.sql(statement)
@@ -36,21 +48,17 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
         spark.sql(f"{statement} LOCATION :location", args={"location": Folder(spark, location).uri()})
 
 
-def qualified_name(namespace: str, name: str) -> str:
-    """The name under which a registered table is read."""
-    return f"{quoted(namespace)}.{quoted(name)}"
-
-
-def register_folder(spark: SparkSession, folder: str, namespace: str, name: str) -> Registration:
-    """Point a table at a Parquet folder, with the schema and partitions that its files have now.
+def register_folder(
+    spark: SparkSession, folder: str, namespace: str, name: str, schema: StructType | None = None
+) -> Registration:
+    """Point a table at a Parquet folder and its partitions. Without a ``schema``, that of all its files is found.
 
     The table is external: registering copies no data and replacing the entry deletes none. A managed table or
     view of the same name is refused, because dropping that would destroy something.
     """
-    table = qualified_name(namespace, name)
-    location = Folder(spark, folder).uri()
-    found = spark.read.option("mergeSchema", "true").parquet(location)
-    before, after = {}, dict(found.dtypes)
+    table, files = qualified_name(namespace, name), Folder(spark, folder)
+    schema = schema or spark.read.option("mergeSchema", "true").parquet(files.uri()).schema
+    before, after = {}, {field.name: field.dataType.simpleString() for field in schema}
 
     create_namespace(spark, namespace)
     if spark.catalog.tableExists(table):
@@ -58,8 +66,8 @@ def register_folder(spark: SparkSession, folder: str, namespace: str, name: str)
             raise ValueError(f"{table} exists and is not an external table.")
         before = dict(spark.table(table).dtypes)
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=location, source="parquet", schema=found.schema)
-    if any("=" in child for child in Folder(spark, folder).subfolders()):
+    spark.catalog.createTable(table, path=files.uri(), source="parquet", schema=schema)
+    if any("=" in child for child in files.subfolders()):
         spark.catalog.recoverPartitions(table)
 
     return Registration(
@@ -73,5 +81,28 @@ def register_folder(spark: SparkSession, folder: str, namespace: str, name: str)
 
 def register_layer(spark: SparkSession, layer_folder: str, namespace: str) -> list[Registration]:
     """Register every folder of a layer under its own name."""
+    create_namespace(spark, namespace)
     names = Folder(spark, layer_folder).subfolders()
-    return [register_folder(spark, f"{layer_folder}/{name}", namespace, name) for name in names]
+    steps = (partial(register_folder, spark, f"{layer_folder}/{name}", namespace, name) for name in names)
+    return in_parallel(spark, *steps)
+
+
+@dataclass(frozen=True)
+class Layers:
+    """Where the cleaned and curated tables are stored, and under which namespaces they are registered."""
+
+    cleaned_folder: str
+    curated_folder: str
+    cleaned_namespace: str = "cleaned"
+    curated_namespace: str = "curated"
+
+    def curated_table(self, name: str) -> str:
+        """The name under which a curated table is read."""
+        return qualified_name(self.curated_namespace, name)
+
+    def register(self, spark: SparkSession) -> dict[str, list[Registration]]:
+        """Register every table folder of both layers with the schema that it has now."""
+        return {
+            "cleaned": register_layer(spark, self.cleaned_folder, self.cleaned_namespace),
+            "curated": register_layer(spark, self.curated_folder, self.curated_namespace),
+        }

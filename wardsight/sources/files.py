@@ -4,7 +4,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_landed_at() -> Column:
+    """In a scan, when the row's file was last written, in UTC and without a zone like all other times."""
+    since_epoch = F.unix_micros(F.col("_metadata.file_modification_time"))
+    return F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 class Folder:
@@ -22,10 +29,16 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._fs.makeQualified(self._path(name)).toString()
 
+    def encoded_uri(self) -> str:
+        """The :meth:`uri` with special characters escaped, as libraries other than Hadoop expect it."""
+        return self._fs.makeQualified(self._path("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name; without one, whether this folder is there."""
         return self._fs.exists(self._path(name))
 
     def create(self, name: str = "") -> None:
+        """Make sure that this folder, or one inside it, exists."""
         self._fs.mkdirs(self._path(name))
 
     @contextmanager
@@ -53,6 +66,7 @@ class Folder:
             raise OSError(f"Could not move {self.uri(name)} to {self.uri(new_name)}.")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

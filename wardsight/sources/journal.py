@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -9,24 +10,27 @@ from wardsight.sources.files import Folder
 
 
 class Journal:
-    """Numbered JSON files in a folder. Any number of processes may read while one appends."""
+    """Numbered JSON files in a folder. Any number of processes may read while the threads of one append."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
         self._known: list[dict] = []
+        self._lock = RLock()
 
     def _next_name(self) -> str:
         return f"{len(self._known):010d}.json"
 
     def records(self) -> list[dict]:
         """All records, oldest first. Records never change, so only new ones are fetched."""
-        while self._folder.exists(self._next_name()):
-            self._known.append(json.loads(self._folder.read_text(self._next_name())))
-        return list(self._known)
+        with self._lock:
+            while self._folder.exists(self._next_name()):
+                self._known.append(json.loads(self._folder.read_text(self._next_name())))
+            return list(self._known)
 
     def append(self, **fields) -> None:
         """Add a record, stamped with the present time."""
-        self.records()
-        text = json.dumps({"recorded_at": datetime.now(UTC).isoformat(), **fields}, default=str)
-        self._folder.add_text(self._next_name(), text)
-        self._known.append(json.loads(text))
+        with self._lock:
+            self.records()
+            text = json.dumps({"recorded_at": datetime.now(UTC).isoformat(), **fields}, default=str)
+            self._folder.add_text(self._next_name(), text)
+            self._known.append(json.loads(text))

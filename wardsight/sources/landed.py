@@ -1,87 +1,107 @@
 """Landed uploads as numbered lines, before anything is known about their columns.
 
-An upload is one CSV file in a folder named ``upload=<upload id>``. A large one may instead come in consecutive
-parts, each in a folder named ``upload=<upload id>_<number of the part's first line>``.
+An upload is a CSV file named ``export_<upload id>.csv`` in the landing folder. A large one may go on in further
+files without a header, named ``export_<upload id>.from_<number of the first line>.csv``.
 """
 
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import broadcast_if_small
-from wardsight.schemas import UPLOAD_LINES
-from wardsight.session import cores, shuffle_partitions, temporary_settings
-from wardsight.sources.tables import literal_rows
+from wardsight.session import shuffle_partitions, temporary_settings
+from wardsight.sources.files import Folder, file_landed_at
 from wardsight.sources.workspace import staged
 
-LINES_PER_PART = 100_000
+LINES_PER_FILE = 100_000
 
+_FILE_NAME = r"\Aexport_(0|-?[1-9][0-9]*)(?:\.from_(-?[0-9]+))?\.csv\z"
 
-def _small_file_settings(spark: SparkSession) -> dict:
-    """Uploads are many and mostly small. By default Spark would start a task to list each, and one to read 32."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores(spark),
-        "spark.sql.files.openCostInBytes": 256 * 2**10,
-    }
+# Uploads are many and mostly small. Spark's default takes each for 4 MB of work, and so reads only 32 per task.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 32 * 2**10}
 
 
 def _lines_as_read(texts: DataFrame) -> DataFrame:
-    name_parts = F.split(F.col("upload").cast("string"), "_")
+    name = F.col("_metadata.file_name")
+    upload_id, first_line = (F.nullif(F.regexp_extract(name, _FILE_NAME, part), F.lit("")) for part in (1, 2))
+    misnamed = F.raise_error(F.concat(name, F.lit(" is not named export_<upload id>.csv.")))
     return texts.select(
-        name_parts[0].cast("long").alias("upload_id"),
-        F.coalesce(F.get(name_parts, 1).cast("long"), F.lit(1)).alias("first_line"),
+        F.coalesce(upload_id, misnamed).cast("long").alias("upload_id"),
+        F.coalesce(first_line.cast("long"), F.lit(1)).alias("first_line"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
+        file_landed_at().alias("landed_at"),
     )
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
     """A line's number is its place in its split plus the lines of the file's earlier splits."""
-    split = ["upload_id", "first_line", "split_start"]
-    lines_before = F.sum("lines").over(Window.partitionBy(split[:2]).orderBy("split_start")) - F.col("lines")
+    file = ["upload_id", "first_line"]
+    split = [*file, "split_start"]
+    lines_before = F.sum("lines").over(Window.partitionBy(file).orderBy("split_start")) - F.col("lines")
     shifts = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .select(*split, (F.col("first_line") + lines_before - F.col("first_serial")).alias("shift"))
     )
     return lines.join(broadcast_if_small(shifts), split).select(
-        "upload_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+        "upload_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "landed_at"
     )
 
 
 @contextmanager
 def upload_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> Iterator[DataFrame]:
-    """``upload_id``, ``line_no`` and ``line_text`` of every line. By default LF, CR and CRLF all end a line.
+    """``upload_id``, ``line_no``, ``line_text`` and ``landed_at`` of every line of every upload in a folder.
 
-    Large files are read in splits, so none has to pass through a single task. The files are read once and staged
-    for the length of the block, because the serial numbers that order their lines belong to one particular read.
+    By default LF, CR and CRLF all end a line. Large files are read in splits, so none has to pass through a single
+    task. The files are read once and staged for the length of the block, because the serial numbers that order
+    their lines belong to one particular read.
     """
     with ExitStack() as cleanup:
-        with temporary_settings(spark, _small_file_settings(spark)):
-            texts = spark.read.text(folder, lineSep=line_end)
-            if "upload" in texts.columns:
-                lines = _numbered(cleanup.enter_context(staged(_lines_as_read(texts))))
-            elif texts.isEmpty():
-                lines = literal_rows(spark, [], UPLOAD_LINES)
-            else:
-                raise ValueError(f"Each file in {folder} must lie in a folder named upload=<upload id>.")
-        yield lines
-
-
-def export_uploads(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write numbered lines back to files, ended by LF. A gap in an upload's numbering starts a new part."""
+        with temporary_settings(spark, _SMALL_FILE_SETTINGS):
+            lines = cleanup.enter_context(staged(_lines_as_read(spark.read.text(folder, lineSep=line_end))))
+        yield _numbered(lines)
+
+
+def export_uploads(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Turn numbered lines back into the files of a landing folder, with LF after each line.
+
+    A further file is started after ``lines_per_file`` lines, which spreads a large upload over many tasks, and at
+    a gap in the numbering. Spark's writers can't name files, so the tasks write them through Arrow. A file gets
+    its name only when it is complete, and a repeated task writes the same content again.
+    """
+    target = Folder(lines.sparkSession, folder)
+    target.create()
+    uri = re.sub(r"\As3[an]:", "s3:", target.encoded_uri())
+
+    def write_files(rows: Iterator[Row]) -> None:
+        files, path = FileSystem.from_uri(uri)
+        for (upload_id, first_line), in_file in groupby(rows, key=itemgetter(0, 1)):
+            draft = f"{path}/.{uuid.uuid4().hex}.draft"
+            with files.open_output_stream(draft, buffer_size=2**16) as stream:
+                for place, (_, _, text) in enumerate(in_file):
+                    # Readers drop one byte order mark, so one that belongs to the first line is doubled.
+                    mark = text[:1] if place == 0 and text.startswith("\N{BYTE ORDER MARK}") else ""
+                    stream.write(f"{mark}{text}\n".encode())
+            part = "" if first_line == 1 else f".from_{first_line}"
+            files.move(draft, f"{path}/export_{upload_id}{part}.csv")
+
     in_block = Window.partitionBy("upload_id", "block").orderBy("line_no")
-    starts_part = ~F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
+    starts_file = ~F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
     (
-        lines.withColumn("block", F.floor((F.col("line_no") - 1) / lines_per_part))
+        lines.withColumn("block", F.floor((F.col("line_no") - 1) / lines_per_file))
         .repartition(shuffle_partitions(lines.sparkSession), "upload_id", "block")
-        .withColumn("start", F.when(starts_part, F.col("line_no")))
-        .withColumn("upload", F.concat_ws("_", "upload_id", F.max("start").over(in_block)))
-        .sortWithinPartitions("upload", "line_no")
-        .select("upload", "line_text")
-        .write.partitionBy("upload")
-        .text(folder, lineSep="\n")
+        .withColumn("start", F.when(starts_file, F.col("line_no")))
+        .withColumn("first_line", F.max("start").over(in_block))
+        .sortWithinPartitions("upload_id", "block", "line_no")
+        .select("upload_id", "first_line", "line_text")
+        .foreachPartition(write_files)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wardsight import schemas
+from wardsight.sources.files import file_landed_at
 from wardsight.sources.tables import spread
 
 # Quotes are doubled inside quotes, backslashes are ordinary and outer white space is part of a value.
@@ -30,7 +31,7 @@ _CSV_READING = _CSV_DIALECT | {
 }
 
 # Values may hold line breaks, so a file can't be split between tasks and must stay small.
-RECORDS_PER_FILE = 500_000
+RECORDS_PER_FILE = 250_000
 
 
 class RawFormat(StrEnum):
@@ -39,7 +40,7 @@ class RawFormat(StrEnum):
     Attributes:
         CSV: files whose header names the 50 source columns and the three delivery columns.
         EXPORT: a hospital's CSV export as it came: the 50 source columns, taken by position however the header
-            spells them.
+            spells them. Its rows count as landed when the file was written.
         PARQUET: Parquet files, such as those that the ingest job writes.
     """
 
@@ -66,9 +67,9 @@ class RawLayer:
                 return reader.options(**_CSV_READING).csv(self.folder, schemas.RAW)
             case RawFormat.EXPORT:
                 by_position = reader.options(**_CSV_READING).csv(self.folder, schemas.SOURCE, enforceSchema=True)
-                return by_position.to(schemas.RAW)
+                return by_position.withColumn("landed_at", file_landed_at()).to(schemas.RAW)
             case RawFormat.PARQUET:
-                return reader.schema(schemas.RAW).parquet(self.folder)
+                return reader.schema(schemas.RAW).parquet(self.folder).select(schemas.RAW.names)
 
 
 def export_raw_csv(raw: DataFrame, folder: str) -> RawLayer:

@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ from wardsight.session import cores, in_parallel
 
 MAX_CONFIGURATION_ROWS = 50_000
 
+_ROWS_PER_RUN = 256
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, stored as ``<data_dir>/<name>.parquet``, under its declared schema."""
@@ -25,9 +28,15 @@ def read_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that heavy work per row follows. A scan with enough splits isn't shuffled."""
+    """Share out a scan that heavy work per row follows, if its splits would leave most of the cores idle.
+
+    Rows are dealt out in runs by their place in the scan. Unlike a plain ``repartition`` that needs no sort, and
+    a repeated task deals them the same way.
+    """
     wanted = cores(scanned.sparkSession)
-    return scanned if scanned.rdd.getNumPartitions() >= wanted else scanned.repartition(wanted)
+    if 4 * scanned.rdd.getNumPartitions() > wanted:
+        return scanned
+    return scanned.repartition(wanted, F.floor(F.monotonically_increasing_id() / _ROWS_PER_RUN))
 
 
 def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -57,11 +66,6 @@ def configuration_rows(table: DataFrame, limit: int = MAX_CONFIGURATION_ROWS) ->
     return rows
 
 
-def configuration_table(table: DataFrame) -> DataFrame:
-    """The :func:`configuration_rows` of a table as a local one, which is therefore safe to broadcast."""
-    return literal_rows(table.sparkSession, (row.asDict() for row in configuration_rows(table)), table.schema)
-
-
 def distinct_periods(rows: DataFrame, period: Column) -> list:
     """The months or quarters that occur, oldest first and null last. The calendar bounds their number."""
     periods = [row[0] for row in configuration_rows(rows.select(period).distinct())]

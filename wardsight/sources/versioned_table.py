@@ -46,9 +46,11 @@ class VersionedTable:
         return sorted(self._records("publish").keys() - self._records("rollback").keys())
 
     def current_version(self) -> str | None:
+        """The version that readers get; None before the first is published."""
         return max(self._standing_versions(), default=None)
 
     def folder(self, version: str) -> str:
+        """Where the version's Parquet files are."""
         return f"{self.location}/{self.publication(version)['folder']}"
 
     def publish(self, rows: DataFrame, version: str, **details) -> bool:

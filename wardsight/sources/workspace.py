@@ -6,15 +6,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wardsight.session import on_one_machine
 from wardsight.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _local_folder(spark: SparkSession) -> str:
+    if not on_one_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     folder = tempfile.TemporaryDirectory(prefix="wardsight-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _local_folder(context.master))
+        context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
@@ -41,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """The rows as :func:`materialize` gives them, and aggregates over them, which cost no second pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for results as large as the input: Parquet is compact and read by column.

@@ -17,7 +17,9 @@ class BatchFolders:
         Folder(spark, location).create()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows as those of a batch."""
         replace_folder(rows.to(self._schema), f"{self.location}/batch={batch_id}")
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return self._spark.read.schema(self._schema).parquet(self.location).select(self._schema.names)

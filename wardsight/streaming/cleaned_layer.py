@@ -40,6 +40,7 @@ class NoticeLoader:
 
     def run(self, notices: DataFrame, raw: DataFrame) -> None:
         """Work through a stream of notices. Later notices of an upload only update its record in ``uploads``."""
+
         @computed_once
         def load(announced: DataFrame, batch_id: int) -> None:
             new_uploads = KeySet(announced.where("is_new"), "upload_id")

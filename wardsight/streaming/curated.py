@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from wardsight import schemas
 from wardsight.functions.periods import period_start
 from wardsight.functions.values import admission_label, readmitted_early
 from wardsight.operators.cleaning import visit_tally
 from wardsight.operators.cohorts import COHORT_TALLY_SCHEMA, cohort_tally, risk_profile, sum_by_cohort
 from wardsight.operators.departments import department_scorecard
+from wardsight.operators.joins import possible_partners
 from wardsight.schemas import CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, struct_of
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.versioned_table import VersionedTable
 from wardsight.streaming.batch_folders import BatchFolders
-from wardsight.streaming.runner import batch_name, computed_once, run_available
+from wardsight.streaming.runner import batch_name, computed_once, run_available, running
 
 WEEKLY_SCHEMA = struct_of(
     week_start=DateType(),
@@ -50,9 +50,7 @@ def refresh_risk_profile(
     table = VersionedTable(spark, f"{output_folder}/{RISK_TABLE}", CURATED_TABLES[RISK_TABLE])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Ids rise with time, so the batch's range of ids lets the scan skip most of the raw layer.
-        lowest, highest = batch.agg(F.min("encounter_id"), F.max("encounter_id")).first()
-        added = cohort_tally(batch, raw.where(F.col("encounter_id").between(lowest, highest)))
+        added = cohort_tally(batch, possible_partners(raw, batch, "encounter_id"))
         tallies.publish(sum_by_cohort(tallies.read().unionByName(added)), batch_name(batch_id))
         table.publish(risk_profile(tallies.read(), settings.min_cohort_visits), batch_name(batch_id))
 
@@ -69,7 +67,7 @@ def refresh_weekly_volume(
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, f"{output_folder}/weekly_volume", WEEKLY_SCHEMA)
-    undated = BatchFolders(spark, f"{output_folder}/undated", schemas.RAW)
+    undated = BatchFolders(spark, f"{output_folder}/undated", stream.schema)
     is_late = F.col("landed_at") > F.col("discharged_at") + F.make_dt_interval(F.lit(late_after_days))
     weeks = (
         stream.where(F.col("discharged_at").isNotNull())
@@ -85,6 +83,6 @@ def refresh_weekly_volume(
     def publish(totals: DataFrame, batch_id: int) -> None:
         table.publish(totals, batch_name(batch_id))
 
-    run_available(stream.where(F.col("discharged_at").isNull()), undated.append, undated.location)
-    run_available(weeks, publish, output_folder, "complete")
+    with running(stream.where(F.col("discharged_at").isNull()), undated.append, undated.location):
+        run_available(weeks, publish, output_folder, "complete")
     return table, undated

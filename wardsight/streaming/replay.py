@@ -1,11 +1,14 @@
 """Replaying a stored table through a streaming job, to build the job's output from history."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.session import in_parallel
+from wardsight.sources.files import Folder
 from wardsight.streaming.runner import arriving_files
 
 
@@ -28,7 +31,11 @@ def replay[Result](
     ``run_job`` gets the stream of those files anew after each delivery, as it would from a scheduler, so it stops
     and resumes from its checkpoint in between. Its last result is returned.
     """
-    for index, in_delivery in enumerate(_ranges(rows, order, deliveries)):
-        rows.where(in_delivery).write.parquet(f"{folder}/landed/{index}")
-        result = run_job(arriving_files(rows.sparkSession, f"{folder}/landed", rows.schema))
+    spark, files = rows.sparkSession, Folder(rows.sparkSession, folder)
+    parts = {f"delivery-{index}": rows.where(part) for index, part in enumerate(_ranges(rows, order, deliveries))}
+    in_parallel(spark, *(partial(part.write.parquet, f"{folder}/waiting/{name}") for name, part in parts.items()))
+    files.create("landed")
+    for name in parts:
+        files.move(f"waiting/{name}", f"landed/{name}")
+        result = run_job(arriving_files(spark, f"{folder}/landed", rows.schema))
     return result

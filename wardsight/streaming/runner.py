@@ -4,7 +4,8 @@ Every streaming job processes what has arrived and then ends, so an upload notif
 Its checkpoint lies in its output folder, and the next run on that folder carries on from there.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wardsight.session import cores, shuffle_partitions, temporary_settings
+from wardsight.session import cores, on_one_machine, shuffle_partitions, temporary_settings
 from wardsight.sources.raw_layer import RawLayer
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -29,7 +30,8 @@ _LARGE_STATE_SETTINGS = {
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    # By default Spark skips a file that is a week older than the newest, as a late one moved into place may be.
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def arriving_files(
@@ -55,12 +57,13 @@ def with_first_sighting(stream: DataFrame, keys: Sequence[str], *aggregates: Col
     Run it in update mode. Unlike ``dropDuplicates`` it combines copies before the shuffle, so a flood of them
     doesn't land in one task. In a stream the current time is that of the batch, also when the batch is replayed.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(*aggregates, is_new)
 
 
 def computed_once(handle: BatchHandler) -> BatchHandler:
     """Wrap a handler that reads its batch several times or not at all: a stateful batch must be computed in full."""
+
     @wraps(handle)
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -72,21 +75,40 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-def run_available(
-    stream: DataFrame, handle: BatchHandler, output_folder: str, mode: str = "append", large_state: bool = False
-) -> None:
-    """Pass each batch of what has arrived to ``handle``, which may see a batch again after a failure.
+def _state_settings(spark: SparkSession, large_state: bool) -> dict:
+    """Every state partition costs a commit per batch, so only large state on a cluster gets more than the cores.
 
-    The number of state partitions is fixed by a stream's first run. Large state gets the session's shuffle
-    partitions; small state gets no more than there are cores, since every partition costs a commit per batch.
+    The number is fixed by a stream's first run. Give that run the shuffle partitions that the state will need.
     """
+    partitions = shuffle_partitions(spark)
+    if on_one_machine(spark) or not large_state:
+        partitions = min(partitions, cores(spark))
+    return {"spark.sql.shuffle.partitions": partitions} | (_LARGE_STATE_SETTINGS if large_state else {})
+
+
+@contextmanager
+def running(
+    stream: DataFrame, handle: BatchHandler, output_folder: str, mode: str = "append", large_state: bool = False
+) -> Iterator[None]:
+    """Like :func:`run_available`, but beside a block, at whose end the stream is waited for."""
     spark = stream.sparkSession
-    small_state_settings = {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), cores(spark))}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so they can be put back at once.
-    with temporary_settings(spark, _LARGE_STATE_SETTINGS if large_state else small_state_settings):
+    with temporary_settings(spark, _state_settings(spark, large_state)):
         query = writer.start(checkpointLocation=f"{output_folder}/_checkpoint")
     try:
+        yield
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_available(
+    stream: DataFrame, handle: BatchHandler, output_folder: str, mode: str = "append", large_state: bool = False
+) -> None:
+    """Pass each batch of what has arrived to ``handle``, which may see a batch again after a failure.
+
+    ``large_state`` is for streams whose state grows with the data.
+    """
+    with running(stream, handle, output_folder, mode, large_state):
+        pass
