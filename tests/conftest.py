@@ -3,7 +3,7 @@ import uuid
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_data, write_tables
 from wardsight.session import build_session
 from wardsight.sources.catalog import Layers
 
@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "wardsight-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -58,3 +59,8 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_data(request, awkward_data):
+    return sample_data("sf0.01") if request.param == "sample" else awkward_data

@@ -1,15 +1,20 @@
 """Helpers for building small tables and comparing results. All rows in the tests are made up."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +23,7 @@ from wardsight import schemas
 Rows = DataFrame | Iterable[tuple]
 
 LANDED = datetime(2024, 3, 1)
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -67,6 +73,23 @@ def correction(correction_id: int, encounter_id: int, day: int, withdrawn: bool
     return visit(correction_id=correction_id, encounter_id=encounter_id, withdrawn=withdrawn, **times | others)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, and a further partition whose task fails."""
+    trap = rows.sparkSession.range(1, numPartitions=1).where(F.raise_error("Stopped on purpose.").isNull())
+    return rows.unionByName(trap.to(rows.schema.toNullable()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def stored_rows(folder: Path) -> list[dict]:
+    """The rows of a Parquet folder, read without Spark."""
+    return pq.read_table(folder).to_pylist()
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The modification time of each Parquet or CSV file under a folder."""
     files = (path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".csv", ".txt") and path.is_file())

@@ -46,8 +46,10 @@ def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
         "ingest_raw_csv",
         "merge_encounter_corrections",
         "quarantine_bad_encounters",
+        "readmission_outcome_audit",
         "stay_distribution_by_department",
         "stream_load_on_notice",
+        "volume_by_code_mapping",
     ],
 )
 def test_on_the_paths_for_large_tables(spark, awkward_data, name):

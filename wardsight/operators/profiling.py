@@ -62,14 +62,12 @@ class MissingShares:
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS):
-        def mark(name: str) -> Column:
-            return F.when(is_missing(F.col(name)) if is_text(rows, name) else F.isnull(name), True)
+        def missing_rows(name: str) -> Column:
+            missing = is_missing(F.col(name)) if is_text(rows, name) else F.isnull(name)
+            return F.count(F.when(missing, True)).alias(name)
 
         self._observation = Observation()
-        # Observed aggregates aren't compiled, so the tests are made beforehand and only the counting is left to them.
-        marked = rows.withColumns({f"{name}_mark": mark(name) for name in columns})
-        counts = (F.count(f"{name}_mark").alias(name) for name in columns)
-        self.watched = marked.observe(self._observation, F.count("*").alias("*"), *counts).select(rows.columns)
+        self.watched = rows.observe(self._observation, F.count("*").alias("*"), *map(missing_rows, columns))
 
     def result(self) -> DataFrame:
         """``column_name``, ``missing_rows`` and ``missing_share`` of every column."""

@@ -1,5 +1,6 @@
 """Registration of Parquet folders as tables, so that SQL users and jobs can read them by name."""
 
+import json
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,27 +49,45 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
         spark.sql(f"{statement} LOCATION :location", args={"location": Folder(spark, location).uri()})
 
 
+def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns named by the ``column=value`` folders on the way down to the files."""
+    for child in Folder(spark, folder).subfolders():
+        if "=" in child:
+            return [child.partition("=")[0], *_partition_columns(spark, f"{folder}/{child}")]
+    return []
+
+
+def _external_location(spark: SparkSession, table: str) -> str:
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
+    if entry["type"] != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table.")
+    return entry["location"]
+
+
 def register_folder(
     spark: SparkSession, folder: str, namespace: str, name: str, schema: StructType | None = None
 ) -> Registration:
     """Point a table at a Parquet folder and its partitions. Without a ``schema``, that of all its files is found.
 
-    The table is external: registering copies no data and replacing the entry deletes none. A managed table or
-    view of the same name is refused, because dropping that would destroy something.
+    An entry is replaced only if its columns or location have changed. The table is external: registering copies
+    no data and replacing the entry deletes none. A managed table or view of the same name is refused, because
+    dropping that would destroy something.
     """
-    table, files = qualified_name(namespace, name), Folder(spark, folder)
-    schema = schema or spark.read.option("mergeSchema", "true").parquet(files.uri()).schema
+    table, location = qualified_name(namespace, name), Folder(spark, folder).uri()
+    schema = schema or spark.read.option("mergeSchema", "true").parquet(location).schema
     before, after = {}, {field.name: field.dataType.simpleString() for field in schema}
 
     create_namespace(spark, namespace)
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table.")
+        has_moved = Folder(spark, _external_location(spark, table)).uri() != location
         before = dict(spark.table(table).dtypes)
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=files.uri(), source="parquet", schema=schema)
-    if any("=" in child for child in files.subfolders()):
-        spark.catalog.recoverPartitions(table)
+        if has_moved or before != after:
+            spark.sql(f"DROP TABLE {table}")
+
+    partitions = ", ".join(map(quoted, _partition_columns(spark, folder)))
+    layout = f"({schema.toDDL()}) USING parquet" + (f" PARTITIONED BY ({partitions})" if partitions else "")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {layout} LOCATION :location", args={"location": location})
+    spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS" if partitions else f"REFRESH TABLE {table}")
 
     return Registration(
         namespace,
