@@ -68,13 +68,16 @@ def test_ingest_stores_good_lines_as_raw_rows_and_keeps_the_text_of_bad_ones(spa
     assert data_files(tmp_path / "landed") == before
 
 
-def test_cleaning_reports_faults_removes_no_row_and_can_be_repeated(spark, raw, layers, tmp_path):
+def test_cleaning_reports_faults_and_keeps_every_row_through_reruns_and_failures(spark, raw, layers, tmp_path):
     files = export_raw_csv(raw, str(tmp_path / "raw"))
     before = data_files(files.folder)
     for _ in range(2):
         table = run_cleaning_job(spark, files, layers.cleaned_folder, layers.cleaned_namespace)
-    assert_rows(spark.table(table), raw.select(*schemas.CLEANED_COLUMNS))
     assert data_files(files.folder) == before
+    (tmp_path / "raw/wrong.csv").write_text("not,the,columns\n1,2,3\n")
+    with pytest.raises(SPARK_ERRORS):
+        run_cleaning_job(spark, files, layers.cleaned_folder, layers.cleaned_namespace)
+    assert_rows(spark.table(table), raw.select(*schemas.CLEANED_COLUMNS))
 
     profile = Path(layers.cleaned_folder, "_profile")
     missing = {row["column_name"]: row["missing_share"] for row in stored_rows(profile / "missing_shares")}

@@ -1,47 +1,54 @@
 """From the raw layer to the cleaned one: profile the columns and keep those that matter. No value changes."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators import profiling
-from wardsight.schemas import CLEANED_COLUMNS, CLEANED_TABLE, SOURCE_COLUMNS
-from wardsight.session import in_parallel
+from wardsight.schemas import CLEANED, CLEANED_COLUMNS, CLEANED_TABLE, SOURCE_COLUMNS
+from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
 from wardsight.sources.catalog import register_folder
 from wardsight.sources.raw_layer import RawLayer
-from wardsight.sources.tables import configuration_rows, replace_folder
-from wardsight.sources.workspace import materialize
+from wardsight.sources.tables import configuration_rows, replace_folder, replace_folders
+from wardsight.sources.workspace import materialize, staged
 
 
-def store_cleaned_layer(rows: DataFrame, missing: profiling.MissingShares, cleaned_folder: str, namespace: str) -> str:
-    """Replace ``<cleaned_folder>/encounters`` with the operational columns of the rows, and register it.
+def parsed_raw_files(spark: SparkSession, raw: RawLayer, *extra_columns: str) -> AbstractContextManager[DataFrame]:
+    """What :func:`store_cleaned_layer` needs of every raw row, and any extra columns, staged for a block.
 
-    Returns the table's name. The profile goes to ``<cleaned_folder>/_profile``; what it finds removes no row.
-    ``missing`` must be watching the raw rows that ``rows`` come from.
+    The files are parsed only here. One that can't be read therefore stops a run before any table is replaced.
     """
-    table_folder, profile_folder = f"{cleaned_folder}/{CLEANED_TABLE}", f"{cleaned_folder}/_profile"
-    cleaned = replace_folder(rows.select(*CLEANED_COLUMNS), table_folder)
-    in_parallel(
-        rows.sparkSession,
-        lambda: replace_folder(missing.result(), f"{profile_folder}/missing_shares"),
-        lambda: replace_folder(profiling.numeric_ranges(cleaned), f"{profile_folder}/numeric_ranges"),
-        lambda: replace_folder(profiling.repeated_keys(cleaned), f"{profile_folder}/repeated_ids"),
-    )
-    return register_folder(rows.sparkSession, table_folder, namespace, CLEANED_TABLE, cleaned.schema).table
+    rows = raw.read(spark)
+    return staged(rows.select(*CLEANED_COLUMNS, *extra_columns, profiling.missing_columns(rows)), WIDE_ROW_SETTINGS)
 
 
-def run_cleaning_job(spark: SparkSession, raw: RawLayer, cleaned_folder: str, namespace: str = "cleaned") -> str:
-    """Build, profile and register the cleaned layer from the raw files, and return the table's name.
+def store_cleaned_layer(parsed: DataFrame, cleaned_folder: str, namespace: str) -> str:
+    """Replace ``<cleaned_folder>/encounters`` with the operational columns, register it and return its name.
 
-    The files are parsed once: missing shares are taken during the write, and the rest of the profile from Parquet.
+    The profile goes to ``<cleaned_folder>/_profile``; what it finds removes no row.
     """
-    missing = profiling.MissingShares(raw.read(spark))
-    return store_cleaned_layer(missing.watched, missing, cleaned_folder, namespace)
+    tables = {
+        CLEANED_TABLE: parsed.select(*CLEANED_COLUMNS),
+        "_profile/missing_shares": profiling.missing_shares(parsed),
+        "_profile/numeric_ranges": profiling.numeric_ranges(parsed),
+        "_profile/repeated_ids": profiling.repeated_keys(parsed),
+    }
+    replace_folders(tables, cleaned_folder)
+    table_folder = f"{cleaned_folder}/{CLEANED_TABLE}"
+    return register_folder(parsed.sparkSession, table_folder, namespace, CLEANED_TABLE, CLEANED).table
+
+
+def run_cleaning_job(spark: SparkSession, raw: RawLayer, cleaned_folder: str, namespace: str = "cleaned") -> str:
+    """Build, profile and register the cleaned layer from every raw row, and return the table's name."""
+    with parsed_raw_files(spark, raw) as parsed:
+        return store_cleaned_layer(parsed, cleaned_folder, namespace)
 
 
 def keep_useful_columns(raw: DataFrame, output_folder: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Write all rows with only the columns that their profile speaks for, and return the decision on each."""
     decisions = materialize(profiling.column_decisions(profiling.column_profile(raw, columns)))
     kept = {row.column_name for row in configuration_rows(decisions) if row.kept}
-    replace_folder(raw.select([name for name in columns if name in kept]), output_folder)
+    with temporary_settings(raw.sparkSession, WIDE_ROW_SETTINGS):
+        replace_folder(raw.select([name for name in columns if name in kept]), output_folder)
     return decisions

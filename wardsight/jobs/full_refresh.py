@@ -5,18 +5,16 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.jobs.checks import run_validation
-from wardsight.jobs.cleaned_layer import store_cleaned_layer
+from wardsight.jobs.cleaned_layer import parsed_raw_files, store_cleaned_layer
 from wardsight.jobs.curated import write_operations_tables, write_readmission_tables
 from wardsight.jobs.run_log import RunLog
 from wardsight.operators.enrichment import DETAIL_COLUMNS
-from wardsight.operators.profiling import MissingShares
 from wardsight.operators.reports import department_report
-from wardsight.schemas import CLEANED_COLUMNS, DEPARTMENT_TABLE
+from wardsight.schemas import DEPARTMENT_TABLE
 from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.catalog import Layers
 from wardsight.sources.raw_layer import RawLayer
-from wardsight.sources.workspace import staged
 
 
 def run_full_refresh(spark: SparkSession, raw: RawLayer, layers: Layers, settings: KpiSettings = DEFAULTS) -> DataFrame:
@@ -37,10 +35,9 @@ def run_full_refresh(spark: SparkSession, raw: RawLayer, layers: Layers, setting
 
     with ExitStack() as cleanup:
         with log.stage("raw_files"):
-            missing = MissingShares(raw.read(spark))
-            parsed = cleanup.enter_context(staged(missing.watched.select(*CLEANED_COLUMNS, *DETAIL_COLUMNS)))
+            parsed = cleanup.enter_context(parsed_raw_files(spark, raw, *DETAIL_COLUMNS))
         with log.stage("cleaned_layer"):
-            cleaned = spark.table(store_cleaned_layer(parsed, missing, layers.cleaned_folder, layers.cleaned_namespace))
+            cleaned = spark.table(store_cleaned_layer(parsed, layers.cleaned_folder, layers.cleaned_namespace))
         in_parallel(spark, lambda: operations_kpis(cleaned), lambda: readmission_kpis(cleaned, parsed))
         with log.stage("registration"):
             layers.register(spark)

@@ -3,16 +3,28 @@
 A model is applied as read back from its folder, so what is scored and judged is what later readers get.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from wardsight.models import prediction, segments
+from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
 from wardsight.sources.tables import replace_folder
 from wardsight.sources.workspace import staged
 
 
+@contextmanager
+def _model_inputs(encounters: DataFrame, raw: DataFrame) -> Iterator[DataFrame]:
+    """The enriched encounters, joined once for all the passes that training and scoring make."""
+    with staged(prediction.model_inputs(encounters, raw)) as inputs:
+        with temporary_settings(inputs.sparkSession, WIDE_ROW_SETTINGS):
+            yield inputs
+
+
 def run_risk_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:
     """Replace the readmission ``model``, its ``scores`` and their held-out ``quality``; return the scores."""
-    with staged(prediction.model_inputs(encounters, raw)) as inputs:
+    with _model_inputs(encounters, raw) as inputs:
         saved_model = replace_folder(prediction.train_risk_model(inputs), f"{output_folder}/model")
         scores = replace_folder(prediction.predict_risk(saved_model, inputs), f"{output_folder}/scores")
     replace_folder(prediction.risk_quality(scores), f"{output_folder}/quality")
@@ -21,7 +33,7 @@ def run_risk_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> D
 
 def run_stay_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:
     """Replace the stay ``model``, its ``predictions`` and their held-out ``quality``; return the predictions."""
-    with staged(prediction.model_inputs(encounters, raw)) as inputs:
+    with _model_inputs(encounters, raw) as inputs:
         saved_model = replace_folder(prediction.train_stay_model(inputs), f"{output_folder}/model")
         predictions = replace_folder(prediction.predict_stay(saved_model, inputs), f"{output_folder}/predictions")
     replace_folder(prediction.stay_quality(predictions), f"{output_folder}/quality")

@@ -7,22 +7,23 @@ has on its own. Spark's regression then finds how much each of those effects and
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
-from wardsight.functions.literals import literal_map
-from wardsight.functions.measures import clamped
+from wardsight.functions.literals import literal_map, text_array
+from wardsight.functions.measures import clamped, total
 from wardsight.models.families import INTERCEPT
 from wardsight.schemas import struct_of
 from wardsight.sources.tables import configuration_rows, literal_rows
 from wardsight.sources.workspace import measured
 
 NO_LEVEL = "(none)"
-WEIGHTS_SCHEMA = struct_of(term=StringType(), level=StringType(), weight=DoubleType())
+WEIGHTS_SCHEMA = struct_of(term=StringType(), level=StringType(), examples=LongType(), weight=DoubleType())
 
 # A level rarer than this counts as average, like one that was never seen. That bounds the size of a model.
 MIN_LEVEL_SHARE = 0.0005
@@ -54,27 +55,27 @@ def _level(category: str) -> Column:
     return F.coalesce(F.col(category).cast("string"), F.lit(NO_LEVEL))
 
 
-def _per_level(category: str, values: Mapping[str, float]) -> Column:
-    """The value of the row's level, or 0 if it has none."""
-    return F.zeroifnull(F.try_element_at(literal_map(values, StringType(), DoubleType()), _level(category)))
+def _level_weight(category: str, weights: list[dict]) -> Column:
+    """The weight of the row's level, or 0 if it has none."""
+    own = sorted((entry for entry in weights if entry["term"] == category), key=itemgetter("examples"), reverse=True)
+    by_level = literal_map({entry["level"]: entry["weight"] for entry in own}, StringType(), DoubleType())
+    return F.zeroifnull(F.try_element_at(by_level, _level(category)))
 
 
-def _level_effects(examples: DataFrame, categories: Sequence[str]) -> tuple[dict[str, dict[str, float]], int]:
-    """Per category, by how much each level's mean label exceeds the overall one; and the number of examples."""
+def _level_effects(examples: DataFrame, categories: Sequence[str]) -> tuple[list[dict], int]:
+    """As first weights, by how much each level's mean label exceeds the overall one; and the number of examples."""
     levels, overall = measured(
         examples.select("label", F.posexplode(F.array(*map(_level, categories))).alias("position", "level"))
         .groupBy("position", "level")
-        .agg(F.count("*").alias("size"), F.sum("label").alias("labels")),
-        size=F.zeroifnull(F.sum("size")),
-        mean=F.sum("labels") / F.sum("size"),
+        .agg(F.count("*").alias("examples"), F.sum("label").alias("labels")),
+        size=total("examples", F.col("position") == 0),
+        mean=F.sum("labels") / F.sum("examples"),
     )
-    size = overall["size"] // len(categories)
-    common = configuration_rows(levels.where(F.col("size") >= size * MIN_LEVEL_SHARE))
-    effects = {category: {} for category in categories}
-    for row in common:
-        surplus = row.labels - row.size * overall["mean"]
-        effects[categories[row.position]][row.level] = surplus / (row.size + _PRIOR_EXAMPLES)
-    return effects, size
+    effect = (F.col("labels") - F.col("examples") * overall["mean"]) / (F.col("examples") + _PRIOR_EXAMPLES)
+    effects = levels.where(F.col("examples") >= overall["size"] * MIN_LEVEL_SHARE).select(
+        F.get(text_array(categories), "position").alias("term"), "level", "examples", effect.alias("weight")
+    )
+    return [row.asDict() for row in configuration_rows(effects)], overall["size"]
 
 
 def fit_weights(examples: DataFrame, features: Features, regression: Estimator) -> DataFrame:
@@ -86,22 +87,20 @@ def fit_weights(examples: DataFrame, features: Features, regression: Estimator)
     if size == 0:
         return literal_rows(examples.sparkSession, [], WEIGHTS_SCHEMA)
 
-    terms = features.numeric_terms() | {name: _per_level(name, levels) for name, levels in effects.items()}
+    numeric = features.numeric_terms()
+    terms = numeric | {category: _level_weight(category, effects) for category in features.categories}
     vectors = examples.select(array_to_vector(F.array(*terms.values())).alias("features"), "label")
     fitted = regression.fit(vectors, {regression.regParam: _PENALTY / size})
 
-    weights = [{"term": INTERCEPT, "weight": fitted.intercept}]
-    for term, coefficient in zip(terms, fitted.coefficients.toArray(), strict=True):
-        levels = effects.get(term, {None: 1.0})
-        weights += ({"term": term, "level": level, "weight": coefficient * effect} for level, effect in levels.items())
+    worth = {INTERCEPT: fitted.intercept} | dict(zip(terms, fitted.coefficients.toArray(), strict=True))
+    weights = [{"term": term, "examples": size, "weight": worth[term]} for term in (INTERCEPT, *numeric)]
+    weights += (entry | {"weight": entry["weight"] * worth[entry["term"]]} for entry in effects)
     return literal_rows(examples.sparkSession, weights, WEIGHTS_SCHEMA)
 
 
-def score(weights: DataFrame, features: Features) -> Column:
+def score(model: DataFrame, features: Features) -> Column:
     """A row's score under the weights that :func:`fit_weights` found for the same features."""
-    rows = configuration_rows(weights)
+    weights = [row.asDict() for row in configuration_rows(model)]
     numeric = {INTERCEPT: F.lit(1.0)} | features.numeric_terms()
-    parts = [numeric[row.term] * row.weight for row in rows if row.level is None]
-    for category in features.categories:
-        parts.append(_per_level(category, {row.level: row.weight for row in rows if row.term == category}))
-    return sum(parts, F.lit(0.0))
+    parts = [numeric[entry["term"]] * entry["weight"] for entry in weights if entry["term"] in numeric]
+    return sum(parts + [_level_weight(category, weights) for category in features.categories])

@@ -4,7 +4,7 @@ Both are :mod:`~wardsight.models.additive` models. They never see an id, or the
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +97,7 @@ def _has_usable_stay() -> Column:
 def train_stay_model(inputs: DataFrame) -> DataFrame:
     """Weights for the days of a stay, from the inputs that have a plausible one and aren't held out."""
     labelled = inputs.where(~F.col("held_out") & _has_usable_stay()).withColumn("label", F.col("stay_days"))
-    return fit_weights(labelled, STAY_FEATURES, LinearRegression(solver="normal"))
+    return fit_weights(labelled, STAY_FEATURES, GeneralizedLinearRegression(family="gaussian"))
 
 
 def predict_stay(weights: DataFrame, inputs: DataFrame) -> DataFrame:

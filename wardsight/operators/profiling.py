@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight.functions.literals import record_array, text_array
@@ -54,28 +54,26 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
     )
 
 
-class MissingShares:
-    """Each column's share of missing values, counted on the side while rows are stored for another purpose.
+def missing_columns(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
+    """The names of a row's null, placeholder and blank columns, joined by commas.
 
-    Attributes:
-        watched: the same rows. Store them, or some of their columns, before asking for the result.
+    With this one short text kept, :func:`missing_shares` can profile columns after they were dropped.
     """
+    tests = {name: is_missing(F.col(name)) if is_text(rows, name) else F.isnull(name) for name in columns}
+    return F.concat_ws(",", *(F.when(missing, name) for name, missing in tests.items())).alias("missing_columns")
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS):
-        def missing_rows(name: str) -> Column:
-            missing = is_missing(F.col(name)) if is_text(rows, name) else F.isnull(name)
-            return F.count(F.when(missing, True)).alias(name)
-
-        self._observation = Observation()
-        self.watched = rows.observe(self._observation, F.count("*").alias("*"), *map(missing_rows, columns))
-
-    def result(self) -> DataFrame:
-        """``column_name``, ``missing_rows`` and ``missing_share`` of every column."""
-        counts = self._observation.get
-        all_rows = F.lit(counts.pop("*"))
-        records = ({"column_name": name, "missing_rows": count} for name, count in counts.items())
-        missing = literal_rows(self.watched.sparkSession, records, "column_name string, missing_rows bigint")
-        return missing.withColumn("missing_share", F.try_divide("missing_rows", all_rows))
+
+def missing_shares(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """Per column, the number and share of the rows that have it among their :func:`missing_columns`."""
+    patterns = rows.groupBy("missing_columns").count()
+    no_rows = literal_rows(rows.sparkSession, [{"count": 0}], patterns.schema)
+    missing_rows = total("count", F.find_in_set("column_name", "missing_columns") > 0)
+    return (
+        patterns.unionByName(no_rows)
+        .withColumn("column_name", F.explode(text_array(columns)))
+        .groupBy("column_name")
+        .agg(missing_rows.alias("missing_rows"), F.try_divide(missing_rows, F.sum("count")).alias("missing_share"))
+    )
 
 
 def column_decisions(

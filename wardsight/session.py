@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For steps that only pass on or compute many columns. Fused into one long method, such a step is compiled late
+# or never and takes twice as long. Aggregations are better off fused, so this is not set for the whole session.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": 2000}
+
 _MAX_PARALLEL_ACTIONS = 8
 
 

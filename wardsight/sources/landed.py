@@ -7,7 +7,7 @@ files without a header, named ``export_<upload id>.from_<number of the first lin
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import broadcast_if_small
-from wardsight.session import shuffle_partitions, temporary_settings
+from wardsight.session import shuffle_partitions
 from wardsight.sources.files import Folder, file_landed_at
 from wardsight.sources.workspace import staged
 
-LINES_PER_FILE = 100_000
+LINES_PER_FILE = 20_000
 
 _FILE_NAME = r"\Aexport_(0|-?[1-9][0-9]*)(?:\.from_(-?[0-9]+))?\.csv\z"
 
@@ -65,9 +65,7 @@ def upload_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     task. The files are read once and staged for the length of the block, because the serial numbers that order
     their lines belong to one particular read.
     """
-    with ExitStack() as cleanup:
-        with temporary_settings(spark, _SMALL_FILE_SETTINGS):
-            lines = cleanup.enter_context(staged(_lines_as_read(spark.read.text(folder, lineSep=line_end))))
+    with staged(_lines_as_read(spark.read.text(folder, lineSep=line_end)), _SMALL_FILE_SETTINGS) as lines:
         yield _numbered(lines)
 
 

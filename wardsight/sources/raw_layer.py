@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wardsight import schemas
+from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
 from wardsight.sources.files import file_landed_at
 from wardsight.sources.tables import spread
 
@@ -17,7 +18,6 @@ _CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
 # An empty field is null and a quoted one is the empty text. The reader keeps them apart only if its marker for
@@ -30,8 +30,9 @@ _CSV_READING = _CSV_DIALECT | {
     "mode": "FAILFAST",
 }
 
-# Values may hold line breaks, so a file can't be split between tasks and must stay small.
-RECORDS_PER_FILE = 250_000
+# Values may hold line breaks, so a file can't be split between tasks and must stay small. Times keep their
+# microseconds, which Spark's default format would cut off.
+_CSV_WRITING = _CSV_DIALECT | {"maxRecordsPerFile": "100000", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class RawFormat(StrEnum):
@@ -74,6 +75,6 @@ class RawLayer:
 
 def export_raw_csv(raw: DataFrame, folder: str) -> RawLayer:
     """Write raw rows to a new folder. Raw files are never replaced, so an existing folder is refused."""
-    writer = spread(raw.select(schemas.RAW.names)).write
-    writer.options(**_CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    with temporary_settings(raw.sparkSession, WIDE_ROW_SETTINGS):
+        spread(raw.select(schemas.RAW.names)).write.options(**_CSV_WRITING).csv(folder)
     return RawLayer(folder)

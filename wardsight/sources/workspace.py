@@ -3,12 +3,12 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wardsight.session import on_one_machine
+from wardsight.session import on_one_machine, temporary_settings
 from wardsight.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,12 +50,14 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, settings: Mapping[str, str | int] | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize` for results as large as the input: Parquet is compact and read by column.
 
-    The files last only as long as the block, so whatever is made from them must be stored inside it.
+    The files last only as long as the block, so whatever is made from them must be stored inside it. Any session
+    ``settings`` apply while the rows are computed.
     """
     spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as scratch:
-        rows.write.parquet(f"{scratch}/rows")
+        with temporary_settings(spark, settings or {}):
+            rows.write.parquet(f"{scratch}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
