@@ -79,9 +79,9 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.unionByName(trap.to(rows.schema.toNullable()))
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -1,11 +1,13 @@
 """Fitted models against brute-force versions, and learned ones against baselines on held-out patients."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, query_sql, sample_data, stored_rows, visit
+from tests.support import assert_rows, frame, physical_plan, query_sql, sample_data, stored_rows, visit
 from wardsight import schemas
 from wardsight.jobs import modelling
 from wardsight.models import factor_model, field_ranking, prediction, resampling
@@ -68,7 +70,10 @@ def test_adjusted_stays_equal_proportional_fitting_on_single_visits(spark, any_d
 
 def fit_cells(spark, *arguments):
     cells = frame(spark, CELLS, "ward string, band string, visits long, outcome long").coalesce(1)
-    return factor_model.fit_factors(cells, "ward", ["band"], *arguments).collect()
+    levels = factor_model.fit_factors(cells, "ward", ["band"], *arguments)
+    # Size estimates that grow from pass to pass end up with so many digits that planning never finishes.
+    assert not re.search(r"sizeInBytes=[\d.]+E\+\d{3}", physical_plan(levels, "cost"))
+    return levels.collect()
 
 
 def test_too_many_levels_for_a_dense_fit_give_the_same_odds(spark, monkeypatch):

@@ -28,8 +28,8 @@ def test_on_empty_tables(spark, empty_data, name):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
-    rows_per_column = {"approx_column_cardinality": 50, "approx_numeric_percentiles": 48}
-    assert len(QUERIES[name].run(spark, empty_data).collect()) == rows_per_column.get(name, 0)
+    fixed_rows = {"approx_column_cardinality": 50, "approx_numeric_percentiles": 48, "readmission_odds_ratios": 1}
+    assert len(QUERIES[name].run(spark, empty_data).collect()) == fixed_rows.get(name, 0)
 
 
 @pytest.mark.usefixtures("large_table_paths", "many_partitions")

@@ -41,6 +41,12 @@ def test_the_minimum_size_of_a_department_applies_to_its_total(deliver):
     assert len(table.versions()) == 2
 
 
+def test_a_department_without_new_visits_is_scored_anew(deliver):
+    deliver([visit("Slow", "9", "<30")] * 3, schemas.CLEANED, refresh_departments, settings=AT_LEAST_THREE)
+    table = deliver([visit("Quick", "1")] * 3, schemas.CLEANED, refresh_departments, settings=AT_LEAST_THREE)
+    assert_rows(table.read().select("medical_specialty", "efficiency_score"), [("Slow", 0.0), ("Quick", 100.0)])
+
+
 def test_a_csv_file_counts_however_old_it_looks(spark, tmp_path):
     raw = export_raw_csv(frame(spark, [raw_row(1, diag_3="two\nlines")], schemas.RAW), str(tmp_path / "raw"))
     refresh_departments(arriving_raw(spark, raw), str(tmp_path / "output"), AT_LEAST_THREE)

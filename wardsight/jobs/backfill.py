@@ -19,12 +19,8 @@ _COLUMN_TYPES = {
 }
 
 
-def _midnight(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
 def _is_late(late_from: date) -> Column:
-    return F.col("landed_at") >= _midnight(late_from)
+    return F.col("landed_at").cast("date") >= late_from
 
 
 def _month() -> Column:
@@ -32,10 +28,8 @@ def _month() -> Column:
 
 
 def _in_months(months: list[date | None]) -> Column:
-    """Whether a row belongs to one of the months. The lower bound lets the scan skip older files."""
-    dated = [month for month in months if month is not None]
-    in_dated = (F.col("discharged_at") >= _midnight(min(dated))) & _month().isin(dated) if dated else F.lit(False)
-    return in_dated | F.col("discharged_at").isNull() if None in months else in_dated
+    in_dated = _month().isin([month for month in months if month is not None])
+    return in_dated | _month().isNull() if None in months else in_dated
 
 
 def _monthly_visits(raw: DataFrame, late_from: date, rewritten: bool) -> DataFrame:

@@ -5,13 +5,14 @@ per factor and sweep, and more sweeps the more the factors overlap.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.models.families import INTERCEPT, Family
 from wardsight.operators.joins import LookupTable, stack
-from wardsight.sources.workspace import materialize
+from wardsight.sources.workspace import materialize, staged
 
 _TOLERANCE = 1e-9
 
@@ -90,6 +91,8 @@ def fit_by_sweeps(
 ) -> DataFrame:
     """Improve the factors in turn until none moves any more. The loss is convex, so that is its minimum."""
     fit = _Fit(cells, factors, family, penalty)
-    while max(fit.improve(factor, baselines.get(factor)) for factor in factors) > _TOLERANCE:
-        pass
+    with ExitStack() as cleanup:
+        while max(fit.improve(factor, baselines.get(factor)) for factor in factors) > _TOLERANCE:
+            # A checkpoint keeps Spark's size estimate, which every join here squares. A written table resets it.
+            fit.cells = cleanup.enter_context(staged(fit.cells))
     return fit.coefficients()

@@ -127,8 +127,10 @@ def _shared_levels(cells: DataFrame, factors: Sequence[str]) -> list[dict] | Non
         .agg(F.sum("visits").alias("visits"), F.sum("outcome").alias("outcome"))
         .head(MAX_SHARED_LEVELS + 1)
     )
+    if len(found) > MAX_SHARED_LEVELS:
+        return None
     found.sort(key=lambda row: (row.factor != INTERCEPT, row.factor, repr(row.level)))
-    return [row.asDict() for row in found] if len(found) <= MAX_SHARED_LEVELS else None
+    return [row.asDict() for row in found] or [{"factor": INTERCEPT, "level": None, "visits": 0, "outcome": 0.0}]
 
 
 def _level_index(levels: list[dict], factor: str) -> Column:
@@ -176,11 +178,10 @@ def fit_factors(
 
     indexes = [_level_index(levels, factor) for factor in shared_factors]
     packed = _packed(cells, wide_factor, indexes, baselines.get(wide_factor))
-    shared = np.zeros(len(levels))
-    if levels:
-        shared[0] = family.link((levels[0]["outcome"] + 0.5) / (levels[0]["visits"] + 1))
-        free = np.array([(entry["factor"], entry["level"]) not in baselines.items() for entry in levels])
-        shared = _fit_shared(packed, shared, free, family, penalty)
+    start = np.zeros(len(levels))
+    start[0] = family.link((levels[0]["outcome"] + 0.5) / (levels[0]["visits"] + 1))
+    free = np.array([(entry["factor"], entry["level"]) not in baselines.items() for entry in levels])
+    shared = _fit_shared(packed, start, free, family, penalty) if levels[0]["visits"] else np.zeros(1)
 
     fit_block = partial(_Block, shared=shared, family=family, penalty=penalty)
     wide = packed.mapInArrow(

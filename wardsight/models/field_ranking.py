@@ -16,7 +16,6 @@ from wardsight.functions.measures import percentage, total
 from wardsight.functions.values import numeric_column, readmitted_early, whole_number
 from wardsight.operators.ordering import with_place
 from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
-from wardsight.sources.tables import spread
 
 CANDIDATE_FIELDS = tuple(name for name in SOURCE_COLUMNS if name != "readmitted")
 
@@ -62,7 +61,7 @@ def rank_fields(raw: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS) -> Dat
     # One small number per row says both its fold and its outcome, which keeps the work per value low.
     fold = F.pmod(F.xxhash64(F.coalesce("patient_nbr", "encounter_id")), F.lit(_FOLDS))
     outcome_code = (2 * fold + readmitted_early().cast("int")).alias("code")
-    levels = spread(outcomes).select(outcome_code, F.array(*(_level(raw, name) for name in fields)).alias("values"))
+    levels = outcomes.select(outcome_code, F.array(*(_level(raw, name) for name in fields)).alias("values"))
     counts = [F.col(f"count_{code}") for code in range(2 * _FOLDS)]
     per_value = (
         levels.select("code", F.posexplode_outer("values").alias("position", "value"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardsight.functions import measures
 from wardsight.functions.values import readmitted_early
 from wardsight.operators.departments import department_scorecard
+from wardsight.session import cores
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.workspace import materialize
 
@@ -59,6 +60,7 @@ def score_intervals(
         .agg(F.sum("visits").alias("visits"))
         .join(scorecard.hint("merge"), "medical_specialty", "semi")
         .withColumn("seed", F.xxhash64(F.lit(seed), *cell))
+        .repartitionByRange(cores(tally.sparkSession), *cell)
         .sortWithinPartitions(cell)
         .mapInArrow(partial(_draw, resamples), drawn_schema)
         .groupBy("medical_specialty", "resample")

@@ -39,8 +39,9 @@ def _best_first() -> tuple[Column, ...]:
 
 
 def department_report(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
-    """Every large department with its efficiency band and excess readmissions."""
-    return _large(scorecard, settings).select(*_SUMMARY, _band(settings), _excess(settings.benchmark_rate_pct))
+    """Every large department with its efficiency band and excess readmissions, best score first."""
+    report = _large(scorecard, settings).select(*_SUMMARY, _band(settings), _excess(settings.benchmark_rate_pct))
+    return report.orderBy(*_best_first())
 
 
 def excess_ranking(scorecard: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:

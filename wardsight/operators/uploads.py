@@ -12,7 +12,6 @@ from wardsight.functions.literals import text_array
 from wardsight.functions.measures import total
 from wardsight.functions.values import is_number, whole_number
 from wardsight.operators.joins import LookupTable, stack
-from wardsight.sources.tables import spread
 
 LOADED, BAD_ID, MALFORMED = "loaded", "bad_id", "malformed"
 
@@ -43,7 +42,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMN
         F.array_position("names", "encounter_id").cast("int").alias("id_position"),
         positions.alias("positions"),
     )
-    records = LookupTable(layouts, "upload_id").join(spread(lines.where(~_is_header())))
+    records = LookupTable(layouts, "upload_id").join(lines.where(~_is_header()))
 
     has_id = whole_number(field_at(F.col("fields"), F.col("id_position")), "long").isNotNull()
     status = F.when(F.array_size("fields") == F.col("width"), F.when(has_id, LOADED).otherwise(BAD_ID))

@@ -8,7 +8,7 @@ from wardsight.operators import uploads
 from wardsight.operators.joins import stack
 from wardsight.plans import sql_parts as sql
 from wardsight.schemas import SOURCE_COLUMNS
-from wardsight.sources.landed import export_uploads
+from wardsight.sources.landed import export_uploads, spread_lines
 from wardsight.sources.tables import read_input
 from wardsight.sources.workspace import work_folder
 
@@ -55,7 +55,7 @@ FROM parsed
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed column's narrowest type, and the number of values that force it to text."""
-    return uploads.column_types(read_input(spark, data_dir, "upload_lines"))
+    return uploads.column_types(spread_lines(read_input(spark, data_dir, "upload_lines")))
 
 
 INFER_CSV_COLUMN_TYPES_SQL = f"""{_PARSED_LINES}, named AS (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardsight.operators.joins import broadcast_if_small
 from wardsight.session import shuffle_partitions
 from wardsight.sources.files import Folder, file_landed_at
+from wardsight.sources.tables import spread
 from wardsight.sources.workspace import staged
 
 LINES_PER_FILE = 20_000
@@ -28,6 +29,11 @@ _FILE_NAME = r"\Aexport_(0|-?[1-9][0-9]*)(?:\.from_(-?[0-9]+))?\.csv\z"
 _SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 32 * 2**10}
 
 
+def spread_lines(stored_lines: DataFrame, number: str = "line_no") -> DataFrame:
+    """Give every core a like share of a small table of lines. Parsing a line costs far more than moving it."""
+    return spread(stored_lines, "upload_id", F.floor(F.col(number) / 256), splits_per_core=2)
+
+
 def _lines_as_read(texts: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     upload_id, first_line = (F.nullif(F.regexp_extract(name, _FILE_NAME, part), F.lit("")) for part in (1, 2))
@@ -52,8 +58,10 @@ def _numbered(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .select(*split, (F.col("first_line") + lines_before - F.col("first_serial")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(shifts), split).select(
-        "upload_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "landed_at"
+    return (
+        spread_lines(lines, "serial")
+        .join(broadcast_if_small(shifts), split)
+        .select("upload_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "landed_at")
     )
 
 

@@ -27,16 +27,16 @@ def read_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_input(spark, data_dir, "encounters"), read_input(spark, data_dir, "raw_encounters")
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Share out a scan that heavy work per row follows, if its splits would leave most of the cores idle.
+def spread(scanned: DataFrame, *keys: Column | str, splits_per_core: float = 0.25) -> DataFrame:
+    """Share out a plain scan that heavy work per row follows, unless it has more than ``splits_per_core``.
 
-    Rows are dealt out in runs by their place in the scan. Unlike a plain ``repartition`` that needs no sort, and
-    a repeated task deals them the same way.
+    Without ``keys``, rows are dealt out in runs by their place in the scan. Unlike a plain ``repartition`` that
+    needs no sort, and a repeated task deals them the same way.
     """
     wanted = cores(scanned.sparkSession)
-    if 4 * scanned.rdd.getNumPartitions() > wanted:
+    if scanned.rdd.getNumPartitions() > splits_per_core * wanted:
         return scanned
-    return scanned.repartition(wanted, F.floor(F.monotonically_increasing_id() / _ROWS_PER_RUN))
+    return scanned.repartition(wanted, *keys or [F.floor(F.monotonically_increasing_id() / _ROWS_PER_RUN)])
 
 
 def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from wardsight.functions.periods import period_start
 from wardsight.functions.values import admission_label, readmitted_early
-from wardsight.operators.cleaning import visit_tally
+from wardsight.operators.cleaning import as_tally
 from wardsight.operators.cohorts import COHORT_TALLY_SCHEMA, cohort_tally, risk_profile, sum_by_cohort
-from wardsight.operators.departments import department_scorecard
+from wardsight.operators.departments import department_figures, with_efficiency_score
 from wardsight.operators.joins import possible_partners
 from wardsight.schemas import CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, struct_of
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.versioned_table import VersionedTable
+from wardsight.sources.workspace import materialize
 from wardsight.streaming.batch_folders import BatchFolders
 from wardsight.streaming.runner import batch_name, computed_once, run_available, running
 
@@ -30,14 +31,21 @@ WEEKLY_SCHEMA = struct_of(
 
 
 def refresh_departments(stream: DataFrame, output_folder: str, settings: KpiSettings = DEFAULTS) -> VersionedTable:
-    """After each batch of raw or cleaned rows, publish the department table over everything received so far."""
+    """After each batch of raw or cleaned rows, publish the department table over everything received so far.
+
+    Departments are free text, so their number grows with the data. A batch therefore passes on only those that it
+    changed and that are large enough, and the others keep their published figures. All are then scored anew.
+    """
     table = VersionedTable(stream.sparkSession, f"{output_folder}/{DEPARTMENT_TABLE}", CURATED_TABLES[DEPARTMENT_TABLE])
 
     @computed_once
-    def publish(tally: DataFrame, batch_id: int) -> None:
-        table.publish(department_scorecard(tally, settings), batch_name(batch_id))
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        unchanged = table.read().select(changed.columns).join(changed.hint("merge"), "medical_specialty", "anti")
+        figures = materialize(unchanged.unionByName(changed))
+        table.publish(with_efficiency_score(figures, settings.stay_weight), batch_name(batch_id))
 
-    run_available(visit_tally(stream), publish, output_folder, "complete")
+    totals = department_figures(as_tally(stream.withColumn("visits", F.lit(1))), settings.min_department_visits)
+    run_available(totals, publish, output_folder, "update", large_state=True)
     return table
 
 
