@@ -1,6 +1,7 @@
 """The command line, on a small lake that starts from a made-up hospital export."""
 
 import json
+import os
 import subprocess
 import sys
 import uuid
@@ -8,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import correction, stored_rows, visit, write_file
+from tests.support import LANDED, correction, data_files, stored_rows, visit, write_file
 from wardsight import schemas
 from wardsight.cli import build_parser, main
 from wardsight.commands import COMMANDS
@@ -25,6 +26,7 @@ def write_export(file: Path) -> None:
     lines = [schemas.SOURCE_COLUMNS, *([record.get(name, "") for name in schemas.SOURCE_COLUMNS] for record in records)]
     file.parent.mkdir(parents=True)
     file.write_text("".join(",".join(map(str, line)) + "\n" for line in lines))
+    os.utime(file, (0, LANDED.timestamp()))
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +110,35 @@ def test_a_delivery_goes_from_the_landing_folder_to_a_streamed_table(run, lake,
     assert [row["total_visits"] for row in stored_rows(lake / "streams/departments")] == [100, 100]
 
 
+@pytest.mark.parametrize("name", [name for name in choices("stream") if name != "departments"])
+def test_the_other_streams_find_their_input(run, lake, name):
+    inputs = {
+        "encounters": visit(encounter_id=1),
+        "encounter_corrections": correction(1, 1, day=1),
+        "upload_notices": (1, LANDED, 200, "hospital.csv"),
+    }
+    for table, row in inputs.items():
+        write_file(lake / "inputs" / table / "first.parquet", [row], schemas.INPUT_TABLES[table])
+    run("stream", name)
+    assert data_files(lake / "streams" / name)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "folder"),
+    [
+        (["quarantine"], "screened"),
+        (["setting-reports"], "setting_reports/reports"),
+        (["backfill-months", "2000-01-01"], "monthly_visits"),
+        (["publish-quarters"], "versioned/readmission_by_department/version=2024-04-01"),
+        *((["train", name], f"models/{name}") for name in choices("train")),
+    ],
+)
+def test_a_job_fills_its_folder(run, lake, arguments, folder):
+    write_file(lake / "inputs/kpi_settings/all.parquet", [("any", 1, 1, 7.9, 0.5, 80.0, 50.0)], schemas.KPI_SETTINGS)
+    run(*arguments)
+    assert data_files(lake / folder)
+
+
 def test_corrections_start_from_the_cleaned_layer(run, tmp_path):
     write_file(tmp_path / "batch.parquet", [correction(1, 0, day=1, withdrawn=True)], schemas.CORRECTIONS)
     assert json.loads(run("correct", tmp_path / "batch.parquet"))["withdrawn"] == 1

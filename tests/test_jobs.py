@@ -68,6 +68,14 @@ def test_ingest_stores_good_lines_as_raw_rows_and_keeps_the_text_of_bad_ones(spa
     assert data_files(tmp_path / "landed") == before
 
 
+def test_a_delivery_replaces_only_itself(spark, tmp_path):
+    for number, delivery in enumerate(["monday", "tuesday", "monday"]):
+        (tmp_path / delivery).mkdir(exist_ok=True)
+        (tmp_path / delivery / "export_1.csv").write_text(f"encounter_id\n{number}\n")
+        ingest_uploads(spark, *(str(tmp_path / name) for name in (delivery, "raw", "bad")))
+    assert_rows(RawLayer(str(tmp_path / "raw"), RawFormat.PARQUET).read(spark).select("encounter_id"), [(1,), (2,)])
+
+
 def test_cleaning_reports_faults_and_keeps_every_row_through_reruns_and_failures(spark, raw, layers, tmp_path):
     files = export_raw_csv(raw, str(tmp_path / "raw"))
     before = data_files(files.folder)

@@ -1,5 +1,8 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB on the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql, sample_data
@@ -10,20 +13,28 @@ WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 WITHOUT_SQL = [name for name, query in QUERIES.items() if not query.sql]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_data("sf0.01")
-    assert_matches_sql(QUERIES[name].run(spark, data_dir), data_dir, QUERIES[name].sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_data, empty_data):
+    """The outcomes of the selected comparisons. They run side by side, since one small query leaves the cores idle."""
+    folders = {"sample": sample_data("sf0.01"), "awkward": awkward_data, "empty": empty_data}
 
+    def compare(tables, name):
+        assert_matches_sql(QUERIES[name].run(spark, folders[tables]), folders[tables], QUERIES[name].sql)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name].run(spark, awkward_data), awkward_data, QUERIES[name].sql)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name].run(spark, empty_data), empty_data, QUERIES[name].sql)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_query_gives_the_rows_of_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

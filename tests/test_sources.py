@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -198,3 +199,13 @@ def test_a_large_table_is_refused_as_configuration(spark):
 def test_a_scan_with_enough_splits_is_not_spread(spark):
     rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows) is rows
+
+
+def test_overlapping_changes_of_a_setting_leave_no_trace(spark):
+    name = "spark.sql.files.openCostInBytes"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(temporary_settings(spark, {name: 1}))
+        second.enter_context(temporary_settings(spark, {name: 2}))
+        first.close()
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None

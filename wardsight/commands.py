@@ -51,7 +51,7 @@ _PROFILES = {
 
 _STREAMS = {
     "departments": lambda lake, folder: refresh_departments(lake.raw_stream(), folder, lake.settings),
-    "weekly-volume": lambda lake, folder: refresh_weekly_volume(lake.raw_stream(), folder),
+    "weekly-volume": lambda lake, folder: refresh_weekly_volume(lake.raw_stream(), folder, lake.settings),
     "cleaned-layer": lambda lake, folder: append_new_records(lake.raw_stream(), folder),
     "alerts": lambda lake, folder: watch_uploads(lake.raw_stream(), folder),
     "corrections": lambda lake, folder: apply_corrections(lake.input_stream("encounter_corrections"), folder),
@@ -81,12 +81,8 @@ def _command(**arguments: dict) -> Callable:
 @_command(delivery={"help": "name of the folder in landing/ that holds the files"})
 def ingest(lake: Lake, delivery: str) -> dict:
     """Load a delivery of landed CSV files into a Parquet raw layer, and set bad lines aside in rejected/."""
-    loaded, rejected = ingest_uploads(
-        lake.spark,
-        lake.folder("landing", delivery),
-        f"{lake.raw.folder}/delivery={delivery}",
-        lake.folder("rejected", f"delivery={delivery}"),
-    )
+    landed_folder = lake.folder("landing", delivery)
+    loaded, rejected = ingest_uploads(lake.spark, landed_folder, lake.raw.folder, lake.folder("rejected"))
     return {"loaded_lines": loaded.count(), "rejected_lines": rejected.count()}
 
 
@@ -144,7 +140,7 @@ def validate(lake: Lake) -> DataFrame:
 @_command()
 def quarantine(lake: Lake) -> DataFrame:
     """Split the cleaned layer into accepted and faulty rows in screened/, and count the faults."""
-    _, faulty = checks.quarantine_encounters(lake.encounters(), lake.folder("screened"))
+    _, faulty = checks.quarantine_encounters(lake.encounters(), lake.folder("screened"), lake.settings)
     return faulty.groupBy("reasons").count().orderBy("count", ascending=False)
 
 

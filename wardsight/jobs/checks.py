@@ -28,7 +28,8 @@ def run_gated_refresh(
     """
     log = RunLog(encounters.sparkSession, curated_folder, "gated_refresh")
     with log.stage("quality_gate"):
-        report = replace_folder(check_rules(rules, encounters, raw), f"{curated_folder}/_reports/quality")
+        results = check_rules(rules, encounters, raw, settings.admission_labels)
+        report = replace_folder(results, f"{curated_folder}/_reports/quality")
         if failed := sorted(row.rule_name for row in configuration_rows(report) if row.status == "fail"):
             raise CheckFailed(f"Curated tables are held back by: {', '.join(failed)}.", report)
     with log.stage("curated_tables") as figures:
@@ -56,13 +57,16 @@ def run_validation(
     return report
 
 
-def quarantine_encounters(encounters: DataFrame, output_folder: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_encounters(
+    encounters: DataFrame, output_folder: str, settings: KpiSettings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
     """Split encounters into ``verdict=accepted`` and ``verdict=quarantined`` folders, and return both as stored.
 
     One write replaces both, so they always come from the same run and together hold exactly its input.
     """
     verdict = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
-    stored = replace_folder(with_fault_reasons(encounters).withColumn("verdict", verdict), output_folder, "verdict")
+    judged = with_fault_reasons(encounters, settings.admission_labels).withColumn("verdict", verdict)
+    stored = replace_folder(judged, output_folder, "verdict")
     return (
         stored.where(F.col("verdict") == "accepted").select(encounters.columns),
         stored.where(F.col("verdict") == "quarantined").select(*encounters.columns, "reasons"),

@@ -1,26 +1,31 @@
 """Loading landed CSV files into the raw layer."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators.uploads import loaded_records, parse_lines, rejected_lines
-from wardsight.session import in_parallel
+from wardsight.session import WIDE_ROW_SETTINGS, in_parallel, temporary_settings
+from wardsight.sources.files import Folder
 from wardsight.sources.landed import upload_lines
 from wardsight.sources.tables import replace_folder
 
 
 def ingest_uploads(
-    spark: SparkSession, landed_folder: str, loaded_folder: str, quarantine_folder: str, line_end: str | None = None
+    spark: SparkSession, landed_folder: str, raw_folder: str, quarantine_folder: str, line_end: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the good lines of all landed files under the declared schema, and the others in a quarantine.
+    """Add the good lines of a folder of landed files to a Parquet raw layer, and the others to a quarantine.
 
-    Both outputs are replaced and returned as stored. Their rows name the upload and line that they came from, so
-    a fault can be traced to its file. The landed files are only read.
+    The files make up one delivery, named like their folder. Both outputs get a ``delivery=<name>`` folder for it,
+    which is all that a second run replaces, and whose rows are returned as stored. They name the upload and line
+    that they came from, so a fault can be traced to its file. The landed files are only read.
     """
-    with upload_lines(spark, landed_folder, line_end) as lines:
+    delivery = f"delivery={PurePosixPath(Folder(spark, landed_folder).uri()).name}"
+    with upload_lines(spark, landed_folder, line_end) as lines, temporary_settings(spark, WIDE_ROW_SETTINGS):
         parsed = parse_lines(lines)
         loaded, rejected = in_parallel(
             spark,
-            lambda: replace_folder(loaded_records(parsed), loaded_folder),
-            lambda: replace_folder(rejected_lines(parsed), quarantine_folder),
+            lambda: replace_folder(loaded_records(parsed), f"{raw_folder}/{delivery}"),
+            lambda: replace_folder(rejected_lines(parsed), f"{quarantine_folder}/{delivery}"),
         )
     return loaded, rejected

@@ -1,6 +1,6 @@
 """Quality of the cleaned layer: configured limits on the table as a whole, and the faults of single rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,14 @@ from wardsight.operators.joins import KeySet, stack
 from wardsight.operators.profiling import column_profile, repeated_keys
 from wardsight.operators.reconciliation import enrichment_coverage
 from wardsight.schemas import COUNT_COLUMNS
-from wardsight.settings import NOT_READMITTED, PLACEHOLDER, READMITTED_EARLY, READMITTED_LATE
+from wardsight.settings import ADMISSION_LABELS, NOT_READMITTED, PLACEHOLDER, READMITTED_EARLY, READMITTED_LATE
 from wardsight.sources.tables import configuration_rows, literal_rows
 from wardsight.sources.workspace import materialize
 
 _CHECK = ["column_name", "fault_kind"]
 
 
-def _row_fault(encounters: DataFrame, column: str, kind: str) -> Column | None:
+def _row_fault(encounters: DataFrame, column: str, kind: str, labels: Mapping[int, str]) -> Column | None:
     """The test for a fault that a row shows by itself; None for any other check."""
     match kind:
         case "nulls":
@@ -27,11 +27,13 @@ def _row_fault(encounters: DataFrame, column: str, kind: str) -> Column | None:
         case "negatives":
             return numeric_column(encounters, column) < 0
         case "unmatched" if column == "admission_type_id":
-            return admission_label().isNull()
+            return admission_label(labels=labels).isNull()
     return None
 
 
-def _fault_counts(encounters: DataFrame, raw: DataFrame, checks: list[tuple[str, str]]) -> Iterator[DataFrame]:
+def _fault_counts(
+    encounters: DataFrame, raw: DataFrame, checks: list[tuple[str, str]], labels: Mapping[int, str]
+) -> Iterator[DataFrame]:
     """``fault_count`` of each check that can be made. However many there are, they take at most three passes."""
 
     def result(column: Column, kind: str, count: Column) -> list[Column]:
@@ -42,7 +44,7 @@ def _fault_counts(encounters: DataFrame, raw: DataFrame, checks: list[tuple[str,
     row_checks = [
         F.struct(*result(F.lit(column), kind, F.count_if(fault)))
         for column, kind in checks
-        if (fault := _row_fault(encounters, column, kind)) is not None
+        if (fault := _row_fault(encounters, column, kind, labels)) is not None
     ]
     if row_checks:
         yield encounters.agg(F.array(*row_checks).alias("results")).select(F.inline("results"))
@@ -56,13 +58,15 @@ def _fault_counts(encounters: DataFrame, raw: DataFrame, checks: list[tuple[str,
         yield enrichment_coverage(encounters, raw).select(result(F.lit("encounter_id"), "unmatched", unmatched))
 
 
-def check_rules(rules: DataFrame, encounters: DataFrame, raw: DataFrame) -> DataFrame:
+def check_rules(
+    rules: DataFrame, encounters: DataFrame, raw: DataFrame, labels: Mapping[int, str] = ADMISSION_LABELS
+) -> DataFrame:
     """Per rule, its faults and a ``status``: ``pass``, ``warn``, ``fail``, or ``invalid`` if it can't be checked.
 
     Only a blocking rule can fail, and ``gate_open`` says that none did.
     """
     wanted = configuration_rows(rules.where(F.col("column_name").isin(encounters.columns)).select(_CHECK))
-    counts = stack(_fault_counts(encounters, raw, sorted({tuple(check) for check in wanted})))
+    counts = stack(_fault_counts(encounters, raw, sorted({tuple(check) for check in wanted}), labels))
     all_rows = encounters.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
     status = (
         F.when(F.col("fault_count").isNull(), "invalid")
@@ -79,14 +83,14 @@ def check_rules(rules: DataFrame, encounters: DataFrame, raw: DataFrame) -> Data
     return results.withColumn("gate_open", results.agg(F.bool_and(F.col("status") != "fail")).scalar())
 
 
-def with_fault_reasons(encounters: DataFrame) -> DataFrame:
+def with_fault_reasons(encounters: DataFrame, labels: Mapping[int, str] = ADMISSION_LABELS) -> DataFrame:
     """Add ``reasons``: the row's faults joined by commas, or null if it has none."""
     outcomes = (READMITTED_EARLY, READMITTED_LATE, NOT_READMITTED)
     faults = {
         "no_id": F.col("encounter_id").isNull(),
         "repeated_id": F.col("is_repeated"),
         "bad_stay": F.coalesce(stay_days() < 0, F.lit(True)),
-        "bad_admission": admission_label().isNull(),
+        "bad_admission": admission_label(labels=labels).isNull(),
         "bad_outcome": F.col("readmitted").isNull() | ~F.col("readmitted").isin(*outcomes),
         "negative_count": F.least(*COUNT_COLUMNS) < 0,
     }

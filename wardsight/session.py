@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": 2000}
 
 _MAX_PARALLEL_ACTIONS = 8
 
+# Per session and changed setting: its own value, then those of the blocks that are still open.
+_overrides: dict[tuple[SparkSession, str], list] = {}
+_overrides_lock = Lock()
+
 
 def build_session(app_name: str = "wardsight", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shared folder come from ``settings`` or spark-submit."""
@@ -58,16 +63,28 @@ def in_parallel(spark: SparkSession, *actions: Callable) -> list:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change session settings for a block, and leave the session as it was found."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+def _temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, name), [spark.conf.get(name, None)])
+        values.append(value)
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _overrides[spark, name]
+            if values[-1] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, values[-1])
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for a block. The session is left as it was found, even if blocks of threads overlap."""
+    with ExitStack() as changes:
+        for name, value in settings.items():
+            changes.enter_context(_temporary_setting(spark, name, value))
+        yield

@@ -67,7 +67,7 @@ def refresh_risk_profile(
 
 
 def refresh_weekly_volume(
-    stream: DataFrame, output_folder: str, late_after_days: int = 14
+    stream: DataFrame, output_folder: str, settings: KpiSettings = DEFAULTS, late_after_days: int = 14
 ) -> tuple[VersionedTable, BatchFolders]:
     """Keep visits per discharge week and admission type current, and set aside raw rows without a discharge time.
 
@@ -77,9 +77,10 @@ def refresh_weekly_volume(
     table = VersionedTable(spark, f"{output_folder}/weekly_volume", WEEKLY_SCHEMA)
     undated = BatchFolders(spark, f"{output_folder}/undated", stream.schema)
     is_late = F.col("landed_at") > F.col("discharged_at") + F.make_dt_interval(F.lit(late_after_days))
+    label = admission_label(labels=settings.admission_labels)
     weeks = (
         stream.where(F.col("discharged_at").isNotNull())
-        .groupBy(period_start("discharged_at", "week").alias("week_start"), admission_label().alias("admission_type"))
+        .groupBy(period_start("discharged_at", "week").alias("week_start"), label.alias("admission_type"))
         .agg(
             F.count("*").alias("total_visits"),
             F.count_if(is_late).alias("late_visits"),
