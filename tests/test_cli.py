@@ -130,7 +130,8 @@ def test_the_other_streams_find_their_input(run, lake, name):
         (["setting-reports"], "setting_reports/reports"),
         (["backfill-months", "2000-01-01"], "monthly_visits"),
         (["publish-quarters"], "versioned/readmission_by_department/version=2024-04-01"),
-        *((["train", name], f"models/{name}") for name in choices("train")),
+        (["train", "risk"], "models/risk"),
+        (["train", "segments"], "models/segments"),
     ],
 )
 def test_a_job_fills_its_folder(run, lake, arguments, folder):
@@ -139,6 +140,13 @@ def test_a_job_fills_its_folder(run, lake, arguments, folder):
     assert data_files(lake / folder)
 
 
+def test_a_saved_model_predicts_as_it_did_after_training(run, lake, tmp_path):
+    run("train", "stay")
+    run("predict", "stay", "--output", tmp_path / "again")
+    first, again = stored_rows(lake / "models/stay/predictions"), stored_rows(tmp_path / "again")
+    assert sorted(first, key=str) == sorted(again, key=str) and len(again) == len(VISITS)
+
+
 def test_corrections_start_from_the_cleaned_layer(run, tmp_path):
     write_file(tmp_path / "batch.parquet", [correction(1, 0, day=1, withdrawn=True)], schemas.CORRECTIONS)
     assert json.loads(run("correct", tmp_path / "batch.parquet"))["withdrawn"] == 1

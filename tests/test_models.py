@@ -170,6 +170,13 @@ class TestLearnedModels:
             assert all(limits[0] <= row[-1] <= limits[1] for row in predict(train(examples), inputs).collect())
 
 
+def test_a_plain_rule_is_learned_although_everything_else_is_constant(spark):
+    visits = [visit(stay=str(2.1 + number % 7), num_procedures=number % 7) for number in range(3001)]
+    inputs = prediction.model_inputs(frame(spark, visits, schemas.CLEANED), frame(spark, [], schemas.RAW))
+    predicted = prediction.predict_stay(prediction.train_stay_model(inputs), inputs).distinct().collect()
+    assert [row.expected_days for row in predicted] == pytest.approx([row.stay_days for row in predicted], abs=0.02)
+
+
 def test_segments_are_tighter_than_cuts_by_one_count(spark, tmp_path):
     data_dir = sample_data("sf0.01")
     patients = modelling.run_segmentation_job(read_input(spark, data_dir, "encounters"), str(tmp_path)).toPandas()

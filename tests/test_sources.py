@@ -4,6 +4,7 @@ import os
 import uuid
 from contextlib import ExitStack
 from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -37,6 +38,14 @@ def test_raw_values_survive_csv(spark, tmp_path):
         export_raw_csv(raw, str(tmp_path / "raw"))
 
 
+def test_every_short_run_of_special_characters_survives_csv(spark, tmp_path):
+    special = 'a ,"\\\r\n\t\0#\x1a\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
+    texts = ["".join(characters) for size in range(4) for characters in product(special, repeat=size)]
+    raw = frame(spark, [raw_row(1, race=text, readmitted=text) for text in texts], schemas.RAW)
+    stored = export_raw_csv(raw, str(tmp_path / "raw")).read(spark)
+    assert_rows(stored.select("race", "readmitted"), zip(texts, texts))
+
+
 def test_an_export_is_read_by_position_and_dated_by_its_file(spark, tmp_path):
     header = ",".join(name.replace("_", "-").title() for name in schemas.SOURCE_COLUMNS)
     file, written = tmp_path / "hospital.csv", datetime(2024, 11, 3, 9, 30)

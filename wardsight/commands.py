@@ -15,6 +15,7 @@ from wardsight.jobs.ingest import ingest_uploads
 from wardsight.jobs.resumable_refresh import ResumableRefresh, curated_builders
 from wardsight.jobs.run_log import logged_stages
 from wardsight.lake import Lake
+from wardsight.models import prediction
 from wardsight.operators import profiling, reports
 from wardsight.operators.departments import department_scorecard
 from wardsight.schemas import AGE_TABLE, CORRECTIONS, CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE
@@ -69,6 +70,8 @@ _MODELS = {
     "segments": lambda lake, folder: modelling.run_segmentation_job(lake.encounters(), folder),
 }
 
+_PREDICTIONS = {"risk": prediction.predict_risk, "stay": prediction.predict_stay}
+
 
 def _command(**arguments: dict) -> Callable:
     def register(function: Callable) -> Callable:
@@ -236,6 +239,13 @@ def train(lake: Lake, name: str) -> None:
     _MODELS[name](lake, lake.folder("models", name))
 
 
+@_command(name={"choices": list(_PREDICTIONS)})
+def predict(lake: Lake, name: str) -> DataFrame:
+    """Apply the model saved in models/<name> to the cleaned layer as it is now, without training again."""
+    saved_model = lake.spark.read.parquet(lake.folder("models", name, "model"))
+    return _PREDICTIONS[name](saved_model, prediction.model_inputs(lake.encounters(), lake.raw_rows()))
+
+
 @_command()
 def runs(lake: Lake) -> list[dict]:
     """List the logged stages of the runs that wrote the curated layer."""

@@ -71,7 +71,9 @@ def _level_effects(examples: DataFrame, categories: Sequence[str]) -> tuple[list
         size=total("examples", F.col("position") == 0),
         mean=F.sum("labels") / F.sum("examples"),
     )
-    effect = (F.col("labels") - F.col("examples") * overall["mean"]) / (F.col("examples") + _PRIOR_EXAMPLES)
+    surplus = F.col("labels") - F.col("examples") * overall["mean"]
+    # The regression scales every term up to the same spread, so noise in the last digits must become an exact 0.
+    effect = F.round(surplus / (F.col("examples") + _PRIOR_EXAMPLES), 12)
     effects = levels.where(F.col("examples") >= overall["size"] * MIN_LEVEL_SHARE).select(
         F.get(text_array(categories), "position").alias("term"), "level", "examples", effect.alias("weight")
     )

@@ -35,17 +35,26 @@ _TOLERANCE = 1e-6
 
 
 class _Block:
-    """The cells of some levels of the wide factor, fitted to given shared coefficients."""
+    """The cells of some levels of the wide factor, fitted to given shared coefficients.
+
+    Attributes:
+        terms: per cell, the positions of its shared coefficients, the intercept first.
+        owner: per cell, the position of its level of the wide factor.
+        own: per level, its fitted coefficient.
+        residual, weight: per cell, the first and second derivative of the loss.
+        curvature: per level, the second derivative of the loss.
+    """
 
     def __init__(self, batch: pa.RecordBatch, shared: np.ndarray, family: Family, penalty: float):
         visits, outcome, *indexes = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-        self.visits, self.outcome = visits, outcome
         self.terms = np.column_stack([np.zeros(len(visits), int), *indexes])
         self.owner = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
         self.is_free = ~batch["is_held"].to_numpy(zero_copy_only=False)
         self.own = np.zeros(len(batch))
+        self._fit(visits, outcome, shared[self.terms].sum(axis=1), family, penalty)
 
-        offset = shared[self.terms].sum(axis=1)
+    def _fit(self, visits: np.ndarray, outcome: np.ndarray, offset: np.ndarray, family: Family, penalty: float) -> None:
+        """Newton's method on all levels at once; given the ``offset`` of the shared factors, they are independent."""
         for _ in range(_MAX_STEPS):
             eta = offset + self.own[self.owner]
             self.residual = visits * family.mean(eta, np.exp) - outcome

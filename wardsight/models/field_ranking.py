@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.literals import text_array
-from wardsight.functions.measures import percentage, total
+from wardsight.functions.measures import percentage
 from wardsight.functions.values import numeric_column, readmitted_early, whole_number
 from wardsight.operators.ordering import with_place
 from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
@@ -20,6 +20,8 @@ from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOUR
 CANDIDATE_FIELDS = tuple(name for name in SOURCE_COLUMNS if name != "readmitted")
 
 _FOLDS = 3
+# For each fold in turn, a value's visits without and with a readmission.
+_COUNTS = [f"count_{index}" for index in range(2 * _FOLDS)]
 # A value's rate is blended with this many visits at the overall rate. Each field gets the amount that suits it best.
 _PRIOR_VISITS = (20, 200, 2000)
 _MIN_VISITS_TO_QUOTE = 100
@@ -39,14 +41,34 @@ def _log_loss(visits: Column, readmits: Column, risk: Column) -> Column:
     return -(readmits * F.log2(risk) + (visits - readmits) * F.log2(1 - risk))
 
 
-def _held_out_loss(counts: Sequence[Column], overall_risk: Column, prior_visits: int) -> Column:
+def _held_out_loss(overall_risk: Column, prior_visits: int) -> Column:
     """The loss on a value's visits when each fold is predicted from the others."""
 
     def fold_loss(visits: Column, readmits: Column) -> Column:
         risk = (F.col("readmits") - readmits + prior_visits * overall_risk) / (F.col("visits") - visits + prior_visits)
         return _log_loss(visits, readmits, risk)
 
-    return sum(fold_loss(others + readmits, readmits) for others, readmits in batched(counts, 2))
+    return sum(fold_loss(others + readmits, readmits) for others, readmits in batched(map(F.col, _COUNTS), 2))
+
+
+def _count_patterns(outcomes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per field ``position`` and pattern of ``_COUNTS``, how many ``values`` show it, and which if it is sizeable.
+
+    An id has as many values as there are rows but only a few patterns, so losses are computed per pattern.
+    """
+    # One small number per row says both its fold and its outcome, which keeps the work per value low.
+    fold = F.pmod(F.xxhash64(F.coalesce("patient_nbr", "encounter_id")), F.lit(_FOLDS))
+    code = (2 * fold + readmitted_early().cast("int")).alias("code")
+    visits, readmits = sum(map(F.col, _COUNTS)), sum(map(F.col, _COUNTS[1::2]))
+    return (
+        outcomes.select(code, F.array(*(_level(outcomes, name) for name in fields)).alias("levels"))
+        .select("code", F.posexplode_outer("levels").alias("position", "level"))
+        .groupBy("position", "level")
+        .agg(*(F.sum((F.col("code") == index).cast("long")).alias(name) for index, name in enumerate(_COUNTS)))
+        .groupBy("position", *_COUNTS, F.when(visits >= _MIN_VISITS_TO_QUOTE, F.col("level")).alias("value"))
+        .agg(F.count("*").alias("values"), F.count("level").alias("non_null_values"))
+        .withColumns({"visits": visits, "readmits": readmits})
+    )
 
 
 def rank_fields(raw: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS) -> DataFrame:
@@ -56,27 +78,24 @@ def rank_fields(raw: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS) -> Dat
     share of the whole loss; values around 0 mean no help. ``riskiest_value`` is the sizeable value with the
     highest rate, and ``in_cleaned_layer`` shows whether the field survives the column selection.
     """
+
+    def over_values(amount: Column) -> Column:
+        return F.sum(amount * F.col("values"))
+
     outcomes = raw.where(F.col("readmitted").isNotNull())
     overall_risk = F.lit(outcomes.agg((F.count_if(readmitted_early()) + 0.5) / (F.count("*") + 1)).first()[0])
-    # One small number per row says both its fold and its outcome, which keeps the work per value low.
-    fold = F.pmod(F.xxhash64(F.coalesce("patient_nbr", "encounter_id")), F.lit(_FOLDS))
-    outcome_code = (2 * fold + readmitted_early().cast("int")).alias("code")
-    levels = outcomes.select(outcome_code, F.array(*(_level(raw, name) for name in fields)).alias("values"))
-    counts = [F.col(f"count_{code}") for code in range(2 * _FOLDS)]
-    per_value = (
-        levels.select("code", F.posexplode_outer("values").alias("position", "value"))
-        .groupBy("position", "value")
-        .agg(*(F.sum((F.col("code") == code).cast("long")).alias(f"count_{code}") for code in range(2 * _FOLDS)))
-        .withColumns({"visits": sum(counts), "readmits": sum(counts[1::2])})
-    )
     quoted = F.struct(percentage("readmits", "visits").alias("rate_pct"), "value")
-    informed_losses = (F.sum(_held_out_loss(counts, overall_risk, prior)) for prior in _PRIOR_VISITS)
-    per_field = per_value.groupBy(F.get(text_array(fields), "position").alias("column_name")).agg(
-        total("visits").alias("visits"),
-        F.count("value").alias("distinct_values"),
-        F.sum(_log_loss(F.col("visits"), F.col("readmits"), overall_risk)).alias("blind_loss"),
-        F.least(*informed_losses).alias("informed_loss"),
-        F.max(F.when(F.col("visits") >= _MIN_VISITS_TO_QUOTE, quoted)).alias("riskiest"),
+    informed_losses = (over_values(_held_out_loss(overall_risk, prior)) for prior in _PRIOR_VISITS)
+    per_field = (
+        _count_patterns(outcomes, fields)
+        .groupBy(F.get(text_array(fields), "position").alias("column_name"))
+        .agg(
+            over_values(F.col("visits")).alias("visits"),
+            F.sum("non_null_values").alias("distinct_values"),
+            over_values(_log_loss(F.col("visits"), F.col("readmits"), overall_risk)).alias("blind_loss"),
+            F.least(*informed_losses).alias("informed_loss"),
+            F.max(F.when(F.col("visits") >= _MIN_VISITS_TO_QUOTE, quoted)).alias("riskiest"),
+        )
     )
     saved = F.col("blind_loss") - F.col("informed_loss")
     ranking = per_field.select(

@@ -73,7 +73,7 @@ def change_counts() -> dict[str, Column]:
 
 def tally_change(effective: LookupTable, stored: DataFrame) -> DataFrame:
     """What :func:`effective_corrections` add to a visit tally: their own visits, less those that they replace."""
-    replaced = effective.join(stored, "inner", "replaces").where(F.col("correction_id").eqNullSafe(F.col("replaces")))
+    replaced = effective.join(stored, "inner", ["replaces"]).where(F.col("correction_id").eqNullSafe(F.col("replaces")))
     gained, lost = (
         rows.where(~F.col("withdrawn")).select(*KPI_COLUMNS, F.lit(visits).alias("visits"))
         for rows, visits in [(effective.rows, 1), (replaced, -1)]

@@ -5,7 +5,7 @@ nearly always an aggregate, so hot keys are taken out explicitly. Spark's own ch
 compressed file sizes, which understate these tables many times over, so the strategy is always stated too.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -108,7 +108,7 @@ class LookupTable:
         self.rows, self.facts = measured(table, table_bytes=_table_bytes(table), **facts)
         self.is_small = self.facts.pop("table_bytes") <= MAX_BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "left", *columns: Column | str) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", columns: Sequence[Column | str] = ()) -> DataFrame:
         """The rows joined to the table, or to just some of its columns."""
         table = self.rows.select(self.key, *columns) if columns else self.rows
         return rows.join(F.broadcast(table), self.key, how) if self.is_small else lookup(rows, table, self.key, how)
@@ -133,5 +133,5 @@ class KeySet(LookupTable):
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that says whether their key is in the set."""
-        flagged = self.join(rows, "left", F.lit(True).alias(name))
+        flagged = self.join(rows, "left", [F.lit(True).alias(name)])
         return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))

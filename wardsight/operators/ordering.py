@@ -80,7 +80,8 @@ class Sequences:
         hot = [value for value in hot_keys(rows, key) if value is not None]
         if not hot:
             return cls(key, order)
-        slices = max(shuffle_partitions(rows.sparkSession), 2)
+        # Slices are hashed to partitions, so it takes several per partition to fill them evenly.
+        slices = 4 * shuffle_partitions(rows.sparkSession)
         ranks = [index / slices for index in range(1, slices)]
         cuts = rows.where(F.col(key).isin(hot)).approxQuantile(order, ranks, 0.25 / slices)
         return cls(key, order, hot, sorted(set(cuts)))

@@ -26,6 +26,8 @@ _CSV_DIALECT = {
 _CSV_READING = _CSV_DIALECT | {
     "nullValue": chr(0xFFFF) + chr(0xFFFE),
     "multiLine": "true",
+    # Left unset, this is the NUL character, which the reader then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }

@@ -36,7 +36,8 @@ def spread(scanned: DataFrame, *keys: Column | str, splits_per_core: float = 0.2
     wanted = cores(scanned.sparkSession)
     if scanned.rdd.getNumPartitions() > splits_per_core * wanted:
         return scanned
-    return scanned.repartition(wanted, *keys or [F.floor(F.monotonically_increasing_id() / _ROWS_PER_RUN)])
+    run_of_rows = F.floor(F.monotonically_increasing_id() / _ROWS_PER_RUN)
+    return scanned.repartition(wanted, *(keys or [run_of_rows]))
 
 
 def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
