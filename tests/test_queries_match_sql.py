@@ -1,11 +1,12 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB on the same files."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, sample_data
+from tests.support import assert_matches_sql, data_files, sample_data
 from wardsight.plans.index import named_queries
 
 QUERIES = named_queries()
@@ -65,3 +66,14 @@ def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
 )
 def test_on_the_paths_for_large_tables(spark, awkward_data, name):
     assert_matches_sql(QUERIES[name].run(spark, awkward_data), awkward_data, QUERIES[name].sql)
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_raw_csv", "full_refresh_job", "rollback_curated_version", "stream_apply_corrections"]
+)
+def test_with_a_shared_folder_that_only_hadoop_can_reach(spark, awkward_data, tmp_path, monkeypatch, name):
+    mount_table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount_table}.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr("wardsight.sources.workspace.shared_folder", lambda _: f"viewfs://{mount_table}/shared")
+    assert_matches_sql(QUERIES[name].run(spark, awkward_data), awkward_data, QUERIES[name].sql)
+    assert data_files(tmp_path)

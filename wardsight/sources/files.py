@@ -29,10 +29,6 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._fs.makeQualified(self._path(name)).toString()
 
-    def encoded_uri(self) -> str:
-        """The :meth:`uri` with special characters escaped, as libraries other than Hadoop expect it."""
-        return self._fs.makeQualified(self._path("")).toUri().toASCIIString()
-
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name; without one, whether this folder is there."""
         return self._fs.exists(self._path(name))

@@ -1,17 +1,17 @@
 """Landed uploads as numbered lines, before anything is known about their columns.
 
 An upload is a CSV file named ``export_<upload id>.csv`` in the landing folder. A large one may go on in further
-files without a header, named ``export_<upload id>.from_<number of the first line>.csv``.
+files without a header, named ``export_<upload id>.from_<number of the first line>.csv``. Spark's writers can't
+name files, so a file may also lie alone in a folder ``file=<such a name>``.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ from wardsight.sources.workspace import staged
 
 LINES_PER_FILE = 20_000
 
-_FILE_NAME = r"\Aexport_(0|-?[1-9][0-9]*)(?:\.from_(-?[0-9]+))?\.csv\z"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_FILE_PATH = r"/(?:file=)?export_(0|-?[1-9][0-9]*)(?:\.from_(-?[0-9]+))?\.csv(?:/part-[^/]*)?\z"
 
 # Uploads are many and mostly small. Spark's default takes each for 4 MB of work, and so reads only 32 per task.
 _SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 32 * 2**10}
@@ -35,9 +36,9 @@ def spread_lines(stored_lines: DataFrame, number: str = "line_no") -> DataFrame:
 
 
 def _lines_as_read(texts: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    upload_id, first_line = (F.nullif(F.regexp_extract(name, _FILE_NAME, part), F.lit("")) for part in (1, 2))
-    misnamed = F.raise_error(F.concat(name, F.lit(" is not named export_<upload id>.csv.")))
+    path = F.col("_metadata.file_path")
+    upload_id, first_line = (F.nullif(F.regexp_extract(path, _FILE_PATH, part), F.lit("")) for part in (1, 2))
+    misnamed = F.raise_error(F.concat(path, F.lit(" is not named export_<upload id>.csv.")))
     return texts.select(
         F.coalesce(upload_id, misnamed).cast("long").alias("upload_id"),
         F.coalesce(first_line.cast("long"), F.lit(1)).alias("first_line"),
@@ -77,37 +78,46 @@ def upload_lines(spark: SparkSession, folder: str, line_end: str | None = None)
         yield _numbered(lines)
 
 
-def export_uploads(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Turn numbered lines back into the files of a landing folder, with LF after each line.
-
-    A further file is started after ``lines_per_file`` lines, which spreads a large upload over many tasks, and at
-    a gap in the numbering. Spark's writers can't name files, so the tasks write them through Arrow. A file gets
-    its name only when it is complete, and a repeated task writes the same content again.
-    """
-    target = Folder(lines.sparkSession, folder)
-    target.create()
-    uri = re.sub(r"\As3[an]:", "s3:", target.encoded_uri())
-
-    def write_files(rows: Iterator[Row]) -> None:
-        files, path = FileSystem.from_uri(uri)
-        for (upload_id, first_line), in_file in groupby(rows, key=itemgetter(0, 1)):
-            draft = f"{path}/.{uuid.uuid4().hex}.draft"
-            with files.open_output_stream(draft, buffer_size=2**16) as stream:
-                for place, (_, _, text) in enumerate(in_file):
-                    # Readers drop one byte order mark, so one that belongs to the first line is doubled.
-                    mark = text[:1] if place == 0 and text.startswith("\N{BYTE ORDER MARK}") else ""
-                    stream.write(f"{mark}{text}\n".encode())
-            part = "" if first_line == 1 else f".from_{first_line}"
-            files.move(draft, f"{path}/export_{upload_id}{part}.csv")
-
+def _lines_by_file(lines: DataFrame, lines_per_file: int) -> DataFrame:
+    """The ``file`` name and ``text`` of every line, with each file's lines together and in order."""
     in_block = Window.partitionBy("upload_id", "block").orderBy("line_no")
     starts_file = ~F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
-    (
+    first_line, line = F.col("first_line"), F.col("line_text")
+    further_part = F.when(first_line != 1, F.concat(F.lit(".from_"), first_line)).otherwise("")
+    # Readers drop one byte order mark, so one that belongs to a file's first line is doubled.
+    has_mark = (F.col("line_no") == first_line) & line.startswith(_BYTE_ORDER_MARK)
+    return (
         lines.withColumn("block", F.floor((F.col("line_no") - 1) / lines_per_file))
         .repartition(shuffle_partitions(lines.sparkSession), "upload_id", "block")
         .withColumn("start", F.when(starts_file, F.col("line_no")))
         .withColumn("first_line", F.max("start").over(in_block))
-        .sortWithinPartitions("upload_id", "block", "line_no")
-        .select("upload_id", "first_line", "line_text")
-        .foreachPartition(write_files)
+        .withColumn("file", F.concat(F.lit("export_"), "upload_id", further_part, F.lit(".csv")))
+        .sortWithinPartitions("file", "line_no")
+        .select("file", F.when(has_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line).alias("text"))
     )
+
+
+def export_uploads(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Turn numbered lines back into the files of a new landing folder, with LF after each line.
+
+    A further file is started after ``lines_per_file`` lines, which spreads a large upload over many tasks, and at
+    a gap in the numbering. On a mounted file system the tasks write the files themselves, because Hadoop may start
+    several processes for each. A file gets its name only when complete, so a repeated task does no harm.
+    """
+    target, by_file = Folder(lines.sparkSession, folder), _lines_by_file(lines, lines_per_file)
+    scheme, _, path = target.uri().partition(":")
+
+    def write_files(rows: Iterator[Row]) -> None:
+        for name, in_file in groupby(rows, key=itemgetter(0)):
+            draft = Path(path, f".{uuid.uuid4().hex}.draft")
+            with draft.open("w", encoding="utf-8", newline="") as file:
+                file.writelines(f"{text}\n" for _, text in in_file)
+            draft.replace(Path(path, name))
+
+    if target.exists():
+        raise FileExistsError(target.uri())
+    if scheme == "file":
+        target.create()
+        by_file.foreachPartition(write_files)
+    else:
+        by_file.write.option("maxRecordsPerFile", 0).partitionBy("file").text(folder, lineSep="\n")
