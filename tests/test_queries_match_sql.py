@@ -77,3 +77,22 @@ def test_with_a_shared_folder_that_only_hadoop_can_reach(spark, awkward_data, tm
     monkeypatch.setattr("wardsight.sources.workspace.shared_folder", lambda _: f"viewfs://{mount_table}/shared")
     assert_matches_sql(QUERIES[name].run(spark, awkward_data), awkward_data, QUERIES[name].sql)
     assert data_files(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "age_readmission_ranking",
+        "department_return_flows",
+        "duplicate_encounter_ids",
+        "stay_distribution_by_department",
+    ],
+)
+def test_after_losing_all_that_the_executor_held(spark, awkward_data, name):
+    result = QUERIES[name].run(spark, awkward_data)
+    result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().keys():
+        executor.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(result, awkward_data, QUERIES[name].sql)
