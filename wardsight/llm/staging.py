@@ -52,3 +52,10 @@ def staging(spark: SparkSession) -> Iterator[Stages]:
     """A place for tables that last as long as the block. What is made from them must be materialized inside it."""
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder, temporary_settings(spark, _STEP_SETTINGS):
         yield Stages(folder)
+
+
+def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+    """All rows with the columns of a stored table that holds each ``key`` once, in place of any of the same names."""
+    own_key = f"key_{uuid.uuid4().hex}"
+    table = table.withColumnRenamed("key", own_key)
+    return rows.drop(*table.columns).join(table.hint("merge"), key == F.col(own_key), "left").drop(own_key)

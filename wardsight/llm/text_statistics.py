@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.batches import bytes_of, with_computed
-from wardsight.llm.words import Words
+from wardsight.llm.words import Words, pair_numbers
 
 REPEAT_WINDOW = 8
 
@@ -47,17 +47,12 @@ _SHARES = {
 }
 
 
-def _pair_numbers(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Numbers that are equal exactly where both arrays are."""
-    return pd.factorize((first.astype(np.int64) << 32) | second)[0]
-
-
 def _repeat_words(words: Words) -> np.ndarray:
     """Per text, the words covered by a window that it holds more than once. Windows are numbered by doubling."""
-    windows, width = _pair_numbers(words.owners, words.ids), 1
+    windows, width = pair_numbers(words.owners, words.ids), 1
     while width < REPEAT_WINDOW:
         step = min(width, REPEAT_WINDOW - width)
-        windows, width = _pair_numbers(windows[:-step], windows[step:]), width + step
+        windows, width = pair_numbers(windows[:-step], windows[step:]), width + step
     # Words carry their text's number, so a window that runs into the next text occurs only once.
     repeated = np.flatnonzero(np.bincount(windows)[windows] > 1)
     covered = np.zeros(len(words.ids), bool)
@@ -69,7 +64,7 @@ def _repeat_words(words: Words) -> np.ndarray:
 def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     lines = Words.from_lists(pc.split_pattern(texts, "\n"))
     has_word = ~pc.ascii_is_space(lines.vocabulary).to_numpy(zero_copy_only=False)[lines.ids]
-    seen_before = pd.Index(_pair_numbers(lines.owners, lines.ids)).duplicated()
+    seen_before = pd.Index(pair_numbers(lines.owners, lines.ids)).duplicated()
     return {"n_lines": lines.totals(has_word), "n_dup_lines": lines.totals(has_word & seen_before)}
 
 

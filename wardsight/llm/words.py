@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from wardsight.llm.batches import bounds_of, ranges
+from wardsight.llm.batches import bounds_of, bytes_of, ranges
 
 # An odd number near 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -23,6 +24,20 @@ def chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def pair_numbers(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal exactly where two arrays of small numbers both are."""
+    return pd.factorize((first.astype(np.int64) << 32) | second)[0]
+
+
+def count_words(texts: pa.Array) -> int:
+    """How many words :meth:`Words.of` would find in all."""
+    data, bounds = bytes_of(texts)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    may_start = np.append(True, is_space)
+    may_start[bounds] = True
+    return int(np.count_nonzero(may_start[:-1] & ~is_space))
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of several texts, in order.
@@ -42,6 +57,11 @@ class Words:
         """Split at ASCII white space. A null text has no words."""
         return cls.from_lists(pc.ascii_split_whitespace(texts))
 
+    @classmethod
+    def lowered(cls, texts: pa.Array) -> "Words":
+        """The same with A to Z in lower case."""
+        return cls.of(pc.ascii_lower(texts))
+
     @classmethod
     def from_lists(cls, lists: pa.ListArray) -> "Words":
         """Take the non-empty strings of each list as the words of one text."""
