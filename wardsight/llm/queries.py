@@ -3,17 +3,30 @@
 Where plain SQL can state a result, a ``*_SQL`` constant in DuckDB's dialect follows the query.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsight.llm.backoff_scoring import score_documents
+from wardsight.llm.embedding_join import mark_near_duplicate_vectors
 from wardsight.llm.html_extraction import extract_main_text
+from wardsight.llm.jaccard_join import near_duplicate_components
 from wardsight.llm.labels import is_held_out
 from wardsight.llm.licence_scan import scan_licences
 from wardsight.llm.packing import pack_documents
 from wardsight.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from wardsight.llm.repeated_spans import remove_repeated_spans
+from wardsight.llm.segmentation import encode_n_best
 from wardsight.llm.tables import packing_vocabulary, read_table, training_labels
+from wardsight.llm.token_ids import tokenizer_file
 from wardsight.llm.toxicity import learn_toxicity, score_toxicity
 
+_WORDS = rf"""split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+    FROM documents
+)"""
+
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without the furniture around it."""
@@ -21,6 +34,46 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles with a Jaccard similarity of 0.8 or more."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+WITH RECURSIVE {_WORDS},
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[place : place + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM split WHERE len(words) > 0)
+),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.size + b.size - shared)
+),
+reached(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, size AS n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of what is left without them."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("repeated_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cleaned.select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. The held-out third shows how well that works on unseen ones."""
     documents = read_table(spark, data_dir, "documents")
@@ -29,6 +82,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "toxic_clauses")
 
 
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three likeliest SentencePiece encodings of each document, each checked by decoding it."""
+    return encode_n_best(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near duplicates within its label: a cosine of 0.98 or more."""
+    marked = mark_near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+),
+links AS MATERIALIZED (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM vectors a JOIN vectors b USING (label)
+    WHERE a.vec_id <> b.vec_id
+      AND CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.98 END
+),
+reached(vec_id, one) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, other FROM reached JOIN links USING (one)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.one = vec_id) AS n_links, min(one) AS component_id,
+       min(one) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the sentences that they were recognised by."""
     scanned = scan_licences(read_table(spark, data_dir, "documents"))
@@ -43,6 +126,40 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a trigram model of all other documents predicts each one. Junk scores low, and copies score high."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
+BACKOFF_SCORES_SQL = f"""
+WITH {_WORDS},
+grams AS (
+    SELECT doc_id, place, word AS one, lag(word) OVER text || ' ' || word AS two,
+           lag(word, 2) OVER text || ' ' || lag(word) OVER text || ' ' || word AS three
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+),
+elsewhere AS (
+    SELECT doc_id, place, count(*) OVER () - count(*) OVER (PARTITION BY doc_id) AS c0,
+           count(one) OVER (PARTITION BY one) - count(one) OVER (PARTITION BY one, doc_id) AS c1,
+           count(two) OVER (PARTITION BY two) - count(two) OVER (PARTITION BY two, doc_id) AS c2,
+           count(three) OVER (PARTITION BY three) - count(three) OVER (PARTITION BY three, doc_id) AS c3
+    FROM grams
+),
+scored AS (
+    SELECT doc_id, sign(c1) + sign(c2) + sign(c3) AS matched,
+           (least(place, 3) - matched) * log10(0.4) + log10(CASE matched
+               WHEN 3 THEN c3 / lag(c2) OVER text WHEN 2 THEN c2 / lag(c1) OVER text WHEN 1 THEN c1 / c0
+               ELSE 1 / (c0 + 1) END) AS score
+    FROM elsewhere WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(score) AS n_words, coalesce(sum(score), 0) AS log10_score, pow(10, -avg(score)) AS perplexity,
+       [count(*) FILTER (matched = 0), count(*) FILTER (matched = 1), count(*) FILTER (matched = 2),
+        count(*) FILTER (matched = 3)] AS words_by_order
+FROM documents LEFT JOIN scored USING (doc_id) GROUP BY doc_id
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), packing_vocabulary())
