@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardsight.llm.batches import with_computed
-from wardsight.llm.markup import Line, text_lines
+from wardsight.llm.markup import MAIN, Line, text_lines
 
 # Markup that calls less than this share of a page's prose its article is not believed.
 _MIN_MARKED_SHARE = 0.1
@@ -36,16 +36,18 @@ class LineBlocks:
 
         Where a page marks its article, text elsewhere has no length and containers inside leave no empty lines.
         """
-        prose, marked, gaps = np.array([(line.prose, line.marked, line.gap) for line in lines]).T
-        level = next(level for level in (2, 1, 0) if prose[marked >= level].sum() >= _MIN_MARKED_SHARE * prose.sum())
-        if level:
-            places = np.cumsum((marked < level) | (prose > 0))
+        prose, regions, gaps = np.array([(line.prose, line.region, line.gap) for line in lines]).T
+        longest_article = np.bincount(regions, prose * (regions > MAIN)).argmax()
+        marks = [(regions == longest_article) & (regions > MAIN), regions >= MAIN]
+        if believed := [inside for inside in marks if prose[inside].sum() >= _MIN_MARKED_SHARE * prose.sum()]:
+            prose = prose * believed[0]
+            places = np.cumsum(~believed[0] | (prose > 0))
         else:
             # Leaving a container of several blocks is a clearer break than leaving the wrapper of one.
             has_sibling = (np.append(1, gaps[1:]) == 0) | (np.append(gaps[1:], 1) == 0)
             gaps = gaps + ((gaps > 1) & (has_sibling | np.roll(has_sibling, 1)))
             places = np.cumsum(np.minimum(gaps, self.window) + 1)
-        return np.bincount(places, prose * (marked >= level)), places
+        return np.bincount(places, prose), places
 
     def main_text(self, html: str) -> str:
         """The lines of prose from the foot of the first surge to the dive after the last one."""

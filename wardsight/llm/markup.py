@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import count
+
+MAIN = 1
 
 # Elements that end a line, and those among them that only group other blocks.
 _CONTAINERS = frozenset("article aside body center div footer form header main nav section table td".split())
@@ -53,13 +56,13 @@ class Line:
 
     Attributes:
         prose: its characters outside links; zero for an entry of a list of links.
-        marked: 2 inside an ``article``, else 1 inside ``main``, else 0.
+        region: inside an ``article``, a number of its own above ``MAIN``; else ``MAIN`` inside ``main``, else 0.
         gap: the containers that opened or closed since the line before, each an empty line of the stripped page.
     """
 
     text: str
     prose: int
-    marked: int
+    region: int
     gap: int
 
 
@@ -71,10 +74,10 @@ class _Element:
     furniture: bool = False
     suspected: bool = False
     header: bool = False
-    marked: int = 0
+    region: int = 0
 
 
-def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _opened(parent: _Element, tag: str, attribute_text: str, new_region: int) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     role = attributes.get("role", "").lower()
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}" if tag not in ("html", "body") else ""
@@ -85,13 +88,14 @@ def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
         for word in _NAME_WORD.findall(label)
     }
     invisible = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-    is_headline = tag in _HEADINGS and parent.marked > 0
+    is_headline = tag in _HEADINGS and parent.region > 0
+    own_region = new_region if "article" in (tag, role) else MAIN if "main" in (tag, role) else 0
     return _Element(
         tag,
         furniture=parent.furniture or invisible or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
         suspected=parent.suspected or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES),
         header=not is_headline and (parent.header or tag == "header" or not names.isdisjoint(_HEADER_NAMES)),
-        marked=max(parent.marked, 2 if "article" in (tag, role) else int("main" in (tag, role))),
+        region=parent.region if parent.region > MAIN else max(parent.region, own_region),
     )
 
 
@@ -104,7 +108,8 @@ class _Stripper:
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_parts: list[str] = []
-        self._marked = 0
+        self._region = 0
+        self._regions = count(MAIN + 1)
         self._gap = 0
 
     def _shows_text(self) -> bool:
@@ -118,7 +123,7 @@ class _Stripper:
         if self._shows_text():
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             self._parts.append(text)
-            self._marked = self._open[-1].marked
+            self._region = self._open[-1].region
             if self._depths["a"]:
                 self._link_parts.append(text)
 
@@ -126,9 +131,9 @@ class _Stripper:
         if text := " ".join("".join(self._parts).split()):
             prose = len(text) - len(" ".join("".join(self._link_parts).split()))
             if 3 * prose < len(text):
-                in_running_text = self._marked and any(self._depths[tag] for tag in ("p", *_HEADINGS))
+                in_running_text = self._region and any(self._depths[tag] for tag in ("p", *_HEADINGS))
                 prose = max(prose, 1) if in_running_text else 0
-            self.lines.append(Line(text, prose, self._marked, self._gap))
+            self.lines.append(Line(text, prose, self._region, self._gap))
             self._gap = 0
         self._parts, self._link_parts = [], []
 
@@ -141,9 +146,9 @@ class _Stripper:
             self.end("p")
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
             self.end(tag)
-        self._open.append(_opened(self._open[-1], tag, attributes))
+        self._open.append(_opened(self._open[-1], tag, attributes, next(self._regions)))
         self._depths[tag] += 1
-        if tag == "main" or (tag == "h1" and not self._marked):
+        if tag == "main" or (tag == "h1" and not self._region):
             self._clear_suspicion()
         self._passed(tag)
 
