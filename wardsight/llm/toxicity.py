@@ -11,20 +11,23 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight.llm.batches import Columns, map_batches, slices, with_computed
 from wardsight.llm.labels import MAX_EXAMPLES, labelled_sample
 from wardsight.llm.staging import staging
 from wardsight.llm.toxic_grammar import SYMBOLS, TRIGGERS, WORD_CLASSES, clause_weight
-from wardsight.llm.words import Words
+from wardsight.llm.words import Words, pair_numbers
+from wardsight.operators.joins import stack
 
 THRESHOLD = 0.7
 STEM_CHARS = 5
 
-# A word or stem is taken for an insult if this share of its uses is toxic, and chance would hardly give one such.
+# What a word or stem needs to be taken for an insult, however few texts are toxic.
+_MIN_TOXIC_USES = 4
 _MIN_TOXIC_SHARE = 0.75
+# How many harmless words of one frequency may be expected to pass by chance.
 _CHANCE_FINDINGS = 0.1
 
 # How strongly the fitted curve is drawn to the default one.
@@ -92,53 +95,70 @@ class ToxicityModel:
             float,
         )
         owners = np.searchsorted(tokens.bounds, starts, "right") - 1
+        is_word = pc.utf8_is_alnum(pc.utf8_slice_codeunits(tokens.vocabulary, 0, 1)).to_numpy(zero_copy_only=False)
         return {
-            "n_tokens": tokens.counts,
+            "n_words": tokens.totals(is_word[tokens.ids]),
             "toxic_clauses": np.bincount(owners[weights > 0], minlength=len(texts)),
             "toxic_weight": np.bincount(owners, weights, len(texts)),
         }
 
 
 def _with_matches(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    schema = "n_tokens long, toxic_clauses long, toxic_weight double"
+    schema = "n_words long, toxic_clauses long, toxic_weight double"
     return with_computed(documents, F.make_valid_utf8("text"), model.match, schema)
 
 
 def _features() -> list[Column]:
     weight = F.col("toxic_weight")
-    return [F.lit(1.0), F.log1p(weight), F.log1p(100 * weight / (F.col("n_tokens") + 20))]
+    return [F.lit(1.0), F.log1p(weight), F.log1p(100 * weight / (F.col("n_words") + 20))]
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per word, the clean texts of a slice that have it, and each of its uses in a toxic text.
+def _clean_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per word, how many texts of a slice have it."""
+    for tokens in (_tokens(batch["text"][rows]) for batch in batches for rows in slices(batch["text"])):
+        firsts = np.unique(pair_numbers(tokens.owners, tokens.ids), return_index=True)[1]
+        yield {"word": tokens.vocabulary, "clean": np.bincount(tokens.ids[firsts], minlength=len(tokens.vocabulary))}
 
-    A use is told by the two words before it, and its text by its lowest such hash. Copies share both, so that the
-    words of one much copied text don't pass for insults.
-    """
+
+def _toxic_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Every word with its text's id, and the phrase of three words that it ends."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        clean = _tokens(part["text"].filter(pc.invert(part["label"])))
-        size = len(clean.vocabulary)
-        texts = np.bincount(np.unique(clean.owners * size + clean.ids) % max(size, 1), minlength=size)
-        yield {"word": clean.vocabulary, "clean": texts, "use": pa.nulls(size), "origin": pa.nulls(size)}
+        tokens = _tokens(part["text"])
+        doc_ids, words = part["doc_id"].take(tokens.owners), tokens.vocabulary.take(tokens.ids)
+        yield {"doc_id": doc_ids, "word": words, "phrase": tokens.gram_hashes(3)}
+
 
-        toxic = _tokens(part["text"].filter(part["label"]))
-        uses = toxic.gram_hashes(3)
-        origins = np.full(len(toxic.counts), np.iinfo(np.int64).max)
-        np.minimum.at(origins, toxic.owners, uses)
-        words = toxic.vocabulary.take(toxic.ids)
-        yield {"word": words, "clean": np.zeros_like(uses), "use": uses, "origin": origins[toxic.owners]}
+def _word_tally(examples: DataFrame) -> DataFrame:
+    """Per word, the ``clean`` and the ``toxic`` examples that have it.
+
+    Toxic texts that share most of their phrases count as one, or all words of a much copied text would seem insults.
+    """
+    clean = map_batches(examples.where(~F.col("label")), _clean_uses, "word string, clean long")
+    uses = map_batches(examples.where("label"), _toxic_uses, "doc_id long, word string, phrase long").distinct()
+    sharing = uses.withColumn("texts", F.count("*").over(Window.partitionBy("phrase")))
+    weights = sharing.groupBy("doc_id").agg((1 / F.median("texts")).alias("toxic"))
+    toxic = uses.select("doc_id", "word").distinct().join(F.broadcast(weights), "doc_id")
+    return _summed(stack([clean, toxic]).where(F.col("word").rlike(r"\p{L}")), F.col("word"))
+
+
+def _summed(counts: DataFrame, word: Column) -> DataFrame:
+    sums = (F.round(F.zeroifnull(F.sum(name))).alias(name) for name in ("clean", "toxic"))
+    return counts.groupBy(word.alias("word")).agg(*sums)
 
 
 def _telling(tally: DataFrame, limit: int) -> frozenset[str]:
     """The words that are used in toxic texts far more often than chance explains, by a Chernoff bound."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    tested, base_rate = tally.agg(F.count_if(toxic + clean > 1), F.try_divide(F.sum(toxic), F.sum(toxic + clean))).first()
-    if not tested or not 0 < base_rate < 1:
+    toxic, clean, uses = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
+    recurring, base_rate = tally.agg(F.count_if(uses > 1), F.try_divide(F.sum(toxic), F.sum(uses))).first()
+    if not recurring or not 0 < base_rate < 1:
         return frozenset()
-    share = F.try_divide(toxic, toxic + clean)
+    share = F.try_divide(toxic, uses)
     surprise = toxic * F.log(share / base_rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - base_rate)))
-    found = tally.where((share >= max(_MIN_TOXIC_SHARE, base_rate)) & (surprise > np.log(tested / _CHANCE_FINDINGS)))
-    return frozenset(row.word for row in found.orderBy(surprise.desc(), "word").head(limit))
+    # By Zipf's law, about this many words are used equally often and have the same chance to look toxic.
+    rivals = 2 * recurring / (uses + 1) ** 2
+    is_mostly_toxic = (toxic >= _MIN_TOXIC_USES) & (share >= max(_MIN_TOXIC_SHARE, base_rate))
+    is_telling = is_mostly_toxic & (surprise > F.log(rivals / _CHANCE_FINDINGS))
+    return frozenset(row.word for row in tally.where(is_telling).orderBy(surprise.desc(), "word").head(limit))
 
 
 def _fitted_curve(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
@@ -164,20 +184,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
     with staging(documents.sparkSession) as stages:
         sample = labelled_sample(documents, labels, "toxic", max_examples)
         examples = stages.store(sample.withColumn("text", F.make_valid_utf8("text")))
-        uses = map_batches(examples, _word_uses, "word string, clean long, use long, origin long")
-        independent_uses = F.least(F.count_distinct("use"), F.count_distinct("origin"))
-        tally = stages.store(
-            uses.where(F.col("word").rlike(r"\p{L}"))
-            .groupBy("word")
-            .agg(F.sum("clean").alias("clean"), independent_uses.alias("toxic"))
-        )
+        tally = stages.store(_word_tally(examples))
         insults = _telling(tally, max_examples)
         # Forms that are each too rare to tell may still do so together.
-        by_stem = (
-            tally.where(~F.col("word").isin(list(insults)))
-            .groupBy(F.left("word", F.lit(STEM_CHARS)).alias("word"))
-            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        )
+        by_stem = _summed(tally.where(~F.col("word").isin(list(insults))), F.left("word", F.lit(STEM_CHARS)))
         model = ToxicityModel(insults, _telling(by_stem, max_examples))
         matched = _with_matches(examples, model).select("doc_id", "label", F.array(*_features()).alias("features"))
         points = matched.orderBy("doc_id", "features").head(max_examples)
@@ -190,7 +200,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` between 0 and 1 and ``is_toxic`` (it reaches the threshold), from the whole text alone.
 
-    ``n_tokens``, ``toxic_clauses`` and ``toxic_weight`` show what the score rests on. A null or empty text scores
+    ``n_words``, ``toxic_clauses`` and ``toxic_weight`` show what the score rests on. A null or empty text scores
     like any without a match. Each row is scored by itself: repeated rows repeat, ids may be null and nothing is
     shuffled. Columns named like the added ones are replaced.
     """
