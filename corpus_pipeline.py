@@ -44,10 +44,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with repeated passages cut out and ``n_chars`` counted anew. A text may end up empty."""
-    cleaned = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
-    document = F.col("others").withField("text", F.col("kept_text"))
-    cut = cleaned.select(document.alias("document")).select("document.*")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    without_text = _wrapped(docs).withColumn("document", F.col("document").withField("text", F.lit("")))
+    text = F.col("kept_text")
+    document = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return remove_repeated_spans(without_text).select(document.alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
