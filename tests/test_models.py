@@ -70,20 +70,20 @@ def test_adjusted_stays_equal_proportional_fitting_on_single_visits(spark, any_d
 
 def fit_cells(spark, *arguments):
     cells = frame(spark, CELLS, "ward string, band string, visits long, outcome long").coalesce(1)
-    levels = factor_model.fit_factors(cells, "ward", ["band"], *arguments)
+    levels = factor_model.fit_factors(cells, ["ward", "band"], *arguments)
     # Size estimates that grow from pass to pass end up with so many digits that planning never finishes.
     assert not re.search(r"sizeInBytes=[\d.]+E\+\d{3}", physical_plan(levels, "cost"))
     return levels.collect()
 
 
-def test_too_many_levels_for_a_dense_fit_give_the_same_odds(spark, monkeypatch):
+def test_levels_outside_the_core_get_the_same_odds(spark, monkeypatch):
     dense = fit_cells(spark, LOGISTIC, 1.0, {"ward": "a", "band": "absent"})
-    monkeypatch.setattr(factor_model, "MAX_SHARED_LEVELS", 1)
+    monkeypatch.setattr(factor_model, "CORE_LEVELS", 1)
     assert_rows(fit_cells(spark, LOGISTIC, 1.0, {"ward": "a", "band": "absent"}), dense, tolerance=1e-7)
 
 
-def test_too_many_levels_for_a_dense_fit_still_match_every_total(spark, monkeypatch):
-    monkeypatch.setattr(factor_model, "MAX_SHARED_LEVELS", 1)
+def test_levels_outside_the_core_still_match_every_total(spark, monkeypatch):
+    monkeypatch.setattr(factor_model, "CORE_LEVELS", 1)
     levels = fit_cells(spark, MULTIPLICATIVE)
     factors = {(row.factor, row.level): np.exp(row.coefficient) for row in levels}
     cells = [({("intercept", None), ("ward", ward), ("band", band)}, visits) for ward, band, visits, _ in CELLS]
@@ -92,6 +92,27 @@ def test_too_many_levels_for_a_dense_fit_still_match_every_total(spark, monkeypa
         assert fitted == pytest.approx(row.outcome, rel=1e-7)
 
 
+def test_thousands_of_levels_in_two_factors_converge(spark):
+    draw = np.random.default_rng(0)
+    wards, bands = (np.where(draw.random(60_000) < 0.7, *draw.integers([9, 3100], size=(60_000, 2)).T) for _ in "ab")
+    visits = pd.DataFrame({"ward": wards, "band": bands}).astype(str).assign(outcome=draw.random(60_000) < 0.2)
+    cells = visits.groupby(["ward", "band"]).outcome.agg(visits="size", outcome="sum").reset_index()
+    levels = factor_model.fit_factors(spark.createDataFrame(cells), ["ward", "band"], LOGISTIC, 1.0).toPandas()
+
+    found = {factor: rows.set_index("level").coefficient for factor, rows in levels.groupby("factor")}
+    log_odds = found["intercept"].item() + cells.ward.map(found["ward"]) + cells.band.map(found["band"])
+    residuals = cells.visits / (1 + np.exp(-log_odds)) - cells.outcome
+    for factor in ("ward", "band"):
+        gradient = residuals.groupby(cells[factor]).sum() + found[factor]
+        assert len(found[factor]) > 3000 and (gradient.abs() < 1e-6).all()
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(factor_model, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="didn't converge"):
+        fit_cells(spark, LOGISTIC, 1.0)
+
+
 def test_score_intervals_agree_with_drawing_visits(spark, any_data):
     draw = np.random.default_rng(1)
     departments = dict(list(enriched(any_data).query("is_judged").groupby("department")))
@@ -177,6 +198,31 @@ def test_a_plain_rule_is_learned_although_everything_else_is_constant(spark):
     assert [row.expected_days for row in predicted] == pytest.approx([row.stay_days for row in predicted], abs=0.02)
 
 
+def test_thousands_of_equally_small_departments_keep_their_effects(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id AS patient_nbr", "id div 40 AS ward", "int(pmod(hash(id), 5)) AS num_procedures", "rand(1) AS chance"
+    )
+    encounters = rows.selectExpr(
+        "*",
+        "string(ward) AS medical_specialty",
+        "string(1 + ward % 9 + num_procedures) AS time_in_hospital",
+        "num_procedures AS number_inpatient",
+        "if(chance < 0.03 * (ward % 9) + 0.02 * num_procedures, '<30', 'NO') AS readmitted",
+    )
+    inputs = materialize(prediction.model_inputs(encounters.to(schemas.CLEANED), frame(spark, [], schemas.RAW)))
+    (_, training), (_, known) = inputs.toPandas().set_index("patient_nbr").groupby("held_out")
+
+    weights = prediction.train_stay_model(inputs)
+    assert weights.where("term = 'medical_specialty'").count() == 2500
+    expected = prediction.predict_stay(weights, inputs).toPandas().set_index("patient_nbr").expected_days
+    usual = known.medical_specialty.map(training.groupby("medical_specialty").stay_days.mean())
+    assert ((known.stay_days - expected[known.index]) ** 2).mean() <= 0.9 * ((known.stay_days - usual) ** 2).mean()
+
+    risk = prediction.predict_risk(prediction.train_risk_model(inputs), inputs).toPandas().set_index("patient_nbr").risk
+    by_count = area_under_roc(known.number_inpatient, known.readmitted_30)
+    assert area_under_roc(risk[known.index], known.readmitted_30) >= by_count + 0.01
+
+
 def test_segments_are_tighter_than_cuts_by_one_count(spark, tmp_path):
     data_dir = sample_data("sf0.01")
     patients = modelling.run_segmentation_job(read_input(spark, data_dir, "encounters"), str(tmp_path)).toPandas()

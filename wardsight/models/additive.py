@@ -1,13 +1,14 @@
 """Additive models: a score is an intercept plus a weight for each of a row's numbers and category levels.
 
-A model is a small table of weights. An analyst can read why a visit scored as it did, and scoring is one built-in
-expression. To keep training narrow, each category is first reduced to a number, the effect that the row's level
-has on its own. Spark's regression then finds how much each of those effects and of the numbers is worth.
+A model is a table of weights with a row for every level that training saw, so an analyst can read why a visit scored
+as it did. The levels never leave the cluster: scoring joins them. To keep training narrow, each category is first
+reduced to a number, the effect that the row's level has on its own. Spark's regression then finds how much each of
+those effects and of the numbers is worth.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -16,68 +17,78 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from wardsight.functions.literals import literal_map, text_array
-from wardsight.functions.measures import clamped, total
 from wardsight.models.families import INTERCEPT
+from wardsight.operators.joins import LookupTable, stack
 from wardsight.schemas import struct_of
-from wardsight.sources.tables import configuration_rows, literal_rows
-from wardsight.sources.workspace import measured
+from wardsight.session import in_parallel
+from wardsight.sources.tables import literal_rows
+from wardsight.sources.workspace import materialize
 
 NO_LEVEL = "(none)"
-WEIGHTS_SCHEMA = struct_of(term=StringType(), level=StringType(), examples=LongType(), weight=DoubleType())
+WEIGHTS_SCHEMA = struct_of(
+    term=StringType(), level=StringType(), examples=LongType(), weight=DoubleType(), linear_up_to=DoubleType()
+)
 
-# A level rarer than this counts as average, like one that was never seen. That bounds the size of a model.
-MIN_LEVEL_SHARE = 0.0005
-# A level's effect is estimated as if it had this many more examples of average outcome.
-_PRIOR_EXAMPLES = 200
+# A number counts in full up to this quantile of its training values, and by its logarithm beyond.
+_LINEAR_QUANTILE = 0.95
 # The ridge penalty is fixed rather than per example, so it steadies a small training set and leaves a large one be.
 _PENALTY = 10.0
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model learns from.
+    """The columns that a model learns from: ``numbers``, and ``categories`` whose values are levels."""
 
-    Attributes:
-        caps: numeric columns, each with the value at which it is cut off so that an absurd entry steers nothing.
-        categories: columns whose values are levels.
-    """
-
-    caps: Mapping[str, float]
+    numbers: Sequence[str]
     categories: Sequence[str]
 
-    def numeric_terms(self) -> dict[str, Column]:
-        """Each number within its limits, and a flag for its being null or negative."""
-        capped = {name: clamped(name, 0.0, cap) for name, cap in self.caps.items()}
-        return capped | {f"{name}_missing": F.when(F.col(name) >= 0, 0.0).otherwise(1.0) for name in self.caps}
+
+def _numeric_terms(linear_up_to: Mapping[str, float]) -> dict[str, Column]:
+    """Each number, bent so that an absurd entry steers nothing, and a flag for its being null or negative."""
+    terms = {}
+    for name, bend in linear_up_to.items():
+        value = F.greatest(F.col(name).cast("double"), F.lit(0.0))
+        is_known = (F.col(name) >= 0) & (value < float("inf"))
+        bent = F.when(value <= bend, value).otherwise(bend + F.log1p(value - bend))
+        terms |= {name: F.when(is_known, bent).otherwise(0.0), f"{name}_missing": F.when(is_known, 0.0).otherwise(1.0)}
+    return terms
 
 
 def _level(category: str) -> Column:
     return F.coalesce(F.col(category).cast("string"), F.lit(NO_LEVEL))
 
 
-def _level_weight(category: str, weights: list[dict]) -> Column:
-    """The weight of the row's level, or 0 if it has none."""
-    own = sorted((entry for entry in weights if entry["term"] == category), key=itemgetter("examples"), reverse=True)
-    by_level = literal_map({entry["level"]: entry["weight"] for entry in own}, StringType(), DoubleType())
-    return F.zeroifnull(F.try_element_at(by_level, _level(category)))
+def _looked_up(rows: DataFrame, levels: DataFrame, categories: Sequence[str], value: Column) -> DataFrame:
+    """The rows with each category replaced by a ``value`` from its row in ``levels``, or by null if it has none."""
+    own_levels = (levels.where(F.col("term") == name).select("level", value.alias(name)) for name in categories)
+    tables = in_parallel(rows.sparkSession, *(partial(LookupTable, table, "level") for table in own_levels))
+    for name, table in zip(categories, tables, strict=True):
+        rows = table.join(rows.withColumn("level", _level(name)).drop(name)).drop("level")
+    return rows
 
 
-def _level_effects(examples: DataFrame, categories: Sequence[str]) -> tuple[list[dict], int]:
-    """As first weights, by how much each level's mean label exceeds the overall one; and the number of examples."""
-    levels, overall = measured(
-        examples.select("label", F.posexplode(F.array(*map(_level, categories))).alias("position", "level"))
-        .groupBy("position", "level")
-        .agg(F.count("*").alias("examples"), F.sum("label").alias("labels")),
-        size=total("examples", F.col("position") == 0),
-        mean=F.sum("labels") / F.sum("examples"),
-    )
-    surplus = F.col("labels") - F.col("examples") * overall["mean"]
-    # The regression scales every term up to the same spread, so noise in the last digits must become an exact 0.
-    effect = F.round(surplus / (F.col("examples") + _PRIOR_EXAMPLES), 12)
-    effects = levels.where(F.col("examples") >= overall["size"] * MIN_LEVEL_SHARE).select(
-        F.get(text_array(categories), "position").alias("term"), "level", "examples", effect.alias("weight")
+def _level_totals(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Per ``term`` and ``level``: its ``examples``, their summed ``surplus``, and the term's ``prior``.
+
+    An effect is estimated as if its level had ``prior`` more examples of average outcome. That number is the variance
+    within levels over the variance between them, so small levels keep their effects where levels really differ. It is
+    null where they differ no more than chance would have it.
+    """
+    size, surplus = F.col("examples").cast("double"), F.col("surplus")
+    levels = materialize(
+        examples.select("surplus", F.posexplode(F.array(*map(_level, categories))).alias("position", "level"))
+        .groupBy(F.get(text_array(categories), "position").alias("term"), "level")
+        .agg(F.count("*").alias("examples"), F.sum(surplus**2).alias("squares"), F.sum(surplus).alias("surplus"))
     )
-    return [row.asDict() for row in configuration_rows(effects)], overall["size"]
+    explained = F.sum(surplus**2 / size)
+    within = F.try_divide(F.sum("squares") - explained, F.sum(size) - F.count("*"))
+    between = F.try_divide(explained - (F.count("*") - 1) * within, F.sum(size) - F.sum(size**2) / F.sum(size))
+    prior = F.when(between > 1e-12, F.greatest(F.try_divide(within, between), F.lit(1e-6)))
+    return levels.join(F.broadcast(levels.groupBy("term").agg(prior.alias("prior"))), "term")
+
+
+def _effect(surplus: Column, examples: Column, prior: Column) -> Column:
+    return F.zeroifnull(surplus / (examples + prior))
 
 
 def fit_weights(examples: DataFrame, features: Features, regression: Estimator) -> DataFrame:
@@ -85,24 +96,41 @@ def fit_weights(examples: DataFrame, features: Features, regression: Estimator)
 
     Without any example there are no weights, and every score is 0.
     """
-    effects, size = _level_effects(examples, features.categories)
+    usual = (F.percentile_approx(F.when(F.col(name) >= 0, F.col(name)), _LINEAR_QUANTILE) for name in features.numbers)
+    size, mean, *bends = examples.agg(F.count("*"), F.avg("label"), *usual).first()
     if size == 0:
         return literal_rows(examples.sparkSession, [], WEIGHTS_SCHEMA)
-
-    numeric = features.numeric_terms()
-    terms = numeric | {category: _level_weight(category, effects) for category in features.categories}
-    vectors = examples.select(array_to_vector(F.array(*terms.values())).alias("features"), "label")
+    linear_up_to = {name: float(bend or 0) for name, bend in zip(features.numbers, bends, strict=True)}
+    numeric = _numeric_terms(linear_up_to)
+
+    examples = examples.withColumn("surplus", F.col("label") - mean)
+    levels = _level_totals(examples, features.categories)
+    # An example's own label is left out of its effects, or rare levels would seem to predict perfectly.
+    effects = {
+        name: _effect(totals["surplus"] - F.col("surplus"), totals["examples"] - 1, totals["prior"])
+        for name, totals in zip(features.categories, map(F.col, features.categories))
+    }
+    terms = numeric | effects
+    described = _looked_up(examples, levels, features.categories, F.struct("surplus", "examples", "prior"))
+    vectors = described.select(array_to_vector(F.array(*terms.values())).alias("features"), "label")
     fitted = regression.fit(vectors, {regression.regParam: _PENALTY / size})
 
     worth = {INTERCEPT: fitted.intercept} | dict(zip(terms, fitted.coefficients.toArray(), strict=True))
-    weights = [{"term": term, "examples": size, "weight": worth[term]} for term in (INTERCEPT, *numeric)]
-    weights += (entry | {"weight": entry["weight"] * worth[entry["term"]]} for entry in effects)
-    return literal_rows(examples.sparkSession, weights, WEIGHTS_SCHEMA)
-
-
-def score(model: DataFrame, features: Features) -> Column:
-    """A row's score under the weights that :func:`fit_weights` found for the same features."""
-    weights = [row.asDict() for row in configuration_rows(model)]
-    numeric = {INTERCEPT: F.lit(1.0)} | features.numeric_terms()
-    parts = [numeric[entry["term"]] * entry["weight"] for entry in weights if entry["term"] in numeric]
-    return sum(parts + [_level_weight(category, weights) for category in features.categories])
+    fixed = (
+        {"term": term, "examples": size, "weight": worth[term], "linear_up_to": linear_up_to.get(term)}
+        for term in (INTERCEPT, *numeric)
+    )
+    effect = _effect(F.col("surplus"), F.col("examples"), F.col("prior"))
+    weight = effect * literal_map(worth, StringType(), DoubleType())[F.col("term")]
+    by_level = levels.select("term", "level", "examples", weight.alias("weight"))
+    return stack([literal_rows(examples.sparkSession, fixed, WEIGHTS_SCHEMA), by_level])
+
+
+def with_score(rows: DataFrame, model: DataFrame, features: Features) -> DataFrame:
+    """The rows with a ``score`` in place of their categories, by the weights that :func:`fit_weights` found."""
+    fixed = {row.term: row for row in model.where(F.col("level").isNull()).collect()}
+    numeric = _numeric_terms({name: fixed[name].linear_up_to for name in features.numbers if name in fixed})
+    parts = [numeric.get(term, F.lit(1.0)) * fixed[term].weight for term in sorted(fixed)]
+    weighted = _looked_up(rows, model, features.categories, F.col("weight"))
+    score = sum([*parts, *map(F.zeroifnull, features.categories)])
+    return weighted.withColumn("score", score).drop(*features.categories)

@@ -21,7 +21,7 @@ def odds_ratios(cells: DataFrame, baselines: Mapping[str, str] = BASELINE_LEVELS
     ratio of 1 and makes the solution unique, even for a level in which nobody or everybody came back.
     """
     outcomes = cells.withColumnRenamed("readmits", "outcome")
-    return fit_factors(outcomes, "medical_specialty", ("age", "insulin"), LOGISTIC, penalty, baselines).select(
+    return fit_factors(outcomes, ("medical_specialty", "age", "insulin"), LOGISTIC, penalty, baselines).select(
         "factor",
         F.col("level").alias("level_value"),
         F.col("visits").alias("total_visits"),
@@ -42,7 +42,7 @@ def adjusted_stays(cases: DataFrame, min_visits: int = DEFAULTS.min_department_v
         .agg(F.sum("visits").alias("visits"), F.sum(F.col("stay_days") * F.col("visits")).alias("outcome"))
         .join(department_figures(cases, min_visits).hint("merge"), "medical_specialty", "semi")
     )
-    levels = fit_factors(cells, "medical_specialty", ("age", "admission_type"), MULTIPLICATIVE)
+    levels = fit_factors(cells, ("medical_specialty", "age", "admission_type"), MULTIPLICATIVE)
     departments = materialize(levels.where(F.col("factor") == "medical_specialty"))
     # Fitted days equal real days per department, so dividing them by its factor leaves what its cases contribute.
     factor = F.exp("coefficient")

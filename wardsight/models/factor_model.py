@@ -1,167 +1,169 @@
-"""Generalised linear models on categorical factors, one of which may have any number of levels.
+"""Generalised linear models on categorical factors, each of which may have any number of levels.
 
-Departments are free text, so their coefficients never leave the cluster. Given the coefficients of the other,
-shared factors, each department's own has a one-dimensional solution that its task finds. Newton's method then
-runs on the shared coefficients alone, with the departments eliminated from the Hessian (a Schur complement). It
-reaches full precision in a handful of passes over the aggregated cells, where a first-order solver takes hundreds.
-
-If the shared factors have too many levels for a dense Hessian, :mod:`~wardsight.models.backfitting` takes over.
+The method is Newton's, on overlapping blocks of coefficients. The intercept and each factor's commonest levels, which
+hold most of the coupling between factors, are the core and part of every block. A step adds the remaining levels of
+one factor, its tail, and the factors take turns. No cell has two levels of one factor, so a tail is eliminated from
+the Hessian level by level inside tasks (a Schur complement), and only the core's small system is collected. The
+tails' coefficients stay tables. If just one factor has a tail, every step is a full Newton step.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from wardsight.functions.literals import record_array
-from wardsight.models import families
-from wardsight.models.backfitting import fit_by_sweeps
+from wardsight.functions.literals import literal_array, text_array
 from wardsight.models.families import INTERCEPT, Family
+from wardsight.operators.joins import LookupTable, stack
 from wardsight.sources.tables import literal_rows
-from wardsight.sources.workspace import materialize
+from wardsight.sources.workspace import materialize, staged
 
-# Tasks receive these modules' functions by value, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(families)
+# Tasks receive this module's functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_SHARED_LEVELS = 500
-_MAX_STEPS = 2000
-_TOLERANCE = 1e-6
+# The levels of each factor that are in the core. This changes how fast the solution is reached, not the solution.
+CORE_LEVELS = 32
+MAX_STEPS = 500
+_TOLERANCE = 1e-8
 
 
-class _Block:
-    """The cells of some levels of the wide factor, fitted to given shared coefficients.
+def _key(factor: str, level: Column) -> Column:
+    """A text for each level, null included, to join on."""
+    return F.concat(F.lit(factor), F.coalesce(F.concat(F.lit("="), level), F.lit("")))
 
-    Attributes:
-        terms: per cell, the positions of its shared coefficients, the intercept first.
-        owner: per cell, the position of its level of the wide factor.
-        own: per level, its fitted coefficient.
-        residual, weight: per cell, the first and second derivative of the loss.
-        curvature: per level, the second derivative of the loss.
-    """
 
-    def __init__(self, batch: pa.RecordBatch, shared: np.ndarray, family: Family, penalty: float):
-        visits, outcome, *indexes = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-        self.terms = np.column_stack([np.zeros(len(visits), int), *indexes])
-        self.owner = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
-        self.is_free = ~batch["is_held"].to_numpy(zero_copy_only=False)
-        self.own = np.zeros(len(batch))
-        self._fit(visits, outcome, shared[self.terms].sum(axis=1), family, penalty)
-
-    def _fit(self, visits: np.ndarray, outcome: np.ndarray, offset: np.ndarray, family: Family, penalty: float) -> None:
-        """Newton's method on all levels at once; given the ``offset`` of the shared factors, they are independent."""
-        for _ in range(_MAX_STEPS):
-            eta = offset + self.own[self.owner]
-            self.residual = visits * family.mean(eta, np.exp) - outcome
-            self.weight = visits * family.variance(eta, np.exp)
-            self.curvature = self.per_level(self.weight) + penalty
-            step = -(self.per_level(self.residual) + penalty * self.own) / self.curvature * self.is_free
-            if np.abs(step).max() < 1e-12:
-                break
-            # Shortened like this, a Newton step can't overshoot in either family.
-            self.own += np.sign(step) * np.log1p(np.abs(step))
-        self.loss = visits @ family.cumulant(eta) - outcome @ eta + penalty / 2 * (self.own @ self.own)
-
-    def per_level(self, values: np.ndarray) -> np.ndarray:
-        """The sums of the cells' values for each level."""
-        return np.bincount(self.owner, values)
-
-    def newton_terms(self, size: int) -> np.ndarray:
-        """Loss, gradient, unreduced diagonal and reduced Hessian for the shared coefficients, in one vector."""
-        gradient, hessian, coupling = np.zeros(size), np.zeros((size, size)), np.zeros((len(self.own), size))
-        np.add.at(gradient, self.terms, self.residual[:, None])
-        np.add.at(hessian, (self.terms[:, :, None], self.terms[:, None, :]), self.weight[:, None, None])
-        np.add.at(coupling, (self.owner[:, None], self.terms), self.weight[:, None])
-        reduced = hessian - (coupling.T * (self.is_free / self.curvature)) @ coupling
-        return np.concatenate([[self.loss], gradient, hessian.diagonal(), reduced.ravel()])
-
-
-def _sum_newton_terms(fit_block: Callable, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = sum((fit_block(batch).newton_terms(size) for batch in batches), np.zeros((size + 1) ** 2))
-    positions = np.flatnonzero(sums)
-    yield pa.record_batch({"position": positions, "value": sums[positions]})
-
-
-def _own_coefficients(fit_block: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _core_sums(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's share of the core's diagonal, and of its gradient and Hessian with the tail eliminated."""
+    sums = np.zeros((size + 2, size))
+    diagonal, gradient, hessian = sums[0], sums[1], sums[2:]
     for batch in batches:
-        yield batch.select(["level", "visits", "outcome"]).append_column("coefficient", pa.array(fit_block(batch).own))
+        places, residual, weight = batch["parts"].flatten().flatten()
+        places = places.flatten().to_numpy().reshape(len(places), -1)
+        weight, owners = weight.to_numpy()[:, None], batch["parts"].value_parent_indices().to_numpy()[:, None]
+        coupling = np.zeros((len(batch), size))
+        np.add.at(coupling, (owners, places), weight)
+        np.add.at(diagonal, places, weight)
+        np.add.at(gradient, places, residual.to_numpy()[:, None])
+        np.add.at(hessian, (places[:, :, None], places[:, None, :]), weight[:, None])
+        yielding = coupling.T * batch["slack"].to_numpy()
+        gradient -= yielding @ batch["gradient"].to_numpy()
+        hessian -= yielding @ coupling
+    yield pa.record_batch({"position": np.flatnonzero(sums), "value": sums[sums != 0]})
 
 
 def _newton_step(gradient: np.ndarray, hessian: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """The shortest Newton step. Directions that the data leave open are ignored, and no move exceeds 2."""
+    """The shortest Newton step. Directions that the data leave open are ignored."""
     scale = 1 / np.sqrt(diagonal)
     strengths, directions = np.linalg.eigh(hessian * np.outer(scale, scale))
     firm = strengths > 1e-12
-    step = -scale * (directions[:, firm] @ (directions[:, firm].T @ (scale * gradient) / strengths[firm]))
-    return step / max(np.abs(step).max() / 2, 1)
-
-
-def _fit_shared(packed: DataFrame, start: np.ndarray, free: np.ndarray, family: Family, penalty: float) -> np.ndarray:
-    """Newton's method with step halving. Each step is one Spark job that returns sums of a fixed size."""
-    size = len(start)
-    best, best_loss, step = start, np.inf, np.zeros(size)
-    for _ in range(_MAX_STEPS):
-        trial = best + step
-        fit_block = partial(_Block, shared=trial, family=family, penalty=penalty)
-        parts = packed.mapInArrow(partial(_sum_newton_terms, fit_block, size), "position long, value double")
-        sums = np.zeros((size + 1) ** 2)
-        for position, value in parts.groupBy("position").sum("value").collect():
-            sums[position] = value
-        (loss,), gradient, diagonal, hessian = np.split(sums, [1, 1 + size, 1 + 2 * size])
-        loss += penalty / 2 * (trial @ trial)
-        if not np.isfinite(loss):
-            break
-        if loss > best_loss + 1e-12 * abs(best_loss):
-            step /= 2
-            continue
-        best, best_loss, step = trial, loss, np.zeros(size)
-        hessian = hessian.reshape(size, size) + penalty * np.eye(size)
-        step[free] = _newton_step((gradient + penalty * trial)[free], hessian[free][:, free], diagonal[free] + penalty)
-        if np.abs(step).max() < _TOLERANCE:
-            return best + step
-    raise ArithmeticError("The factor model didn't converge.")
-
-
-def _shared_levels(cells: DataFrame, factors: Sequence[str]) -> list[dict] | None:
-    """The intercept and each factor's levels with their totals; None if there are more than ``MAX_SHARED_LEVELS``."""
-    found = (
-        cells.withColumn(INTERCEPT, F.lit(None).cast("string"))
-        .unpivot(["visits", "outcome"], [INTERCEPT, *factors], "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("visits").alias("visits"), F.sum("outcome").alias("outcome"))
-        .head(MAX_SHARED_LEVELS + 1)
-    )
-    if len(found) > MAX_SHARED_LEVELS:
-        return None
-    found.sort(key=lambda row: (row.factor != INTERCEPT, row.factor, repr(row.level)))
-    return [row.asDict() for row in found] or [{"factor": INTERCEPT, "level": None, "visits": 0, "outcome": 0.0}]
-
-
-def _level_index(levels: list[dict], factor: str) -> Column:
-    """The position of a cell's level in ``levels``. As part of a struct, the null level can be found too."""
-    wanted = F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
-    return (F.array_position(record_array(levels, "factor string, level string"), wanted) - 1).alias(factor)
-
-
-def _packed(cells: DataFrame, wide_factor: str, shared_indexes: list[Column], baseline: str | None) -> DataFrame:
-    """One row per level of the wide factor. It has at most one cell per combination of the counted shared levels."""
-    cell = F.struct(F.col("visits").cast("double").alias("visits"), "outcome", *shared_indexes)
+    return -scale * (directions[:, firm] @ (directions[:, firm].T @ (scale * gradient) / strengths[firm]))
+
+
+def _sum_at(values: np.ndarray, places: Column) -> Column:
+    table = literal_array(values.tolist(), DoubleType())
+    return F.aggregate(places, F.lit(0.0), lambda total, place: total + F.get(table, place))
+
+
+class _Fit:
+    """The coefficients so far. The core's place 0 stands for any tail level and stays 0; place 1 is the intercept."""
+
+    def __init__(self, cells: DataFrame, factors: Sequence[str], core: Sequence[Row], family: Family, penalty: float):
+        keys = text_array(level.key for level in core)
+        places = [F.array_position(keys, _key(factor, F.col(factor))).cast("int") for factor in factors]
+        self._cells = materialize(cells.withColumn("places", F.array(*places, F.lit(1))))
+        self._factors, self._family, self._penalty = factors, family, penalty
+        self._is_free = np.array([False, *(not level.is_held for level in core)])
+        self.core = np.array([0.0, core[0].start, *[0.0] * (len(core) - 1)])
+        self.tails: dict[str, tuple[LookupTable, Column]] = {}
+
+    def _derivatives(self, factor: str) -> DataFrame:
+        """Per level of a factor, the loss's derivatives in total and in ``parts``, one per combination of places."""
+        cells = self._cells.withColumns({f"{name}_own": F.lit(0.0) for name in self._factors if name not in self.tails})
+        for name, (table, coefficient) in self.tails.items():
+            keyed = cells.withColumn("key", _key(name, F.col(name)))
+            cells = table.join(keyed, "inner", [coefficient.alias(f"{name}_own")])
+        eta = sum((F.col(f"{name}_own") for name in self._factors), _sum_at(self.core, F.col("places")))
+        in_tail = F.max(F.col("places")[self._factors.index(factor)]) == 0
+        return (
+            cells.groupBy(_key(factor, F.col(factor)).alias("key"), "places")
+            .agg(
+                F.sum(F.col("visits") * self._family.mean(eta) - F.col("outcome")).alias("residual"),
+                F.sum(F.col("visits") * self._family.variance(eta)).alias("weight"),
+                F.max(f"{factor}_own").alias("own"),
+            )
+            .groupBy("key")
+            .agg(
+                F.collect_list(F.struct("places", "residual", "weight")).alias("parts"),
+                F.max("own").alias("own"),
+                (F.sum("residual") + self._penalty * F.max("own")).alias("gradient"),
+                F.when(in_tail, 1 / (F.sum("weight") + self._penalty)).otherwise(0.0).alias("slack"),
+            )
+        )
+
+    def _core_step(self, levels: DataFrame) -> np.ndarray:
+        size, free = len(self.core), self._is_free
+        shares = levels.mapInArrow(partial(_core_sums, size), "position long, value double")
+        sums = np.zeros((size + 2, size))
+        for position, value in shares.groupBy("position").sum("value").collect():
+            sums.flat[position] = value
+        if not np.isfinite(sums).all():
+            raise ArithmeticError("The factor model's sums are too large to compute with.")
+        diagonal, gradient = sums[0] + self._penalty, sums[1] + self._penalty * self.core
+        hessian, step = sums[2:] + self._penalty * np.eye(size), np.zeros(size)
+        step[free] = _newton_step(gradient[free], hessian[free][:, free], diagonal[free])
+        return step
+
+    def improve(self, factor: str) -> float:
+        """Take one step in the core and a factor's tail, and return the most that it would move any cell undamped."""
+        with staged(self._derivatives(factor)) as levels:
+            core_step = self._core_step(levels)
+            moves = F.transform("parts.places", lambda places: _sum_at(core_step, places))
+            pulls = F.zip_with("parts.weight", "moves", lambda weight, move: weight * move)
+            step = -F.col("slack") * F.aggregate(pulls, F.col("gradient"), lambda total, pull: total + pull)
+            longest = F.array_max(F.transform("moves", lambda move: F.abs(move + F.col("step"))))
+            steps = levels.withColumn("moves", moves).withColumn("step", step)
+            table = LookupTable(steps.select("key", "own", "step", longest.alias("move")), "key", most=F.max("move"))
+        # Shortened like this, a Newton step lowers the loss in either family.
+        length = table.facts["most"]
+        damping = float(np.log1p(length) / length) if length else 1.0
+        self.core += damping * core_step
+        self.tails[factor] = (table, F.col("own") + damping * F.col("step"))
+        return length
+
+    def solve(self, tailed_factors: Sequence[str]) -> None:
+        """Improve the factors in turn until none moves any more. The loss is convex, so that is its minimum."""
+        settled = 0
+        for factor in islice(cycle(tailed_factors), MAX_STEPS):
+            settled = settled + 1 if self.improve(factor) < _TOLERANCE else 0
+            if settled == len(tailed_factors):
+                return
+        raise ArithmeticError(f"The factor model didn't converge in {MAX_STEPS} steps.")
+
+
+def _levels(cells: DataFrame, factors: Sequence[str], baselines: Mapping[str, str]) -> DataFrame:
+    def entry(factor: str, level: Column) -> Column:
+        is_held = (level == baselines.get(factor)).eqNullSafe(True)
+        fields = {"factor": F.lit(factor), "level": level, "key": _key(factor, level), "is_held": is_held}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    entries = [entry(INTERCEPT, F.lit(None).cast("string")), *(entry(factor, F.col(factor)) for factor in factors)]
     return materialize(
-        cells.groupBy(F.col(wide_factor).alias("level"))
-        .agg(F.collect_list(cell).alias("cells"), F.sum("visits").alias("visits"), F.sum("outcome").alias("outcome"))
-        .withColumn("is_held", (F.col("level") == baseline).eqNullSafe(True))
+        cells.select("visits", "outcome", F.inline(F.array(*entries)))
+        .groupBy("factor", "level", "key", "is_held")
+        .agg(F.sum("visits").alias("visits"), F.sum("outcome").alias("outcome"))
     )
 
 
 def fit_factors(
     cells: DataFrame,
-    wide_factor: str,
-    shared_factors: Sequence[str],
+    factors: Sequence[str],
     family: Family,
     penalty: float = 0.0,
     baselines: Mapping[str, str] | None = None,
@@ -169,32 +171,35 @@ def fit_factors(
     """Fit an intercept and one coefficient per level by maximum likelihood.
 
     Args:
-        cells: one row per combination of the text factors, with its ``visits`` and their summed ``outcome``.
-        wide_factor: the factor that is expected to have the most levels.
-        shared_factors: the others.
+        cells: one row per combination of the text ``factors``, with its ``visits`` and their summed ``outcome``.
         family: how the outcome depends on the sum of a cell's coefficients.
         penalty: half of this times the sum of all squared coefficients is added to the loss.
         baselines: per factor, a level whose coefficient is held at 0.
 
     Returns:
         ``factor``, ``level``, ``visits``, ``outcome`` and ``coefficient`` of the intercept and of every level.
+
+    Raises:
+        ArithmeticError: if the fit doesn't converge.
     """
-    baselines = baselines or {}
+    schema = "factor string, level string, visits long, outcome double, coefficient double"
     cells = materialize(cells.withColumn("outcome", F.col("outcome").cast("double")))
-    levels = _shared_levels(cells, shared_factors)
-    if levels is None:
-        return fit_by_sweeps(cells, [wide_factor, *shared_factors], family, penalty, baselines)
-
-    indexes = [_level_index(levels, factor) for factor in shared_factors]
-    packed = _packed(cells, wide_factor, indexes, baselines.get(wide_factor))
-    start = np.zeros(len(levels))
-    start[0] = family.link((levels[0]["outcome"] + 0.5) / (levels[0]["visits"] + 1))
-    free = np.array([(entry["factor"], entry["level"]) not in baselines.items() for entry in levels])
-    shared = _fit_shared(packed, start, free, family, penalty) if levels[0]["visits"] else np.zeros(1)
-
-    fit_block = partial(_Block, shared=shared, family=family, penalty=penalty)
-    wide = packed.mapInArrow(
-        partial(_own_coefficients, fit_block), "level string, visits long, outcome double, coefficient double"
-    ).select(F.lit(wide_factor).alias("factor"), "*")
-    fitted_levels = (entry | {"coefficient": value} for entry, value in zip(levels, shared, strict=True))
-    return wide.unionByName(literal_rows(cells.sparkSession, fitted_levels, wide.schema))
+    levels = _levels(cells, factors, baselines or {})
+    # One level more than the core takes shows whether a factor has a tail.
+    rank = F.row_number().over(Window.partitionBy("factor").orderBy(F.desc("is_held"), F.desc("visits"), "key"))
+    start = family.link((F.col("outcome") + 0.5) / (F.col("visits") + 1))
+    leading = levels.withColumns({"rank": rank, "start": start}).where(F.col("rank") <= CORE_LEVELS + 1).collect()
+    if not leading:
+        nothing = {"factor": INTERCEPT, "visits": 0, "outcome": 0.0, "coefficient": 0.0}
+        return literal_rows(cells.sparkSession, [nothing], schema)
+
+    leading.sort(key=lambda level: (level.factor != INTERCEPT, level.key))
+    core = [level for level in leading if level.rank <= CORE_LEVELS]
+    fit = _Fit(cells, factors, core, family, penalty)
+    fit.solve([level.factor for level in leading if level.rank > CORE_LEVELS] or factors[:1])
+
+    fitted = (level.asDict() | {"coefficient": value} for level, value in zip(core, fit.core[1:], strict=True))
+    in_core = literal_rows(cells.sparkSession, fitted, schema)
+    tails = stack(table.rows.select("key", value.alias("coefficient")) for table, value in fit.tails.values())
+    in_tails = levels.where(~F.array_contains(text_array(level.key for level in core), F.col("key")))
+    return in_core.unionByName(in_tails.join(tails.hint("merge"), "key").select(in_core.columns))

@@ -3,7 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardsight.functions.measures import logistic
 
 INTERCEPT = "intercept"
 
@@ -14,28 +17,20 @@ class Family:
 
     Attributes:
         link: the linear predictor that belongs to a mean.
-        cumulant: a visit's part of the loss, given the linear predictor.
-        mean: the expected outcome, given the linear predictor and the ``exp`` of NumPy or Spark.
+        mean: the expected outcome, given the linear predictor.
         variance: the variance of the outcome, given the same.
     """
 
-    link: Callable
-    cumulant: Callable
-    mean: Callable
-    variance: Callable
+    link: Callable[[Column], Column]
+    mean: Callable[[Column], Column]
+    variance: Callable[[Column], Column]
 
 
 LOGISTIC = Family(
-    link=lambda share: np.log(share / (1 - share)),
-    cumulant=lambda eta: np.logaddexp(0, eta),
-    mean=lambda eta, exp: 1 / (1 + exp(-eta)),
-    variance=lambda eta, exp: 1 / (2 + exp(eta) + exp(-eta)),
+    link=lambda share: F.log(share / (1 - share)),
+    mean=logistic,
+    variance=lambda eta: 1 / (2 + 2 * F.cosh(eta)),
 )
 
 # Its fitted totals equal the real ones for every level of every factor.
-MULTIPLICATIVE = Family(
-    link=np.log,
-    cumulant=np.exp,
-    mean=lambda eta, exp: exp(eta),
-    variance=lambda eta, exp: exp(eta),
-)
+MULTIPLICATIVE = Family(link=F.log, mean=F.exp, variance=F.exp)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.measures import clamped, logistic, total
 from wardsight.functions.values import department, stay_days, whole_number
-from wardsight.models.additive import Features, fit_weights, score
+from wardsight.models.additive import Features, fit_weights, with_score
 from wardsight.operators.enrichment import enrich
 from wardsight.schemas import CODE_COLUMNS, COUNT_COLUMNS, ID_COLUMNS
 from wardsight.settings import READMITTED_EARLY
@@ -18,19 +18,8 @@ from wardsight.settings import READMITTED_EARLY
 SHORTEST_STAY, LONGEST_STAY = 1.0, 14.0
 HELD_OUT_EVERY = 5
 
-STAY_FEATURES = Features(
-    caps={
-        "num_lab_procedures": 150,
-        "num_procedures": 10,
-        "num_medications": 60,
-        "number_outpatient": 20,
-        "number_emergency": 10,
-        "number_inpatient": 15,
-        "number_diagnoses": 20,
-    },
-    categories=("medical_specialty", *CODE_COLUMNS, "age", "insulin"),
-)
-RISK_FEATURES = Features({**STAY_FEATURES.caps, "stay_days": LONGEST_STAY}, STAY_FEATURES.categories)
+STAY_FEATURES = Features(COUNT_COLUMNS, categories=("medical_specialty", *CODE_COLUMNS, "age", "insulin"))
+RISK_FEATURES = Features((*COUNT_COLUMNS, "stay_days"), STAY_FEATURES.categories)
 
 _RISK_BINS = 10_000
 
@@ -58,8 +47,8 @@ def train_risk_model(inputs: DataFrame) -> DataFrame:
 
 def predict_risk(weights: DataFrame, inputs: DataFrame) -> DataFrame:
     """Every encounter's probability of a readmission within 30 days."""
-    risk = logistic(score(weights, RISK_FEATURES))
-    return inputs.select(*ID_COLUMNS, "readmitted_30", "held_out", risk.alias("risk"))
+    scored = with_score(inputs, weights, RISK_FEATURES)
+    return scored.select(*ID_COLUMNS, "readmitted_30", "held_out", logistic(F.col("score")).alias("risk"))
 
 
 def risk_quality(scores: DataFrame) -> DataFrame:
@@ -102,8 +91,8 @@ def train_stay_model(inputs: DataFrame) -> DataFrame:
 
 def predict_stay(weights: DataFrame, inputs: DataFrame) -> DataFrame:
     """Every encounter's real stay beside the one that its case explains."""
-    expected = clamped(score(weights, STAY_FEATURES), SHORTEST_STAY, LONGEST_STAY)
-    return inputs.select(*ID_COLUMNS, "stay_days", "held_out", expected.alias("expected_days"))
+    expected = clamped("score", SHORTEST_STAY, LONGEST_STAY).alias("expected_days")
+    return with_score(inputs, weights, STAY_FEATURES).select(*ID_COLUMNS, "stay_days", "held_out", expected)
 
 
 def stay_quality(predictions: DataFrame) -> DataFrame:
