@@ -16,8 +16,11 @@ def day_after_quarter(timestamp: str) -> Column:
     return F.add_months(period_start(timestamp, "quarter"), 3)
 
 
-def admission_day(longest_stay: int = 365) -> Column:
-    """The day on which a raw row's stay began, a started day counting in full; null if the stay is implausible."""
-    stay = stay_days()
-    nights = F.when(stay.between(0, longest_stay), F.ceil(stay).try_cast("int"))
-    return F.date_sub(F.col("discharged_at").cast("date"), nights)
+def admission_day() -> Column:
+    """The day on which a raw row's stay began, a started day counting in full.
+
+    It is null without a discharge time, and if the stay is unreadable, negative or longer than the calendar.
+    """
+    stay, discharged = stay_days(), F.col("discharged_at").cast("date")
+    nights = F.when(stay.between(0, F.date_diff(discharged, F.expr("DATE '0001-01-01'"))), F.ceil(stay).cast("int"))
+    return F.date_sub(discharged, nights)

@@ -7,6 +7,7 @@ from wardsight.functions.measures import percentage, total, weighted_mean
 from wardsight.functions.values import admission_label, department, readmitted_early
 from wardsight.operators.cleaning import visit_tally
 from wardsight.operators.enrichment import enrich
+from wardsight.operators.joins import broadcast_if_small
 from wardsight.settings import DEFAULTS, UNKNOWN
 from wardsight.sources.workspace import materialize
 
@@ -54,7 +55,7 @@ def standardised_readmissions(cells: DataFrame, min_visits: int = DEFAULTS.min_d
     ratio = F.try_divide("observed_count", "expected_count")
     return (
         cells.where(F.col("medical_specialty") != UNKNOWN)
-        .join(shares.hint("merge"), "cohort")
+        .join(broadcast_if_small(shares), "cohort")
         .groupBy("medical_specialty")
         .agg(
             F.sum("visits").alias("total_visits"),

@@ -10,13 +10,17 @@ from wardsight.operators.enrichment import latest_records
 from wardsight.settings import DEFAULTS, UNKNOWN
 
 # An ICD-9 code: a category of up to three digits, with V or E before the supplementary ones, then any detail.
-_DIAGNOSIS_CODE = r"\A *([VEve]?[0-9]{1,3})(?:\.[0-9]*)? *\z"
+_DIAGNOSIS_CODE = r"\A *([VEve]?)([0-9]{1,3})(?:\.[0-9]*)? *\z"
 
 
 def diagnosis_category(name: str = "diag_1") -> Column:
-    """The code without the detail after its point, or ``Unknown`` if the text is no code."""
-    category = F.upper(F.regexp_extract(name, _DIAGNOSIS_CODE, 1))
-    return F.coalesce(F.nullif(category, F.lit("")), F.lit(UNKNOWN))
+    """The code without the detail after its point, or ``Unknown`` if the text is no code.
+
+    Exports often lose leading zeros, so the number is written with three digits, or two after a V.
+    """
+    letter, digits = (F.upper(F.regexp_extract(name, _DIAGNOSIS_CODE, part)) for part in (1, 2))
+    layout = F.when(letter == "V", "%s%02d").otherwise("%s%03d")
+    return F.when(digits != "", F.printf(layout, letter, digits.try_cast("int"))).otherwise(UNKNOWN)
 
 
 def readmission_by_category(raw: DataFrame, min_visits: int = DEFAULTS.min_cohort_visits) -> DataFrame:

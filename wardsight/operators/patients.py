@@ -90,33 +90,41 @@ def return_flows(encounters: DataFrame) -> DataFrame:
     )
     outflows = flows.groupBy("from_department").agg(F.sum("flagged_visits").alias("outflow"))
     share = F.col("flagged_visits") / F.col("outflow")
-    return flows.join(outflows.hint("merge"), "from_department").select(*flows.columns, share.alias("flow_share"))
+    joined = flows.join(broadcast_if_small(outflows), "from_department")
+    return joined.select(*flows.columns, share.alias("flow_share"))
 
 
 def outcome_audit(raw: DataFrame, early_days: int = 30) -> DataFrame:
     """Stays per recorded outcome and per outcome as observed from the admission date of the patient's next stay.
 
     The hospitals record the outcome themselves, and every rate rests on it. ``overlap`` means that the next stay
-    began before this one ended, which points to a patient number that several people share. Stays without a
-    patient or without usable dates are left out.
+    began before this one ended, which points to a patient number that several people share. Nothing can be
+    observed where the gap to the next stay is ``undated``, or where there is no next stay yet and the discharge is
+    ``too_recent``: under ``early_days`` before the last one in the data. Stays without a patient are left out.
     """
     stays = (
         latest_records(raw, "patient_nbr", "discharged_at", "time_in_hospital", "readmitted")
         .withColumns({"admitted_on": admission_day(), "discharged_on": F.col("discharged_at").cast("date")})
         .select("patient_nbr", "encounter_id", "admitted_on", "discharged_on", "readmitted")
     )
-    gap = F.date_diff("next_admitted_on", "discharged_on")
-    observed = (
-        F.when(gap.isNull(), NOT_READMITTED)
-        .when(gap < 0, "overlap")
-        .when(gap <= early_days, READMITTED_EARLY)
-        .otherwise(READMITTED_LATE)
-    )
+    gap = F.date_diff("next_stay.admitted_on", "discharged_on")
     with staged(stays) as stored:
-        usable = stored.where(F.col("patient_nbr").isNotNull() & F.col("admitted_on").isNotNull())
-        sequences = Sequences.balanced_for(usable, "patient_nbr", "encounter_id")
+        days_since = F.date_diff(stored.agg(F.max("discharged_on")).scalar(), "discharged_on")
+        is_last = F.col("next_stay").isNull()
+        observed = (
+            F.when(is_last & (days_since >= early_days), NOT_READMITTED)
+            .when(is_last & (days_since < early_days), "too_recent")
+            .when(gap.isNull(), "undated")
+            .when(gap < 0, "overlap")
+            .when(gap <= early_days, READMITTED_EARLY)
+            .otherwise(READMITTED_LATE)
+        )
+        # Inside a struct, an unknown admission day differs from no next stay.
+        known = stored.where(F.col("patient_nbr").isNotNull()).withColumn("stay", F.struct("admitted_on"))
         return materialize(
-            sequences.with_next(usable, "admitted_on", "next_admitted_on")
-            .groupBy(F.col("readmitted").alias("recorded_outcome"), observed.alias("observed_outcome"))
+            Sequences.balanced_for(known, "patient_nbr", "encounter_id")
+            .with_next(known, "stay", "next_stay")
+            .withColumn("observed_outcome", observed)
+            .groupBy(F.col("readmitted").alias("recorded_outcome"), "observed_outcome")
             .agg(F.count("*").alias("stay_count"), F.avg(gap).alias("avg_gap_days"))
         )

@@ -1,6 +1,6 @@
 """Figures along the calendar, which only the raw layer has: monthly rates, occupied beds and late arrivals.
 
-Each encounter counts once here, however often it was delivered. Those without a discharge time are left out.
+Each encounter counts once here, however often it was delivered. Only those with a discharge time can be dated.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,13 @@ from wardsight.functions.values import department, readmitted_early
 from wardsight.operators.enrichment import latest_records
 from wardsight.settings import DEFAULTS, UNKNOWN
 
+# The usual condition for taking a binomial count as normally distributed.
+MIN_EXPECTED_OUTCOMES = 5
 
-def _dated_stays(raw: DataFrame, column: str) -> DataFrame:
+
+def _stays(raw: DataFrame, column: str) -> DataFrame:
     latest = latest_records(raw, "discharged_at", "medical_specialty", column)
-    return latest.where(F.col("discharged_at").isNotNull()).withColumn("medical_specialty", department())
+    return latest.withColumn("medical_specialty", department())
 
 
 def monthly_rate_signals(
@@ -26,15 +29,22 @@ def monthly_rate_signals(
     """A control chart of each judged department: its 30-day rate per discharge month against its own usual rate.
 
     ``signal`` is ``high`` or ``low`` if a month lies further off than so many standard ``deviations``, which
-    chance rarely explains, and otherwise ``stable``.
+    chance rarely explains, and otherwise ``stable``. It is ``too_few`` where that reasoning doesn't hold: in a month
+    that should have under ``MIN_EXPECTED_OUTCOMES`` readmissions, or as few visits without one.
     """
     # The window holds a department's months, not its visits.
     all_months = Window.partitionBy("medical_specialty")
     visits, readmits, usual = F.col("total_visits"), F.col("readmit_30_day_count"), F.col("usual_share")
     z_score = F.try_divide(readmits - visits * usual, F.sqrt(visits * usual * (1 - usual)))
+    signal = (
+        F.when(visits * F.least(usual, 1 - usual) < MIN_EXPECTED_OUTCOMES, "too_few")
+        .when(z_score > deviations, "high")
+        .when(z_score < -deviations, "low")
+        .otherwise("stable")
+    )
     return (
-        _dated_stays(raw, "readmitted")
-        .where(F.col("medical_specialty") != UNKNOWN)
+        _stays(raw, "readmitted")
+        .where(F.col("discharged_at").isNotNull() & (F.col("medical_specialty") != UNKNOWN))
         .groupBy("medical_specialty", period_start("discharged_at", "month").alias("discharge_month"))
         .agg(F.count("*").alias("total_visits"), F.count_if(readmitted_early()).alias("readmit_30_day_count"))
         .withColumn("all_visits", F.sum(visits).over(all_months))
@@ -48,7 +58,7 @@ def monthly_rate_signals(
             percentage(readmits, visits).alias("readmit_30_day_rate_pct"),
             (usual * 100).alias("usual_rate_pct"),
             z_score.alias("z_score"),
-            F.when(z_score > deviations, "high").when(z_score < -deviations, "low").otherwise("stable").alias("signal"),
+            signal.alias("signal"),
         )
     )
 
@@ -56,23 +66,30 @@ def monthly_rate_signals(
 def peak_occupancy(raw: DataFrame) -> DataFrame:
     """Per department: its stays, their nights, and the most beds taken in one night with the first such night.
 
-    A stay is a bed taken on one day and freed on another. Only the daily balance of the two is put in order, so
-    the calendar, not the number of stays, limits what a department's window holds.
+    A stay of any length is a bed taken on one day and freed on another. Only the daily balance of the two is put in
+    order, so the calendar, not the number of stays, limits what a department's window holds. Stays without a night
+    take no bed. Those that give no admission day are in no figure but ``undated_stays``.
     """
     admitted, discharged = F.col("admitted_on"), F.col("discharged_at").cast("date")
     nights = F.date_diff(discharged, admitted)
-    changes = F.array(
-        F.struct(admitted.alias("day"), F.lit(1).alias("beds"), nights.alias("nights")),
-        F.struct(discharged.alias("day"), F.lit(-1).alias("beds"), F.lit(0).alias("nights")),
-    )
+
+    def change(day: Column, beds: int, booked_nights: Column | int = 0) -> Column:
+        return F.struct(day.alias("day"), F.lit(beds).alias("beds"), F.lit(booked_nights).alias("nights"))
+
+    changes = F.when(admitted.isNull(), F.array(change(admitted, 0)))
+    changes = changes.when(nights > 0, F.array(change(admitted, 1, nights), change(discharged, -1)))
     fullest_first = F.struct(-F.col("occupied"), "day")
     return (
-        _dated_stays(raw, "time_in_hospital")
+        _stays(raw, "time_in_hospital")
         .withColumn("admitted_on", admission_day())
-        .where(nights > 0)
         .select("medical_specialty", F.inline(changes))
         .groupBy("medical_specialty", "day")
-        .agg(F.sum("beds").alias("beds"), F.count_if(F.col("beds") > 0).alias("stays"), F.sum("nights").alias("nights"))
+        .agg(
+            F.count_if(F.col("beds") > 0).alias("stays"),
+            F.count_if(F.col("beds") == 0).alias("undated"),
+            F.sum("beds").alias("beds"),
+            F.sum("nights").alias("nights"),
+        )
         .withColumn("occupied", F.sum("beds").over(Window.partitionBy("medical_specialty").orderBy("day")))
         .groupBy("medical_specialty")
         .agg(
@@ -80,6 +97,7 @@ def peak_occupancy(raw: DataFrame) -> DataFrame:
             F.sum("nights").alias("bed_nights"),
             F.max("occupied").alias("peak_beds"),
             F.min_by("day", fullest_first).alias("peak_night"),
+            F.sum("undated").alias("undated_stays"),
         )
     )
 
