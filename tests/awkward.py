@@ -17,6 +17,9 @@ ODD_NUMBERS = [
 HOT_ID, HOT_PATIENT, HOT_UPLOAD = 7, 999, 1
 
 _DEPARTMENTS = ["Cardiology"] * 3 + ["Nephrology", " Nephrology "] * 2 + ["InternalMedicine"] * 4 + ["", "?"] * 2
+_DIAGNOSES = ["038.9", "38.9", "250", " 250.83 ", "V08", "v8.1", "E849", "?"]
+_COMMON_MEDICINES = ("metformin", "glyburide", "glyburide_metformin")
+_DOSES = ["No", "Steady", "Steady", " Up", "Down"]
 _OUTCOMES = ["NO"] * 8 + [">30"] * 4 + ["<30"] * 3 + [None, "NO ", "?", "<30 "]
 
 
@@ -114,12 +117,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         for column in ("encounter_id", "admission_type_id", "medical_specialty", "num_procedures", "Readmitted", "age")
         for kind in ("nulls", "placeholders", "negatives", "repeats", "unmatched", "Nulls")
     ]
+    for row in raw:
+        row["diag_1"] = draw.mostly(_DIAGNOSES, ODD_NUMBERS)
+        row |= {name: draw.mostly(_DOSES, ["steady", *ODD_TEXTS[:6]]) for name in _COMMON_MEDICINES}
     return {
         "raw_encounters": raw,
         "encounters": encounters,
         "encounter_corrections": corrections + corrections[:60],
         "upload_lines": draw.sample(lines := _upload_lines(), len(lines)),
         "upload_notices": notices + notices[:9],
+        "upload_hospitals": [(upload, [None, 1, 2, 3, 404][upload % 5]) for upload in (*range(25), HOT_UPLOAD)],
+        "hospitals": [(1, ' St. "Mary", Unité '), (2, None), (3, ""), (4, "Sent nothing")],
         "code_labels": [
             ("admission_type_id", 1, 1, "Other"),
             ("admission_type_id", 1, 2, "Soon"),

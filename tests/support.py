@@ -30,6 +30,8 @@ _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz
 
 def sample_data(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}/.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -96,6 +98,14 @@ def data_files(folder: Path | str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in files}
 
 
+def spoil(folder: Path, partitions: str) -> None:
+    """Corrupt the files of some partitions on purpose, so that a job which reads them fails."""
+    files = list(folder.glob(f"**/{partitions}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("made unreadable for the test")
+
+
 def query_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and rows that DuckDB gives for a statement on a folder of input tables."""
     with duckdb.connect() as connection:

@@ -18,14 +18,14 @@ from wardsight.sources.workspace import materialize
 NUMERIC_COLUMNS = ("time_in_hospital", *CODE_COLUMNS, *COUNT_COLUMNS)
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``value_count`` per ``column_name`` and ``value_text``, null included, for all columns in one pass."""
+def value_counts(rows: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """``value_count`` per ``column_name``, ``value_text`` and any ``keys``, null included, in one pass."""
     texts = ", ".join(f"CAST(`{name}` AS STRING)" for name in columns)
     return (
-        rows.selectExpr(f"posexplode(array({texts})) AS (position, value_text)")
-        .groupBy("position", "value_text")
+        rows.selectExpr(*keys, f"posexplode(array({texts})) AS (position, value_text)")
+        .groupBy(*keys, "position", "value_text")
         .agg(F.count("*").alias("value_count"))
-        .select(F.get(text_array(columns), "position").alias("column_name"), "value_text", "value_count")
+        .select(*keys, F.get(text_array(columns), "position").alias("column_name"), "value_text", "value_count")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.jobs.publishing import publish_worklist
-from wardsight.operators import case_mix, cohorts, departments, patients, stays
+from wardsight.operators import case_mix, cohorts, departments, hospitals, patients, stays
 from wardsight.operators.cleaning import visit_tally
 from wardsight.plans import sql_parts as sql
 from wardsight.plans.reports import TOP_INSULIN_RISK_COHORTS_SQL
@@ -148,3 +148,27 @@ FROM (
 def trimmed_stay_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each judged department's mean stay without its extreme stays."""
     return stays.trimmed_stays(visit_tally(read_input(spark, data_dir, "encounters")))
+
+
+def readmission_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's stays and 30-day readmissions against those expected from its mix of cases."""
+    senders, names = (read_input(spark, data_dir, name) for name in ("upload_hospitals", "hospitals"))
+    return hospitals.standardised_hospitals(*read_layers(spark, data_dir), senders, names)
+
+
+READMISSION_BY_HOSPITAL_SQL = f"""
+SELECT hospital_id, hospital_name, count(*) AS total_visits, avg(stay) AS avg_los_days,
+       avg(usual_stay) FILTER (stay IS NOT NULL) AS expected_los_days, {sql.EARLY_READMITS} AS observed_count,
+       sum(usual_share) AS expected_count, observed_count / nullif(expected_count, 0) AS observed_to_expected,
+       observed_to_expected * any_value(overall_pct) AS adjusted_rate_pct
+FROM (
+    SELECT *, avg(stay) OVER cohort AS usual_stay,
+           {sql.EARLY_READMITS} OVER cohort / count(*) OVER cohort AS usual_share,
+           {sql.EARLY_READMITS} OVER () / count(*) OVER () * 100 AS overall_pct
+    FROM {sql.ENRICHED} WINDOW cohort AS (PARTITION BY department, age, insulin)
+)
+LEFT JOIN {sql.latest("upload_id")} USING (encounter_id)
+LEFT JOIN (SELECT DISTINCT * FROM upload_hospitals) USING (upload_id)
+LEFT JOIN hospitals USING (hospital_id)
+GROUP BY hospital_id, hospital_name
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.functions.values import readmitted_early, stay_days
+from wardsight.jobs import drift
 from wardsight.jobs.cleaned_layer import keep_useful_columns
 from wardsight.operators import profiling, sketches
 from wardsight.plans import sql_parts as sql
@@ -143,3 +144,34 @@ def approx_patients_by_department(spark: SparkSession, data_dir: str) -> DataFra
     """Estimated different patients per department and overall, answered from stored monthly sketches."""
     monthly = sketches.monthly_patient_sketches(_raw(spark, data_dir))
     return sketches.patient_estimates(replace_folder(monthly, work_folder(spark, "patient-sketches"), "landed_month"))
+
+
+def raw_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw column's values in a month's deliveries shifted from all earlier ones."""
+    return drift.update_drift_report(read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "drift"))
+
+
+RAW_VALUE_DRIFT_SQL = f"""
+WITH counts AS MATERIALIZED (
+    SELECT month, column_name, field, count(*) AS size
+    FROM (
+        SELECT CAST(date_trunc('month', landed_at) AS DATE) AS month,
+               {", ".join(f"CAST({name} AS VARCHAR) AS {name}" for name in drift.WATCHED_COLUMNS)}
+        FROM raw_encounters
+    ) UNPIVOT INCLUDE NULLS (field FOR column_name IN ({", ".join(drift.WATCHED_COLUMNS)}))
+    GROUP BY ALL
+), sides AS (
+    SELECT landed_month, column_name, CAST(sum(if(month = landed_month, size, 0)) AS BIGINT) AS now,
+           CAST(sum(if(month < landed_month, size, 0)) AS BIGINT) AS earlier
+    FROM (SELECT DISTINCT month AS landed_month FROM counts) JOIN counts ON month <= landed_month
+    GROUP BY landed_month, column_name, field
+)
+SELECT landed_month, column_name, total_rows, earlier_rows, count(*) FILTER (earlier = 0) AS new_values,
+       CAST(sum(if(earlier = 0, now, 0)) AS BIGINT) AS new_value_rows,
+       sum(abs(now / total_rows - earlier / nullif(earlier_rows, 0))) / 2 AS drift
+FROM (
+    SELECT *, CAST(sum(now) OVER own AS BIGINT) AS total_rows, CAST(sum(earlier) OVER own AS BIGINT) AS earlier_rows
+    FROM sides WINDOW own AS (PARTITION BY landed_month, column_name)
+)
+GROUP BY landed_month, column_name, total_rows, earlier_rows
+"""

@@ -82,6 +82,10 @@ UPLOAD_NOTICES = struct_of(
     upload_id=LongType(), notified_at=TimestampNTZType(), declared_rows=LongType(), file_path=StringType()
 )
 
+UPLOAD_HOSPITALS = struct_of(upload_id=LongType(), hospital_id=LongType())
+
+HOSPITALS = struct_of(hospital_id=LongType(), hospital_name=StringType())
+
 CODE_LABELS = struct_of(
     code_column=StringType(), mapping_version=IntegerType(), code_value=LongType(), code_label=StringType()
 )
@@ -110,6 +114,8 @@ INPUT_TABLES = {
     "encounter_corrections": CORRECTIONS,
     "upload_lines": UPLOAD_LINES,
     "upload_notices": UPLOAD_NOTICES,
+    "upload_hospitals": UPLOAD_HOSPITALS,
+    "hospitals": HOSPITALS,
     "code_labels": CODE_LABELS,
     "kpi_settings": KPI_SETTINGS,
     "quality_rules": QUALITY_RULES,
