@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions import measures
-from wardsight.functions.literals import record_array
 from wardsight.functions.values import readmitted_at_all, readmitted_early
-from wardsight.operators.joins import lookup
+from wardsight.operators.joins import broadcast_if_small, lookup
 from wardsight.settings import DEFAULTS, UNKNOWN, KpiSettings
-from wardsight.sources.tables import configuration_rows
 from wardsight.sources.workspace import materialize
 
 
@@ -63,18 +61,17 @@ def scorecards_by_setting(tally: DataFrame, settings_table: DataFrame) -> DataFr
 
     The encounters are aggregated once. Each setting then picks its own departments and scales over those alone.
     """
-    settings = record_array((row.asDict() for row in configuration_rows(settings_table)), settings_table.schema)
     stay, rate, visits = F.col("avg_los_days"), F.col("readmit_30_day_rate_pct"), F.col("total_visits")
     scored = (
         materialize(department_figures(tally, min_visits=0))
-        .select("medical_specialty", visits, stay, rate, F.inline(settings))
-        .where(visits >= F.col("min_department_visits"))
+        .select("medical_specialty", visits, stay, rate)
+        .join(broadcast_if_small(settings_table), visits >= F.col("min_department_visits"))
     )
     bounds_per_setting = scored.groupBy("setting_name").agg(measures.score_bounds(stay, rate).alias("bounds"))
     score = F.round(measures.efficiency(stay, rate, F.col("bounds"), F.col("stay_weight")), 1)
     return (
         scored.where(visits >= F.col("min_report_visits"))
-        .join(F.broadcast(bounds_per_setting), "setting_name")
+        .join(broadcast_if_small(bounds_per_setting), "setting_name")
         .select(
             *settings_table.columns,
             "medical_specialty",

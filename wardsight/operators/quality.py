@@ -11,10 +11,11 @@ from wardsight.operators.profiling import column_profile, repeated_keys
 from wardsight.operators.reconciliation import enrichment_coverage
 from wardsight.schemas import COUNT_COLUMNS
 from wardsight.settings import ADMISSION_LABELS, NOT_READMITTED, PLACEHOLDER, READMITTED_EARLY, READMITTED_LATE
-from wardsight.sources.tables import configuration_rows, literal_rows
+from wardsight.sources.tables import literal_rows
 from wardsight.sources.workspace import materialize
 
 _CHECK = ["column_name", "fault_kind"]
+_FAULT_KINDS = ["nulls", "placeholders", "negatives", "repeats", "unmatched"]
 
 
 def _row_fault(encounters: DataFrame, column: str, kind: str, labels: Mapping[int, str]) -> Column | None:
@@ -65,8 +66,9 @@ def check_rules(
 
     Only a blocking rule can fail, and ``gate_open`` says that none did.
     """
-    wanted = configuration_rows(rules.where(F.col("column_name").isin(encounters.columns)).select(_CHECK))
-    counts = stack(_fault_counts(encounters, raw, sorted({tuple(check) for check in wanted}), labels))
+    # However many rules there are, they ask for at most one check per column and kind.
+    known = rules.where(F.col("column_name").isin(encounters.columns) & F.col("fault_kind").isin(_FAULT_KINDS))
+    counts = stack(_fault_counts(encounters, raw, sorted(known.select(_CHECK).distinct().collect()), labels))
     all_rows = encounters.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
     status = (
         F.when(F.col("fault_count").isNull(), "invalid")
@@ -74,7 +76,6 @@ def check_rules(
         .when(F.col("blocking"), "fail")
         .otherwise("warn")
     )
-    # There is at most one count per rule, and the rules were counted above.
     results = materialize(
         rules.join(F.broadcast(counts), _CHECK, "left")
         .withColumn("fault_share", F.col("fault_count") / all_rows)
