@@ -24,7 +24,7 @@ SMALL_LIMITS = ["--set", "min_department_visits=50", "--set", "min_report_visits
 def write_export(file: Path) -> None:
     records = (values | {"encounter_id": number, "patient_nbr": number} for number, values in enumerate(VISITS))
     lines = [schemas.SOURCE_COLUMNS, *([record.get(name, "") for name in schemas.SOURCE_COLUMNS] for record in records)]
-    file.parent.mkdir(parents=True)
+    file.parent.mkdir(parents=True, exist_ok=True)
     file.write_text("".join(",".join(map(str, line)) + "\n" for line in lines))
     os.utime(file, (0, LANDED.timestamp()))
 
@@ -42,9 +42,9 @@ def lake(spark, tmp_path_factory):
 def run(lake, capsys):
     """Run a command with an empty catalog, as a new session would have, and return what it printed."""
 
-    def run_command(*arguments, status=0):
+    def run_command(*arguments, status=0, root=lake):
         capsys.readouterr()
-        shared = ["--lake", str(lake), "--prefix", f"lake_{uuid.uuid4().hex}_", *SMALL_LIMITS]
+        shared = ["--lake", str(root), "--prefix", f"lake_{uuid.uuid4().hex}_", *SMALL_LIMITS]
         assert main([*map(str, arguments), *shared]) == status
         return capsys.readouterr().out
 
@@ -57,7 +57,7 @@ def choices(command):
 
 def test_a_refresh_logs_every_stage(run):
     stages = [record["stage"] for record in json.loads(run("runs")) if record["job_name"] == "full_refresh"]
-    assert stages[:2] == ["raw_files", "cleaned_layer"] and stages[4:] == ["registration", "validation"]
+    assert stages[:2] == ["raw_files", "cleaned_layer"] and stages[4:] == ["validation", "registration"]
     assert set(stages[2:4]) == {"operations_kpis", "readmission_kpis"}
 
 
@@ -68,8 +68,9 @@ def test_the_steps_of_a_refresh_can_be_run_one_by_one(run, lake, tmp_path):
     run("readmission-kpis", "nightly", *elsewhere)
     assert len(json.loads(run("register", *elsewhere))) == 6
     assert "false" not in run("validate", *elsewhere)
+    folders = (tmp_path / "curated", *(lake / "curated/_refreshes").iterdir())
     for name in schemas.CURATED_TABLES:
-        stepwise, at_once = (sorted(stored_rows(root / "curated" / name), key=str) for root in (tmp_path, lake))
+        stepwise, at_once = (sorted(stored_rows(folder / name), key=str) for folder in folders)
         assert stepwise == at_once
 
 
@@ -93,7 +94,45 @@ def test_a_closed_gate_shows_its_report_and_fails(run, lake):
 
 def test_the_only_version_cannot_be_withdrawn(run):
     run("publish", "2024-01-01")
-    run("rollback", "readmission_by_age", "wrong input", status=1)
+    assert "_refreshes" in json.loads(run("rollback", "readmission_by_age", "wrong input"))["current"]
+    run("rollback", "readmission_by_age", "once more", status=1)
+
+
+def test_every_reader_gets_the_earlier_version_after_a_rollback(run, tmp_path):
+    def visits_seen():
+        results = tmp_path / uuid.uuid4().hex
+        run("sql", "SELECT * FROM readmission_by_department", "--output", results / "sql", root=tmp_path)
+        run("report", "excess", "--output", results / "report", root=tmp_path)
+        run("feeds", root=tmp_path)
+        shown = {row["total_visits"] for name in ("sql", "report") for row in stored_rows(results / name)}
+        return shown | {row["bubble_size"] for row in stored_rows(tmp_path / "feeds/stay_vs_readmission")}
+
+    for version in ("2024-01-01", "2024-02-01"):
+        write_export(tmp_path / f"raw/{version}.csv")
+        run("clean", root=tmp_path)
+        run("publish", version, root=tmp_path)
+    assert visits_seen() == {200}
+    run("rollback", "readmission_by_department", "sent twice", root=tmp_path)
+    run("publish", "2024-02-01", root=tmp_path)
+    assert visits_seen() == {100}
+    changes = [record["change"] for record in json.loads(run("versions", root=tmp_path))]
+    assert changes == ["publish", "publish", "rollback"]
+
+
+def test_ingested_rows_join_the_exports_with_default_options(run, tmp_path):
+    def visits_seen():
+        return run("sql", "SELECT max(total_visits) FROM readmission_by_department", root=tmp_path)
+
+    write_export(tmp_path / "raw/hospital.csv")
+    run("stream", "departments", root=tmp_path)
+    assert " 100|" in visits_seen()
+    for week, refresh in enumerate([["refresh"], ["stream", "departments"]], 2):
+        write_export(tmp_path / f"landing/week-{week}/export_1.csv")
+        run("ingest", f"week-{week}", root=tmp_path)
+        run(*refresh, root=tmp_path)
+        assert f" {100 * week}|" in visits_seen()
+    assert "excess_readmissions" in run("deliver", "week-3", root=tmp_path)
+    assert " 300|" in visits_seen()
 
 
 def test_outputs_for_people(run):
@@ -127,6 +166,7 @@ def test_the_other_streams_find_their_input(run, lake, name):
     ("arguments", "folder"),
     [
         (["quarantine"], "screened"),
+        (["drift"], "drift/report"),
         (["setting-reports"], "setting_reports/reports"),
         (["backfill-months", "2000-01-01"], "monthly_visits"),
         (["publish-quarters"], "versioned/readmission_by_department/version=2024-04-01"),

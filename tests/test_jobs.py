@@ -8,9 +8,20 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import SPARK_ERRORS, assert_rows, data_files, failing, frame, raw_row, stored_rows, visit, write_file
+from tests.support import (
+    SPARK_ERRORS,
+    assert_rows,
+    data_files,
+    failing,
+    frame,
+    raw_row,
+    spoil,
+    stored_rows,
+    visit,
+    write_file,
+)
 from wardsight import schemas
-from wardsight.jobs import backfill, checks, curated, history, publishing
+from wardsight.jobs import backfill, checks, curated, drift, history, publishing
 from wardsight.jobs.cleaned_layer import keep_useful_columns, run_cleaning_job
 from wardsight.jobs.full_refresh import run_full_refresh
 from wardsight.jobs.ingest import ingest_uploads
@@ -21,6 +32,7 @@ from wardsight.operators.departments import stay_by_department
 from wardsight.schemas import ADMISSION_TABLE, AGE_TABLE, CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, STAY_TABLE
 from wardsight.settings import KpiSettings
 from wardsight.sources.raw_layer import RawFormat, RawLayer, export_raw_csv
+from wardsight.sources.tables import MAX_CONFIGURATION_ROWS
 from wardsight.sources.versioned_table import VersionedTable
 
 SMALL = KpiSettings(min_department_visits=2, min_report_visits=2, min_cohort_visits=2, min_label_visits=2)
@@ -58,9 +70,10 @@ def test_ingest_stores_good_lines_as_raw_rows_and_keeps_the_text_of_bad_ones(spa
     # Two of the lines are broken on purpose.
     (tmp_path / "landed/export_4.csv").write_text('age,encounter_id,num_procedures\n"a,b",7.0,2\nc,none,1\n"d,8,1\n')
     before = data_files(tmp_path / "landed")
-    _, rejected = ingest_uploads(spark, *(str(tmp_path / name) for name in ("landed", "raw", "bad")))
+    layer = RawLayer(str(tmp_path / "raw"), RawFormat.PARQUET)
+    _, rejected = ingest_uploads(spark, str(tmp_path / "landed"), layer, str(tmp_path / "bad"))
 
-    (row,) = RawLayer(str(tmp_path / "raw"), RawFormat.PARQUET).read(spark).collect()
+    (row,) = layer.read(spark).collect()
     assert (row.upload_id, row.encounter_id, row.age, row.num_procedures, row.race) == (4, 7, "a,b", 2, None)
     assert row.landed_at is not None
     bad_lines = [(3, "bad_id", "c,none,1"), (4, "malformed", '"d,8,1')]
@@ -69,11 +82,12 @@ def test_ingest_stores_good_lines_as_raw_rows_and_keeps_the_text_of_bad_ones(spa
 
 
 def test_a_delivery_replaces_only_itself(spark, tmp_path):
+    layer = RawLayer(str(tmp_path / "raw"), RawFormat.EXPORT)
     for number, delivery in enumerate(["monday", "tuesday", "monday"]):
         (tmp_path / delivery).mkdir(exist_ok=True)
         (tmp_path / delivery / "export_1.csv").write_text(f"encounter_id\n{number}\n")
-        ingest_uploads(spark, *(str(tmp_path / name) for name in (delivery, "raw", "bad")))
-    assert_rows(RawLayer(str(tmp_path / "raw"), RawFormat.PARQUET).read(spark).select("encounter_id"), [(1,), (2,)])
+        ingest_uploads(spark, str(tmp_path / delivery), layer, str(tmp_path / "bad"))
+    assert_rows(layer.read(spark).select("encounter_id"), [(1,), (2,)])
 
 
 def test_cleaning_reports_faults_and_keeps_every_row_through_reruns_and_failures(spark, raw, layers, tmp_path):
@@ -209,13 +223,40 @@ def test_feeds_and_inventory_come_from_the_stored_tables(spark, encounters, raw,
 def test_setting_reports_carry_their_parameters(spark, encounters, tmp_path):
     sets = [
         {name: ({"setting_name": label} | asdict(settings))[name] for name in schemas.KPI_SETTINGS.names}
-        for label, settings in [("small", SMALL), ("standard", KpiSettings())]
+        for label, settings in [("too long for a folder " * 12, SMALL), ("standard", KpiSettings())]
     ]
     publishing.publish_setting_reports(encounters, frame(spark, sets, schemas.KPI_SETTINGS), str(tmp_path))
-    assert [row.items() > sets[0].items() for row in stored_rows(tmp_path / "reports/setting=small")] == [True, True]
+    assert [row.items() > sets[0].items() for row in stored_rows(tmp_path / "reports")] == [True, True]
     assert stored_rows(tmp_path / "settings") == sets
 
 
+def test_settings_and_rules_meet_no_row_limit(spark, encounters, raw, tmp_path):
+    names = spark.range(MAX_CONFIGURATION_ROWS + 1).select(F.col("id").cast("string").alias("name"))
+    settings = names.selectExpr("name", "1L", "1L", "7.9D", "0.5D", "80D", "50D").toDF(*schemas.KPI_SETTINGS.names)
+    assert publishing.publish_setting_reports(encounters, settings, str(tmp_path)).count() == 2 * names.count()
+
+    rules = names.selectExpr("name", "'encounter_id'", "'repeats'", "0D", "true").toDF(*schemas.QUALITY_RULES.names)
+    with pytest.raises(checks.CheckFailed, match="and more") as failure:
+        checks.run_gated_refresh(rules, encounters, raw, str(tmp_path / "curated"))
+    assert failure.value.report.count() == names.count()
+
+
+@pytest.mark.parametrize("failed_stage", ["quality_gate", "validation"])
+def test_a_refused_refresh_leaves_the_earlier_tables_readable(spark, raw, layers, tmp_path, failed_stage):
+    def damage(folder):
+        write_file(Path(folder, ADMISSION_TABLE, "extra.parquet"), [("Surplus", 1)], CURATED_TABLES[ADMISSION_TABLE])
+
+    run_full_refresh(spark, export_raw_csv(raw, str(tmp_path / "first")), layers, SMALL)
+    rules = frame(spark, [("repeated ids", "encounter_id", "repeats", 0.3, True)], schemas.QUALITY_RULES)
+    fault = {"rules": rules} if failed_stage == "quality_gate" else {"before_validation": damage}
+    with pytest.raises(checks.CheckFailed):
+        run_full_refresh(spark, export_raw_csv(raw.union(raw), str(tmp_path / "second")), layers, SMALL, **fault)
+
+    assert outcomes(spark, layers.curated_folder)[-1] == (failed_stage, "failed")
+    assert_rows(spark.table(layers.curated_table(STAY_TABLE)), [("Cardiology", 3.0, 4)])
+    assert_rows(curated.read_curated(spark, layers.curated_folder)[STAY_TABLE], [("Cardiology", 3.0, 4)])
+
+
 def test_a_stopped_refresh_resumes_without_touching_finished_tables(spark, encounters, raw, tmp_path):
     builders, names = curated_builders(encounters, raw, SMALL), list(CURATED_TABLES)
     stopping = {**builders, DEPARTMENT_TABLE: lambda: failing(builders[DEPARTMENT_TABLE]())}
@@ -247,12 +288,25 @@ def test_a_backfill_rewrites_only_the_months_with_late_rows(spark, tmp_path):
     january, february, late = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2025, 1, 1)
     on_time = [raw_row(1, discharged_at=january), raw_row(2, discharged_at=february)]
     late_rows = [raw_row(3, discharged_at=january, landed_at=late), raw_row(4, landed_at=late)]
-    raw = frame(spark, on_time + late_rows, schemas.RAW)
-    backfill.store_monthly_visits(raw, str(tmp_path), late.date())
+    backfill.add_delivery(frame(spark, on_time, schemas.RAW), str(tmp_path), "first", late.date())
+    spoil(tmp_path / "_counts", "discharge_month=2024-02-01")
     untouched = data_files(tmp_path / "discharge_month=2024-02-01")
 
     for _ in range(2):
-        assert backfill.backfill_months(raw, str(tmp_path), late.date()) == [january.date(), None]
+        rewritten = backfill.add_delivery(frame(spark, late_rows, schemas.RAW), str(tmp_path), "second", late.date())
+        assert rewritten == [january.date(), None]
     assert untouched and data_files(tmp_path / "discharge_month=2024-02-01") == untouched
     months = backfill.read_monthly_visits(spark, str(tmp_path)).select("discharge_month", "total_visits", "rewritten")
     assert_rows(months, [(january.date(), 2, True), (february.date(), 1, False), (None, 1, True)])
+
+
+def test_a_new_month_is_judged_against_the_stored_profiles(spark, tmp_path):
+    def report(month, races, until=None):
+        rows = [raw_row(1, race=race, landed_at=datetime(2024, month, 9)) for race in races]
+        months = drift.update_drift_report(frame(spark, rows, schemas.RAW), str(tmp_path), until)
+        return months.where("column_name = 'race'").drop("column_name")
+
+    january, march = (date(2024, 1, 1), 4, 0, 2, 4, None), (date(2024, 3, 1), 2, 4, 1, 1, 0.75)
+    assert_rows(report(1, ["a", "a", "a", None]), [january])
+    assert_rows(report(3, ["b"], until=date(2024, 3, 31)), [january])
+    assert_rows(report(3, ["b", None]), [january, march])

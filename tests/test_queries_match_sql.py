@@ -17,10 +17,11 @@ WITHOUT_SQL = [name for name, query in QUERIES.items() if not query.sql]
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_data, empty_data):
     """The outcomes of the selected comparisons. They run side by side, since one small query leaves the cores idle."""
-    folders = {"sample": sample_data("sf0.01"), "awkward": awkward_data, "empty": empty_data}
+    folders = {"awkward": awkward_data, "empty": empty_data}
 
     def compare(tables, name):
-        assert_matches_sql(QUERIES[name].run(spark, folders[tables]), folders[tables], QUERIES[name].sql)
+        folder = folders.get(tables) or sample_data("sf0.01")
+        assert_matches_sql(QUERIES[name].run(spark, folder), folder, QUERIES[name].sql)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -49,6 +50,7 @@ def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
     "name",
     [
         "age_readmission_ranking",
+        "department_kpis_by_setting",
         "department_return_flows",
         "duplicate_encounter_ids",
         "enrich_encounters",
@@ -56,8 +58,10 @@ def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
         "incremental_department_refresh",
         "infer_csv_column_types",
         "ingest_raw_csv",
+        "medicine_combination_risks",
         "merge_encounter_corrections",
         "quarantine_bad_encounters",
+        "readmission_by_hospital",
         "readmission_outcome_audit",
         "stay_distribution_by_department",
         "stream_load_on_notice",

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.awkward import ODD_TEXTS
-from tests.support import SPARK_ERRORS, assert_rows, data_files, failing, frame, raw_row, write_file
+from tests.support import SPARK_ERRORS, assert_rows, data_files, failing, frame, raw_row, spoil, write_file
 from wardsight import schemas
 from wardsight.operators.joins import KeySet
 from wardsight.session import in_parallel, temporary_settings
 from wardsight.sources import workspace
 from wardsight.sources.catalog import create_namespace, register_folder
 from wardsight.sources.journal import Journal
+from wardsight.sources.key_blocks import KeyBlocks
 from wardsight.sources.keyed_table import KeyedTable
 from wardsight.sources.landed import export_uploads, upload_lines
 from wardsight.sources.raw_layer import RawFormat, RawLayer, export_raw_csv
@@ -27,11 +28,13 @@ from wardsight.sources.tables import configuration_rows, replace_folder, spread
 from wardsight.sources.versioned_table import RollbackRefused, VersionedTable
 
 PAIRS = StructType().add("key", "long").add("value", "string")
+TENS = KeyBlocks("key", width=10)
 
 
 def test_raw_values_survive_csv(spark, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    rows = [raw_row(2**62 + 1, race=text, readmitted=text, discharged_at=moment) for text in ODD_TEXTS]
+    texts = [*ODD_TEXTS, "\uffff\ufffe"]
+    rows = [raw_row(2**62 + 1, race=text, readmitted=text, discharged_at=moment) for text in texts]
     raw = frame(spark, rows, schemas.RAW)
     assert_rows(export_raw_csv(raw, str(tmp_path / "raw")).read(spark), raw)
     with pytest.raises(SPARK_ERRORS, match="already exists"):
@@ -63,7 +66,8 @@ def test_uploads_survive_being_written_in_parts(spark, tmp_path):
     lines += [(-2, 1, "\N{BYTE ORDER MARK}marked"), (-2, 2, ""), (-2, 9, "after a gap\r")]
     folder = tmp_path / "landing zone"
     export_uploads(frame(spark, lines, schemas.UPLOAD_LINES), str(folder), lines_per_file=10)
-    assert {"export_1.csv", "export_1.from_21.csv", "export_-2.from_9.csv"} < {file.name for file in folder.iterdir()}
+    names = {file.name.removeprefix("file=") for file in folder.iterdir()}
+    assert {"export_1.csv", "export_1.from_21.csv", "export_-2.from_9.csv"} < names
     with upload_lines(spark, str(folder), line_end="\n") as found:
         assert_rows(found.drop("landed_at"), lines)
 
@@ -161,19 +165,29 @@ def test_a_rollback_changes_no_file_and_is_logged(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, "key", max_change_folders=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, TENS, max_change_folders=2)
     expected = [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")]
     table.load(frame(spark, expected, PAIRS))
-    for change in [{1: "e"}, {1: None, 3: "f"}, {3: "g"}, {1: "h"}]:
+    for change, folders_read in [({1: "e"}, 2), ({1: None, 3: "f"}, 3), ({3: "g"}, 1), ({1: "h"}, 2)]:
         table.upsert(frame(spark, change.items(), PAIRS))
         expected = [row for row in expected if row[0] not in change] + list(change.items())
         assert_rows(table.read(), expected)
-    assert [len(commit["changes"]) for commit in table.commits()] == [0, 1, 2, 0, 1]
+        assert sum("/block=0/" in file for file in table.read().inputFiles()) == folders_read
     assert_rows(table.read(KeySet(frame(spark, [(1, ""), (3, "")], PAIRS), "key")), [(1, "h"), (3, "g")])
 
 
+def test_an_old_and_a_new_key_cost_only_their_own_blocks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, TENS, max_change_folders=0)
+    table.load(frame(spark, [(key, "old") for key in (1, 2, 35, 57, 91)], PAIRS))
+    spoil(tmp_path, "block=[35]")
+    batch = frame(spark, [(1, "new"), (99, "new")], PAIRS)
+    table.upsert(batch)
+    neighbours = KeySet(frame(spark, [(key, "") for key in (1, 2, 91, 99)], PAIRS), "key")
+    assert_rows(table.read(neighbours), [(1, "new"), (2, "old"), (91, "old"), (99, "new")])
+
+
 def test_a_failed_or_repeated_upsert_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, "key")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, TENS)
     table.upsert(frame(spark, [(1, "kept")], PAIRS), "batch")
     table.upsert(frame(spark, [(1, "repeated")], PAIRS), "batch")
     with pytest.raises(SPARK_ERRORS):

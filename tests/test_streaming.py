@@ -5,9 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, correction, frame, raw_row, visit, write_file
+from tests.support import assert_rows, correction, frame, raw_row, spoil, stored_rows, visit, write_file, write_tables
 from wardsight import schemas
+from wardsight.plans import streams
 from wardsight.settings import KpiSettings
+from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS, UPLOAD_BLOCKS
 from wardsight.sources.raw_layer import export_raw_csv
 from wardsight.streaming.alerts import watch_uploads
 from wardsight.streaming.cleaned_layer import NoticeLoader, append_new_records
@@ -16,6 +18,7 @@ from wardsight.streaming.curated import refresh_departments, refresh_risk_profil
 from wardsight.streaming.runner import arriving_files, arriving_raw
 
 AT_LEAST_THREE = KpiSettings(min_department_visits=3, min_cohort_visits=3)
+OLD, BETWEEN, NEW = (block * ENCOUNTER_BLOCKS.width for block in (0, 1, 2))
 
 
 @pytest.fixture
@@ -23,10 +26,10 @@ def deliver(spark, tmp_path):
     """Land rows as a file and run a job. The job's previous batch is made to look unfinished, so it is replayed."""
     landed, output = tmp_path / "landed", tmp_path / "output"
 
-    def land_and_run(rows, schema, job, **arguments):
+    def land_and_run(rows, schema, job, replay=True, **arguments):
         number = len(list(landed.glob("*")))
         write_file(landed / f"{number}.parquet", rows, schema)
-        for record in output.glob(f"**/commits/*{number - 1}*"):
+        for record in output.glob(f"**/commits/*{number - 1}*") if replay else ():
             record.unlink()
         return job(arriving_files(spark, str(landed), schema), output_folder=str(output), **arguments)
 
@@ -109,3 +112,49 @@ def test_an_alert_that_later_rows_refute_is_closed(deliver):
     assert deliver(lost_column, schemas.RAW, watch_uploads).read().count() == 2
     alerts = deliver([raw_row(2, upload_id=1)] * 2, schemas.RAW, watch_uploads)
     assert alerts.read().collect() == [(2, "readmitted", 10, 10)]
+
+
+def test_the_weekly_query_sets_whole_rows_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "work_folder", lambda *_: str(tmp_path / "work"))
+    undated = raw_row(1, patient_nbr=7, diag_3="pasted note")
+    streams.stream_weekly_admission_volume(spark, write_tables(tmp_path, raw_encounters=[undated]))
+    assert stored_rows(tmp_path / "work/undated/batch=0") == [dict.fromkeys(schemas.RAW.names) | undated]
+
+
+def test_enrichment_reads_only_the_blocks_of_a_batch(spark, deliver, tmp_path):
+    raw = frame(spark, [raw_row(number, age="a", insulin="Up") for number in (OLD, BETWEEN, NEW)], schemas.RAW)
+    for ids in ([BETWEEN], [OLD, NEW]):
+        visits = [visit(encounter_id=number) for number in ids]
+        table = deliver(visits, schemas.CLEANED, refresh_risk_profile, replay=False, raw=raw, settings=AT_LEAST_THREE)
+        spoil(tmp_path / "output", "block=1")
+    assert table.read().select("age", "total_patients").collect() == [("a", 3)]
+
+
+def test_resent_records_are_sought_only_in_the_blocks_of_a_batch(deliver, tmp_path):
+    deliver([raw_row(OLD), raw_row(BETWEEN)], schemas.RAW, append_new_records)
+    spoil(tmp_path / "output", "block=1")
+    cleaned = deliver([raw_row(OLD), raw_row(NEW)], schemas.RAW, append_new_records, replay=False)
+    assert_rows(cleaned.read().select("encounter_id"), [(OLD,), (BETWEEN,), (NEW,)])
+
+
+def test_corrections_read_only_the_blocks_of_a_batch(deliver, tmp_path):
+    deliver([correction(1, OLD, day=1), correction(2, BETWEEN, day=1)], schemas.CORRECTIONS, apply_corrections)
+    spoil(tmp_path / "output", "block=1")
+    later = [correction(3, OLD, day=2), correction(4, NEW, day=2)]
+    assert deliver(later, schemas.CORRECTIONS, apply_corrections, replay=False).commits()[-1]["blocks"] == [0, 2]
+
+
+def test_notices_read_only_the_blocks_of_their_uploads(spark, deliver, tmp_path):
+    old, between, new = (block * UPLOAD_BLOCKS.width for block in (0, 1, 2))
+
+    def load(notices, output_folder):
+        loader = NoticeLoader(spark, output_folder)
+        loader.run(notices, arriving_files(spark, str(tmp_path / "raw"), schemas.RAW))
+        return loader
+
+    for arrived, announced in [([old, between], [between]), ([new], [old, new])]:
+        rows = [raw_row(1, upload_id=upload) for upload in arrived]
+        write_file(tmp_path / f"raw/{arrived[0]}.parquet", rows, schemas.RAW)
+        loader = deliver([{"upload_id": upload} for upload in announced], schemas.UPLOAD_NOTICES, load, replay=False)
+        spoil(tmp_path / "output", "block=1")
+    assert_rows(loader.cleaned.read().select("upload_id"), [(old,), (between,), (new,)])

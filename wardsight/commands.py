@@ -1,6 +1,7 @@
 """The commands that work on a lake. A docstring is the command's help, and what it returns is shown or stored."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from wardsight.jobs import backfill, checks, curated, history, modelling, publishing
 from wardsight.jobs.cleaned_layer import run_cleaning_job
 from wardsight.jobs.corrections import IncrementalDepartments
+from wardsight.jobs.dashboard import deliver_to_dashboard
+from wardsight.jobs.drift import update_drift_report
 from wardsight.jobs.full_refresh import run_full_refresh
 from wardsight.jobs.ingest import ingest_uploads
 from wardsight.jobs.resumable_refresh import ResumableRefresh, curated_builders
@@ -17,13 +20,16 @@ from wardsight.jobs.run_log import logged_stages
 from wardsight.lake import Lake
 from wardsight.models import prediction
 from wardsight.operators import profiling, reports
+from wardsight.operators.cohorts import COHORT_TALLY_SCHEMA
 from wardsight.operators.departments import department_scorecard
 from wardsight.schemas import AGE_TABLE, CORRECTIONS, CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE
 from wardsight.sources.files import Folder
+from wardsight.sources.versioned_table import RollbackRefused, VersionedTable
 from wardsight.streaming.alerts import watch_uploads
 from wardsight.streaming.cleaned_layer import NoticeLoader, append_new_records
 from wardsight.streaming.corrections import apply_corrections
 from wardsight.streaming.curated import refresh_departments, refresh_risk_profile, refresh_weekly_volume
+from wardsight.streaming.runner import batch_name, run_available
 
 # Per command: its function, and for each parameter after the lake the keywords of ``add_argument``.
 COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {}
@@ -51,16 +57,18 @@ _PROFILES = {
 }
 
 _STREAMS = {
-    "departments": lambda lake, folder: refresh_departments(lake.raw_stream(), folder, lake.settings),
+    "departments": lambda lake, folder: refresh_departments(
+        lake.raw_stream(), folder, lake.settings, partial(lake.serve, "stream")
+    ),
     "weekly-volume": lambda lake, folder: refresh_weekly_volume(lake.raw_stream(), folder, lake.settings),
     "cleaned-layer": lambda lake, folder: append_new_records(lake.raw_stream(), folder),
     "alerts": lambda lake, folder: watch_uploads(lake.raw_stream(), folder),
     "corrections": lambda lake, folder: apply_corrections(lake.input_stream("encounter_corrections"), folder),
     "notices": lambda lake, folder: NoticeLoader(lake.spark, folder).run(
-        lake.input_stream("upload_notices"), lake.raw_rows()
+        lake.input_stream("upload_notices"), lake.raw_stream()
     ),
     "risk-profile": lambda lake, folder: refresh_risk_profile(
-        lake.input_stream("encounters"), lake.raw_rows(), folder, lake.settings
+        lake.input_stream("encounters"), lake.raw_stream(), folder, lake.settings, partial(lake.serve, "stream")
     ),
 }
 
@@ -83,12 +91,25 @@ def _command(**arguments: dict) -> Callable:
 
 @_command(delivery={"help": "name of the folder in landing/ that holds the files"})
 def ingest(lake: Lake, delivery: str) -> dict:
-    """Load a delivery of landed CSV files into a Parquet raw layer, and set bad lines aside in rejected/."""
+    """Load a delivery of landed CSV files into the raw layer, and set bad lines aside in rejected/."""
     landed_folder = lake.folder("landing", delivery)
-    loaded, rejected = ingest_uploads(lake.spark, landed_folder, lake.raw.folder, lake.folder("rejected"))
+    loaded, rejected = ingest_uploads(lake.spark, landed_folder, lake.raw, lake.folder("rejected"))
     return {"loaded_lines": loaded.count(), "rejected_lines": rejected.count()}
 
 
+@_command(delivery={"help": "name of the folder in landing/ that holds the files"})
+def deliver(lake: Lake, delivery: str) -> DataFrame:
+    """Ingest a delivery, refresh all layers and publish the feeds, and count their points."""
+    return deliver_to_dashboard(lake, lake.folder("landing", delivery)).groupBy("feed").count()
+
+
+@_command()
+def drift(lake: Lake) -> DataFrame:
+    """Add the finished months to the raw layer's history in drift/, and show the columns that shifted most."""
+    months = update_drift_report(lake.raw_rows(), lake.folder("drift"), until=date.today())
+    return months.orderBy("landed_month", "drift", ascending=False)
+
+
 @_command(name={"choices": list(_PROFILES)})
 def profile(lake: Lake, name: str) -> DataFrame:
     """Profile the raw layer."""
@@ -97,8 +118,8 @@ def profile(lake: Lake, name: str) -> DataFrame:
 
 @_command()
 def refresh(lake: Lake) -> DataFrame:
-    """Rebuild, register and validate the cleaned and curated layers, and show the department report."""
-    return run_full_refresh(lake.spark, lake.raw, lake.layers, lake.settings)
+    """Rebuild both layers, serve them if any inputs/quality_rules and the validation pass, and show the report."""
+    return run_full_refresh(lake.spark, lake.raw, lake.layers, lake.settings, lake.quality_rules())
 
 
 @_command()
@@ -156,7 +177,9 @@ def report(lake: Lake, name: str) -> DataFrame:
 @_command(statement={"help": "a statement in Spark SQL"})
 def sql(lake: Lake, statement: str) -> DataFrame:
     """Run SQL on the registered tables. Curated ones need no namespace before their name."""
-    if not lake.spark.catalog.databaseExists(lake.layers.curated_namespace):
+    if lake.spark.catalog.databaseExists(lake.layers.cleaned_namespace):
+        lake.layers.register_current(lake.spark)
+    else:
         lake.layers.register(lake.spark)
     before = lake.spark.catalog.currentDatabase()
     lake.spark.catalog.setCurrentDatabase(lake.layers.curated_namespace)
@@ -189,9 +212,14 @@ def worklist(lake: Lake) -> dict:
 
 @_command(version={"type": date.fromisoformat, "help": "date that names the version"})
 def publish(lake: Lake, version: date) -> DataFrame:
-    """Publish a dated version of all curated tables to versioned/. Run it again to resume after a stop."""
+    """Publish and serve a dated version of all curated tables in versioned/. Run it again to resume after a stop."""
     job = ResumableRefresh(lake.spark, lake.folder("versioned"), version.isoformat())
-    job.run(curated_builders(lake.encounters(), lake.raw_rows(), lake.settings))
+    builders = curated_builders(lake.encounters(), lake.raw_rows(), lake.settings)
+    job.run(builders)
+    cohorts = VersionedTable(lake.spark, lake.folder("versioned", curated.COHORT_TALLY), COHORT_TALLY_SCHEMA)
+    if job.refresh_id not in cohorts.versions():
+        cohorts.publish(builders[curated.COHORT_TALLY](), job.refresh_id)
+    lake.serve("publish", job.tables | {curated.COHORT_TALLY: cohorts})
     return job.summary()
 
 
@@ -200,31 +228,50 @@ def publish_quarters(lake: Lake) -> DataFrame:
     """Publish the department table as of each past quarter's end to versioned/, and show what changed."""
     table, build = lake.versioned(DEPARTMENT_TABLE), partial(department_scorecard, settings=lake.settings)
     history.publish_quarterly_versions(lake.raw_rows(), table, build, until=date.today())
+    lake.serve("publish", {DEPARTMENT_TABLE: table})
     return history.version_changes(table, lake.settings)
 
 
 @_command(table={"choices": list(CURATED_TABLES)}, reason={"help": "why, for the audit log"})
 def rollback(lake: Lake, table: str, reason: str) -> dict:
-    """Withdraw the current version of a table in versioned/."""
-    return {"current_version": lake.versioned(table).rollback(reason)}
+    """Withdraw the version of a table that readers get, whichever job wrote it, and serve the one before."""
+    current, dated = lake.current_versions(), lake.versioned(table)
+    withdrawn, newest = current.folder(table), dated.current_version()
+    current.withdraw(table, reason)
+    lake.layers.register_current(lake.spark, [table])
+    if newest and Folder(lake.spark, dated.folder(newest)).uri() == withdrawn:
+        with suppress(RollbackRefused):
+            dated.rollback(reason)
+    return {"withdrawn": withdrawn, "current": current.folder(table)}
+
+
+@_command()
+def versions(lake: Lake) -> list[dict]:
+    """List every change of the versions that readers get."""
+    return lake.current_versions().audit_log()
 
 
 @_command(batch={"help": "Parquet file or folder of corrections"})
 def correct(lake: Lake, batch: str) -> dict:
-    """Merge a batch of corrections into corrected/, and bring the department table there up to date."""
+    """Merge a batch of corrections into corrected/, and serve the department table that follows from it."""
     job = IncrementalDepartments(lake.spark, lake.folder("corrected"), lake.settings)
     if not job.is_loaded():
         job.load(lake.encounters())
-    return job.refresh(lake.spark.read.schema(CORRECTIONS).parquet(batch))
+    counts = job.refresh(lake.spark.read.schema(CORRECTIONS).parquet(batch))
+    lake.serve("correct", {DEPARTMENT_TABLE: job.departments})
+    return counts
 
 
 @_command(late_from={"type": date.fromisoformat, "help": "first day of the uploads that count as late"})
 def backfill_months(lake: Lake, late_from: date) -> dict:
-    """Recompute the months of monthly_visits/ that late uploads touch."""
-    folder = lake.folder("monthly_visits")
-    if not Folder(lake.spark, folder).subfolders():
-        backfill.store_monthly_visits(lake.raw_rows(), folder, late_from)
-    return {"rewritten_months": backfill.backfill_months(lake.raw_rows(), folder, late_from)}
+    """Count the raw files that arrived since the last run, and rewrite the months of monthly_visits/ they touch."""
+    folder, months = lake.folder("monthly_visits"), []
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        months.extend(backfill.add_delivery(rows, folder, batch_name(batch_id), late_from))
+
+    run_available(lake.raw_stream(), add, folder)
+    return {"rewritten_months": list(dict.fromkeys(months))}
 
 
 @_command(name={"choices": list(_STREAMS)})

@@ -1,4 +1,8 @@
-"""Visits per discharge month and department, stored by month so that late uploads cost only their own months."""
+"""Visits per discharge month and department, stored by month so that late uploads cost only their own months.
+
+Each delivery's rows are counted once, and the counts are kept by delivery and month. A month is rebuilt from those
+counts, so earlier raw rows are never read again.
+"""
 
 from datetime import date
 
@@ -9,57 +13,50 @@ from wardsight.functions.periods import period_start
 from wardsight.functions.values import department, readmitted_early
 from wardsight.sources.tables import distinct_periods, replace_folder
 
+_COUNTS = ("total_visits", "readmit_30_day_count", "late_visits")
 _COLUMN_TYPES = {
     "discharge_month": "date",
     "medical_specialty": "string",
-    "total_visits": "bigint",
-    "readmit_30_day_count": "bigint",
-    "late_visits": "bigint",
+    **dict.fromkeys(_COUNTS, "bigint"),
     "rewritten": "boolean",
 }
 
 
-def _is_late(late_from: date) -> Column:
+def is_late(late_from: date) -> Column:
+    """Whether a raw row landed on that day or after it."""
     return F.col("landed_at").cast("date") >= late_from
 
 
-def _month() -> Column:
-    return period_start("discharged_at", "month")
-
-
 def _in_months(months: list[date | None]) -> Column:
-    in_dated = _month().isin([month for month in months if month is not None])
-    return in_dated | _month().isNull() if None in months else in_dated
+    month = F.col("discharge_month")
+    return F.when(month.isNull(), None in months).otherwise(month.isin(list(filter(None, months))))
 
 
-def _monthly_visits(raw: DataFrame, late_from: date, rewritten: bool) -> DataFrame:
-    return raw.groupBy(_month().alias("discharge_month"), department().alias("medical_specialty")).agg(
+def add_delivery(raw: DataFrame, folder: str, delivery: str, late_from: date) -> list[date | None]:
+    """Count the raw rows of a named delivery, rewrite the months that they touch and return those. Null is a month too.
+
+    A delivery of the same name is replaced, so a repeated backfill counts nothing twice. The files of other months
+    are neither read nor changed.
+    """
+    month = F.col("discharge_month")
+    counts = raw.groupBy(
+        period_start("discharged_at", "month").alias("discharge_month"), department().alias("medical_specialty")
+    ).agg(
         F.count("*").alias("total_visits"),
         F.count_if(readmitted_early()).alias("readmit_30_day_count"),
-        F.count_if(_is_late(late_from)).alias("late_visits"),
-        F.lit(rewritten).alias("rewritten"),
+        F.count_if(is_late(late_from)).alias("late_visits"),
     )
-
-
-def store_monthly_visits(raw: DataFrame, folder: str, late_from: date) -> None:
-    """Replace the whole table with the figures of the rows that landed before ``late_from``."""
-    on_time = raw.where(~_is_late(late_from))
-    replace_folder(_monthly_visits(on_time, late_from, rewritten=False), folder, "discharge_month")
-
-
-def backfill_months(raw: DataFrame, folder: str, late_from: date) -> list[date | None]:
-    """Recompute the months with a row that landed from ``late_from`` on, and return them. Null is a month too.
-
-    A month is rebuilt from all of its rows rather than added to, so a repeated backfill counts nothing twice. The
-    files of other months aren't touched.
-    """
-    months = distinct_periods(raw.where(_is_late(late_from)), _month())
-    rebuilt = _monthly_visits(raw.where(_in_months(months)), late_from, rewritten=True)
-    rebuilt.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "discharge_month")
+    deliveries = f"{folder}/_counts/deliveries"
+    months = distinct_periods(replace_folder(counts, f"{deliveries}/delivery={delivery}", "discharge_month"), month)
+    touched = raw.sparkSession.read.schema(counts.schema).parquet(deliveries).where(_in_months(months))
+    rebuilt = touched.groupBy(month, "medical_specialty").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    has_late_rows = _in_months(distinct_periods(touched.where(F.col("late_visits") > 0), month))
+    writer = rebuilt.withColumn("rewritten", has_late_rows).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, "overwrite", "discharge_month")
     return months
 
 
 def read_monthly_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table. ``rewritten`` marks the months that a backfill wrote."""
+    """The stored table. ``rewritten`` marks the months that late rows have changed."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMN_TYPES.items())
     return spark.read.schema(schema).parquet(folder).select(*_COLUMN_TYPES)

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.jobs.curated import read_curated, write_curated_tables
+from wardsight.jobs.curated import COHORT_TALLY, make_current, read_curated, write_curated_tables
 from wardsight.jobs.run_log import RunLog
 from wardsight.operators.quality import check_rules, with_fault_reasons
 from wardsight.operators.validation import validate_tables
+from wardsight.schemas import CURATED_TABLES
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.tables import configuration_rows, replace_folder
 
+# How many failed rules an error message names. The report has all.
+_RULES_NAMED = 20
+
 
 class CheckFailed(Exception):
     """A check didn't pass. ``report`` holds all of its results, as stored."""
@@ -19,6 +23,21 @@ class CheckFailed(Exception):
         self.report = report
 
 
+def run_quality_gate(
+    rules: DataFrame, encounters: DataFrame, raw: DataFrame, folder: str, settings: KpiSettings, log: RunLog
+) -> DataFrame:
+    """Check the rules as a logged stage. Return or raise the results as stored in ``<folder>/_reports/quality``."""
+    with log.stage("quality_gate") as figures:
+        results = check_rules(rules, encounters, raw, settings.admission_labels)
+        report = replace_folder(results, f"{folder}/_reports/quality")
+        figures.update(report.groupBy("status").count().collect())
+        if failures := figures.get("fail"):
+            failed = report.where(F.col("status") == "fail").orderBy("rule_name").head(_RULES_NAMED)
+            names = ", ".join(row.rule_name for row in failed) + (" and more" if failures > _RULES_NAMED else "")
+            raise CheckFailed(f"Curated tables are held back by: {names}.", report)
+    return report
+
+
 def run_gated_refresh(
     rules: DataFrame, encounters: DataFrame, raw: DataFrame, curated_folder: str, settings: KpiSettings = DEFAULTS
 ) -> DataFrame:
@@ -26,14 +45,12 @@ def run_gated_refresh(
 
     The results go to ``<curated_folder>/_reports/quality``, and are returned or raised in ``CheckFailed``.
     """
-    log = RunLog(encounters.sparkSession, curated_folder, "gated_refresh")
-    with log.stage("quality_gate"):
-        results = check_rules(rules, encounters, raw, settings.admission_labels)
-        report = replace_folder(results, f"{curated_folder}/_reports/quality")
-        if failed := sorted(row.rule_name for row in configuration_rows(report) if row.status == "fail"):
-            raise CheckFailed(f"Curated tables are held back by: {', '.join(failed)}.", report)
+    spark = encounters.sparkSession
+    log = RunLog(spark, curated_folder, "gated_refresh")
+    report = run_quality_gate(rules, encounters, raw, curated_folder, settings, log)
     with log.stage("curated_tables") as figures:
         figures |= write_curated_tables(encounters, raw, curated_folder, settings)
+        make_current(spark, curated_folder, (*CURATED_TABLES, COHORT_TALLY), "gate")
     return report
 
 

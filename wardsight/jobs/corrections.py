@@ -15,6 +15,7 @@ from wardsight.operators.departments import department_scorecard
 from wardsight.operators.joins import KeySet, LookupTable
 from wardsight.schemas import CURATED_TABLES, DEPARTMENT_TABLE, KPI_COLUMNS
 from wardsight.settings import DEFAULTS, KpiSettings
+from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS
 from wardsight.sources.keyed_table import KeyedTable
 from wardsight.sources.tables import replace_folder
 from wardsight.sources.versioned_table import VersionedTable
@@ -28,7 +29,7 @@ class CorrectedEncounters:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, CORRECTED_SCHEMA, "encounter_id")
+        self.table = KeyedTable(spark, folder, CORRECTED_SCHEMA, ENCOUNTER_BLOCKS)
 
     def load(self, encounters: DataFrame) -> None:
         """Start afresh from uncorrected encounters."""

@@ -15,6 +15,7 @@ from wardsight.operators.enrichment import match_layers
 from wardsight.schemas import ADMISSION_TABLE, AGE_TABLE, CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, STAY_TABLE
 from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
+from wardsight.sources.current_versions import CurrentVersions
 from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.tables import replace_folder, replace_folders
 from wardsight.sources.workspace import measured
@@ -22,19 +23,25 @@ from wardsight.sources.workspace import measured
 OPERATIONS_TABLES = (STAY_TABLE, ADMISSION_TABLE)
 READMISSION_TABLES = (DEPARTMENT_TABLE, RISK_TABLE, AGE_TABLE)
 
-_COHORT_TALLY = "_work/cohort_tally"
+COHORT_TALLY = "_work/cohort_tally"
 
 
 def read_curated(
     spark: SparkSession, curated_folder: str, names: Iterable[str] = tuple(CURATED_TABLES)
 ) -> dict[str, DataFrame]:
-    """Stored curated tables by name."""
-    return {name: spark.read.schema(CURATED_TABLES[name]).parquet(f"{curated_folder}/{name}") for name in names}
+    """The current versions of curated tables by name."""
+    current = CurrentVersions(spark, curated_folder)
+    return {name: spark.read.schema(CURATED_TABLES[name]).parquet(current.folder(name)) for name in names}
 
 
 def read_cohort_tally(spark: SparkSession, curated_folder: str) -> DataFrame:
     """The counts of all cohorts, small ones too, which the readmission job keeps beside its tables."""
-    return spark.read.schema(COHORT_TALLY_SCHEMA).parquet(f"{curated_folder}/{_COHORT_TALLY}")
+    return spark.read.schema(COHORT_TALLY_SCHEMA).parquet(CurrentVersions(spark, curated_folder).folder(COHORT_TALLY))
+
+
+def make_current(spark: SparkSession, curated_folder: str, names: Iterable[str], change: str) -> None:
+    """Record that the folders which a job has replaced in place are the current versions of their tables."""
+    CurrentVersions(spark, curated_folder).switch({name: f"{curated_folder}/{name}" for name in names}, change)
 
 
 def _write_admission_table(encounters: DataFrame, curated_folder: str, settings: KpiSettings) -> dict:
@@ -63,7 +70,7 @@ def _write_cohort_tables(encounters: DataFrame, raw: DataFrame, curated_folder:
     tables = {
         RISK_TABLE: risk_profile(cohorts, settings.min_cohort_visits),
         AGE_TABLE: readmission_by(cohorts, "age"),
-        _COHORT_TALLY: cohorts,
+        COHORT_TALLY: cohorts,
     }
     replace_folders(tables, curated_folder)
     return figures
@@ -120,6 +127,7 @@ def run_operations_job(
     with RunLog(spark, curated_folder, job_name).stage("operations_kpis") as figures:
         encounters = with_declared_types(spark.table(cleaned_table))
         figures |= write_operations_tables(encounters, curated_folder, settings)
+        make_current(spark, curated_folder, OPERATIONS_TABLES, "operations_kpis")
     return figures
 
 
@@ -135,4 +143,5 @@ def run_readmission_job(
     with RunLog(spark, curated_folder, job_name).stage("readmission_kpis") as figures:
         encounters = with_declared_types(spark.table(cleaned_table))
         figures |= write_readmission_tables(encounters, raw.read(spark), curated_folder, settings)
+        make_current(spark, curated_folder, (*READMISSION_TABLES, COHORT_TALLY), "readmission_kpis")
     return figures

@@ -1,45 +1,65 @@
 """Reprocessing of everything, from the raw files to the department report."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsight.jobs.checks import run_validation
+from wardsight.jobs.checks import run_quality_gate, run_validation
 from wardsight.jobs.cleaned_layer import parsed_raw_files, store_cleaned_layer
-from wardsight.jobs.curated import write_operations_tables, write_readmission_tables
+from wardsight.jobs.curated import COHORT_TALLY, write_operations_tables, write_readmission_tables
 from wardsight.jobs.run_log import RunLog
 from wardsight.operators.enrichment import DETAIL_COLUMNS
 from wardsight.operators.reports import department_report
-from wardsight.schemas import DEPARTMENT_TABLE
+from wardsight.schemas import CLEANED_COLUMNS, CURATED_TABLES, DEPARTMENT_TABLE
 from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.catalog import Layers
 from wardsight.sources.raw_layer import RawLayer
 
 
-def run_full_refresh(spark: SparkSession, raw: RawLayer, layers: Layers, settings: KpiSettings = DEFAULTS) -> DataFrame:
-    """Rebuild, register and validate both layers, and return the department report.
+def run_full_refresh(
+    spark: SparkSession,
+    raw: RawLayer,
+    layers: Layers,
+    settings: KpiSettings = DEFAULTS,
+    rules: DataFrame | None = None,
+    before_validation: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Rebuild both layers, make the new curated tables current if all checks pass, and return the department report.
 
     The raw files are parsed once, so all stages see the same rows even if more files arrive meanwhile. A stage
     starts only if those that it needs succeeded. Each outcome is logged in ``<curated_folder>/_runs``.
+
+    The new cleaned rows are checked against any quality ``rules`` before they replace the stored ones. The curated
+    tables and the results of the checks go to ``<curated_folder>/_refreshes/<run id>``, where no reader looks until
+    the tables are validated. ``before_validation`` is a further step that gets this folder.
+
+    Raises:
+        CheckFailed: if a blocking rule or the validation fails. Readers then keep the earlier curated tables.
     """
     log = RunLog(spark, layers.curated_folder, "full_refresh")
+    folder = f"{layers.curated_folder}/_refreshes/{log.run_id}"
 
     def operations_kpis(encounters: DataFrame) -> None:
         with log.stage("operations_kpis") as figures:
-            figures |= write_operations_tables(encounters, layers.curated_folder, settings)
+            figures |= write_operations_tables(encounters, folder, settings)
 
     def readmission_kpis(encounters: DataFrame, raw_rows: DataFrame) -> None:
         with log.stage("readmission_kpis") as figures:
-            figures |= write_readmission_tables(encounters, raw_rows, layers.curated_folder, settings)
+            figures |= write_readmission_tables(encounters, raw_rows, folder, settings)
 
     with ExitStack() as cleanup:
         with log.stage("raw_files"):
             parsed = cleanup.enter_context(parsed_raw_files(spark, raw, *DETAIL_COLUMNS))
+        if rules is not None:
+            run_quality_gate(rules, parsed.select(*CLEANED_COLUMNS), parsed, folder, settings, log)
         with log.stage("cleaned_layer"):
             cleaned = spark.table(store_cleaned_layer(parsed, layers.cleaned_folder, layers.cleaned_namespace))
         in_parallel(spark, lambda: operations_kpis(cleaned), lambda: readmission_kpis(cleaned, parsed))
-        with log.stage("registration"):
-            layers.register(spark)
-        run_validation(cleaned, parsed, layers.curated_folder, settings, log)
+        if before_validation:
+            before_validation(folder)
+        run_validation(cleaned, parsed, folder, settings, log)
+    with log.stage("registration"):
+        layers.serve(spark, {name: f"{folder}/{name}" for name in (*CURATED_TABLES, COHORT_TALLY)}, "refresh")
     return department_report(spark.table(layers.curated_table(DEPARTMENT_TABLE)), settings)

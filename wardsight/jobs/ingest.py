@@ -2,30 +2,39 @@
 
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardsight.operators.uploads import loaded_records, parse_lines, rejected_lines
 from wardsight.session import WIDE_ROW_SETTINGS, in_parallel, temporary_settings
 from wardsight.sources.files import Folder
 from wardsight.sources.landed import upload_lines
+from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.tables import replace_folder
 
 
 def ingest_uploads(
-    spark: SparkSession, landed_folder: str, raw_folder: str, quarantine_folder: str, line_end: str | None = None
+    spark: SparkSession,
+    landed_folder: str,
+    raw: RawLayer,
+    quarantine_folder: str,
+    line_end: str | None = None,
+    not_before: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the good lines of a folder of landed files to a Parquet raw layer, and the others to a quarantine.
+    """Add the good lines of a folder of landed files to a raw layer of any format, and the others to a quarantine.
 
-    The files make up one delivery, named like their folder. Both outputs get a ``delivery=<name>`` folder for it,
-    which is all that a second run replaces, and whose rows are returned as stored. They name the upload and line
-    that they came from, so a fault can be traced to its file. The landed files are only read.
+    The files make up one delivery, named like their folder. It counts as landed when its last file was written, or
+    at ``not_before`` if that is later. Both outputs get a ``delivery=<name>`` folder for it, which is all that a
+    second run replaces, and whose rows are returned as stored. They name the upload and line that they came from, so
+    a fault can be traced to its file. The landed files are only read.
     """
     delivery = f"delivery={PurePosixPath(Folder(spark, landed_folder).uri()).name}"
     with upload_lines(spark, landed_folder, line_end) as lines, temporary_settings(spark, WIDE_ROW_SETTINGS):
-        parsed = parse_lines(lines)
+        landed_at = F.greatest(lines.agg(F.max("landed_at")).scalar(), F.lit(not_before))
+        parsed = parse_lines(lines.withColumn("landed_at", landed_at))
         loaded, rejected = in_parallel(
             spark,
-            lambda: replace_folder(loaded_records(parsed), f"{raw_folder}/{delivery}"),
+            lambda: replace_folder(loaded_records(parsed), f"{raw.ingested_folder}/{delivery}"),
             lambda: replace_folder(rejected_lines(parsed), f"{quarantine_folder}/{delivery}"),
         )
     return loaded, rejected

@@ -14,12 +14,13 @@ from wardsight.schemas import ADMISSION_TABLE, AGE_TABLE, DEPARTMENT_TABLE, STAY
 from wardsight.sources.tables import replace_folder, replace_folders
 
 
-def _points(table: DataFrame, category: str, measure: str, *extra: Column | str) -> DataFrame:
+def feed_points(table: DataFrame, category: str, measure: str, *extra: Column | str) -> DataFrame:
+    """A table in the columns that feeds have."""
     return table.select(F.col(category).alias("category"), F.col(measure).cast("double").alias("measure_value"), *extra)
 
 
-def publish_feeds(spark: SparkSession, curated_folder: str, feeds_folder: str) -> DataFrame:
-    """Replace one folder per dashboard visual, and return all points as stored, with their ``feed``.
+def publish_feeds(spark: SparkSession, curated_folder: str, feeds_folder: str, **further: DataFrame) -> DataFrame:
+    """Replace one folder per dashboard visual and ``further`` feed, and return all points as stored.
 
     Each feed has one row per category, so a dashboard that sums whatever it is given still shows right means and
     rates. The rate by insulin comes from the stored cohort counts, as the risk profile lacks the small cohorts.
@@ -30,28 +31,25 @@ def publish_feeds(spark: SparkSession, curated_folder: str, feeds_folder: str) -
     rate, bubble_size = "readmit_30_day_rate_pct", F.col("total_visits").alias("bubble_size")
     by_insulin = readmission_by(read_cohort_tally(spark, curated_folder), "insulin")
     feeds = {
-        "visits_by_department": _points(stays, "medical_specialty", "total_visits"),
-        "stay_by_department": _points(stays, "medical_specialty", "avg_length_of_stay_days"),
-        "visits_by_admission_type": _points(admissions, "admission_type_bucketed", "total_visits"),
-        "stay_vs_readmission": _points(departments, "medical_specialty", rate, "avg_los_days", bubble_size),
-        "rate_by_age": _points(ages, "age", rate),
-        "rate_by_insulin": _points(by_insulin, "insulin", rate),
+        "visits_by_department": feed_points(stays, "medical_specialty", "total_visits"),
+        "stay_by_department": feed_points(stays, "medical_specialty", "avg_length_of_stay_days"),
+        "visits_by_admission_type": feed_points(admissions, "admission_type_bucketed", "total_visits"),
+        "stay_vs_readmission": feed_points(departments, "medical_specialty", rate, "avg_los_days", bubble_size),
+        "rate_by_age": feed_points(ages, "age", rate),
+        "rate_by_insulin": feed_points(by_insulin, "insulin", rate),
     }
-    stored = replace_folders(feeds, feeds_folder)
+    stored = replace_folders(feeds | further, feeds_folder)
     return stack(points.select(F.lit(name).alias("feed"), "*") for name, points in stored.items())
 
 
 def publish_setting_reports(encounters: DataFrame, settings_table: DataFrame, output_folder: str) -> DataFrame:
     """Replace the department report of every stored parameter set, and return them as stored.
 
-    ``reports`` gets a folder per setting whose rows carry the parameters used. ``settings`` lists all sets that
-    were run, also those that leave no department.
+    The rows of ``reports`` carry their setting's name and parameters. ``settings`` lists all sets that were run,
+    also those that leave no department.
     """
     settings = replace_folder(settings_table, f"{output_folder}/settings")
-    reports = scorecards_by_setting(visit_tally(encounters), settings)
-    # A folder's name can't hold every text, the empty one for instance, so the name is stored in the rows too.
-    by_folder = reports.withColumn("setting", F.col("setting_name"))
-    return replace_folder(by_folder, f"{output_folder}/reports", "setting").drop("setting")
+    return replace_folder(scorecards_by_setting(visit_tally(encounters), settings), f"{output_folder}/reports")
 
 
 def publish_worklist(encounters: DataFrame, raw: DataFrame, output_folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.functions.measures import total
+from wardsight.jobs.curated import COHORT_TALLY
 from wardsight.operators.admissions import bucketed_volume, volume_by_label
 from wardsight.operators.cleaning import visit_tally
 from wardsight.operators.cohorts import cohort_tally, readmission_by, risk_profile
@@ -22,7 +23,7 @@ Builders = Mapping[str, Callable[[], DataFrame]]
 
 
 def curated_builders(encounters: DataFrame, raw: DataFrame, settings: KpiSettings = DEFAULTS) -> Builders:
-    """How to compute each curated table. Passes over the input are shared, and made only when a table needs them."""
+    """How to compute each curated table and the cohort counts. Passes are shared, and made only when needed."""
     volumes = volume_by_label(encounters, settings.admission_labels)
     visits = cache(lambda: materialize(visit_tally(encounters)))
     cohorts = cache(lambda: materialize(cohort_tally(encounters, raw)))
@@ -32,6 +33,7 @@ def curated_builders(encounters: DataFrame, raw: DataFrame, settings: KpiSetting
         DEPARTMENT_TABLE: lambda: department_scorecard(visits(), settings),
         RISK_TABLE: lambda: risk_profile(cohorts(), settings.min_cohort_visits),
         AGE_TABLE: lambda: readmission_by(cohorts(), "age"),
+        COHORT_TALLY: cohorts,
     }
 
 

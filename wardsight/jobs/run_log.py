@@ -20,9 +20,9 @@ class RunLog:
     """The log of one run, kept in a hidden folder beside the run's output."""
 
     def __init__(self, spark: SparkSession, output_folder: str, job_name: str):
-        run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        self._identity = {"job_name": job_name, "run_id": run_id}
-        self._journal = Journal(spark, f"{_log_folder(output_folder)}/{run_id}")
+        self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self._identity = {"job_name": job_name, "run_id": self.run_id}
+        self._journal = Journal(spark, f"{_log_folder(output_folder)}/{self.run_id}")
 
     @contextmanager
     def stage(self, name: str) -> Iterator[dict]:

@@ -1,5 +1,6 @@
 """The layout of a data lake: which folder below its root holds what."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from wardsight.operators.cleaning import with_declared_types
 from wardsight.schemas import CLEANED_TABLE, CURATED_TABLES, INPUT_TABLES
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.catalog import Layers, qualified_name, register_folder
+from wardsight.sources.current_versions import CurrentVersions
+from wardsight.sources.files import Folder
 from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.versioned_table import VersionedTable
 from wardsight.streaming.runner import arriving_files, arriving_raw
@@ -33,18 +36,15 @@ class Lake:
         """A folder below the root."""
         return "/".join([self.root, *names])
 
-    def _registered(self, layer_folder: str, namespace: str, name: str) -> str:
-        """A table's name. Without a metastore the catalog ends with the session, so it may need registering again."""
-        table = qualified_name(namespace, name)
-        if not self.spark.catalog.tableExists(table):
-            register_folder(self.spark, f"{layer_folder}/{name}", namespace, name)
-        return table
-
     def cleaned_table(self) -> str:
         """The name of the table that the KPIs are computed from."""
         if self.own_cleaned_table:
             return self.own_cleaned_table
-        return self._registered(self.layers.cleaned_folder, self.layers.cleaned_namespace, CLEANED_TABLE)
+        # Without a metastore the catalog ends with the session, so the table may need registering again.
+        namespace = self.layers.cleaned_namespace
+        if not self.spark.catalog.tableExists(qualified_name(namespace, CLEANED_TABLE)):
+            register_folder(self.spark, f"{self.layers.cleaned_folder}/{CLEANED_TABLE}", namespace, CLEANED_TABLE)
+        return qualified_name(namespace, CLEANED_TABLE)
 
     def encounters(self) -> DataFrame:
         """The rows of the :meth:`cleaned_table`."""
@@ -66,9 +66,25 @@ class Lake:
         """The :meth:`input_rows` as their files arrive."""
         return arriving_files(self.spark, self.folder("inputs", name), INPUT_TABLES[name])
 
+    def quality_rules(self) -> DataFrame | None:
+        """The rules in ``inputs/quality_rules``, if there is such a folder."""
+        has_rules = Folder(self.spark, self.folder("inputs")).exists("quality_rules")
+        return self.input_rows("quality_rules") if has_rules else None
+
     def curated(self, name: str) -> DataFrame:
-        """A curated table, read by its registered name."""
-        return self.spark.table(self._registered(self.layers.curated_folder, self.layers.curated_namespace, name))
+        """The current version of a curated table, read by its registered name."""
+        self.layers.register_current(self.spark, [name])
+        return self.spark.table(self.layers.curated_table(name))
+
+    def current_versions(self) -> CurrentVersions:
+        """What readers get of each curated table, and how that came about."""
+        return CurrentVersions(self.spark, self.layers.curated_folder)
+
+    def serve(self, change: str, tables: Mapping[str, VersionedTable]) -> None:
+        """Give readers the newest versions that a job has published, under the names of the curated tables."""
+        versions = {name: table.current_version() for name, table in tables.items()}
+        folders = {name: tables[name].folder(version) for name, version in versions.items() if version}
+        self.layers.serve(self.spark, folders, change)
 
     def versioned(self, name: str) -> VersionedTable:
         """The dated versions of a curated table."""

@@ -118,8 +118,8 @@ INCREMENTAL_DEPARTMENT_REFRESH_SQL = sql.scorecard(f"({MERGE_ENCOUNTER_CORRECTIO
 def backfill_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly visits per department, stored as of ``LATE_FROM`` and then backfilled with what landed since."""
     raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "monthly-visits")
-    backfill.store_monthly_visits(raw, folder, LATE_FROM)
-    backfill.backfill_months(raw, folder, LATE_FROM)
+    backfill.add_delivery(raw.where(~backfill.is_late(LATE_FROM)), folder, "on_time", LATE_FROM)
+    backfill.add_delivery(raw.where(backfill.is_late(LATE_FROM)), folder, "late", LATE_FROM)
     return backfill.read_monthly_visits(spark, folder)
 
 

@@ -16,11 +16,14 @@ from wardsight.plans import (
     quality,
     raw_analyses,
     reports,
+    serving,
     streams,
     uploads,
 )
 
-_MODULES = (uploads, layers, kpis, reports, profiles, quality, changes, streams, analyses, raw_analyses, models)
+_MODULES = (
+    uploads, layers, serving, kpis, reports, profiles, quality, changes, streams, analyses, raw_analyses, models
+)
 
 
 @dataclass(frozen=True)

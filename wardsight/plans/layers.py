@@ -11,18 +11,16 @@ from wardsight.jobs.publishing import publish_feeds
 from wardsight.operators.validation import stack_curated
 from wardsight.plans import kpis
 from wardsight.plans import sql_parts as sql
-from wardsight.plans.sandbox import new_layers, raw_as_csv
+from wardsight.plans.sandbox import new_layers, raw_as_csv, register_encounters
 from wardsight.schemas import (
     ADMISSION_TABLE,
     AGE_TABLE,
     CLEANED_COLUMNS,
-    CLEANED_TABLE,
     CURATED_TABLES,
     DEPARTMENT_TABLE,
     RISK_TABLE,
     STAY_TABLE,
 )
-from wardsight.sources.catalog import Layers, register_folder
 from wardsight.sources.tables import read_layers
 from wardsight.sources.workspace import work_folder
 
@@ -35,10 +33,6 @@ WITH {STAY_TABLE} AS ({kpis.AVG_LENGTH_OF_STAY_BY_DEPARTMENT_SQL}),
 """
 
 
-def _register_encounters(spark: SparkSession, data_dir: str, layers: Layers) -> str:
-    return register_folder(spark, f"{data_dir}/encounters.parquet", layers.cleaned_namespace, CLEANED_TABLE).table
-
-
 def build_cleaned_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer as built from the raw CSV files, read by its registered name."""
     raw, layers = raw_as_csv(spark, data_dir), new_layers(spark)
@@ -51,7 +45,7 @@ BUILD_CLEANED_LAYER_SQL = f"SELECT {', '.join(CLEANED_COLUMNS)} FROM raw_encount
 def operations_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the two tables that the operations job writes."""
     layers = new_layers(spark)
-    cleaned_table = _register_encounters(spark, data_dir, layers)
+    cleaned_table = register_encounters(spark, data_dir, layers)
     curated.run_operations_job(spark, "operations", cleaned_table, layers.curated_folder)
     stored = stack_curated(curated.read_curated(spark, layers.curated_folder, curated.OPERATIONS_TABLES))
     label = F.coalesce("medical_specialty", "admission_type_bucketed").alias("group_label")
@@ -72,7 +66,7 @@ _READMISSION_JOB_COLUMNS = (
 def readmission_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three tables that the readmission job writes."""
     layers = new_layers(spark)
-    cleaned_table = _register_encounters(spark, data_dir, layers)
+    cleaned_table = register_encounters(spark, data_dir, layers)
     curated.run_readmission_job(spark, "readmission", cleaned_table, raw_as_csv(spark, data_dir), layers.curated_folder)
     stored = curated.read_curated(spark, layers.curated_folder, curated.READMISSION_TABLES)
     return stack_curated(stored).select(*_READMISSION_JOB_COLUMNS)

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardsight.lake import Lake
+from wardsight.schemas import CLEANED_TABLE
 from wardsight.sources.catalog import Layers, create_namespace, register_folder
 from wardsight.sources.raw_layer import RawLayer, export_raw_csv
 from wardsight.sources.tables import read_input, replace_folder
@@ -19,6 +21,16 @@ def new_layers(spark: SparkSession) -> Layers:
     return layers
 
 
+def new_lake(spark: SparkSession, raw: RawLayer) -> Lake:
+    """A lake that holds nothing but a raw layer."""
+    return Lake(spark, work_folder(spark, "lake"), raw, new_layers(spark))
+
+
+def register_encounters(spark: SparkSession, data_dir: str, layers: Layers) -> str:
+    """Register the stored encounters as the cleaned table, and return its name."""
+    return register_folder(spark, f"{data_dir}/encounters.parquet", layers.cleaned_namespace, CLEANED_TABLE).table
+
+
 def raw_as_csv(spark: SparkSession, data_dir: str) -> RawLayer:
     """The raw table in the form that the jobs read it in."""
     return export_raw_csv(read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "raw"))

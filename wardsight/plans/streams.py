@@ -1,6 +1,6 @@
 """The streaming jobs, run over a replay of the stored tables: several batches, with a restart after each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +17,15 @@ from wardsight.streaming.curated import refresh_departments, refresh_risk_profil
 from wardsight.streaming.replay import replay
 
 
-def _replay_raw[Result](
-    spark: SparkSession, data_dir: str, job: Callable[..., Result], columns: Sequence[str]
-) -> Result:
-    """Replay the raw table, in order of arrival, with the columns that the job reads."""
+def _replay_raw[Result](spark: SparkSession, data_dir: str, job: Callable[..., Result]) -> Result:
+    """Replay the whole raw table in order of arrival."""
     raw, folder = read_input(spark, data_dir, "raw_encounters"), work_folder(spark, job.__name__)
-    needed = [name for name in raw.columns if name in columns or name == "landed_at"]
-    return replay(raw.select(needed), "landed_at", folder, partial(job, output_folder=folder))
+    return replay(raw, "landed_at", folder, partial(job, output_folder=folder))
 
 
 def stream_reprocess_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department table, refreshed whenever raw files arrive."""
-    return _replay_raw(spark, data_dir, refresh_departments, KPI_COLUMNS).read()
+    return _replay_raw(spark, data_dir, refresh_departments).read()
 
 
 STREAM_REPROCESS_ON_ARRIVAL_SQL = sql.scorecard("raw_encounters")
@@ -38,7 +35,7 @@ def stream_enriched_risk_profile(spark: SparkSession, data_dir: str) -> DataFram
     """The risk profile, refreshed whenever cleaned records arrive."""
     (encounters, raw), folder = read_layers(spark, data_dir), work_folder(spark, "risk-stream")
     job = partial(refresh_risk_profile, raw=raw, output_folder=folder)
-    return replay(encounters.select("encounter_id", "readmitted"), "encounter_id", folder, job).read()
+    return replay(encounters, "encounter_id", folder, job).read()
 
 
 STREAM_ENRICHED_RISK_PROFILE_SQL = READMISSION_RISK_PROFILE_SQL
@@ -46,8 +43,7 @@ STREAM_ENRICHED_RISK_PROFILE_SQL = READMISSION_RISK_PROFILE_SQL
 
 def stream_weekly_admission_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly visits per admission type, with late records counted in the week of their discharge."""
-    columns = ("encounter_id", "upload_id", "discharged_at", "admission_type_id", "readmitted")
-    weeks, _ = _replay_raw(spark, data_dir, refresh_weekly_volume, columns)
+    weeks, _ = _replay_raw(spark, data_dir, refresh_weekly_volume)
     return weeks.read()
 
 
@@ -62,7 +58,7 @@ FROM raw_encounters WHERE discharged_at IS NOT NULL GROUP BY 1, 2
 
 def stream_cleaned_layer_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer, built by appending each arriving record that wasn't delivered before."""
-    return _replay_raw(spark, data_dir, append_new_records, CLEANED_COLUMNS).read()
+    return _replay_raw(spark, data_dir, append_new_records).read()
 
 
 STREAM_CLEANED_LAYER_ONCE_SQL = f"SELECT DISTINCT {', '.join(CLEANED_COLUMNS)} FROM raw_encounters"
@@ -101,7 +97,7 @@ QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY changed_at DESC, c
 
 def stream_upload_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open alerts on uploads that have lost a KPI column."""
-    return _replay_raw(spark, data_dir, watch_uploads, ("upload_id", *KPI_COLUMNS)).read()
+    return _replay_raw(spark, data_dir, watch_uploads).read()
 
 
 STREAM_UPLOAD_QUALITY_ALERTS_SQL = f"""

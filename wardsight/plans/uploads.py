@@ -9,6 +9,7 @@ from wardsight.operators.joins import stack
 from wardsight.plans import sql_parts as sql
 from wardsight.schemas import SOURCE_COLUMNS
 from wardsight.sources.landed import export_uploads, spread_lines
+from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.tables import read_input
 from wardsight.sources.workspace import work_folder
 
@@ -37,7 +38,8 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads from CSV files, and return every line's status with the main fields of those loaded."""
     folder = work_folder(spark, "ingest")
     export_uploads(read_input(spark, data_dir, "upload_lines"), f"{folder}/landed")
-    loaded, rejected = ingest_uploads(spark, f"{folder}/landed", f"{folder}/raw", f"{folder}/quarantine", line_end="\n")
+    raw = RawLayer(f"{folder}/raw")
+    loaded, rejected = ingest_uploads(spark, f"{folder}/landed", raw, f"{folder}/quarantine", line_end="\n")
     lines = stack([loaded.withColumn("status", F.lit(uploads.LOADED)), rejected])
     return lines.select("upload_id", "line_no", "status", "encounter_id", *_SHOWN_FIELDS)
 

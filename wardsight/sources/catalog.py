@@ -1,13 +1,16 @@
 """Registration of Parquet folders as tables, so that SQL users and jobs can read them by name."""
 
 import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from wardsight.schemas import CURATED_TABLES
 from wardsight.session import in_parallel
+from wardsight.sources.current_versions import CurrentVersions
 from wardsight.sources.files import Folder
 
 
@@ -57,11 +60,11 @@ def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
     return []
 
 
-def _external_location(spark: SparkSession, table: str) -> str:
+def _external_entry(spark: SparkSession, table: str) -> dict:
     entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
     if entry["type"] != "EXTERNAL":
         raise ValueError(f"{table} exists and is not an external table.")
-    return entry["location"]
+    return entry
 
 
 def register_folder(
@@ -69,22 +72,25 @@ def register_folder(
 ) -> Registration:
     """Point a table at a Parquet folder and its partitions. Without a ``schema``, that of all its files is found.
 
-    An entry is replaced only if its columns or location have changed. The table is external: registering copies
-    no data and replacing the entry deletes none. A managed table or view of the same name is refused, because
-    dropping that would destroy something.
+    An entry is replaced only if its columns have changed, or the place of its partitions. Otherwise it is pointed
+    at the folder in one step, so readers never miss it. The table is external: registering copies no data and
+    replacing the entry deletes none. A managed table or view of the same name is refused, because dropping that
+    would destroy something.
     """
     table, location = qualified_name(namespace, name), Folder(spark, folder).uri()
     schema = schema or spark.read.option("mergeSchema", "true").parquet(location).schema
     before, after = {}, {field.name: field.dataType.simpleString() for field in schema}
+    partitions = ", ".join(map(quoted, _partition_columns(spark, folder)))
 
     create_namespace(spark, namespace)
     if spark.catalog.tableExists(table):
-        has_moved = Folder(spark, _external_location(spark, table)).uri() != location
-        before = dict(spark.table(table).dtypes)
-        if has_moved or before != after:
+        entry, before = _external_entry(spark, table), dict(spark.table(table).dtypes)
+        has_moved = Folder(spark, entry["location"]).uri() != location
+        if before != after or (has_moved and (partitions or entry.get("partition_columns"))):
             spark.sql(f"DROP TABLE {table}")
+        elif has_moved:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION :location", args={"location": location})
 
-    partitions = ", ".join(map(quoted, _partition_columns(spark, folder)))
     layout = f"({schema.toDDL()}) USING parquet" + (f" PARTITIONED BY ({partitions})" if partitions else "")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {layout} LOCATION :location", args={"location": location})
     spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS" if partitions else f"REFRESH TABLE {table}")
@@ -99,10 +105,11 @@ def register_folder(
 
 
 def register_layer(spark: SparkSession, layer_folder: str, namespace: str) -> list[Registration]:
-    """Register every folder of a layer under its own name."""
+    """Register the current folder of every table of a layer."""
     create_namespace(spark, namespace)
-    names = Folder(spark, layer_folder).subfolders()
-    steps = (partial(register_folder, spark, f"{layer_folder}/{name}", namespace, name) for name in names)
+    folders = CurrentVersions(spark, layer_folder).folders()
+    visible = sorted(name for name in folders if not name.startswith("_"))
+    steps = (partial(register_folder, spark, folders[name], namespace, name) for name in visible)
     return in_parallel(spark, *steps)
 
 
@@ -125,3 +132,19 @@ class Layers:
             "cleaned": register_layer(spark, self.cleaned_folder, self.cleaned_namespace),
             "curated": register_layer(spark, self.curated_folder, self.curated_namespace),
         }
+
+    def register_current(self, spark: SparkSession, names: Iterable[str] = tuple(CURATED_TABLES)) -> None:
+        """Point the names of curated tables at their current versions. Their schemas are known, so no file is read."""
+        namespace, folders = self.curated_namespace, CurrentVersions(spark, self.curated_folder).folders()
+        create_namespace(spark, namespace)
+        steps = (
+            partial(register_folder, spark, folders[name], namespace, name, CURATED_TABLES[name])
+            for name in names
+            if name in folders and name in CURATED_TABLES
+        )
+        in_parallel(spark, *steps)
+
+    def serve(self, spark: SparkSession, folders: Mapping[str, str], change: str) -> None:
+        """Make new, complete folders the versions of curated tables that readers get by name."""
+        CurrentVersions(spark, self.curated_folder).add(folders, change)
+        self.register_current(spark, folders)

@@ -1,6 +1,8 @@
 """A large table that takes upserts without being rewritten for each of them."""
 
 import uuid
+from collections import defaultdict
+from collections.abc import Container
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,67 +10,80 @@ from pyspark.sql.types import StructType
 
 from wardsight.operators.joins import KeySet
 from wardsight.sources.journal import Journal
-from wardsight.sources.tables import literal_rows
+from wardsight.sources.key_blocks import KeyBlocks, read_partitions
 
 
 class KeyedTable:
-    """A base folder, a few folders of changed rows, and a journal that names them.
+    """Per block of keys, a base folder and a few folders of changed rows, and a journal that names them.
 
     A changed row stands in for all earlier rows of its key. An upsert writes only its own rows and takes effect
-    with one journal record, so readers see the table before or after it. Once ``max_change_folders`` have
-    piled up, the next upsert folds them into a new base.
+    with one journal record, so readers see the table before or after it. A block with more than
+    ``max_change_folders`` is then folded into a new base. Reading some keys or upserting them costs only their blocks.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, key: str, max_change_folders: int = 16):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType, blocks: KeyBlocks, max_change_folders: int = 16
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self.key = key
+        self.key = blocks.key
+        self._blocks = blocks
         self._max_change_folders = max_change_folders
         self._journal = Journal(spark, f"{location}/_journal")
 
     def commits(self) -> list[dict]:
         """The record of every load and upsert, oldest first."""
-        return self._journal.records()
-
-    def _layout(self) -> tuple[list[str], list[str]]:
-        commits = self.commits()
-        return (commits[-1]["base"], commits[-1]["changes"]) if commits else ([], [])
+        return [record for record in self._journal.records() if record["action"] != "fold"]
+
+    def _layout(self) -> tuple[dict[int, str], dict[int, list[str]]]:
+        """Per block, its base folder and its folders of changes."""
+        base, changes = {}, defaultdict(list)
+        for record in self._journal.records():
+            if record["action"] == "load":
+                base, changes = {}, defaultdict(list)
+            for block in record["blocks"]:
+                folder = f"{record['folder']}/block={block}"
+                if record["action"] == "upsert":
+                    changes[block].append(folder)
+                else:
+                    base[block], changes[block] = folder, []
+        return base, changes
+
+    def _folders(self, blocks: Container[int] | None = None) -> tuple[list[str], list[str]]:
+        """The base folders and the folders of changes of some blocks, by default of all."""
+        base, changes = self._layout()
+        wanted = [block for block in changes if blocks is None or block in blocks]
+        return [base[block] for block in wanted if block in base], [name for block in wanted for name in changes[block]]
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"commit={len(self.commits())}/write={uuid.uuid4().hex}"
-        rows.to(self.schema).write.parquet(f"{self.location}/{folder}")
-        return folder
+    def _commit(self, action: str, rows: DataFrame, **details) -> None:
+        folder = f"commit={len(self._journal.records())}/write={uuid.uuid4().hex}"
+        blocks = self._blocks.write(rows.to(self.schema), f"{self.location}/{folder}")
+        self._journal.append(action=action, folder=folder, blocks=blocks, **details)
 
     def load(self, rows: DataFrame, **details) -> None:
         """Make the rows the table's whole content. Their keys may repeat or be null."""
-        self._journal.append(name=None, base=[self._write(rows)], changes=[], **details)
+        self._commit("load", rows, **details)
 
     def upsert(self, changed: DataFrame, name: str | None = None, **details) -> None:
         """Insert or replace rows, one per non-null key. An upsert whose ``name`` is on record is skipped."""
-        if name is not None and any(commit["name"] == name for commit in self.commits()):
-            return
-        base, changes = self._layout()
-        changes = [*changes, self._write(changed)]
-        if len(changes) > self._max_change_folders:
-            base, changes = [self._write(self._resolve(base, changes))], []
-        self._journal.append(name=name, base=base, changes=changes, **details)
+        if name is None or all(commit.get("name") != name for commit in self.commits()):
+            self._commit("upsert", changed, name=name, **details)
+        _, changes = self._layout()
+        if cluttered := {block for block, folders in changes.items() if len(folders) > self._max_change_folders}:
+            self._commit("fold", self._resolve(*self._folders(cluttered)))
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """The current rows: all, or those of some keys, which are then picked out before any shuffle."""
-        return self._resolve(*self._layout(), keys)
+        return self._resolve(*self._folders(self._blocks.touched(keys.rows) if keys else None), keys)
 
     def read_unresolved(self, keys: KeySet) -> DataFrame:
         """Every stored row of some keys, superseded ones too. One scan, for callers that can tell them apart."""
-        base, changes = self._layout()
+        base, changes = self._folders(self._blocks.touched(keys.rows))
         return self._scan(base + changes, keys).select(self.schema.names)
 
     def _scan(self, folders: list[str], keys: KeySet | None) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", "long").add("write", "string")
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        rows = reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
+        rows = read_partitions(self.spark, self.location, folders, StructType(list(self.schema)).add("commit", "long"))
         return rows if keys is None else keys.keep(rows)
 
     def _resolve(self, base: list[str], changes: list[str], keys: KeySet | None = None) -> DataFrame:

@@ -5,19 +5,15 @@ files without a header, named ``export_<upload id>.from_<number of the first lin
 name files, so a file may also lie alone in a folder ``file=<such a name>``.
 """
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import groupby
-from operator import itemgetter
-from pathlib import Path
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import broadcast_if_small
 from wardsight.session import shuffle_partitions
-from wardsight.sources.files import Folder, file_landed_at
+from wardsight.sources.files import file_landed_at
 from wardsight.sources.tables import spread
 from wardsight.sources.workspace import staged
 
@@ -101,23 +97,7 @@ def export_uploads(lines: DataFrame, folder: str, lines_per_file: int = LINES_PE
     """Turn numbered lines back into the files of a new landing folder, with LF after each line.
 
     A further file is started after ``lines_per_file`` lines, which spreads a large upload over many tasks, and at
-    a gap in the numbering. On a mounted file system the tasks write the files themselves, because Hadoop may start
-    several processes for each. A file gets its name only when complete, so a repeated task does no harm.
+    a gap in the numbering.
     """
-    target, by_file = Folder(lines.sparkSession, folder), _lines_by_file(lines, lines_per_file)
-    scheme, _, path = target.uri().partition(":")
-
-    def write_files(rows: Iterator[Row]) -> None:
-        for name, in_file in groupby(rows, key=itemgetter(0)):
-            draft = Path(path, f".{uuid.uuid4().hex}.draft")
-            with draft.open("w", encoding="utf-8", newline="") as file:
-                file.writelines(f"{text}\n" for _, text in in_file)
-            draft.replace(Path(path, name))
-
-    if target.exists():
-        raise FileExistsError(target.uri())
-    if scheme == "file":
-        target.create()
-        by_file.foreachPartition(write_files)
-    else:
-        by_file.write.option("maxRecordsPerFile", 0).partitionBy("file").text(folder, lineSep="\n")
+    writer = _lines_by_file(lines, lines_per_file).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("file").text(folder, lineSep="\n")

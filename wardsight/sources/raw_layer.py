@@ -1,5 +1,7 @@
 """The raw layer: every record as it was delivered. Jobs only read it, and reading changes no value."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -8,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wardsight import schemas
 from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
-from wardsight.sources.files import file_landed_at
+from wardsight.sources.files import Folder, file_landed_at
 from wardsight.sources.tables import spread
 
 # Quotes are doubled inside quotes, backslashes are ordinary and outer white space is part of a value.
@@ -20,11 +22,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# An empty field is null and a quoted one is the empty text. The reader keeps them apart only if its marker for
-# null is not the empty text, so it gets one made of Unicode noncharacters. Headers are checked against the
-# schema, and a record that doesn't fit it stops the read instead of turning into nulls.
+# Headers are checked against the schema, and a record that doesn't fit it stops the read instead of turning into nulls.
 _CSV_READING = _CSV_DIALECT | {
-    "nullValue": chr(0xFFFF) + chr(0xFFFE),
     "multiLine": "true",
     # Left unset, this is the NUL character, which the reader then drops from quoted values.
     "charToEscapeQuoteEscaping": '"',
@@ -44,7 +43,7 @@ class RawFormat(StrEnum):
         CSV: files whose header names the 50 source columns and the three delivery columns.
         EXPORT: a hospital's CSV export as it came: the 50 source columns, taken by position however the header
             spells them. Its rows count as landed when the file was written.
-        PARQUET: Parquet files, such as those that the ingest job writes.
+        PARQUET: Parquet files.
     """
 
     CSV = "csv"
@@ -54,25 +53,44 @@ class RawFormat(StrEnum):
 
 @dataclass(frozen=True)
 class RawLayer:
-    """A folder of raw files. They are read under the declared raw schema; columns that they lack are null."""
+    """A folder of raw files in one format, and in a hidden folder beside them the rows that were ingested.
+
+    Both are read under the declared raw schema; columns that they lack are null.
+    """
 
     folder: str
     format: RawFormat = RawFormat.CSV
 
+    @property
+    def ingested_folder(self) -> str:
+        """Where the ingest job adds one Parquet folder per delivery."""
+        return f"{self.folder}/_ingested/deliveries"
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """All files that are there now."""
-        return self.read_with(spark.read)
-
-    def read_with(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The files as a batch or as a stream, depending on the reader."""
-        match RawFormat(self.format):
-            case RawFormat.CSV:
-                return reader.options(**_CSV_READING).csv(self.folder, schemas.RAW)
-            case RawFormat.EXPORT:
-                by_position = reader.options(**_CSV_READING).csv(self.folder, schemas.SOURCE, enforceSchema=True)
-                return by_position.withColumn("landed_at", file_landed_at()).to(schemas.RAW)
-            case RawFormat.PARQUET:
-                return reader.schema(schemas.RAW).parquet(self.folder).select(schemas.RAW.names)
+        """All rows that are there now."""
+        rows = self._own_files(spark.read)
+        if Folder(spark, self.ingested_folder).exists():
+            return rows.unionByName(_parquet_rows(spark.read, self.ingested_folder))
+        return rows
+
+    def stream(self, new_reader: Callable[[], DataStreamReader]) -> DataFrame:
+        """All rows as their files arrive. A pattern finds the deliveries, because there may be none yet."""
+        return self._own_files(new_reader()).unionByName(_parquet_rows(new_reader(), f"{self.ingested_folder}/*"))
+
+    def _own_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if self.format == RawFormat.PARQUET:
+            return _parquet_rows(reader, self.folder)
+        # An empty field is null and a quoted one is the empty text. The reader keeps them apart only if its marker
+        # for null is another text, so it gets one that no file can hold.
+        reader = reader.options(**_CSV_READING, nullValue=uuid.uuid4().hex)
+        if RawFormat(self.format) == RawFormat.CSV:
+            return reader.csv(self.folder, schemas.RAW)
+        by_position = reader.csv(self.folder, schemas.SOURCE, enforceSchema=True)
+        return by_position.withColumn("landed_at", file_landed_at()).to(schemas.RAW)
+
+
+def _parquet_rows(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    return reader.schema(schemas.RAW).parquet(location).select(schemas.RAW.names)
 
 
 def export_raw_csv(raw: DataFrame, folder: str) -> RawLayer:

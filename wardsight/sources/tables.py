@@ -60,7 +60,7 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping], schema: Struct
 
 
 def configuration_rows(table: DataFrame, limit: int = MAX_CONFIGURATION_ROWS) -> list[Row]:
-    """All rows of a table that steers a job, such as settings or a list of periods. A large one is refused."""
+    """All rows of a table that steers a job, such as a list of columns or periods. A large one is refused."""
     rows = table.head(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit} rows of ({', '.join(table.columns)}).")

@@ -1,10 +1,15 @@
-"""An append-only Parquet table that a stream can write to exactly once."""
+"""Append-only Parquet tables that a stream can write to exactly once."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardsight.sources.files import Folder
+from wardsight.sources.journal import Journal
+from wardsight.sources.key_blocks import KeyBlocks, read_partitions
 from wardsight.sources.tables import replace_folder
+from wardsight.streaming.runner import run_available
 
 
 class BatchFolders:
@@ -16,10 +21,47 @@ class BatchFolders:
         self._schema = schema
         Folder(spark, location).create()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows as those of a batch."""
-        replace_folder(rows.to(self._schema), f"{self.location}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows as those of a batch, and return them as stored."""
+        return replace_folder(rows.to(self._schema), f"{self.location}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._spark.read.schema(self._schema).parquet(self.location).select(self._schema.names)
+
+
+class BlockedBatches:
+    """Batches that are each laid out by blocks of a key, for looking up the keys of later batches."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, blocks: KeyBlocks):
+        self._spark = spark
+        self._location = location
+        self._schema = schema
+        self._blocks = blocks
+        self._journal = Journal(spark, f"{location}/_journal")
+
+    @classmethod
+    def copy_of(cls, rows: DataFrame, location: str, blocks: KeyBlocks) -> "BlockedBatches":
+        """A copy of a table at rest, made the first time only, or of a stream, brought up to date each time."""
+        copy = cls(rows.sparkSession, location, rows.schema, blocks)
+        if rows.isStreaming:
+            run_available(rows, copy.append, location)
+        else:
+            copy.append(rows, 0)
+        return copy
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows as those of a batch, unless that is stored already."""
+        if all(record["batch"] != batch_id for record in self._journal.records()):
+            self._journal.append(batch=batch_id, blocks=self._blocks.write(rows, f"{self._location}/batch={batch_id}"))
+
+    def near(self, keys: DataFrame, before: float = math.inf) -> DataFrame:
+        """The stored rows in the blocks of some keys, from the batches ``before`` an id."""
+        wanted = self._blocks.touched(keys)
+        partitions = (
+            f"batch={record['batch']}/block={block}"
+            for record in self._journal.records()
+            if record["batch"] < before
+            for block in wanted.intersection(record["blocks"])
+        )
+        return read_partitions(self._spark, self._location, partitions, self._schema)

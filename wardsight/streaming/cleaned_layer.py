@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, LongType, StructType, TimestampNTZType
 
 from wardsight import schemas
+from wardsight.functions.values import record_digest
 from wardsight.operators.joins import KeySet
 from wardsight.schemas import CLEANED_COLUMNS, struct_of
+from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS, UPLOAD_BLOCKS
 from wardsight.sources.keyed_table import KeyedTable
-from wardsight.streaming.batch_folders import BatchFolders
+from wardsight.streaming.batch_folders import BatchFolders, BlockedBatches
 from wardsight.streaming.runner import batch_name, computed_once, run_available, with_first_sighting
 
+_DIGESTS_SCHEMA = struct_of(encounter_id=LongType(), digest=BinaryType())
 _LOADED_SCHEMA = StructType([*schemas.CLEANED, schemas.RAW["upload_id"]])
 _UPLOADS_SCHEMA = struct_of(upload_id=LongType(), notice_count=LongType(), first_notified_at=TimestampNTZType())
 
@@ -18,15 +21,20 @@ _UPLOADS_SCHEMA = struct_of(upload_id=LongType(), notice_count=LongType(), first
 def append_new_records(stream: DataFrame, output_folder: str) -> BatchFolders:
     """Append the cleaned columns of arriving raw rows, unless an equal record was appended before.
 
-    Resent records may come at any time, so the state remembers every record and no watermark expires it. In return
-    a batch costs only its own rows: the stored layer is never read.
+    A record may be resent at any time, so a digest of each is kept for good. Equal records have equal ids, and the
+    digests are laid out by blocks of ids, so a batch is compared only with those of its own blocks.
     """
-    cleaned = BatchFolders(stream.sparkSession, f"{output_folder}/encounters", schemas.CLEANED)
+    spark = stream.sparkSession
+    cleaned = BatchFolders(spark, f"{output_folder}/encounters", schemas.CLEANED)
+    seen = BlockedBatches(spark, f"{output_folder}/_digests", _DIGESTS_SCHEMA, ENCOUNTER_BLOCKS)
+    digest = record_digest(CLEANED_COLUMNS).alias("digest")
 
     def append(records: DataFrame, batch_id: int) -> None:
-        cleaned.append(records.where("is_new"), batch_id)
+        earlier = seen.near(records, before=batch_id).select("digest")
+        unseen = records.distinct().select("*", digest).join(earlier.hint("merge"), "digest", "anti")
+        seen.append(cleaned.append(unseen, batch_id).select("encounter_id", digest), batch_id)
 
-    run_available(with_first_sighting(stream, CLEANED_COLUMNS), append, output_folder, "update", large_state=True)
+    run_available(stream.select(*CLEANED_COLUMNS), append, output_folder)
     return cleaned
 
 
@@ -35,16 +43,22 @@ class NoticeLoader:
 
     def __init__(self, spark: SparkSession, output_folder: str):
         self.cleaned = BatchFolders(spark, f"{output_folder}/encounters", _LOADED_SCHEMA)
-        self.uploads = KeyedTable(spark, f"{output_folder}/_uploads", _UPLOADS_SCHEMA, "upload_id")
+        self.uploads = KeyedTable(spark, f"{output_folder}/_uploads", _UPLOADS_SCHEMA, UPLOAD_BLOCKS)
         self._output_folder = output_folder
 
     def run(self, notices: DataFrame, raw: DataFrame) -> None:
-        """Work through a stream of notices. Later notices of an upload only update its record in ``uploads``."""
+        """Work through a stream of notices. Later notices of an upload only update its record in ``uploads``.
+
+        ``raw`` is a table at rest, or the stream of a layer that grows. Its rows are laid out by upload once, so a
+        batch reads only the blocks of its own uploads.
+        """
+        of_uploads = raw.where(F.col("upload_id").isNotNull()).select(_LOADED_SCHEMA.names)
+        waiting = BlockedBatches.copy_of(of_uploads, f"{self._output_folder}/_raw_rows", UPLOAD_BLOCKS)
 
         @computed_once
         def load(announced: DataFrame, batch_id: int) -> None:
             new_uploads = KeySet(announced.where("is_new"), "upload_id")
-            self.cleaned.append(new_uploads.keep(raw.select(_LOADED_SCHEMA.names)), batch_id)
+            self.cleaned.append(new_uploads.keep(waiting.near(new_uploads.rows)), batch_id)
             self.uploads.upsert(announced, batch_name(batch_id))
 
         per_upload = with_first_sighting(

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from wardsight.operators.corrections import CORRECTED_COLUMNS, CORRECTED_SCHEMA, winning_corrections
 from wardsight.operators.joins import KeySet
+from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS
 from wardsight.sources.keyed_table import KeyedTable
 from wardsight.streaming.runner import batch_name, computed_once, run_available, with_first_sighting
 
@@ -18,7 +19,7 @@ def apply_corrections(stream: DataFrame, output_folder: str) -> KeyedTable:
     The stream's state knows single corrections, not a list per encounter, so a much-corrected encounter is spread
     like any other. Withdrawn encounters stay as rows.
     """
-    table = KeyedTable(stream.sparkSession, f"{output_folder}/corrected", _STATE_SCHEMA, "encounter_id")
+    table = KeyedTable(stream.sparkSession, f"{output_folder}/corrected", _STATE_SCHEMA, ENCOUNTER_BLOCKS)
 
     @computed_once
     def upsert(corrections: DataFrame, batch_id: int) -> None:

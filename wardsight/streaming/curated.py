@@ -4,23 +4,31 @@ Only counts are carried from batch to batch. Minimum sizes, rates and scores are
 and there is no watermark, so a row counts however late it comes.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from wardsight.functions.periods import period_start
 from wardsight.functions.values import admission_label, readmitted_early
+from wardsight.jobs.curated import COHORT_TALLY
 from wardsight.operators.cleaning import as_tally
 from wardsight.operators.cohorts import COHORT_TALLY_SCHEMA, cohort_tally, risk_profile, sum_by_cohort
 from wardsight.operators.departments import department_figures, with_efficiency_score
+from wardsight.operators.enrichment import DETAIL_COLUMNS
 from wardsight.operators.joins import possible_partners
 from wardsight.schemas import CURATED_TABLES, DEPARTMENT_TABLE, RISK_TABLE, struct_of
 from wardsight.settings import DEFAULTS, KpiSettings
+from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS
 from wardsight.sources.versioned_table import VersionedTable
 from wardsight.sources.workspace import materialize
-from wardsight.streaming.batch_folders import BatchFolders
+from wardsight.streaming.batch_folders import BatchFolders, BlockedBatches
 from wardsight.streaming.runner import batch_name, computed_once, run_available, running
 
+# Called after each batch, also a replayed one, with the tables that it published by name.
+Announce = Callable[[Mapping[str, VersionedTable]], None]
+
 WEEKLY_SCHEMA = struct_of(
     week_start=DateType(),
     admission_type=StringType(),
@@ -30,7 +38,9 @@ WEEKLY_SCHEMA = struct_of(
 )
 
 
-def refresh_departments(stream: DataFrame, output_folder: str, settings: KpiSettings = DEFAULTS) -> VersionedTable:
+def refresh_departments(
+    stream: DataFrame, output_folder: str, settings: KpiSettings = DEFAULTS, announce: Announce | None = None
+) -> VersionedTable:
     """After each batch of raw or cleaned rows, publish the department table over everything received so far.
 
     Departments are free text, so their number grows with the data. A batch therefore passes on only those that it
@@ -43,6 +53,8 @@ def refresh_departments(stream: DataFrame, output_folder: str, settings: KpiSett
         unchanged = table.read().select(changed.columns).join(changed.hint("merge"), "medical_specialty", "anti")
         figures = materialize(unchanged.unionByName(changed))
         table.publish(with_efficiency_score(figures, settings.stay_weight), batch_name(batch_id))
+        if announce:
+            announce({DEPARTMENT_TABLE: table})
 
     totals = department_figures(as_tally(stream.withColumn("visits", F.lit(1))), settings.min_department_visits)
     run_available(totals, publish, output_folder, "update", large_state=True)
@@ -50,17 +62,29 @@ def refresh_departments(stream: DataFrame, output_folder: str, settings: KpiSett
 
 
 def refresh_risk_profile(
-    stream: DataFrame, raw: DataFrame, output_folder: str, settings: KpiSettings = DEFAULTS
+    stream: DataFrame,
+    raw: DataFrame,
+    output_folder: str,
+    settings: KpiSettings = DEFAULTS,
+    announce: Announce | None = None,
 ) -> VersionedTable:
-    """Enrich each batch of cleaned rows from the raw layer, and publish the risk profile over all batches."""
+    """Enrich each batch of cleaned rows from the raw layer, and publish the risk profile over all batches.
+
+    ``raw`` is a table at rest, or the stream of a layer that grows. What the enrichment needs of it is laid out by id
+    once, so a batch reads only the blocks of its own ids.
+    """
     spark = stream.sparkSession
+    details = raw.select("encounter_id", *DETAIL_COLUMNS)
+    by_block = BlockedBatches.copy_of(details, f"{output_folder}/_raw_details", ENCOUNTER_BLOCKS)
     tallies = VersionedTable(spark, f"{output_folder}/_cohort_tally", COHORT_TALLY_SCHEMA)
     table = VersionedTable(spark, f"{output_folder}/{RISK_TABLE}", CURATED_TABLES[RISK_TABLE])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        added = cohort_tally(batch, possible_partners(raw, batch, "encounter_id"))
+        added = cohort_tally(batch, possible_partners(by_block.near(batch), batch, "encounter_id"))
         tallies.publish(sum_by_cohort(tallies.read().unionByName(added)), batch_name(batch_id))
         table.publish(risk_profile(tallies.read(), settings.min_cohort_visits), batch_name(batch_id))
+        if announce:
+            announce({RISK_TABLE: table, COHORT_TALLY: tallies})
 
     run_available(stream.select("encounter_id", "readmitted"), publish, output_folder)
     return table

@@ -43,7 +43,7 @@ def arriving_files(
 
 def arriving_raw(spark: SparkSession, raw: RawLayer, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files that appear anywhere in a raw layer, as a stream with the declared raw schema."""
-    return raw.read_with(_file_reader(spark, files_per_batch))
+    return raw.stream(lambda: _file_reader(spark, files_per_batch))
 
 
 def batch_name(batch_id: int) -> str:
