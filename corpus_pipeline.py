@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents`` and ``labels``
-tables. All but the last return the columns that they were given. The cheap filters come first, so that the two
-deduplications, which shuffle, see less.
+tables that the filters learn from. All but the last return the columns that they were given. The cheap filters come
+first, so that the two deduplications, which shuffle, see less.
 
 A null or empty text goes in the first stage, and repeated rows become one in the third. Rows with nulls elsewhere
 and texts of any length pass through like others. An empty table gives an empty result.
@@ -27,13 +27,13 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents within the fixed limits that no learned rule rejects."""
-    rules = learn_quality_rules(docs, training_labels(spark, sf_dir))
+    rules = learn_quality_rules(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return apply_quality_rules(_wrapped(docs), rules).where("kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose toxicity score stays below the threshold."""
-    model = learn_toxicity(docs, training_labels(spark, sf_dir))
+    model = learn_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return score_toxicity(_wrapped(docs), model).where(~F.col("is_toxic")).select("document.*")
 
 
