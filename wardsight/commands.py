@@ -132,14 +132,18 @@ def clean(lake: Lake) -> str:
 def operations_kpis(lake: Lake, job_name: str) -> dict:
     """Write the curated tables of stay by department and volume by admission type."""
     folder = lake.layers.curated_folder
-    return curated.run_operations_job(lake.spark, job_name, lake.cleaned_table(), folder, lake.settings)
+    figures = curated.run_operations_job(lake.spark, job_name, lake.cleaned_table(), folder, lake.settings)
+    lake.layers.register_current(lake.spark, curated.OPERATIONS_TABLES)
+    return figures
 
 
 @_command(job_name={"nargs": "?", "default": "readmission", "help": "name of the run in the run log"})
 def readmission_kpis(lake: Lake, job_name: str) -> dict:
     """Write the curated tables of readmission by department, by cohort and by age."""
     folder = lake.layers.curated_folder
-    return curated.run_readmission_job(lake.spark, job_name, lake.cleaned_table(), lake.raw, folder, lake.settings)
+    figures = curated.run_readmission_job(lake.spark, job_name, lake.cleaned_table(), lake.raw, folder, lake.settings)
+    lake.layers.register_current(lake.spark, curated.READMISSION_TABLES)
+    return figures
 
 
 @_command()
@@ -152,7 +156,9 @@ def register(lake: Lake) -> list[dict]:
 def gate(lake: Lake) -> DataFrame:
     """Check the rules in inputs/quality_rules, and write the curated tables only if no blocking one fails."""
     rules, folder = lake.input_rows("quality_rules"), lake.layers.curated_folder
-    return checks.run_gated_refresh(rules, lake.encounters(), lake.raw_rows(), folder, lake.settings)
+    results = checks.run_gated_refresh(rules, lake.encounters(), lake.raw_rows(), folder, lake.settings)
+    lake.layers.register_current(lake.spark)
+    return results
 
 
 @_command()

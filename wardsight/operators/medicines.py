@@ -38,7 +38,7 @@ def _extended(holders: DataFrame, bits: Sequence[int]) -> DataFrame:
 def combination_risks(raw: DataFrame, min_visits: int = 100, medicines: Sequence[str] = MEDICINE_COLUMNS) -> DataFrame:
     """Every set of medicines that ``min_visits`` rows are given, with its 30-day rate overall and by dose change.
 
-    The raw layer is read once, into counts per pattern of doses as bit masks. Sets then grow by one medicine a round,
+    The raw layer is read once, into counts per pattern of doses as bit masks. Sets then grow by one medicine a step,
     and only from common ones, so a row with many medicines doesn't produce all their subsets.
     """
     bits = {name: 1 << place for place, name in enumerate(sorted(medicines))}
@@ -51,18 +51,18 @@ def combination_risks(raw: DataFrame, min_visits: int = 100, medicines: Sequence
         .agg(F.count("*").alias("visits"), F.count_if(readmitted_early()).alias("readmits"))
         .withColumns({"members": F.lit(0), "is_changed": F.lit(False)})
     )
-    rounds = []
-    while not rounds or rounds[-1].facts["sets"]:
+    by_size = []
+    while not by_size or by_size[-1].facts["sets"]:
         holders = materialize(_extended(holders, list(bits.values())))
         sets = holders.groupBy("members").agg(
             *(total(name).alias(f"total_{name}") for name in ("visits", "readmits")),
             *(total(name, F.col("is_changed")).alias(f"changed_{name}") for name in ("visits", "readmits")),
         )
-        rounds.append(LookupTable(sets.where(F.col("total_visits") >= min_visits), "members", sets=F.count("*")))
-        holders = rounds[-1].join(holders, "semi")
+        by_size.append(LookupTable(sets.where(F.col("total_visits") >= min_visits), "members", sets=F.count("*")))
+        holders = by_size[-1].join(holders, "semi")
 
     steady_visits, steady_readmits = (F.expr(f"total_{name} - changed_{name}") for name in ("visits", "readmits"))
-    return stack(common.rows for common in rounds).select(
+    return stack(common.rows for common in by_size).select(
         F.concat_ws("+", *(F.when(_has("members", bit), name) for name, bit in bits.items())).alias("medicines"),
         "total_visits",
         "changed_visits",
