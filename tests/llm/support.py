@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï ÇÖ dé\u00a0x 日本語 🙂 \x00 e\u0301", "a\n\na\n \n \na\r\n", "x" * 5000]
+_MANY_SCRIPTS = "Ünï ÇÖ dé\u00a0x 日本語 🙂 \x00 e\u0301"
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", _MANY_SCRIPTS, "a\n\na\n \n \na\r\n", "x" * 5000]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None | tuple], partitions: int = 3) -> DataFrame:

@@ -71,8 +71,8 @@ class BackwardSearch:
 def common_prefix_lengths(transform: np.ndarray, limit: int) -> np.ndarray:
     """For each sorted suffix, how many symbols it shares with the one before it, but at most ``limit``.
 
-    Round ``n`` extends the intervals of strings of ``n`` symbols. Where an extension ends at a border that no shorter
-    string ended at, the common prefix is ``n``. Borders left after ``limit`` rounds need no exact value.
+    Level ``n`` extends the intervals of strings of ``n`` symbols. Where an extension ends at a border that no shorter
+    string ended at, the common prefix is ``n``. Borders left after ``limit`` levels need no exact value.
     """
     search, size = BackwardSearch(transform), len(transform)
     lengths = np.full(size + 1, limit, np.int32)

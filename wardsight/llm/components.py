@@ -62,8 +62,8 @@ def _shortened(links: DataFrame, parents: DataFrame) -> DataFrame:
 def connected_components(stages: Stages, links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for all nodes but those smallest ones.
 
-    The links are two columns of non-null integers. Each round makes every node's smallest neighbour its parent and
-    halves the paths of parents, so the number of rounds grows with the logarithm of a component's size. Parents are
+    The links are two columns of non-null integers. Each pass makes every node's smallest neighbour its parent and
+    halves the paths of parents, so the number of passes grows with the logarithm of a component's size. Parents are
     found with partial aggregation and joined as a stored table, which lets Spark split a node with many links.
     """
     while True:
