@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardsight.llm.batches import with_computed
+from wardsight.llm.batches import run_starts, with_computed
 from wardsight.llm.markup import MAIN, Line, text_lines
 
-# Markup that calls less than this share of a page's prose its article is not believed.
-_MIN_MARKED_SHARE = 0.1
+# What a character counts for outside the part that a page itself marks as its content.
+_UNMARKED_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -34,20 +34,20 @@ class LineBlocks:
     def _profile(self, lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
         """The length of every line of the stripped page, and the places of the given lines among them.
 
-        Where a page marks its article, text elsewhere has no length and containers inside leave no empty lines.
+        Containers leave empty lines. A part that the page marks as its content has them only around it.
         """
-        prose, regions, gaps = np.array([(line.prose, line.region, line.gap) for line in lines]).T
-        longest_article = np.bincount(regions, prose * (regions > MAIN)).argmax()
-        marks = [(regions == longest_article) & (regions > MAIN), regions >= MAIN]
-        if believed := [inside for inside in marks if prose[inside].sum() >= _MIN_MARKED_SHARE * prose.sum()]:
-            prose = prose * believed[0]
-            places = np.cumsum(~believed[0] | (prose > 0))
-        else:
-            # Leaving a container of several blocks is a clearer break than leaving the wrapper of one.
-            has_sibling = (np.append(1, gaps[1:]) == 0) | (np.append(gaps[1:], 1) == 0)
-            gaps = gaps + ((gaps > 1) & (has_sibling | np.roll(has_sibling, 1)))
-            places = np.cumsum(np.minimum(gaps, self.window) + 1)
-        return np.bincount(places, prose), places
+        lengths, regions, gaps = np.array([(line.prose, line.region, line.gap) for line in lines]).T
+        # Leaving a container of several blocks is a clearer break than leaving the wrapper of one.
+        has_sibling = (np.append(1, gaps[1:]) == 0) | (np.append(gaps[1:], 1) == 0)
+        steps = 1 + np.minimum(gaps + ((gaps > 1) & (has_sibling | np.roll(has_sibling, 1))), self.window)
+
+        longest_article = np.bincount(regions, lengths * (regions > MAIN)).argmax()
+        is_marked = regions == (longest_article or MAIN)
+        if lengths[is_marked].any():
+            steps = np.where(run_starts(is_marked), 1 + self.window, np.where(is_marked, lengths > 0, steps))
+            lengths = np.where(is_marked, lengths, _UNMARKED_WEIGHT * lengths)
+        places = np.cumsum(steps)
+        return np.bincount(places, lengths), places
 
     def main_text(self, html: str) -> str:
         """The lines of prose from the foot of the first surge to the dive after the last one."""
@@ -61,8 +61,7 @@ class LineBlocks:
         surges = np.flatnonzero(blocks >= min(peak, max(self.surge_chars, self.surge_share * peak)))
         dives = np.flatnonzero(blocks == 0)
         start, end = dives[dives < surges[0]].max(initial=-1), dives[dives > surges[-1]].min()
-        between = (start < places) & (places < end) & (lengths[places] > 0)
-        return "\n".join(line.text for line, is_between in zip(lines, between) if is_between and line.prose)
+        return "\n".join(line.text for line, place in zip(lines, places) if start < place < end and line.prose)
 
 
 def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFrame:
