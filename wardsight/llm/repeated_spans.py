@@ -1,9 +1,9 @@
 """Removing every long byte string that occurs more than once in a corpus.
 
 No machine can sort all suffixes of a corpus, and none has to. Texts are cut into segments such that two occurrences
-of a string lie in segments with the same anchor. Copies of a segment are collapsed, different segments with one
-anchor meet in a task, and the Burrows-Wheeler transform of a few hundred kilobytes of them shows which bytes repeat.
-An anchor with too many different segments, as at the edge of a very common passage, is split by longer anchors.
+of a string lie in segments with the same anchor. Segments that share an anchor meet in a task, with at most two
+copies of each, and the Burrows-Wheeler transform of a few hundred kilobytes of them shows which bytes repeat. An
+anchor with too many different segments, as at the edge of a very common passage, is split by longer anchors.
 """
 
 from collections.abc import Iterator
@@ -19,15 +19,14 @@ from wardsight.llm.anchors import Anchoring
 from wardsight.llm.batches import Columns, bounds_of, bytes_of, map_batches, run_starts, slices
 from wardsight.llm.burrows_wheeler import repeats
 from wardsight.llm.staging import Stages, attach, staging
-from wardsight.operators.joins import stack
 from wardsight.sources.workspace import materialize
 
 MIN_LENGTH = 400
 LONGEST_MIN_LENGTH = 100_000
 
 # One transform takes whole anchors up to about the first size, and an anchor is split beyond the second.
-TRANSFORM_BYTES = 2**18
-MAX_ANCHOR_BYTES = 2**19
+TRANSFORM_BYTES = 150_000
+MAX_ANCHOR_BYTES = 500_000
 
 # Splitting divides the number of places for an anchor by this.
 _REFINEMENT = 16
@@ -41,13 +40,14 @@ def _segments(strings: DataFrame, anchoring: Anchoring) -> DataFrame:
             view = memoryview(data)
             yield {
                 "key": part["key"].take(owners),
+                "copies": part["copies"].take(owners),
                 "offset": starts - bounds[owners],
                 "length": ends - starts,
                 "anchor": anchors,
                 "digest": [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())],
             }
 
-    return map_batches(strings, cut, "key binary, offset int, length int, anchor long, digest binary")
+    return map_batches(strings, cut, "key binary, copies long, offset int, length int, anchor long, digest binary")
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -63,11 +63,13 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
 
 
 def _transformed(segments: DataFrame, min_length: int) -> DataFrame:
-    """``digest``, ``start`` and ``end`` of the stretches that different segments have in common."""
+    """``digest``, ``start`` and ``end`` of the stretches of each segment that occur again."""
     size = TRANSFORM_BYTES
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for portion in _whole_anchors(batches, size):
+        for different in _whole_anchors(batches, size):
+            # Two copies of a segment show all that more would.
+            portion = pa.concat_batches([different, different.filter(pc.greater(different["copies"], 1))])
             owners, starts, ends = repeats(*bytes_of(portion["bytes"]), min_length)
             yield {"digest": portion["digest"].take(owners), "start": starts, "end": ends}
 
@@ -80,34 +82,27 @@ def _repeats(stages: Stages, strings: DataFrame, anchoring: Anchoring) -> DataFr
     segments = stages.store(_segments(strings, anchoring))
     different = stages.store(
         segments.groupBy("anchor", "digest", "length").agg(
-            F.count("*").alias("copies"), F.min(F.struct("key", "offset")).alias("source")
+            F.sum("copies").alias("copies"), F.min(F.struct("key", "offset")).alias("source")
         )
     )
-    copied = different.where(F.col("copies") > 1)
-    found = [copied.select("digest", F.lit(0).alias("start"), F.col("length").alias("end"))]
-
-    # With a single choice, a segment is one window and shares nothing with another.
-    if anchoring.choices > 1:
-        loads = different.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("length").alias("load"))
-        contested, crowded = stages.measure(
-            different.join(stages.store(loads.where(F.col("variants") > 1)), "anchor")
-            .join(strings, F.col("source.key") == F.col("key"))
-            .select(
-                "anchor",
-                "digest",
-                F.substring("bytes", F.col("source.offset") + 1, "length").alias("bytes"),
-                (F.col("load") > MAX_ANCHOR_BYTES).alias("is_crowded"),
-            ),
-            F.col("is_crowded"),
-        )
-        found.append(_transformed(contested.where(~F.col("is_crowded")), anchoring.window))
-        if crowded:
-            finer = Anchoring(anchoring.window, max(anchoring.choices // _REFINEMENT, 1))
-            to_split = contested.where("is_crowded").select(F.col("digest").alias("key"), "bytes")
-            found.append(_repeats(stages, stages.store(to_split.distinct()), finer).withColumnRenamed("key", "digest"))
+    loads = different.groupBy("anchor").agg(F.sum("copies").alias("segments"), F.sum("length").alias("load"))
+    # With a single choice, an anchor is a whole window and can't be refined.
+    is_crowded = (F.col("load") > MAX_ANCHOR_BYTES) & F.lit(anchoring.choices > 1)
+    shared, crowded = stages.measure(
+        different.join(stages.store(loads.where(F.col("segments") > 1)), "anchor")
+        .join(strings.drop("copies"), F.col("source.key") == F.col("key"))
+        .withColumn("bytes", F.substring("bytes", F.col("source.offset") + 1, "length"))
+        .select("anchor", "digest", "copies", "bytes", is_crowded.alias("is_crowded")),
+        F.col("is_crowded"),
+    )
+    found = _transformed(shared.where(~F.col("is_crowded")), anchoring.window)
+    if crowded:
+        finer = Anchoring(anchoring.window, max(anchoring.choices // _REFINEMENT, 1))
+        to_split = shared.where("is_crowded").select(F.col("digest").alias("key"), "bytes", "copies")
+        found = found.union(_repeats(stages, stages.store(to_split.distinct()), finer))
 
     start, end = (F.col("offset") + F.col(name) for name in ("start", "end"))
-    return segments.join(stages.store(stack(found)), "digest").select("key", start.alias("start"), end.alias("end"))
+    return segments.join(stages.store(found), "digest").select("key", start.alias("start"), end.alias("end"))
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
@@ -152,7 +147,8 @@ def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH) ->
     content = F.coalesce("text", F.lit("")).cast("binary")
     # With the id in it, the key spreads the copies of a text over all partitions.
     key = F.unhex(F.md5(F.concat(F.xxhash64("doc_id").cast("string").cast("binary"), F.lit(b" "), content)))
-    strings = documents.where(F.octet_length("text") >= min_length).select(key.alias("key"), content.alias("bytes"))
+    long_enough = documents.where(F.octet_length("text") >= min_length)
+    strings = long_enough.select(key.alias("key"), content.alias("bytes"), F.lit(1).alias("copies"))
     with staging(documents.sparkSession) as stages:
         spans = materialize(_merged(_repeats(stages, strings, Anchoring(min_length, min_length - min_length // 4))))
 
