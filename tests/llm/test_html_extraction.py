@@ -17,6 +17,8 @@ LAYOUTS = {
     "landmarks": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{NOISE}</aside><footer>x",
     "class names": f"<div class='top-menu'>{NOISE}</div><div>{STORY}</div><div id='readerComments'><p>{NOISE}</div>",
     "no hints": f"<div><div>Welcome</div>{MENU}</div><div>{STORY}</div><div><p>Imprint</p><p>Since 2001</p></div>",
+    "unnamed comments": f"<div>{STORY}</div><div>" + f"<div><p>A reader</p><p>{prose(5, 45)}</p></div>" * 9,
+    "sections": f"<div><section>{STORY.replace('<p>End', '</section><section><p>End')}</section></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>Weather</p><p>Sunny</p></table>",
     "unnamed notice": f"<div>{NOISE}</div><main><article>{STORY}</article><div><p>{NOISE}</p></div></main>",
     "teasers": f"<article>{STORY}</article><div><article><h2><a href=/>Next</a></h2><p>Read on.</p></article></div>",

@@ -24,12 +24,12 @@ class LineBlocks:
     Attributes:
         window: lines per block. As many empty lines in a row are a dive.
         surge_chars: a block surges if it has this many characters, or is the page's highest.
-        surge_share: it also needs this share of the highest block's characters.
+        surge_share: a surge is ignored if, up to its dive, it has less than this share of the largest one's text.
     """
 
     window: int = 3
     surge_chars: int = 120
-    surge_share: float = 0.25
+    surge_share: float = 0.4
 
     def _profile(self, lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
         """The length of every line of the stripped page, and the places of the given lines among them.
@@ -57,9 +57,10 @@ class LineBlocks:
         lengths, places = self._profile(lines)
         # Block i ends with line i. The padding makes sure of a dive at the end of the page.
         blocks = np.convolve(np.append(lengths, 0), np.ones(self.window))
-        peak = blocks.max()
-        surges = np.flatnonzero(blocks >= min(peak, max(self.surge_chars, self.surge_share * peak)))
-        dives = np.flatnonzero(blocks == 0)
+        is_high, dives = blocks >= min(blocks.max(), self.surge_chars), np.flatnonzero(blocks == 0)
+        stretches = np.cumsum(blocks == 0)
+        volumes = np.bincount(stretches, blocks * is_high)[stretches]
+        surges = np.flatnonzero(is_high & (volumes >= self.surge_share * volumes.max()))
         start, end = dives[dives < surges[0]].max(initial=-1), dives[dives > surges[-1]].min()
         return "\n".join(line.text for line, place in zip(lines, places) if start < place < end and line.prose)
 

@@ -9,12 +9,12 @@ from itertools import count
 MAIN = 1
 
 # Elements that end a line, and those among them that only group other blocks.
-_CONTAINERS = frozenset("article aside body center div footer form header main nav section table td".split())
+_CONTAINERS = frozenset("article aside body center div footer form header main nav table td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS.union(
     _HEADINGS,
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr li menu ol p".split(),
-    "pre summary th tr ul".split(),
+    "pre section summary th tr ul".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that the next one of their kind closes.
