@@ -43,6 +43,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 60)])
 def test_chains_and_crowds_of_near_copies(spark, few_partitions, monkeypatch, similarity):
     monkeypatch.setattr("wardsight.llm.jaccard_join.TILE_GROUPS", 10)
+    monkeypatch.setattr("wardsight.llm.jaccard_join.FIRST_PARTNERS", 1)
+    monkeypatch.setattr("wardsight.llm.jaccard_join.PASS_GROWTH", 15)
     monkeypatch.setattr("wardsight.llm.gram_counts.BLOCK_BYTES", 10_000)
     chain = [prose(0, 70)]
     for seed in range(60):

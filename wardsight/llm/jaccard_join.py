@@ -4,11 +4,14 @@ Sets with the same size and prefix form one group. Pairs of groups that share a
 sizes and that shingle's positions, then expanded to their members, which are verified on their whole sets.
 
 A million near copies would still give a million squared pairs, nearly all of them needless for connecting them. So
-the join runs twice. First each group meets only the leader of each of its shingles, and each member only the head of
-its group. The second run takes every pair whose two sides are not connected yet. No link between components is lost.
+the join runs in passes. First each group meets only a few others, and each member only the head of its group. Later
+passes take pairs whose sides aren't connected yet, more of them each time, until one has taken them all. No link
+between different components is lost.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight.llm.components import connected_components
@@ -18,6 +21,9 @@ from wardsight.sources.workspace import materialize
 
 # The groups of one shingle are compared in tiles of about this many by this many.
 TILE_GROUPS = 1000
+# The partners of a group in the first pass, and the factor by which pairs per posting grow in each later one.
+FIRST_PARTNERS = 8
+PASS_GROWTH = 64
 
 
 def _prefix() -> Column:
@@ -47,39 +53,52 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(is_similar).select("left", "right")
 
 
-def _leader_pairs(stages: Stages, groups: DataFrame, percent: int) -> DataFrame:
-    """Each group with the leaders of its shingles: the groups with the most room to spare, like an original."""
+def _first_pairs(stages: Stages, groups: DataFrame, percent: int) -> DataFrame:
+    """Each group with some leaders of its shingles. A shingle has two: one with most room to spare, and one by lot."""
     postings = _postings(groups, percent)
-    ranked = F.struct((F.col("size") - F.col("reach")).alias("shortfall"), "group", "size", "reach")
-    leaders = postings.groupBy("shingle").agg(F.min(ranked).alias("leader"), F.count("*").alias("groups"))
-    ends = ("group", "leader.group")
+    ranks = (F.col("size") - F.col("reach"), F.xxhash64("shingle", "group"))
+    leaders = F.array(*(F.min(F.struct(rank.alias("rank"), "group", "size", "reach")) for rank in ranks))
+    led = postings.groupBy("shingle").agg(leaders.alias("leaders"), F.count("*").alias("groups"))
+    by_lot = Window.partitionBy("group").orderBy(F.xxhash64("group", "partner"))
     return (
-        postings.join(stages.store(leaders.where(F.col("groups") > 1)), "shingle")
+        postings.join(stages.store(led.where(F.col("groups") > 1)), "shingle")
+        .withColumn("leader", F.explode("leaders"))
         .where((F.col("group") != F.col("leader.group")) & _in_reach("leader"))
-        .select(F.greatest(*ends).alias("left"), F.least(*ends).alias("right"))
+        .select("group", F.col("leader.group").alias("partner"))
+        .distinct()
+        .withColumn("turn", F.row_number().over(by_lot))
+        .where(F.col("turn") <= FIRST_PARTNERS)
+        .select(F.greatest("group", "partner").alias("left"), F.least("group", "partner").alias("right"))
         .distinct()
     )
 
 
-def _open_pairs(stages: Stages, groups: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of members from different components whose groups pass the filters, or are the same.
+def _open_pairs(
+    stages: Stages, groups: DataFrame, members: DataFrame, percent: int, allowance: int
+) -> tuple[DataFrame, bool]:
+    """Pairs of members from different components whose groups pass the filters, and whether these are all such pairs.
 
-    Among the postings of a shingle, those of its commonest component are never paired with each other.
+    A shingle's postings outside its commonest component are its strays, and each pair has at least one. They meet
+    as large a share of its postings as gives one tile of pairs, or ``allowance`` pairs per posting.
     """
     postings = stages.store(_postings(groups.join(members.select("group", "component").distinct(), "group"), percent))
-    contested = stages.store(
+    one_in = F.ceil(F.col("strays") / F.greatest(F.lit(allowance), TILE_GROUPS**2 / F.col("postings")))
+    contested, unfinished = stages.measure(
         postings.groupBy("shingle", "component")
         .agg(F.count("*").alias("postings"), F.min("size").alias("size"), F.max("reach").alias("reach"))
         .groupBy("shingle")
         .agg(
             F.max_by("component", "postings").alias("commonest"),
             F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("easiest"),
-            F.ceil((F.sum("postings") - F.max("postings")) / TILE_GROUPS).alias("rows"),
-            F.ceil(F.sum("postings") / TILE_GROUPS).alias("columns"),
+            (F.sum("postings") - F.max("postings")).alias("strays"),
+            F.sum("postings").alias("postings"),
         )
-        .where(F.col("rows") > 0)
+        .where(F.col("strays") > 0),
+        one_in > 1,
     )
-    hopeful = postings.join(contested, "shingle").where(_in_reach("easiest"))
+    grid = {"rows": F.ceil(F.col("strays") / TILE_GROUPS), "columns": F.ceil(F.col("postings") / one_in / TILE_GROUPS)}
+    hopeful = postings.join(contested, "shingle").where(_in_reach("easiest")).withColumns(grid)
+    met = hopeful.where(F.pmod(F.xxhash64("shingle", "group", "component"), one_in) == 0)
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("group", "component"), F.col(own)))
@@ -87,7 +106,7 @@ def _open_pairs(stages: Stages, groups: DataFrame, members: DataFrame, percent:
 
     tile = ["shingle", "rows", "columns"]
     strays = tiled(hopeful.where(F.col("component") != F.col("commonest")), "rows", "columns")
-    others = tiled(hopeful, "columns", "rows").select(*tile, F.struct(*postings.columns).alias("other"))
+    others = tiled(met, "columns", "rows").select(*tile, F.struct(*postings.columns).alias("other"))
     once = (F.col("other.component") == F.col("commonest")) | (F.col("other.component") < F.col("component"))
     group_pairs = (
         strays.join(others, tile)
@@ -99,7 +118,7 @@ def _open_pairs(stages: Stages, groups: DataFrame, members: DataFrame, percent:
     for side in ("left", "right"):
         keys = [f"{side}_group", f"{side}_component"]
         pairs = pairs.join(members.select("group", "component", "doc_id").toDF(*keys, side), keys)
-    return pairs.select("left", "right")
+    return pairs.select("left", "right"), not unfinished
 
 
 def _components(stages: Stages, described: DataFrame, percent: int) -> DataFrame:
@@ -117,13 +136,16 @@ def _components(stages: Stages, described: DataFrame, percent: int) -> DataFrame
     groups = stages.store(prefixes.groupBy("size", "prefix").agg(F.min("doc_id").alias("group")))
     members = stages.store(prefixes.join(groups, ["size", "prefix"]).select("doc_id", "group"))
 
-    likely = _leader_pairs(stages, groups, percent).union(members.where(F.col("doc_id") != F.col("group")))
+    likely = _first_pairs(stages, groups, percent).union(members.where(F.col("doc_id") != F.col("group")))
     connected = connected_components(stages, _verified(likely, sets, percent).union(copies))
 
-    placed = members.join(connected.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = stages.store(placed.withColumn("component", F.coalesce("component", "doc_id")))
-    further = _verified(_open_pairs(stages, groups, placed, percent), sets, percent)
-    return connected_components(stages, further.union(connected))
+    for pass_number in count(1):
+        placed = members.join(connected.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = stages.store(placed.withColumn("component", F.coalesce("component", "doc_id")))
+        pairs, are_all = _open_pairs(stages, groups, placed, percent, PASS_GROWTH**pass_number)
+        connected = connected_components(stages, _verified(pairs, sets, percent).union(connected))
+        if are_all:
+            return connected
 
 
 def near_duplicate_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
