@@ -4,7 +4,7 @@ Sets with the same size and prefix form one group. Pairs of groups that share a
 sizes and that shingle's positions, then expanded to their members, which are verified on their whole sets.
 
 A million near copies would still give a million squared pairs, nearly all of them needless for connecting them. So
-the join runs in passes. First each group meets only a few others, and each member only the head of its group. Later
+the join runs in passes. First each member meets only the heads of its own group and of a few others. Later
 passes take pairs whose sides aren't connected yet, more of them each time, until one has taken them all. No link
 between different components is lost.
 """
@@ -53,14 +53,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(is_similar).select("left", "right")
 
 
-def _first_pairs(stages: Stages, groups: DataFrame, percent: int) -> DataFrame:
-    """Each group with some leaders of its shingles. A shingle has two: one with most room to spare, and one by lot."""
+def _first_pairs(stages: Stages, groups: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Each member with some leaders of its group's shingles: per shingle, the one with most room and one by lot."""
     postings = _postings(groups, percent)
     ranks = (F.col("size") - F.col("reach"), F.xxhash64("shingle", "group"))
     leaders = F.array(*(F.min(F.struct(rank.alias("rank"), "group", "size", "reach")) for rank in ranks))
     led = postings.groupBy("shingle").agg(leaders.alias("leaders"), F.count("*").alias("groups"))
     by_lot = Window.partitionBy("group").orderBy(F.xxhash64("group", "partner"))
-    return (
+    partners = stages.store(
         postings.join(stages.store(led.where(F.col("groups") > 1)), "shingle")
         .withColumn("leader", F.explode("leaders"))
         .where((F.col("group") != F.col("leader.group")) & _in_reach("leader"))
@@ -68,9 +68,9 @@ def _first_pairs(stages: Stages, groups: DataFrame, percent: int) -> DataFrame:
         .distinct()
         .withColumn("turn", F.row_number().over(by_lot))
         .where(F.col("turn") <= FIRST_PARTNERS)
-        .select(F.greatest("group", "partner").alias("left"), F.least("group", "partner").alias("right"))
-        .distinct()
     )
+    ends = F.greatest("doc_id", "partner").alias("left"), F.least("doc_id", "partner").alias("right")
+    return members.join(partners, "group").select(*ends).distinct()
 
 
 def _open_pairs(
@@ -136,7 +136,7 @@ def _components(stages: Stages, described: DataFrame, percent: int) -> DataFrame
     groups = stages.store(prefixes.groupBy("size", "prefix").agg(F.min("doc_id").alias("group")))
     members = stages.store(prefixes.join(groups, ["size", "prefix"]).select("doc_id", "group"))
 
-    likely = _first_pairs(stages, groups, percent).union(members.where(F.col("doc_id") != F.col("group")))
+    likely = _first_pairs(stages, groups, members, percent).union(members.where(F.col("doc_id") != F.col("group")))
     connected = connected_components(stages, _verified(likely, sets, percent).union(copies))
 
     for pass_number in count(1):
