@@ -3,21 +3,22 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardsight.llm.batches import bounds_of, bytes_of, ranges, strings_of, with_computed
+from wardsight.llm.batches import bounds_of, ranges, slices, strings_of, with_computed
 from wardsight.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_MEMORY_BYTES = 48 * 2**20
+_BYTES_PER_CALL = 2048
+_SEPARATOR = " ^ "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,37 +43,51 @@ class Vocabulary:
 
 
 class _Encoder:
-    """A tokenizer with a bounded memory of the words it has encoded."""
+    """A tokenizer that remembers the first words it meets, which include the common ones, in compact arrays."""
 
     def __init__(self, file: str):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._separator = self._encode(_SEPARATOR)
+        self._words = pa.array([], pa.string())
+        self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, strings_of(np.array(encoded.ids, ID_TYPE), bounds).to_pylist()))
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`by_text`, in one call unless the separator's id also occurs inside the words."""
+        ids = self._encode(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""]))
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return self.by_text(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of each."""
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED_WORDS // 2))
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        for new_words in batched([word for word in vocabulary if word not in self._known], _WORDS_PER_CALL):
-            self._learn(new_words)
-        data, bounds = bytes_of(pa.array(map(self._known.get, vocabulary), pa.large_binary(), size=len(vocabulary)))
-        bounds = bounds // ID_TYPE.itemsize
-        sizes = np.diff(bounds)[words.ids]
-        return data.view(ID_TYPE)[ranges(bounds[words.ids], sizes)], words.totals(sizes)
+        found = pc.index_in(self._words, words.vocabulary)
+        entries = np.full(len(words.vocabulary), -1)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new_words = words.vocabulary.filter(entries < 0).cast(pa.string())
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+
+        encoded = [self._encode_words(new_words[part]) for part in slices(new_words, _BYTES_PER_CALL)]
+        ids = np.concatenate([self._ids, *(part for part, _ in encoded)])
+        new_bounds = np.cumsum(np.concatenate([self._bounds[-1:], *(sizes for _, sizes in encoded)]))
+        bounds = np.concatenate([self._bounds[:-1], new_bounds])
+        if self._words.nbytes + new_words.nbytes + ids.nbytes + bounds.nbytes <= _MEMORY_BYTES:
+            self._words, self._ids, self._bounds = pa.concat_arrays([self._words, new_words]), ids, bounds
+
+        sizes = (bounds[entries + 1] - bounds[entries])[words.ids]
+        return ids[ranges(bounds[entries][words.ids], sizes)], words.totals(sizes)
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of each."""
-        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-        lists = [np.array(encoded.ids, ID_TYPE) for encoded in encodings]
+        lists = [self._encode(text or "") for text in texts.to_pylist()]
         return np.concatenate(lists), np.array([len(ids) for ids in lists])
 
 
