@@ -97,8 +97,8 @@ def with_computed(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def by_slice(values: pa.Array) -> pa.Array:
-        parts = [_record_batch(compute(values[part]), arrow_schema) for part in slices(values)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from (_record_batch(compute(values[part]), arrow_schema).to_struct_array() for part in slices(values))
 
     return with_fields(rows, F.array(F.arrow_udf(by_slice, fields)(source)), fields.names)
