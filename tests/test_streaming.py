@@ -4,12 +4,14 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, correction, frame, raw_row, spoil, stored_rows, visit, write_file, write_tables
 from wardsight import schemas
 from wardsight.plans import streams
 from wardsight.settings import KpiSettings
 from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS, UPLOAD_BLOCKS
+from wardsight.sources.keyed_table import KeyedTable
 from wardsight.sources.raw_layer import export_raw_csv
 from wardsight.streaming.alerts import watch_uploads
 from wardsight.streaming.cleaned_layer import NoticeLoader, append_new_records
@@ -36,6 +38,21 @@ def deliver(spark, tmp_path):
     return land_and_run
 
 
+@pytest.fixture
+def deliver_and_crash(deliver, monkeypatch):
+    """Like ``deliver``, but the job stops just before it commits the batch to its keyed table."""
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    def land_and_crash(rows, schema, job):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr(KeyedTable, "upsert", crash)
+            deliver(rows, schema, job)
+
+    return land_and_crash
+
+
 def test_the_minimum_size_of_a_department_applies_to_its_total(deliver):
     table = deliver([visit(stay="1")] * 2, schemas.CLEANED, refresh_departments, settings=AT_LEAST_THREE)
     assert table.read().collect() == []
@@ -107,6 +124,25 @@ def test_an_overtaken_correction_is_counted_but_revives_nothing(deliver):
     assert table.read().select("correction_id", "withdrawn", "correction_count").collect() == [(5, True, 2)]
 
 
+def test_a_correction_that_was_seen_but_not_applied_before_a_crash_counts_once(deliver, deliver_and_crash):
+    deliver_and_crash([correction(5, 1, day=9)] * 2, schemas.CORRECTIONS, apply_corrections)
+    table = deliver([correction(5, 1, day=9)], schemas.CORRECTIONS, apply_corrections)
+    assert table.read().select("correction_id", "correction_count").collect() == [(5, 1)]
+
+
+def test_an_upload_that_was_loaded_but_not_recorded_before_a_crash_is_loaded_once(spark, deliver, deliver_and_crash):
+    june = datetime(2024, 6, 1)
+
+    def load(notices, output_folder):
+        loader = NoticeLoader(spark, output_folder)
+        loader.run(notices, frame(spark, [raw_row(7, upload_id=1)], schemas.RAW))
+        return loader
+
+    deliver_and_crash([(1, june, 1, "a.csv")], schemas.UPLOAD_NOTICES, load)
+    loader = deliver([(1, june, 1, "a.csv")], schemas.UPLOAD_NOTICES, load)
+    assert loader.report().collect() == [(1, 2, june, 1, 1)]
+
+
 def test_an_alert_that_later_rows_refute_is_closed(deliver):
     lost_column = [raw_row(1, upload_id=upload, readmitted="?") for upload in (1, 2)] * 10
     assert deliver(lost_column, schemas.RAW, watch_uploads).read().count() == 2

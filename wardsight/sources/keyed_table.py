@@ -36,6 +36,10 @@ class KeyedTable:
         """The record of every load and upsert, oldest first."""
         return [record for record in self._journal.records() if record["action"] != "fold"]
 
+    def has_commit(self, name: str) -> bool:
+        """Whether an upsert of that name has taken effect."""
+        return any(commit.get("name") == name for commit in self.commits())
+
     def _layout(self) -> tuple[dict[int, str], dict[int, list[str]]]:
         """Per block, its base folder and its folders of changes."""
         base, changes = {}, defaultdict(list)
@@ -67,7 +71,7 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, name: str | None = None, **details) -> None:
         """Insert or replace rows, one per non-null key. An upsert whose ``name`` is on record is skipped."""
-        if name is None or all(commit.get("name") != name for commit in self.commits()):
+        if name is None or not self.has_commit(name):
             self._commit("upsert", changed, name=name, **details)
         _, changes = self._layout()
         if cluttered := {block for block, folders in changes.items() if len(folders) > self._max_change_folders}:

@@ -10,8 +10,9 @@ from wardsight.operators.joins import KeySet
 from wardsight.schemas import CLEANED_COLUMNS, struct_of
 from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS, UPLOAD_BLOCKS
 from wardsight.sources.keyed_table import KeyedTable
+from wardsight.sources.workspace import materialize
 from wardsight.streaming.batch_folders import BatchFolders, BlockedBatches
-from wardsight.streaming.runner import batch_name, computed_once, run_available, with_first_sighting
+from wardsight.streaming.runner import batch_name, run_available
 
 _DIGESTS_SCHEMA = struct_of(encounter_id=LongType(), digest=BinaryType())
 _LOADED_SCHEMA = StructType([*schemas.CLEANED, schemas.RAW["upload_id"]])
@@ -46,25 +47,44 @@ class NoticeLoader:
         self.uploads = KeyedTable(spark, f"{output_folder}/_uploads", _UPLOADS_SCHEMA, UPLOAD_BLOCKS)
         self._output_folder = output_folder
 
+    def _updated_records(self, notices: DataFrame) -> DataFrame:
+        """The record of each upload with these notices added. It ``is_new`` if none is stored yet."""
+        arrived = notices.select(
+            "upload_id",
+            F.lit(1).alias("notice_count"),
+            F.col("notified_at").alias("first_notified_at"),
+            F.lit(True).alias("is_new"),
+        )
+        stored = self.uploads.read(KeySet(notices, "upload_id")).withColumn("is_new", F.lit(False))
+        return (
+            stored.unionByName(arrived)
+            .groupBy("upload_id")
+            .agg(
+                F.sum("notice_count").alias("notice_count"),
+                F.min("first_notified_at").alias("first_notified_at"),
+                F.bool_and("is_new").alias("is_new"),
+            )
+        )
+
     def run(self, notices: DataFrame, raw: DataFrame) -> None:
         """Work through a stream of notices. Later notices of an upload only update its record in ``uploads``.
 
         ``raw`` is a table at rest, or the stream of a layer that grows. Its rows are laid out by upload once, so a
-        batch reads only the blocks of its own uploads.
+        batch reads only the blocks of its own uploads. A notice without an upload id announces nothing.
         """
         of_uploads = raw.where(F.col("upload_id").isNotNull()).select(_LOADED_SCHEMA.names)
         waiting = BlockedBatches.copy_of(of_uploads, f"{self._output_folder}/_raw_rows", UPLOAD_BLOCKS)
 
-        @computed_once
-        def load(announced: DataFrame, batch_id: int) -> None:
-            new_uploads = KeySet(announced.where("is_new"), "upload_id")
+        def load(batch: DataFrame, batch_id: int) -> None:
+            # The records are committed last, so a batch that is replayed before that finds the same uploads new.
+            if self.uploads.has_commit(batch_name(batch_id)):
+                return
+            records = materialize(self._updated_records(batch))
+            new_uploads = KeySet(records.where("is_new"), "upload_id")
             self.cleaned.append(new_uploads.keep(waiting.near(new_uploads.rows)), batch_id)
-            self.uploads.upsert(announced, batch_name(batch_id))
+            self.uploads.upsert(records, batch_name(batch_id))
 
-        per_upload = with_first_sighting(
-            notices, ["upload_id"], F.count("*").alias("notice_count"), F.min("notified_at").alias("first_notified_at")
-        )
-        run_available(per_upload, load, self._output_folder, "update", large_state=True)
+        run_available(notices.where(F.col("upload_id").isNotNull()), load, self._output_folder)
 
     def report(self) -> DataFrame:
         """Per announced upload, its notices and what the cleaned layer really holds of it."""

@@ -8,25 +8,33 @@ from wardsight.operators.corrections import CORRECTED_COLUMNS, CORRECTED_SCHEMA,
 from wardsight.operators.joins import KeySet
 from wardsight.sources.key_blocks import ENCOUNTER_BLOCKS
 from wardsight.sources.keyed_table import KeyedTable
-from wardsight.streaming.runner import batch_name, computed_once, run_available, with_first_sighting
+from wardsight.sources.workspace import materialize
+from wardsight.streaming.batch_folders import BlockedBatches
+from wardsight.streaming.runner import batch_name, run_available
 
 _STATE_SCHEMA = StructType(list(CORRECTED_SCHEMA)).add("correction_count", "long")
+_SEEN_SCHEMA = StructType([CORRECTED_SCHEMA["encounter_id"], CORRECTED_SCHEMA["correction_id"]])
 
 
 def apply_corrections(stream: DataFrame, output_folder: str) -> KeyedTable:
     """Upsert each encounter's winning correction and its number of different corrections.
 
-    The stream's state knows single corrections, not a list per encounter, so a much-corrected encounter is spread
-    like any other. Withdrawn encounters stay as rows.
+    A correction may be resent at any time, so its id is kept for good, laid out by blocks of encounters. A batch is
+    compared only with those of its own blocks, and by correction id, so a much-corrected encounter is spread like
+    any other. Withdrawn encounters stay as rows.
     """
-    table = KeyedTable(stream.sparkSession, f"{output_folder}/corrected", _STATE_SCHEMA, ENCOUNTER_BLOCKS)
+    spark = stream.sparkSession
+    table = KeyedTable(spark, f"{output_folder}/corrected", _STATE_SCHEMA, ENCOUNTER_BLOCKS)
+    seen = BlockedBatches(spark, f"{output_folder}/_seen", _SEEN_SCHEMA, ENCOUNTER_BLOCKS)
 
-    @computed_once
     def upsert(corrections: DataFrame, batch_id: int) -> None:
-        unseen = corrections.where("is_new").select(*CORRECTED_COLUMNS, F.lit(1).alias("correction_count"))
-        contenders = table.read(KeySet(unseen, "encounter_id")).unionByName(unseen)
+        earlier = seen.near(corrections, before=batch_id).select("correction_id")
+        unseen = materialize(corrections.distinct().join(earlier.hint("merge"), "correction_id", "anti"))
+        seen.append(unseen.select(_SEEN_SCHEMA.names), batch_id)
+        stored = table.read(KeySet(unseen, "encounter_id"))
+        contenders = stored.unionByName(unseen.withColumn("correction_count", F.lit(1)))
         winners = winning_corrections(contenders, F.sum("correction_count").alias("correction_count"))
         table.upsert(winners, batch_name(batch_id))
 
-    run_available(with_first_sighting(stream, CORRECTED_COLUMNS), upsert, output_folder, "update", large_state=True)
+    run_available(stream.select(*CORRECTED_COLUMNS), upsert, output_folder)
     return table
