@@ -27,6 +27,13 @@ LAYOUTS = {
     "headline in a header": f"<article><header><h1>Title</h1><p>By someone</p></header>{STORY[14:]}</article>",
     "furniture inside": "<article>"
     + STORY.replace("<p>End", f"<div class='ad'><div>{NOISE}</div></div>{MENU}<form>Mail</form><p hidden>x<p>End"),
+    "state classes": f"<article class='post comments-open'>{STORY}</article><div class='comments'><p>{NOISE}</div>",
+    "unclosed menu": f"<nav>{MENU}<main>{STORY}</main>",
+    "unclosed header": f"<div class='header'>Site<article>{STORY}</article>",
+    "headline of comments": f"<div>{STORY}</div><div id='comments'><h1>Comments</h1><p>{NOISE}</div>",
+    "headline by itself": f"<div><div><h1>Title</h1></div><div>{STORY[14:]}</div></div>",
+    "unquoted path": f"<div>{STORY}</div><div class=comments data-thread=/7/><p>{NOISE}</div>",
+    "block in a button": STORY.replace("End.", "End.<button><div>Close</div></button>"),
     "code": f"<title>{NOISE}</title><script>x = '</p><p>{NOISE}'</script><!-- <p>{NOISE} -->{STORY}<style>{NOISE}",
 }
 
@@ -36,6 +43,19 @@ def test_the_story_is_found(layout):
     assert LineBlocks().main_text(LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["<form id='all'>", "<div class='layout sidebar-right'>", "<div class='content-sidebar'><article>"]
+)
+def test_a_story_without_a_headline_is_found_in_a_wrapper_that_looks_like_furniture(wrapper):
+    page = f"{wrapper}<div><p>{FIRST}<p>{SECOND}</div><div class='sidebar'><p>{NOISE}</div>"
+    assert LineBlocks().main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    page = f"<form><p>Sign up for our letter</form><div class='sidebar'><p>{FIRST}</div><div class='ad'>{NOISE}</div>"
+    assert LineBlocks().main_text(page) == ""
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -31,8 +31,17 @@ _FURNITURE_NAMES = frozenset(
     notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
-# Classes that begin like this describe an element's surroundings or topic, not the element.
+# Classes that begin or end like this describe an element's surroundings, topic or state, not the element.
 _MODIFIER_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+_MODIFIER_SUFFIXES = ("-closed", "-disabled", "-enabled", "-free", "-open")
+# Beside one of these words, "sidebar" may name a layout that has one.
+_LAYOUT_NAMES = frozenset("content layout page site template".split())
+# Furniture that can't hold a page's ``main``, and so has ended where that starts.
+_LANDMARKS = ("aside", "footer", "header", "nav")
+
+# The prose that makes a story, and the share of a page's prose that shows an element to be its wrapper.
+_STORY_CHARS = 400
+_WRAPPER_SHARE = 0.8
 
 _TAG_REST = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _TOKEN = re.compile(
@@ -45,6 +54,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -58,6 +68,7 @@ class Line:
         prose: its characters outside links; zero for an entry of a list of links.
         region: inside an ``article``, a number of its own above ``MAIN``; else ``MAIN`` inside ``main``, else 0.
         gap: the containers that opened or closed since the line before, each an empty line of the stripped page.
+            A headline belongs to what follows it, so at most one counts there.
     """
 
     text: str
@@ -77,24 +88,27 @@ class _Element:
     region: int = 0
 
 
-def _opened(parent: _Element, tag: str, attribute_text: str, new_region: int) -> _Element:
+def _opened(parent: _Element, tag: str, attribute_text: str, new_region: int, trust_wrappers: bool) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     role = attributes.get("role", "").lower()
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}" if tag not in ("html", "body") else ""
     names = {
         word.lower()
         for label in labels.split()
-        if not label.startswith(_MODIFIER_PREFIXES)
+        if not label.startswith(_MODIFIER_PREFIXES) and not label.endswith(_MODIFIER_SUFFIXES)
         for word in _NAME_WORD.findall(label)
     }
     invisible = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
     is_headline = tag in _HEADINGS and parent.region > 0
     own_region = new_region if "article" in (tag, role) else MAIN if "main" in (tag, role) else 0
+    signs = (names & _FURNITURE_NAMES) | ({tag} & {"form"})
+    may_wrap = signs == {"form"} or (signs == {"sidebar"} and not names.isdisjoint(_LAYOUT_NAMES))
+    in_header = (parent.header and not own_region) or tag == "header" or not names.isdisjoint(_HEADER_NAMES)
     return _Element(
         tag,
         furniture=parent.furniture or invisible or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        suspected=parent.suspected or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES),
-        header=not is_headline and (parent.header or tag == "header" or not names.isdisjoint(_HEADER_NAMES)),
+        suspected=parent.suspected or (bool(signs) and not (trust_wrappers and may_wrap)),
+        header=in_header and not is_headline,
         region=parent.region if parent.region > MAIN else max(parent.region, own_region),
     )
 
@@ -102,8 +116,10 @@ def _opened(parent: _Element, tag: str, attribute_text: str, new_region: int) ->
 class _Stripper:
     """Follows the open elements and gathers the text that is not furniture."""
 
-    def __init__(self):
+    def __init__(self, trust_wrappers: bool):
         self.lines: list[Line] = []
+        self.prose = 0
+        self._trust_wrappers = trust_wrappers
         self._open = [_Element("")]
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -111,6 +127,7 @@ class _Stripper:
         self._region = 0
         self._regions = count(MAIN + 1)
         self._gap = 0
+        self._after_headline = False
 
     def _shows_text(self) -> bool:
         element = self._open[-1]
@@ -133,25 +150,35 @@ class _Stripper:
             if 3 * prose < len(text):
                 in_running_text = self._region and any(self._depths[tag] for tag in ("p", *_HEADINGS))
                 prose = max(prose, 1) if in_running_text else 0
-            self.lines.append(Line(text, prose, self._region, self._gap))
-            self._gap = 0
+            is_headline = self._depths["h1"] > 0
+            gap = min(self._gap, 1) if self._after_headline and not is_headline else self._gap
+            self.lines.append(Line(text, prose, self._region, gap))
+            self.prose += prose
+            self._gap, self._after_headline = 0, is_headline
         self._parts, self._link_parts = [], []
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and self._shows_text():
             self.end_line()
-        if tag in _VOID or (attributes.endswith("/") and tag != "a"):
+        if tag in _VOID or (tag != "a" and _SELF_CLOSED.search(attributes[-2:])):
             return
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._depths["button"]:
             self.end("p")
+        if tag == "main":
+            for landmark in _LANDMARKS:
+                self.end(landmark)
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
             self.end(tag)
-        self._open.append(_opened(self._open[-1], tag, attributes, next(self._regions)))
+        self._open.append(_opened(self._open[-1], tag, attributes, next(self._regions), self._trust_wrappers))
         self._depths[tag] += 1
-        if tag == "main" or (tag == "h1" and not self._region):
+        if tag == "main" or (tag == "h1" and self._awaits_story()):
             self._clear_suspicion()
         self._passed(tag)
 
+    def _awaits_story(self) -> bool:
+        """Whether a headline here can still be the page's own, rather than that of a sidebar or of comments."""
+        return not self._region and (self.prose < _STORY_CHARS or self._open[-1].region > 0)
+
     def _clear_suspicion(self) -> None:
         for element in reversed(self._open):
             if not element.suspected:
@@ -173,9 +200,8 @@ class _Stripper:
                 break
 
 
-def text_lines(html: str) -> list[Line]:
-    """The page's blocks in order, without scripts, styles and furniture, with references decoded and single spaces."""
-    stripper = _Stripper()
+def _stripped(html: str, trust_wrappers: bool) -> _Stripper:
+    stripper = _Stripper(trust_wrappers)
     for token in _TOKEN.finditer(html):
         _, closing, tag, attributes, text = token.groups()
         if text:
@@ -185,4 +211,18 @@ def text_lines(html: str) -> list[Line]:
         elif tag:
             stripper.start(tag.lower(), attributes)
     stripper.end_line()
-    return stripper.lines
+    return stripper
+
+
+def text_lines(html: str) -> list[Line]:
+    """The page's blocks in order, without scripts, styles and furniture, with references decoded and single spaces.
+
+    Some sites put the whole page into a form, or name its wrapper after the sidebar that it has. Such elements are
+    read too if no marked content lies outside them and they hold nearly all the prose.
+    """
+    strict = _stripped(html, trust_wrappers=False)
+    if any(line.region for line in strict.lines):
+        return strict.lines
+    trusting = _stripped(html, trust_wrappers=True)
+    wrapped_prose = trusting.prose - strict.prose
+    return trusting.lines if wrapped_prose >= max(_STORY_CHARS, _WRAPPER_SHARE * trusting.prose) else strict.lines
