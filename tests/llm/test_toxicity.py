@@ -1,6 +1,7 @@
 """The hostile sentences and the nonsense insults here are made up for the tests."""
 
 import math
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clutter
 from tests.support import assert_rows, frame, sample_data
 from wardsight.llm import queries
+from wardsight.llm.toxic_grammar import SYMBOLS, TRIGGERS, clause_weight
 from wardsight.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from wardsight.llm.transducers import Arc, Transducer
 
@@ -29,6 +31,14 @@ WEIGHTS = {
     "This will kill the process.": 0.05,
     "Smoking can kill you.": 0,
     "An idiotic idiom.": 0,
+    "Go kill yourself.": 2,
+    "She wrote “kill yourself”.": 0.2,
+    "Don't hurt yourself.": 0.1,
+    "You hurt yourself.": 0,
+    "It is easy to hurt yourself.": 0,
+    "Beat your eggs. Shoot": 0,
+    "I said you are an idiot.": 2,
+    'Take the 5" nail. You are an idiot.': 2,
 }
 
 
@@ -37,6 +47,11 @@ def test_clauses_are_weighed_and_not_words(text):
     assert ToxicityModel().match(pa.array([text]))["toxic_weight"][0] == pytest.approx(WEIGHTS[text])
 
 
+def test_every_short_clause_has_a_reading_and_weighs_nothing_without_a_trigger():
+    for clause in product(SYMBOLS, repeat=4):
+        assert clause_weight(clause) == 0 or set(clause) & set(TRIGGERS)
+
+
 def test_composition_takes_the_cheapest_path_through_both():
     guess = Transducer.explore("ab", 0, lambda state, symbol: [Arc(symbol, 0), Arc("b", 0, 1.0)])
     even_bs = Transducer.explore(

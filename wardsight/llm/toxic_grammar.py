@@ -1,7 +1,7 @@
-"""The pattern grammar of toxic clauses: five small transducers over word classes, composed into one.
+"""The pattern grammar of toxic clauses: six small transducers over word classes, composed into one.
 
-The first two write ``attack`` for an insult and ``threat`` for an announced harm. The others make such a symbol
-dearer where it is aimed at nobody, denied or only reported. A cost is minus the logarithm of a weight.
+The first three write ``attack`` for an insult and ``threat`` for a harm announced or urged. The others make such a
+symbol dearer where it is aimed at nobody, denied or only reported. A cost is minus the logarithm of a weight.
 """
 
 import math
@@ -21,7 +21,9 @@ WORD_CLASSES = {
     "harm": """beat choke destroy hurt kill murder punch shoot stab strangle erschießen töten umbringen frapper tuer
         golpear matar""",
     "intent": "gonna going i'll shall we'll will werde werden allons vais vamos voy",
-    "target": "u you you're your yourself yourselves dich dir euch toi tu vous eres tú usted",
+    "target": "u you you're your dich dir euch toi tu vous eres tú usted",
+    "reflexive": "yourself yourselves",
+    "speaker": "i we ich wir j'ai je yo",
     "negation": """ain't aren't can't didn't doesn't don't isn't never nobody not wasn't weren't won't wouldn't kein
         keine nicht nie jamais pas no nunca""",
     "report": """according alleged called claimed claims quoted reported said says shouted told wrote nannte sagte
@@ -39,6 +41,8 @@ _ALPHABET = (*SYMBOLS, "attack", "threat")
 
 # For how many words a cue holds.
 _REACH = 4
+# The verb of a command is among this many words at its start.
+_COMMAND_REACH = 2
 
 _INTENSIFIED = -math.log(1.5)
 _AIMED = -math.log(2.0)
@@ -64,6 +68,20 @@ def _threats(left: int, symbol: str) -> Iterator[Arc]:
     yield Arc("threat" if symbol == "harm" and left else symbol, _countdown(left, symbol, "intent"))
 
 
+def _incitements(state: tuple[int, bool | None], symbol: str) -> Iterator[Arc]:
+    """So is a command to harm oneself. A path bets on whether a reflexive follows the verb, and dies if it is wrong."""
+    left, bet = state
+    if bet is not None and bet != (symbol == "reflexive"):
+        return
+    if symbol == "harm" and left:
+        yield Arc("harm", (0, False))
+        yield Arc("threat", (0, True))
+    elif symbol in ("reflexive", "target"):
+        yield Arc("target", (0, None))
+    else:
+        yield Arc(symbol, (_COMMAND_REACH if symbol in ("pause", "quote") else max(left - 1, 0), None))
+
+
 def _targets(state: tuple[int, int], symbol: str) -> Iterator[Arc]:
     """Hostility is aimed if someone is addressed near it. A path may bet on a target to come, and dies without one."""
     left, owed = state
@@ -84,22 +102,24 @@ def _negations(left: int, symbol: str) -> Iterator[Arc]:
     yield Arc(symbol, _countdown(left, symbol, "negation"), _NEGATED if left and symbol in _HOSTILE else 0.0)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    """Neither does hostility between quotation marks, or from a verb of speech to the next pause."""
-    quoted, reported = state
-    after = (quoted != (symbol == "quote"), symbol == "report" or (reported and symbol not in ("pause", "quote")))
+def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Iterator[Arc]:
+    """Neither does hostility between quotation marks, or from someone else's verb of speech to the next pause."""
+    quoted, reported, own = state
+    goes_on = (symbol == "report" and not own) or (reported and symbol not in ("pause", "quote"))
+    after = (quoted != (symbol == "quote"), goes_on, symbol == "speaker" and not reported)
     yield Arc(symbol, after, _REPORTED if (quoted or reported) and symbol in _HOSTILE else 0.0)
 
 
 @cache
 def grammar() -> Transducer:
-    """The composition of all five."""
+    """The composition of all six."""
     parts = [
         Transducer.explore(_ALPHABET, False, _insults),
         Transducer.explore(_ALPHABET, 0, _threats),
+        Transducer.explore(_ALPHABET, (_COMMAND_REACH, None), _incitements, is_final=lambda state: not state[1]),
         Transducer.explore(_ALPHABET, (0, 0), _targets, is_final=lambda state: not state[1]),
         Transducer.explore(_ALPHABET, 0, _negations),
-        Transducer.explore(_ALPHABET, (False, False), _reported_speech),
+        Transducer.explore(_ALPHABET, (False, False, False), _reported_speech),
     ]
     return reduce(Transducer.compose, parts)
 

@@ -46,6 +46,13 @@ def _is_any(classes: np.ndarray, *symbols: str) -> np.ndarray:
     return np.isin(SYMBOLS, symbols)[classes]
 
 
+def _unclosed_quotes(classes: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
+    """The last quotation mark of each paragraph that has an odd number. Like an inch sign, it quotes nothing."""
+    quotes = np.flatnonzero(_is_any(classes, "quote"))
+    bounds = np.searchsorted(quotes, paragraphs)
+    return quotes[bounds[1:][np.diff(bounds) % 2 == 1] - 1]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """What is known beyond the grammar's own words. The defaults make a model that needs no labels.
@@ -79,6 +86,7 @@ class ToxicityModel:
         classes = self._classes(tokens.vocabulary)[tokens.ids]
         clauses = np.union1d(tokens.bounds, np.flatnonzero(_is_any(classes, "stop", "paragraph")) + 1)
         paragraphs = np.union1d(tokens.bounds, np.flatnonzero(_is_any(classes, "paragraph")) + 1)
+        classes[_unclosed_quotes(classes, paragraphs)] = SYMBOLS.index("word")
         # The grammar can only match a clause that has a trigger, so the others needn't be read.
         read = np.unique(np.searchsorted(clauses, np.flatnonzero(_is_any(classes, *TRIGGERS)), "right"))
         starts, ends = clauses[read - 1], clauses[read]
