@@ -39,6 +39,25 @@ WEIGHTS = {
     "Beat your eggs. Shoot": 0,
     "I said you are an idiot.": 2,
     'Take the 5" nail. You are an idiot.': 2,
+    "I hope you die.": 2,
+    "I hope that you all rot.": 2,
+    "I wish you were dead.": 2,
+    "You deserve to suffer.": 2,
+    "I hope you don't die.": 0.1,
+    "You don't deserve to die.": 0.1,
+    "He wrote “I hope you die”.": 0.2,
+    "I hope you remove dead leaves.": 0,
+    "I hope your dead battery recovers.": 0,
+    "I hope the weeds die.": 0,
+    "Without water you die.": 0,
+    "Ich gebe dir die Karte.": 0,
+    "I don't care you idiot.": 2,
+    "No you utter moron": 3,
+    "I don't think you're stupid.": 0.1,
+    "No eres idiota.": 0.1,
+    "Du bist ein Trottel.": 2,
+    "Du bist kein Trottel.": 0.1,
+    "You are not just stupid.": 2,
 }
 
 

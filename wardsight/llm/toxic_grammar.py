@@ -1,7 +1,8 @@
-"""The pattern grammar of toxic clauses: six small transducers over word classes, composed into one.
+"""The pattern grammar of toxic clauses: eight small transducers over word classes, composed into one.
 
-The first three write ``attack`` for an insult and ``threat`` for a harm announced or urged. The others make such a
-symbol dearer where it is aimed at nobody, denied or only reported. A cost is minus the logarithm of a weight.
+The first five write ``attack`` for an insult, ``name`` for one that someone is addressed by, and ``threat`` for a
+harm announced, wished or urged. The others make such a symbol dearer where it is aimed at nobody, denied or only
+reported. A cost is minus the logarithm of a weight.
 """
 
 import math
@@ -21,11 +22,16 @@ WORD_CLASSES = {
     "harm": """beat choke destroy hurt kill murder punch shoot stab strangle erschießen töten umbringen frapper tuer
         golpear matar""",
     "intent": "gonna going i'll shall we'll will werde werden allons vais vamos voy",
-    "target": "u you you're your dich dir euch toi tu vous eres tú usted",
+    "wish": "deserve hope hoping wish",
+    "demise": "dead die rot suffer",
+    "link": "all be both that to were would",
+    "addressee": "u you",
+    "target": "you're your bist dich dir euch toi tu vous eres tú usted",
     "reflexive": "yourself yourselves",
     "speaker": "i we ich wir j'ai je yo",
     "negation": """ain't aren't can't didn't doesn't don't isn't never nobody not wasn't weren't won't wouldn't kein
         keine nicht nie jamais pas no nunca""",
+    "limiter": "just merely only nur seulement sólo",
     "report": """according alleged called claimed claims quoted reported said says shouted told wrote nannte sagte
         schrieb disait dit écrit dice dijo escribió""",
     "quote": '" “ ” „ « »',
@@ -34,10 +40,13 @@ WORD_CLASSES = {
     "paragraph": "¶",
 }
 SYMBOLS = ("word", *WORD_CLASSES)
-TRIGGERS = ("insult", "slight", "harm")
+TRIGGERS = ("insult", "slight", "harm", "wish")
 
-_HOSTILE = ("attack", "slight", "threat")
-_ALPHABET = (*SYMBOLS, "attack", "threat")
+_DENIABLE = ("attack", "slight", "threat")
+_HOSTILE = (*_DENIABLE, "name")
+_ALPHABET = (*SYMBOLS, "attack", "name", "threat")
+# What may stand between a subject and its verb.
+_AUXILIARY = ("intensifier", "intent", "limiter", "link", "negation", "wish")
 
 # For how many words a cue holds.
 _REACH = 4
@@ -46,7 +55,7 @@ _COMMAND_REACH = 2
 
 _INTENSIFIED = -math.log(1.5)
 _AIMED = -math.log(2.0)
-_UNAIMED = {"attack": 0.0, "slight": -math.log(0.1), "threat": -math.log(0.05)}
+_UNAIMED = {"attack": 0.0, "name": 0.0, "slight": -math.log(0.1), "threat": -math.log(0.05)}
 _NEGATED = -math.log(0.05)
 _REPORTED = -math.log(0.1)
 
@@ -68,8 +77,29 @@ def _threats(left: int, symbol: str) -> Iterator[Arc]:
     yield Arc("threat" if symbol == "harm" and left else symbol, _countdown(left, symbol, "intent"))
 
 
+def _wishes(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
+    """So is a wish for the addressee's demise. The wish stands right before the addressee, or among the auxiliaries."""
+    wished, addressed = state
+    if symbol == "addressee":
+        yield Arc(symbol, (wished, True))
+    elif addressed and symbol in _AUXILIARY:
+        yield Arc(symbol, (wished or symbol == "wish", True))
+    else:
+        is_threat = symbol == "demise" and wished and addressed
+        yield Arc("threat" if is_threat else symbol, (symbol == "wish" or (wished and symbol == "link"), False))
+
+
+def _name_calling(addressed: bool, symbol: str) -> Iterator[Arc]:
+    """An attack right after the addressee, or with only abusive words between them, is a form of address."""
+    if symbol == "addressee":
+        yield Arc("target", True)
+    else:
+        goes_on = addressed and symbol in ("attack", "intensifier", "slight")
+        yield Arc("name" if addressed and symbol == "attack" else symbol, goes_on)
+
+
 def _incitements(state: tuple[int, bool | None], symbol: str) -> Iterator[Arc]:
-    """So is a command to harm oneself. A path bets on whether a reflexive follows the verb, and dies if it is wrong."""
+    """A command to harm oneself is a threat. A path bets on whether a reflexive follows the verb, and dies if wrong."""
     left, bet = state
     if bet is not None and bet != (symbol == "reflexive"):
         return
@@ -98,8 +128,9 @@ def _targets(state: tuple[int, int], symbol: str) -> Iterator[Arc]:
 
 
 def _negations(left: int, symbol: str) -> Iterator[Arc]:
-    """Hostility shortly after a negation hardly counts."""
-    yield Arc(symbol, _countdown(left, symbol, "negation"), _NEGATED if left and symbol in _HOSTILE else 0.0)
+    """Hostility shortly after a negation hardly counts. A form of address can't be denied, and "not only" affirms."""
+    after = 0 if symbol == "limiter" else _countdown(left, symbol, "negation")
+    yield Arc(symbol, after, _NEGATED if left and symbol in _DENIABLE else 0.0)
 
 
 def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Iterator[Arc]:
@@ -112,10 +143,12 @@ def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Iterator[Ar
 
 @cache
 def grammar() -> Transducer:
-    """The composition of all six."""
+    """The composition of all eight."""
     parts = [
         Transducer.explore(_ALPHABET, False, _insults),
         Transducer.explore(_ALPHABET, 0, _threats),
+        Transducer.explore(_ALPHABET, (False, False), _wishes),
+        Transducer.explore(_ALPHABET, False, _name_calling),
         Transducer.explore(_ALPHABET, (_COMMAND_REACH, None), _incitements, is_final=lambda state: not state[1]),
         Transducer.explore(_ALPHABET, (0, 0), _targets, is_final=lambda state: not state[1]),
         Transducer.explore(_ALPHABET, 0, _negations),
