@@ -113,3 +113,11 @@ def test_query_on_sample_documents(spark):
         for kept in [without(data, spans)]
     ]
     assert_rows(queries.repeated_passages(spark, folder), expected)
+
+
+def test_kept_text_loses_only_the_characters_that_a_span_runs_through(spark):
+    passage = "a passage that comes again"
+    # Each pair of faces shares its last or its first bytes, so the span reaches into them.
+    texts = [f"\ufffda\ufffd{passage}\ufffdb\ufffd", f"c😀{passage}🙂d", f"e🙀{passage}🙃f"]
+    kept = remove_repeated_spans(documents(spark, texts), 20).select("doc_id", "kept_text")
+    assert_rows(kept, [(0, "\ufffda\ufffd\ufffdb\ufffd"), (1, "cd"), (2, "ef")])

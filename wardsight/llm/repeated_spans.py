@@ -31,6 +31,9 @@ MAX_ANCHOR_BYTES = 500_000
 # Splitting divides the number of places for an anchor by this.
 _REFINEMENT = 16
 
+# The lowest and highest byte that continues a UTF-8 character.
+_CONTINUATION_BYTES = (b"\x80", b"\xbf")
+
 
 def _segments(strings: DataFrame, anchoring: Anchoring) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -119,15 +122,25 @@ def _merged(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _kept_parts(content: Column, spans: Column) -> Column:
-    """The bytes before, between and after the spans, as strings that may begin or end inside a character."""
+def _character_edge(data: Column, place: Column, direction: int) -> Column:
+    """The nearest place in that direction that is not inside a UTF-8 character."""
+    nearby = [place + direction * steps for steps in range(4)]
+    edges = (F.when(~F.substring(data, near + 1, 1).between(*_CONTINUATION_BYTES), near) for near in nearby)
+    return F.coalesce(*edges, place)
+
+
+def _kept(content: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes before, between and after the spans, as one string that need not be valid."""
 
     def parts(data: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+        if whole_characters:
+            starts = F.transform(starts, lambda start: _character_edge(data, start, 1))
+            ends = F.transform(ends, lambda end: _character_edge(data, end, -1))
         return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
     # As an argument of a lambda, the content is converted once and not for each span.
-    return F.flatten(F.transform(F.array(content), parts))
+    return F.array_join(F.flatten(F.transform(F.array(content), parts)), "")
 
 
 def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -153,7 +166,7 @@ def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH) ->
         spans = materialize(_merged(_repeats(stages, strings, Anchoring(min_length, min_length - min_length // 4))))
 
     marked = attach(documents, key, spans).withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
-    parts = _kept_parts(content, F.col("repeated_spans"))
-    whole_characters = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
-    kept_text = F.when(F.size("repeated_spans") > 0, F.array_join(whole_characters, "")).otherwise(F.col("text"))
-    return marked.withColumns({"kept_bytes": F.array_join(parts, "").cast("binary"), "kept_text": kept_text})
+    kept_bytes = _kept(content, F.col("repeated_spans")).cast("binary")
+    cut_text = F.make_valid_utf8(_kept(content, F.col("repeated_spans"), whole_characters=True))
+    kept_text = F.when(F.size("repeated_spans") > 0, cut_text).otherwise(F.col("text"))
+    return marked.withColumns({"kept_bytes": kept_bytes, "kept_text": kept_text})
