@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clutter
 from tests.support import assert_rows, frame
@@ -79,3 +81,11 @@ def test_components_of_more_links_than_a_task_takes(spark, monkeypatch):
     with staging(spark) as stages:
         found = connected_components(stages, frame(spark, links, "a long, b long"))
         assert_rows(found, [(node, smallest) for node, smallest in expected.items() if node != smallest])
+
+
+def test_rows_without_an_id_are_kept_once_and_do_not_gather_in_one_task(spark, many_partitions):
+    nameless = [(None, prose(seed % 200, 8)) for seed in range(400)]
+    kept = drop_near_duplicates(documents(spark, [*nameless, (1, prose(0, 8)), (2, prose(0, 8))]))
+    rows = kept.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter([*nameless[:200], (1, prose(0, 8))])
+    assert max(Counter(row.task for row in rows).values()) < 0.7 * len(rows)

@@ -9,6 +9,7 @@ passes take pairs whose sides aren't connected yet, more of them each time, unti
 between different components is lost.
 """
 
+import uuid
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -167,8 +168,16 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Of rows that share that id, one per text stays. Rows with a null id stay likewise.
+    Of rows that share that id, one per text stays. Rows with a null id stay likewise; they are spread by their text,
+    so that a source without ids doesn't gather in one task.
     """
     components = near_duplicate_components(documents, similarity)
     duplicates = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(duplicates.hint("merge"), "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+    route, duplicate = (f"{name}_{uuid.uuid4().hex}" for name in ("route", "duplicate"))
+    is_duplicate = (F.col(route) == F.col(duplicate)) & F.col("doc_id").isNotNull()
+    return (
+        documents.withColumn(route, F.coalesce("doc_id", F.xxhash64("text")))
+        .join(duplicates.toDF(duplicate).hint("merge"), is_duplicate, "anti")
+        .dropDuplicates([route, "doc_id", "text"])
+        .drop(route)
+    )
