@@ -67,6 +67,30 @@ def test_a_hot_key_does_not_gather_in_one_task(spark, skewed):
     assert largest_share(joins.lookup(skewed, table, "key", "inner")) < 1 / 8
 
 
+@pytest.mark.usefixtures("large_table_paths")
+@pytest.mark.parametrize("key_type", ["long", "string"])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_spread_null_keys_match_nothing_even_where_their_stand_in_is_a_key(spark, how, key_type):
+    typed = {"key": F.col("key").cast(key_type)}
+    rows = frame(spark, list(enumerate([None] * 40 + list(range(20)))), "line long, key long").withColumns(typed)
+    table = frame(spark, [(key, f"partner {key}") for key in [None, *range(10)]], "key long, name string")
+    joined = joins.lookup(rows, table.withColumns(typed), "key", how)
+    plain = rows.join(table.withColumns(typed), "key", how)
+    assert joined.dtypes == plain.dtypes and "Union" not in physical_plan(joined)
+    assert Counter(joined.collect()) == Counter(plain.collect())
+
+
+def test_null_keys_neither_gather_in_one_task_nor_cost_a_scan_or_shuffle(spark, skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    table = spark.range(90_000).groupBy((F.col("id") % 50_000).alias("key")).agg(F.count("*").alias("partners"))
+    joined = joins.lookup(rows, table, "key")
+    assert "Union" not in physical_plan(joined) and physical_plan(joined).count("hashpartitioning(") == 2
+    # Spark leaves out a left join whose columns nothing reads.
+    reads_partner = F.coalesce("partners", "id") >= 0
+    assert largest_share(rows.join(table.hint("merge"), "key", "left").where(reads_partner)) > 1 / 3
+    assert largest_share(joined.where(reads_partner)) < 0.3
+
+
 def test_a_broadcast_goes_by_bytes_not_by_rows(spark, rows, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     for text, strategy in [("short", "BroadcastHashJoin"), ("long" * 300, "SortMergeJoin")]:

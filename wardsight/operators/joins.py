@@ -41,15 +41,27 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in commonest.head(MAX_HOT_KEYS)]
 
 
+def _join_spreading_nulls(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """One sort-merge join, in which rows without a key travel under their partition's number and match nothing."""
+    stand_in = F.spark_partition_id().try_cast(rows.schema[key].dataType)
+    routed = rows.withColumn("_route", F.coalesce(key, stand_in))
+    partners = table.withColumnRenamed(key, "_partner").hint("merge")
+    joined = routed.join(partners, (F.col("_route") == F.col("_partner")) & F.col(key).isNotNull(), how)
+    return joined.select(key, *joined.drop(key, "_route", "_partner").columns)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join stored rows to a table of any size that holds each key once; ``how`` is left, inner, semi or anti.
 
     Rows with a hot key aren't shuffled at all: they stay where they are and get their partners, at most
-    ``MAX_HOT_KEYS`` rows, by broadcast. All other rows go through a sort-merge join.
+    ``MAX_HOT_KEYS`` rows, by broadcast. All other rows go through a sort-merge join. In a large table even a tiny
+    share of null keys is hot, so those alone are spread within that join and cost no second scan.
     """
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(table.hint("merge"), key, how)
+    if hot == [None] and isinstance(rows.schema[key].dataType, NumericType | StringType):
+        return _join_spreading_nulls(rows, table, key, how)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     stays_put = F.col(key).isNull() | is_hot
     in_place = rows.where(stays_put).join(F.broadcast(table.where(is_hot)), key, how)
