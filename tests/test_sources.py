@@ -72,6 +72,34 @@ def test_uploads_survive_being_written_in_parts(spark, tmp_path):
         assert_rows(found.drop("landed_at"), lines)
 
 
+def test_uploads_on_a_mount_take_one_plain_file_each(spark, tmp_path):
+    lines = frame(spark, [(1, 2, "\u00e4\r"), (1, 1, "a,b"), (1, 3, None), (2, 1, "")], schemas.UPLOAD_LINES)
+    folder = tmp_path / "landed 100%"
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        export_uploads(lines, str(folder))
+    expected = {"export_1.csv": "a,b\n\u00e4\r\n\n".encode(), "export_2.csv": b"\n"}
+    assert {file.name: file.read_bytes() for file in folder.iterdir()} == expected
+    with pytest.raises(SPARK_ERRORS, match="already exists"):
+        export_uploads(lines, str(folder))
+
+
+def test_uploads_in_folders_of_their_own_are_listed_by_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardsight.sources.files.Folder.mounted_path", lambda folder: None, raising=False)
+    context, folder, group = spark.sparkContext, str(tmp_path / "landed"), uuid.uuid4().hex
+    lines = [(upload, 1, f"header {upload}") for upload in range(40 + 4 * context.defaultParallelism)]
+    export_uploads(frame(spark, lines, schemas.UPLOAD_LINES), folder)
+
+    def read():
+        context.setJobGroup(group, "read the uploads")
+        with upload_lines(spark, folder) as found:
+            assert_rows(found.drop("landed_at"), lines)
+
+    in_parallel(spark, read)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < len(lines) / 2
+
+
 def test_a_large_upload_is_numbered_across_its_splits(spark, tmp_path):
     (tmp_path / "export_5.csv").write_text("".join(f"{number}\r\n" for number in range(1, 3001)))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):

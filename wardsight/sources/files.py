@@ -29,6 +29,11 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._fs.makeQualified(self._path(name)).toString()
 
+    def mounted_path(self) -> str | None:
+        """The folder's path for the operating system; None if it is in a store that isn't mounted."""
+        uri = self._fs.makeQualified(self._path("")).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name; without one, whether this folder is there."""
         return self._fs.exists(self._path(name))

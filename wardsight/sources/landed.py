@@ -5,15 +5,20 @@ files without a header, named ``export_<upload id>.from_<number of the first lin
 name files, so a file may also lie alone in a folder ``file=<such a name>``.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import broadcast_if_small
-from wardsight.session import shuffle_partitions
-from wardsight.sources.files import file_landed_at
+from wardsight.session import cores, shuffle_partitions, temporary_settings
+from wardsight.sources.files import Folder, file_landed_at
 from wardsight.sources.tables import spread
 from wardsight.sources.workspace import staged
 
@@ -31,6 +36,16 @@ def spread_lines(stored_lines: DataFrame, number: str = "line_no") -> DataFrame:
     return spread(stored_lines, "upload_id", F.floor(F.col(number) / 256), splits_per_core=2)
 
 
+def _landed_texts(spark: SparkSession, folder: str, line_end: str | None) -> DataFrame:
+    """Left to itself, Spark lists each file's folder in a task of its own and tries its name as a number and a date."""
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores(spark),
+        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    }
+    with temporary_settings(spark, listing):
+        return spark.read.text(folder, lineSep=line_end)
+
+
 def _lines_as_read(texts: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     upload_id, first_line = (F.nullif(F.regexp_extract(path, _FILE_PATH, part), F.lit("")) for part in (1, 2))
@@ -70,7 +85,7 @@ def upload_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     task. The files are read once and staged for the length of the block, because the serial numbers that order
     their lines belong to one particular read.
     """
-    with staged(_lines_as_read(spark.read.text(folder, lineSep=line_end)), _SMALL_FILE_SETTINGS) as lines:
+    with staged(_lines_as_read(_landed_texts(spark, folder, line_end)), _SMALL_FILE_SETTINGS) as lines:
         yield _numbered(lines)
 
 
@@ -93,11 +108,32 @@ def _lines_by_file(lines: DataFrame, lines_per_file: int) -> DataFrame:
     )
 
 
+def _write_to_mount(lines: DataFrame, mount: str) -> None:
+    """Let each task write its files of :func:`_lines_by_file`. They appear whole, so a task may be repeated."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft = Path(mount, f".{uuid.uuid4().hex}.draft")
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["text"].to_pylist()))
+        for name, own_rows in groupby(rows, itemgetter(0)):
+            with draft.open("wb") as file:
+                file.writelines((text or b"") + b"\n" for _, text in own_rows)
+            draft.replace(Path(mount, name))
+        yield from ()
+
+    as_bytes = lines.withColumn("text", F.col("text").cast("binary"))
+    as_bytes.mapInArrow(write, "file string").write.save(format="noop", mode="append")
+
+
 def export_uploads(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Turn numbered lines back into the files of a new landing folder, with LF after each line.
 
     A further file is started after ``lines_per_file`` lines, which spreads a large upload over many tasks, and at
-    a gap in the numbering.
+    a gap in the numbering. On a mounted file system the tasks write the files directly, because there Spark's
+    writer starts three processes per file just to set permissions.
     """
-    writer = _lines_by_file(lines, lines_per_file).write.option("maxRecordsPerFile", 0)
-    writer.partitionBy("file").text(folder, lineSep="\n")
+    landing, by_file = Folder(lines.sparkSession, folder), _lines_by_file(lines, lines_per_file)
+    if (mount := landing.mounted_path()) and not landing.exists():
+        landing.create()
+        _write_to_mount(by_file, mount)
+    else:
+        by_file.write.option("maxRecordsPerFile", 0).partitionBy("file").text(folder, lineSep="\n")
