@@ -41,6 +41,17 @@ def test_raw_values_survive_csv(spark, tmp_path):
         export_raw_csv(raw, str(tmp_path / "raw"))
 
 
+def test_compressed_exports_are_added_beside_the_earlier_files(spark, tmp_path):
+    raw = frame(spark, [raw_row(1, race=text, readmitted=text) for text in ODD_TEXTS * 20], schemas.RAW)
+    folder = tmp_path / "raw"
+    export_raw_csv(raw, str(folder))
+    before = data_files(folder)
+    assert_rows(export_raw_csv(raw, str(folder), compressed=True, append=True).read(spark), raw.union(raw))
+    assert data_files(folder) == before
+    plain, packed = (sum(file.stat().st_size for file in folder.glob(names)) for names in ("*.csv", "*.csv.gz"))
+    assert 0 < packed < plain / 4
+
+
 def test_every_short_run_of_special_characters_survives_csv(spark, tmp_path):
     special = 'a ,"\\\r\n\t\0#\x1a\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
     texts = ["".join(characters) for size in range(4) for characters in product(special, repeat=size)]

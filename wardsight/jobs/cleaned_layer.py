@@ -13,6 +13,9 @@ from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.tables import configuration_rows, replace_folder, replace_folders
 from wardsight.sources.workspace import materialize, staged
 
+# Every refresh stages and stores all rows. That is worth a stronger codec than the default.
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def parsed_raw_files(spark: SparkSession, raw: RawLayer, *extra_columns: str) -> AbstractContextManager[DataFrame]:
     """What :func:`store_cleaned_layer` needs of every raw row, and any extra columns, staged for a block.
@@ -20,7 +23,8 @@ def parsed_raw_files(spark: SparkSession, raw: RawLayer, *extra_columns: str) ->
     The files are parsed only here. One that can't be read therefore stops a run before any table is replaced.
     """
     rows = raw.read(spark)
-    return staged(rows.select(*CLEANED_COLUMNS, *extra_columns, profiling.missing_columns(rows)), WIDE_ROW_SETTINGS)
+    needed = rows.select(*CLEANED_COLUMNS, *extra_columns, profiling.missing_columns(rows))
+    return staged(needed, WIDE_ROW_SETTINGS | _COMPACT_FILES)
 
 
 def store_cleaned_layer(parsed: DataFrame, cleaned_folder: str, namespace: str) -> str:
@@ -34,7 +38,8 @@ def store_cleaned_layer(parsed: DataFrame, cleaned_folder: str, namespace: str)
         "_profile/numeric_ranges": profiling.numeric_ranges(parsed),
         "_profile/repeated_ids": profiling.repeated_keys(parsed),
     }
-    replace_folders(tables, cleaned_folder)
+    with temporary_settings(parsed.sparkSession, _COMPACT_FILES):
+        replace_folders(tables, cleaned_folder)
     table_folder = f"{cleaned_folder}/{CLEANED_TABLE}"
     return register_folder(parsed.sparkSession, table_folder, namespace, CLEANED_TABLE, CLEANED).table
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wardsight.functions.literals import record_array, text_array
 from wardsight.functions.measures import total, weighted_mean
@@ -20,11 +21,15 @@ NUMERIC_COLUMNS = ("time_in_hospital", *CODE_COLUMNS, *COUNT_COLUMNS)
 
 def value_counts(rows: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
     """``value_count`` per ``column_name``, ``value_text`` and any ``keys``, null included, in one pass."""
-    texts = ", ".join(f"CAST(`{name}` AS STRING)" for name in columns)
+    # Ids are smaller as numbers, so they become text only after the shuffle unless other columns travel with them.
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    shared_type = "BIGINT" if integers.issuperset(columns) else "STRING"
+    values = ", ".join(f"CAST(`{name}` AS {shared_type})" for name in columns)
     return (
-        rows.selectExpr(*keys, f"posexplode(array({texts})) AS (position, value_text)")
-        .groupBy(*keys, "position", "value_text")
+        rows.selectExpr(*keys, f"posexplode(array({values})) AS (position, _value)")
+        .groupBy(*keys, "position", "_value")
         .agg(F.count("*").alias("value_count"))
+        .withColumn("value_text", F.col("_value").cast("string"))
         .select(*keys, F.get(text_array(columns), "position").alias("column_name"), "value_text", "value_count")
     )
 

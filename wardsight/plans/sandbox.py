@@ -33,7 +33,7 @@ def register_encounters(spark: SparkSession, data_dir: str, layers: Layers) -> s
 
 def raw_as_csv(spark: SparkSession, data_dir: str) -> RawLayer:
     """The raw table in the form that the jobs read it in."""
-    return export_raw_csv(read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "raw"))
+    return export_raw_csv(read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "raw"), compressed=True)
 
 
 def as_curated_table(rows: DataFrame, name: str) -> DataFrame:

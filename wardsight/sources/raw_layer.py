@@ -35,6 +35,9 @@ _CSV_READING = _CSV_DIALECT | {
 # microseconds, which Spark's default format would cut off.
 _CSV_WRITING = _CSV_DIALECT | {"maxRecordsPerFile": "100000", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# Such files aren't split anyway, so compressing them costs no parallelism.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 
 class RawFormat(StrEnum):
     """How raw records are stored.
@@ -93,8 +96,9 @@ def _parquet_rows(reader: DataFrameReader | DataStreamReader, location: str) ->
     return reader.schema(schemas.RAW).parquet(location).select(schemas.RAW.names)
 
 
-def export_raw_csv(raw: DataFrame, folder: str) -> RawLayer:
-    """Write raw rows to a new folder. Raw files are never replaced, so an existing folder is refused."""
+def export_raw_csv(raw: DataFrame, folder: str, compressed: bool = False, append: bool = False) -> RawLayer:
+    """Write raw rows to a folder. Raw files are never replaced, so it must be new unless they are to be appended."""
+    options = _CSV_WRITING | (_COMPRESSION if compressed else {})
     with temporary_settings(raw.sparkSession, WIDE_ROW_SETTINGS):
-        spread(raw.select(schemas.RAW.names)).write.options(**_CSV_WRITING).csv(folder)
+        spread(raw.select(schemas.RAW.names)).write.options(**options).csv(folder, "append" if append else "error")
     return RawLayer(folder)
