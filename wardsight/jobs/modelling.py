@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wardsight.models import prediction, segments
 from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
-from wardsight.sources.tables import replace_folder
+from wardsight.sources.tables import bounded_tasks, replace_folder
 from wardsight.sources.workspace import staged
 
 
@@ -42,7 +42,7 @@ def run_stay_job(encounters: DataFrame, raw: DataFrame, output_folder: str) -> D
 
 def run_segmentation_job(encounters: DataFrame, output_folder: str) -> DataFrame:
     """Replace the segmented ``patients`` and the summary of the ``segments``; return the patients."""
-    with staged(segments.patient_profiles(encounters)) as profiles:
+    with bounded_tasks(encounters), staged(segments.patient_profiles(encounters)) as profiles:
         patients = replace_folder(segments.with_segment(profiles), f"{output_folder}/patients")
     replace_folder(segments.segment_summary(patients), f"{output_folder}/segments")
     return patients

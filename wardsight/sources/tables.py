@@ -1,6 +1,8 @@
 """Plain Parquet tables, and small tables that are part of a job's configuration."""
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -10,9 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardsight.schemas import INPUT_TABLES
-from wardsight.session import cores, in_parallel
+from wardsight.session import cores, in_parallel, shuffle_partitions, temporary_settings
 
 MAX_CONFIGURATION_ROWS = 50_000
+ROWS_PER_TASK = 250_000
 
 _ROWS_PER_RUN = 256
 
@@ -40,6 +43,25 @@ def spread(scanned: DataFrame, *keys: Column | str, splits_per_core: float = 0.2
     return scanned.repartition(wanted, *(keys or [run_of_rows]))
 
 
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[int]:
+    """Count stored rows, and let the scans and shuffles that run in the block have a task per ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by compressed bytes, which gives each many millions of these rows. That is too many for work
+    that keeps something per row in memory. For a table that gets enough tasks anyway, nothing changes.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    tasks = math.ceil(size / ROWS_PER_TASK)
+    settings = {
+        "spark.sql.files.minPartitionNum": max(tasks, cores(spark)),
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
+        # Otherwise the partitions of a shuffle would be merged again. A row takes about 32 bytes there.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 * ROWS_PER_TASK,
+    }
+    with temporary_settings(spark, settings if tasks > min(cores(spark), shuffle_partitions(spark)) else {}):
+        yield size
+
+
 def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Make the rows the whole content of a Parquet folder, and return them as stored."""
     rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))
