@@ -4,9 +4,10 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from tests.support import raw_row, write_file
+from tests.support import assert_rows, raw_row, write_file
 from wardsight import schemas
 from wardsight.jobs import modelling
+from wardsight.operators import profiling
 from wardsight.session import cores, temporary_settings
 
 PER_TASK = 100
@@ -49,3 +50,12 @@ def test_segments_are_learned_in_small_tasks(spark, table, training_tasks, tmp_p
     assert patients.count() == table.count()
     assert max(training_tasks) <= 2.5 * PER_TASK
     assert spark.conf.getAll == settings
+
+
+def test_top_values_are_counted_in_small_tasks(table):
+    size = table.count()
+    found = profiling.top_values(table.withColumn("task", F.spark_partition_id()), ["encounter_id", "task"], 3)
+    assert found.where("column_name = 'task'").agg(F.max("value_count")).first()[0] <= 2 * PER_TASK
+    first_ids = sorted(map(str, range(size)))[:3]
+    expected = [("encounter_id", place, text, 1, 1 / size) for place, text in enumerate(first_ids, 1)]
+    assert_rows(found.where("column_name = 'encounter_id'"), expected)

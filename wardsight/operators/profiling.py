@@ -13,7 +13,7 @@ from wardsight.functions.values import is_blank, is_missing, is_text, number, re
 from wardsight.operators.joins import KeySet
 from wardsight.schemas import CLEANED_COLUMNS, CODE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
 from wardsight.settings import PLACEHOLDER
-from wardsight.sources.tables import literal_rows
+from wardsight.sources.tables import bounded_tasks, literal_rows
 from wardsight.sources.workspace import materialize
 
 NUMERIC_COLUMNS = ("time_in_hospital", *CODE_COLUMNS, *COUNT_COLUMNS)
@@ -102,16 +102,19 @@ def column_decisions(
 def top_values(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, count: int = 5) -> DataFrame:
     """The most frequent non-null values of each column, ties in text order.
 
-    Spark applies the limit on the rank within each task first, so a column's values never gather in one.
+    Values are counted in tasks of bounded size, and only each task's leaders are kept for the final ranking, so a
+    column's values never gather in one.
     """
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("value_count"), "value_text")
-    return (
-        value_counts(rows, columns)
-        .where(F.col("value_text").isNotNull())
-        .select("column_name", F.row_number().over(by_frequency).alias("place"), "value_text", "value_count")
-        .where(F.col("place") <= count)
-        .withColumn("value_share", F.col("value_count") / rows.agg(F.count("*")).scalar())
-    )
+
+    def leading(counts: DataFrame, *keys: str) -> DataFrame:
+        by_frequency = Window.partitionBy("column_name", *keys).orderBy(F.desc("value_count"), "value_text")
+        place = F.row_number().over(by_frequency).alias("place")
+        return counts.select("column_name", place, "value_text", "value_count").where(F.col("place") <= count)
+
+    with bounded_tasks(rows) as size:
+        filled = value_counts(rows, columns).where(F.col("value_text").isNotNull())
+        leaders = materialize(leading(filled.withColumn("task", F.spark_partition_id()), "task"))
+    return leading(leaders).withColumn("value_share", F.try_divide("value_count", F.lit(size)))
 
 
 def numeric_ranges(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
