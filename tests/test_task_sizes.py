@@ -59,3 +59,10 @@ def test_top_values_are_counted_in_small_tasks(table):
     first_ids = sorted(map(str, range(size)))[:3]
     expected = [("encounter_id", place, text, 1, 1 / size) for place, text in enumerate(first_ids, 1)]
     assert_rows(found.where("column_name = 'encounter_id'"), expected)
+
+
+@pytest.mark.parametrize("job", [modelling.run_risk_job, modelling.run_stay_job])
+def test_predictions_are_learned_in_small_tasks(table, training_tasks, tmp_path, job):
+    scored = job(table.select(*schemas.CLEANED_COLUMNS), table, str(tmp_path / "model"))
+    assert scored.count() == table.count()
+    assert max(training_tasks) <= 2.5 * PER_TASK

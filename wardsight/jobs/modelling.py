@@ -17,7 +17,7 @@ from wardsight.sources.workspace import staged
 @contextmanager
 def _model_inputs(encounters: DataFrame, raw: DataFrame) -> Iterator[DataFrame]:
     """The enriched encounters, joined once for all the passes that training and scoring make."""
-    with staged(prediction.model_inputs(encounters, raw)) as inputs:
+    with bounded_tasks(encounters), staged(prediction.model_inputs(encounters, raw)) as inputs:
         with temporary_settings(inputs.sparkSession, WIDE_ROW_SETTINGS):
             yield inputs
 
