@@ -66,3 +66,10 @@ def test_predictions_are_learned_in_small_tasks(table, training_tasks, tmp_path,
     scored = job(table.select(*schemas.CLEANED_COLUMNS), table, str(tmp_path / "model"))
     assert scored.count() == table.count()
     assert max(training_tasks) <= 2.5 * PER_TASK
+
+
+def test_columns_are_profiled_in_small_tasks(table):
+    profile = profiling.column_profile(table.withColumn("task", F.spark_partition_id()), ["patient_nbr", "age", "task"])
+    different = dict(profile.select("column_name", "distinct_count").collect())
+    assert table.count() / different.pop("task") <= 2 * PER_TASK
+    assert different == {"patient_nbr": table.count(), "age": 0}

@@ -11,7 +11,7 @@ from wardsight.functions.periods import period_start
 from wardsight.operators.profiling import value_counts
 from wardsight.schemas import ID_COLUMNS, SOURCE_COLUMNS, struct_of
 from wardsight.sources.journal import Journal
-from wardsight.sources.tables import spread
+from wardsight.sources.tables import bounded_tasks, spread
 
 WATCHED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name not in ID_COLUMNS)
 
@@ -61,7 +61,8 @@ def update_drift_report(raw: DataFrame, folder: str, until: date | None = None)
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}").select(rows.columns)
 
     due = spread(raw).withColumn("landed_month", period_start("landed_at", "month")).where(is_due)
-    profiles = add_months(value_counts(due, WATCHED_COLUMNS, "landed_month"), "profiles")
+    with bounded_tasks(due):
+        profiles = add_months(value_counts(due, WATCHED_COLUMNS, "landed_month"), "profiles")
     report = add_months(_drift(profiles).where(is_due).to(_REPORT_SCHEMA), "report")
     if last_month := report.agg(F.max(month).cast("string")).first()[0]:
         runs.append(last_month=last_month)

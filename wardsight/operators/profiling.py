@@ -45,7 +45,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
     """Per column: its nulls, placeholders and blanks, their joint share, and its number of different values."""
     value = F.col("value_text")
     missing = F.col("null_count") + F.col("placeholder_count") + F.col("blank_count")
-    return (
+    profile = (
         _counts_of_every_column(rows, columns)
         .groupBy("column_name")
         .agg(
@@ -57,6 +57,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
         )
         .withColumn("missing_share", F.try_divide(missing, "total_rows"))
     )
+    with bounded_tasks(rows):
+        return materialize(profile)
 
 
 def missing_columns(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
@@ -124,14 +126,15 @@ def numeric_ranges(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
     second pass over the rows.
     """
     value, copies = F.col("value"), F.col("copies")
-    numbers = materialize(
-        _counts_of_every_column(rows, columns).select(
-            "column_name",
-            number("value_text").alias("value"),
-            F.col("value_text").isNotNull().alias("is_filled"),
-            F.col("value_count").alias("copies"),
+    with bounded_tasks(rows):
+        numbers = materialize(
+            _counts_of_every_column(rows, columns).select(
+                "column_name",
+                number("value_text").alias("value"),
+                F.col("value_text").isNotNull().alias("is_filled"),
+                F.col("value_count").alias("copies"),
+            )
         )
-    )
     mean_per_column = numbers.groupBy("column_name").agg(weighted_mean("value", "copies").alias("mean"))
     count = total(copies, value.isNotNull())
     squares = F.sum(copies * (value - F.col("mean")) ** 2)
