@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, raw_row, write_file
 from wardsight import schemas
-from wardsight.jobs import modelling
+from wardsight.jobs import cleaned_layer, modelling
 from wardsight.operators import profiling
 from wardsight.session import cores, temporary_settings
 
@@ -73,3 +73,12 @@ def test_columns_are_profiled_in_small_tasks(table):
     different = dict(profile.select("column_name", "distinct_count").collect())
     assert table.count() / different.pop("task") <= 2 * PER_TASK
     assert different == {"patient_nbr": table.count(), "age": 0}
+
+
+def test_columns_are_chosen_in_small_tasks(spark, table, tmp_path):
+    rows, folder = table.withColumn("task", F.spark_partition_id()), str(tmp_path / "kept")
+    decisions = cleaned_layer.keep_useful_columns(rows, folder, ["encounter_id", "age", "task"])
+    by_name = {row.column_name: row for row in decisions.collect()}
+    assert table.count() / by_name["task"].distinct_count <= 2 * PER_TASK
+    assert (by_name["encounter_id"].kept, by_name["age"].kept) == (True, False)
+    assert spark.read.parquet(folder).count() == table.count()

@@ -11,7 +11,7 @@ from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
 from wardsight.sources.catalog import register_folder
 from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.tables import configuration_rows, replace_folder, replace_folders
-from wardsight.sources.workspace import materialize, staged
+from wardsight.sources.workspace import staged
 
 # Every refresh stages and stores all rows. That is worth a stronger codec than the default.
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
@@ -52,7 +52,7 @@ def run_cleaning_job(spark: SparkSession, raw: RawLayer, cleaned_folder: str, na
 
 def keep_useful_columns(raw: DataFrame, output_folder: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Write all rows with only the columns that their profile speaks for, and return the decision on each."""
-    decisions = materialize(profiling.column_decisions(profiling.column_profile(raw, columns)))
+    decisions = profiling.column_decisions(profiling.column_profile(raw, columns))
     kept = {row.column_name for row in configuration_rows(decisions) if row.kept}
     with temporary_settings(raw.sparkSession, WIDE_ROW_SETTINGS):
         replace_folder(raw.select([name for name in columns if name in kept]), output_folder)
