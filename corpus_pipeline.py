@@ -19,6 +19,9 @@ from wardsight.llm.tables import packing_vocabulary, read_table, training_labels
 from wardsight.llm.toxicity import learn_toxicity, score_toxicity
 from wardsight.sources.workspace import work_folder
 
+# More than 50 words are a passage, even if they are too short to reach the length in bytes that makes one.
+PASSAGE_WORDS = 51
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator reads, and the whole ``document``, whose columns are then safe from those it adds."""
@@ -47,7 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     without_text = _wrapped(docs).withColumn("document", F.col("document").withField("text", F.lit("")))
     text = F.col("kept_text")
     document = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    return remove_repeated_spans(without_text).select(document.alias("document")).select("document.*")
+    cut = remove_repeated_spans(without_text, min_words=PASSAGE_WORDS)
+    return cut.select(document.alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,3 +49,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus):
 def test_a_corpus_of_which_nothing_is_left(spark, corpus):
     packed = corpus_pipeline.run(spark, corpus([(1, "too short")]))
     assert packed.count() == 0 and "sequence_id" in packed.columns
+
+
+def test_a_repeated_passage_of_over_fifty_short_words_is_cut(spark):
+    passage, too_few = f"{prose(0, 50)} né", prose(1, 50)
+    assert len(passage.encode()) < 400
+    texts = [f" ä  {passage} b", f"{passage.replace(' ', chr(10))}\tc", f"d {too_few} e", f"f {too_few} g", "", None]
+    docs = spark.createDataFrame([(key, text, None, None, 0) for key, text in enumerate(texts)], DOCUMENTS)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert_rows(cut.select("doc_id", "text"), enumerate([" ä   b", "\tc", *texts[2:]]))

@@ -6,6 +6,7 @@ copies of each, and the Burrows-Wheeler transform of a few hundred kilobytes of
 anchor with too many different segments, as at the edge of a very common passage, is split by longer anchors.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wardsight.llm.anchors import Anchoring
-from wardsight.llm.batches import Columns, bounds_of, bytes_of, map_batches, run_starts, slices
+from wardsight.llm.batches import Columns, bounds_of, bytes_of, map_batches, run_starts, slices, strings_of
 from wardsight.llm.burrows_wheeler import repeats
 from wardsight.llm.staging import Stages, attach, staging
+from wardsight.llm.words import Words
 from wardsight.sources.workspace import materialize
 
 MIN_LENGTH = 400
@@ -34,6 +36,10 @@ _REFINEMENT = 16
 # The lowest and highest byte that continues a UTF-8 character.
 _CONTINUATION_BYTES = (b"\x80", b"\xbf")
 
+# To find runs of words, each word is replaced by four ASCII bytes of its hash.
+_WORD = re.compile(rb"\S+")
+_CODE_BYTES, _CODE_MASK = 4, 0x7F7F7F7F
+
 
 def _segments(strings: DataFrame, anchoring: Anchoring) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -122,6 +128,38 @@ def _merged(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _anchoring(window: int) -> Anchoring:
+    return Anchoring(window, window - window // 4)
+
+
+def _repeated_words(strings: DataFrame, min_words: int) -> DataFrame:
+    """``key``, ``start`` and ``end`` of the bytes that runs of ``min_words`` words cover if they occur again."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["bytes"])):
+            words = Words.of(part["bytes"].cast(pa.string(), safe=False))
+            codes = strings_of((words.gram_hashes(1) & _CODE_MASK).astype(np.uint32), words.bounds)
+            yield {"key": part["key"], "bytes": codes.cast(pa.binary()), "copies": part["copies"].cast(pa.int64())}
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            found = {"key": [], "start": [], "end": []}
+            for row in batch.to_pylist():
+                words = list(_WORD.finditer(row["bytes"]))
+                for span in row["repeated_spans"]:
+                    # A span may reach a byte or two into the codes of its neighbours by chance.
+                    if run := words[-(-span["start"] // _CODE_BYTES) : span["end"] // _CODE_BYTES]:
+                        for name, value in zip(found, (row["key"], run[0].start(), run[-1].end())):
+                            found[name].append(value)
+            yield found
+
+    with staging(strings.sparkSession) as stages:
+        coded = stages.store(map_batches(strings, encode, "key binary, bytes binary, copies long"))
+        runs = stages.store(_merged(_repeats(stages, coded, _anchoring(_CODE_BYTES * min_words))))
+        located = map_batches(strings.join(runs, "key"), locate, "key binary, start int, end int")
+        return materialize(stages.store(located))
+
+
 def _character_edge(data: Column, place: Column, direction: int) -> Column:
     """The nearest place in that direction that is not inside a UTF-8 character."""
     nearby = [place + direction * steps for steps in range(4)]
@@ -143,10 +181,12 @@ def _kept(content: Column, spans: Column, whole_characters: bool = False) -> Col
     return F.array_join(F.flatten(F.transform(F.array(content), parts)), "")
 
 
-def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH, min_words: int = 0) -> DataFrame:
     """Find each byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
-    All occurrences count, also overlapping ones and those within one text; no match runs across two texts. Adds:
+    All occurrences count, also overlapping ones and those within one text; no match runs across two texts. With
+    ``min_words``, a run of that many words which occurs again counts too, however few bytes it has and whatever ASCII
+    white space parts the words. Words are compared by 28-bit hashes. Both kinds are judged on the input. Adds:
 
     - ``repeated_spans``: the maximal runs of such bytes, as ``start`` and exclusive ``end`` in the UTF-8 text.
     - ``kept_bytes``: exactly the other bytes.
@@ -157,13 +197,20 @@ def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH) ->
     """
     if not 1 <= min_length <= LONGEST_MIN_LENGTH:
         raise ValueError(f"min_length must be between 1 and {LONGEST_MIN_LENGTH}.")
+    if not 0 <= min_words <= LONGEST_MIN_LENGTH // _CODE_BYTES:
+        raise ValueError(f"min_words must be between 0 and {LONGEST_MIN_LENGTH // _CODE_BYTES}.")
     content = F.coalesce("text", F.lit("")).cast("binary")
     # With the id in it, the key spreads the copies of a text over all partitions.
     key = F.unhex(F.md5(F.concat(F.xxhash64("doc_id").cast("string").cast("binary"), F.lit(b" "), content)))
-    long_enough = documents.where(F.octet_length("text") >= min_length)
-    strings = long_enough.select(key.alias("key"), content.alias("bytes"), F.lit(1).alias("copies"))
+
+    def strings(least_bytes: int) -> DataFrame:
+        long_enough = documents.where(F.octet_length("text") >= least_bytes)
+        return long_enough.select(key.alias("key"), content.alias("bytes"), F.lit(1).alias("copies"))
+
+    by_words = _repeated_words(strings(2 * min_words - 1), min_words) if min_words else None
     with staging(documents.sparkSession) as stages:
-        spans = materialize(_merged(_repeats(stages, strings, Anchoring(min_length, min_length - min_length // 4))))
+        by_bytes = _repeats(stages, strings(min_length), _anchoring(min_length))
+        spans = materialize(_merged(by_bytes.union(by_words) if min_words else by_bytes))
 
     marked = attach(documents, key, spans).withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
     kept_bytes = _kept(content, F.col("repeated_spans")).cast("binary")
