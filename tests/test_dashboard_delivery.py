@@ -1,7 +1,17 @@
 """The way from landed files to the dashboard stays cheap when the uploads are many."""
 
-from tests.support import assert_matches_sql, stored_rows
+import gzip
+from itertools import product
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, raw_row, stored_rows
+from wardsight import schemas
 from wardsight.plans import serving
+from wardsight.session import temporary_settings
+from wardsight.sources import landed
+from wardsight.sources.raw_layer import export_raw_csv
 
 
 def test_each_upload_lands_as_a_plain_file_beside_compressed_exports(spark, awkward_data, tmp_path, monkeypatch):
@@ -14,3 +24,60 @@ def test_each_upload_lands_as_a_plain_file_beside_compressed_exports(spark, awkw
     assert all(path.is_file() for path in landed)
     assert {path.name.partition(".")[0] for path in landed} == uploads
     assert {path.suffix for path in (tmp_path / "raw").glob("part-*")} == {".gz"}
+
+
+def test_small_uploads_need_no_text_reader_each(spark, tmp_path, monkeypatch):
+    plans, staged = [], landed.staged
+
+    def watched(rows, settings):
+        plans.append(physical_plan(rows, "simple"))
+        return staged(rows, settings)
+
+    monkeypatch.setattr(landed, "staged", watched)
+    (tmp_path / "export_1.csv").write_text("encounter_id\n7\n")
+    with landed.upload_lines(spark, str(tmp_path)) as found:
+        assert_rows(found.drop("landed_at"), [(1, 1, "encounter_id"), (1, 2, "7")])
+    assert "FileScan binaryFile" in plans[0] and "FileScan text" not in plans[0]
+
+
+@pytest.mark.parametrize("line_end", [None, "\n", "\r\n", "|\u00e4"])
+def test_whole_files_give_the_lines_of_the_text_reader(spark, tmp_path, monkeypatch, line_end):
+    # Made up for the test: every short run of line ends, byte order marks and invalid bytes.
+    parts = [b"a", b"\r", b"\n", b"\xef\xbb\xbf", b"\xff", "|\u00e4".encode()]
+    for upload, run in enumerate(run for size in range(4) for run in product(parts, repeat=size)):
+        (tmp_path / f"export_{upload}.csv").write_bytes(b"".join(run))
+
+    def read():
+        with landed.upload_lines(spark, str(tmp_path), line_end) as found:
+            return sorted(found.withColumn("line_text", F.hex("line_text")).collect())
+
+    from_whole_files = read()
+    monkeypatch.setattr(landed, "WHOLE_FILE_BYTES", -1)
+    assert from_whole_files == read()
+
+
+def test_large_and_compressed_uploads_are_numbered_beside_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "WHOLE_FILE_BYTES", 100)
+    (tmp_path / "mixed").mkdir()
+    (tmp_path / "mixed/export_1.csv").write_text("1\n2")
+    (tmp_path / "mixed/export_1.from_3.csv").write_text("".join(f"{number}\r\n" for number in range(3, 3001)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        with landed.upload_lines(spark, str(tmp_path / "mixed")) as found:
+            assert_rows(found.drop("landed_at"), [(1, number, str(number)) for number in range(1, 3001)])
+
+    (tmp_path / "packed/file=export_2.csv").mkdir(parents=True)
+    (tmp_path / "packed/file=export_2.csv/part-0.txt.gz").write_bytes(gzip.compress(b"a\nb\n"))
+    with landed.upload_lines(spark, str(tmp_path / "packed")) as found:
+        assert_rows(found.drop("landed_at"), [(2, 1, "a"), (2, 2, "b")])
+
+
+def test_every_file_of_an_export_starts_with_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardsight.sources.csv_writer.ROWS_PER_FILE", 3)
+    monkeypatch.setattr("wardsight.sources.raw_layer.spread", lambda rows: rows.coalesce(2))
+    texts = ["plain", None, "", "a,b", 'a"b', "two\nlines", " "] * 4
+    raw = frame(spark, [raw_row(key, race=text) for key, text in enumerate(texts)], schemas.RAW)
+    assert_rows(export_raw_csv(raw, str(tmp_path / "raw")).read(spark), raw)
+
+    files = [path for path in (tmp_path / "raw").iterdir() if not path.name.startswith(".")]
+    assert len(files) >= len(texts) / 3 and {path.suffix for path in files} == {".csv"}
+    assert {path.read_text().splitlines()[0] for path in files} == {",".join(schemas.RAW.names)}

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, raw_row, write_file
 from wardsight import schemas
-from wardsight.jobs import cleaned_layer, modelling
+from wardsight.jobs import cleaned_layer, full_refresh, modelling
 from wardsight.operators import profiling
 from wardsight.session import cores, temporary_settings
+from wardsight.sources.raw_layer import RawFormat, RawLayer
 
 PER_TASK = 100
 
@@ -82,3 +83,15 @@ def test_columns_are_chosen_in_small_tasks(spark, table, tmp_path):
     assert table.count() / by_name["task"].distinct_count <= 2 * PER_TASK
     assert (by_name["encounter_id"].kept, by_name["age"].kept) == (True, False)
     assert spark.read.parquet(folder).count() == table.count()
+
+
+def test_a_refresh_matches_the_layers_in_tasks_of_bounded_size(spark, table, layers, tmp_path, monkeypatch):
+    sizes, write = [], full_refresh.write_readmission_tables
+
+    def watched(encounters, raw, *further):
+        sizes.extend(map(largest_task, (encounters, raw)))
+        return write(encounters, raw, *further)
+
+    monkeypatch.setattr(full_refresh, "write_readmission_tables", watched)
+    full_refresh.run_full_refresh(spark, RawLayer(str(tmp_path / "raw"), RawFormat.PARQUET), layers)
+    assert max(sizes) <= 2 * PER_TASK

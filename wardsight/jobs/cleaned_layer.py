@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators import profiling
 from wardsight.schemas import CLEANED, CLEANED_COLUMNS, CLEANED_TABLE, SOURCE_COLUMNS
-from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
+from wardsight.session import WIDE_ROW_SETTINGS, short_scan_tasks, temporary_settings
 from wardsight.sources.catalog import register_folder
 from wardsight.sources.raw_layer import RawLayer
 from wardsight.sources.tables import configuration_rows, replace_folder, replace_folders
@@ -16,6 +16,9 @@ from wardsight.sources.workspace import staged
 # Every refresh stages and stores all rows. That is worth a stronger codec than the default.
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
+# The staged rows are only ever read in full, so nothing would use the statistics that Parquet gathers per value.
+_NO_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
 
 def parsed_raw_files(spark: SparkSession, raw: RawLayer, *extra_columns: str) -> AbstractContextManager[DataFrame]:
     """What :func:`store_cleaned_layer` needs of every raw row, and any extra columns, staged for a block.
@@ -24,7 +27,7 @@ def parsed_raw_files(spark: SparkSession, raw: RawLayer, *extra_columns: str) ->
     """
     rows = raw.read(spark)
     needed = rows.select(*CLEANED_COLUMNS, *extra_columns, profiling.missing_columns(rows))
-    return staged(needed, WIDE_ROW_SETTINGS | _COMPACT_FILES)
+    return staged(needed, WIDE_ROW_SETTINGS | _COMPACT_FILES | _NO_STATISTICS | short_scan_tasks(spark))
 
 
 def store_cleaned_layer(parsed: DataFrame, cleaned_folder: str, namespace: str) -> str:

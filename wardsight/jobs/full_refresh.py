@@ -16,6 +16,7 @@ from wardsight.session import in_parallel
 from wardsight.settings import DEFAULTS, KpiSettings
 from wardsight.sources.catalog import Layers
 from wardsight.sources.raw_layer import RawLayer
+from wardsight.sources.tables import bounded_tasks
 
 
 def run_full_refresh(
@@ -52,6 +53,8 @@ def run_full_refresh(
     with ExitStack() as cleanup:
         with log.stage("raw_files"):
             parsed = cleanup.enter_context(parsed_raw_files(spark, raw, *DETAIL_COLUMNS))
+            # The later stages sort and group by encounter id, which gets slower per row the more rows a task has.
+            cleanup.enter_context(bounded_tasks(parsed))
         if rules is not None:
             run_quality_gate(rules, parsed.select(*CLEANED_COLUMNS), parsed, folder, settings, log)
         with log.stage("cleaned_layer"):

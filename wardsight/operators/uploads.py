@@ -55,12 +55,12 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMN
 
 def loaded_records(parsed: DataFrame, schema: StructType = schemas.SOURCE) -> DataFrame:
     """The loaded lines under the schema that they were parsed for. Empty, absent and unreadable fields are null."""
-    in_schema_order = F.transform("positions", lambda position: field_at(F.col("fields"), position))
+    # One expression per column is compiled, while a lambda over the positions would be interpreted.
+    texts = (f"nullif(get(fields, get(positions, {at}) - 1), '') AS {name}" for at, name in enumerate(schema.names))
     numeric = (field for field in schema if not isinstance(field.dataType, StringType))
     return (
         parsed.where(F.col("status") == LOADED)
-        .withColumn("fields", in_schema_order)
-        .selectExpr("*", *(f"get(fields, {index}) AS {name}" for index, name in enumerate(schema.names)))
+        .selectExpr("*", *texts)
         .withColumns({field.name: whole_number(field.name, field.dataType) for field in numeric})
         .drop("line_text", "fields", "positions", "status")
     )

@@ -32,8 +32,9 @@ def register_encounters(spark: SparkSession, data_dir: str, layers: Layers) -> s
 
 
 def raw_as_csv(spark: SparkSession, data_dir: str) -> RawLayer:
-    """The raw table in the form that the jobs read it in."""
-    return export_raw_csv(read_input(spark, data_dir, "raw_encounters"), work_folder(spark, "raw"), compressed=True)
+    """The raw table in the form that the jobs read it in. The files serve one run, so speed counts more than size."""
+    raw = read_input(spark, data_dir, "raw_encounters")
+    return export_raw_csv(raw, work_folder(spark, "raw"), compressed=True, level="BEST_SPEED")
 
 
 def as_curated_table(rows: DataFrame, name: str) -> DataFrame:

@@ -47,6 +47,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def short_scan_tasks(spark: SparkSession) -> dict[str, int]:
+    """Settings for a scan that heavy work follows. With about one task per core, all would wait for the last one."""
+    return {"spark.sql.files.minPartitionNum": 4 * cores(spark)}
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
     return spark.sparkContext.master.startswith("local")

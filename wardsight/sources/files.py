@@ -43,21 +43,27 @@ class Folder:
         self._fs.mkdirs(self._path(name))
 
     @contextmanager
-    def temporary_subfolder(self) -> Iterator[str]:
+    def temporary_subfolder(self, hidden: bool = False) -> Iterator[str]:
         """The location of a new folder with a random name, which is removed when the block ends."""
-        name = f"scratch-{uuid.uuid4().hex}"
+        name = f"{'_' if hidden else ''}scratch-{uuid.uuid4().hex}"
         self.create(name)
         try:
             yield f"{self.location}/{name}"
         finally:
             self._fs.delete(self._path(name), True)
 
+    def _visible(self, folders: bool) -> list[str]:
+        entries = self._fs.listStatus(self._path("")) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def subfolders(self) -> list[str]:
         """Sorted names of the visible folders inside. As in Spark, a leading ``_`` or ``.`` hides one."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path("")) if entry.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return self._visible(folders=True)
+
+    def files(self) -> list[str]:
+        """Sorted names of the visible files inside."""
+        return self._visible(folders=False)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""

@@ -13,7 +13,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import broadcast_if_small
@@ -23,6 +23,7 @@ from wardsight.sources.tables import spread
 from wardsight.sources.workspace import staged
 
 LINES_PER_FILE = 20_000
+WHOLE_FILE_BYTES = 2**20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FILE_PATH = r"/(?:file=)?export_(0|-?[1-9][0-9]*)(?:\.from_(-?[0-9]+))?\.csv(?:/part-[^/]*)?\z"
@@ -36,30 +37,62 @@ def spread_lines(stored_lines: DataFrame, number: str = "line_no") -> DataFrame:
     return spread(stored_lines, "upload_id", F.floor(F.col(number) / 256), splits_per_core=2)
 
 
-def _landed_texts(spark: SparkSession, folder: str, line_end: str | None) -> DataFrame:
+def _landed_files(spark: SparkSession, folder: str, source: str, **options: str | None) -> DataFrame:
     """Left to itself, Spark lists each file's folder in a task of its own and tries its name as a number and a date."""
     listing = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores(spark),
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     }
     with temporary_settings(spark, listing):
-        return spark.read.text(folder, lineSep=line_end)
+        return spark.read.load(folder, source, **{name: value for name, value in options.items() if value is not None})
 
 
-def _lines_as_read(texts: DataFrame) -> DataFrame:
+def _file_columns() -> list[Column]:
+    """In a scan, what the lines of a split have in common."""
     path = F.col("_metadata.file_path")
     upload_id, first_line = (F.nullif(F.regexp_extract(path, _FILE_PATH, part), F.lit("")) for part in (1, 2))
     misnamed = F.raise_error(F.concat(path, F.lit(" is not named export_<upload id>.csv.")))
-    return texts.select(
+    return [
         F.coalesce(upload_id, misnamed).cast("long").alias("upload_id"),
         F.coalesce(first_line.cast("long"), F.lit(1)).alias("first_line"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
         file_landed_at().alias("landed_at"),
+    ]
+
+
+def _lines_of_whole_files(files: DataFrame, line_end: str | None) -> DataFrame:
+    """The lines that the text reader would give. Each byte is taken as a character, so that invalid ones survive."""
+
+    def bytes_pattern(text: str) -> str:
+        return "".join(rf"\x{byte:02x}" for byte in text.encode())
+
+    content, mark = F.col("content"), _BYTE_ORDER_MARK.encode()
+    unmarked = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
+    pieces = F.split(F.decode(unmarked, "ISO-8859-1"), bytes_pattern(line_end) if line_end else r"\r\n?|\n", -1)
+    return (
+        files.where((F.length(content) > 0) & (content != mark))
+        .select(*_file_columns(), pieces.alias("pieces"))
+        .withColumn("last", F.array_size("pieces") - 1)
+        .select("*", F.posexplode("pieces").alias("serial", "piece"))
+        .where((F.col("serial") < F.col("last")) | (F.col("piece") != ""))
+        .withColumn("line_text", F.encode("piece", "ISO-8859-1").cast("string"))
+        .drop("pieces", "last", "piece")
     )
 
 
+def _lines_as_read(spark: SparkSession, folder: str, line_end: str | None) -> DataFrame:
+    """Setting up the text reader takes longer than reading a small file, so it gets only large or compressed ones."""
+    is_plain = F.col("_metadata.file_name").rlike(r"\.(?:csv|txt)\z")
+    is_read_whole = is_plain & (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
+    files = _landed_files(spark, folder, "binaryFile")
+    lines = _lines_of_whole_files(files.where(is_read_whole), line_end)
+    if files.where(~is_read_whole).isEmpty():
+        return lines
+    texts = _landed_files(spark, folder, "text", lineSep=line_end).where(~is_read_whole)
+    serial = F.monotonically_increasing_id().alias("serial")
+    return lines.unionByName(texts.select(*_file_columns(), serial, F.col("value").alias("line_text")))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """A line's number is its place in its split plus the lines of the file's earlier splits."""
     file = ["upload_id", "first_line"]
@@ -85,7 +118,7 @@ def upload_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     task. The files are read once and staged for the length of the block, because the serial numbers that order
     their lines belong to one particular read.
     """
-    with staged(_lines_as_read(_landed_texts(spark, folder, line_end)), _SMALL_FILE_SETTINGS) as lines:
+    with staged(_lines_as_read(spark, folder, line_end), _SMALL_FILE_SETTINGS) as lines:
         yield _numbered(lines)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wardsight import schemas
-from wardsight.session import WIDE_ROW_SETTINGS, temporary_settings
+from wardsight.session import short_scan_tasks, temporary_settings
+from wardsight.sources.csv_writer import write_csv
 from wardsight.sources.files import Folder, file_landed_at
 from wardsight.sources.tables import spread
 
@@ -31,13 +32,6 @@ _CSV_READING = _CSV_DIALECT | {
     "mode": "FAILFAST",
 }
 
-# Values may hold line breaks, so a file can't be split between tasks and must stay small. Times keep their
-# microseconds, which Spark's default format would cut off.
-_CSV_WRITING = _CSV_DIALECT | {"maxRecordsPerFile": "100000", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-# Such files aren't split anyway, so compressing them costs no parallelism.
-_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "THREE"}
-
 
 class RawFormat(StrEnum):
     """How raw records are stored.
@@ -96,9 +90,15 @@ def _parquet_rows(reader: DataFrameReader | DataStreamReader, location: str) ->
     return reader.schema(schemas.RAW).parquet(location).select(schemas.RAW.names)
 
 
-def export_raw_csv(raw: DataFrame, folder: str, compressed: bool = False, append: bool = False) -> RawLayer:
-    """Write raw rows to a folder. Raw files are never replaced, so it must be new unless they are to be appended."""
-    options = _CSV_WRITING | (_COMPRESSION if compressed else {})
-    with temporary_settings(raw.sparkSession, WIDE_ROW_SETTINGS):
-        spread(raw.select(schemas.RAW.names)).write.options(**options).csv(folder, "append" if append else "error")
+def export_raw_csv(
+    raw: DataFrame, folder: str, compressed: bool = False, append: bool = False, level: str = "THREE"
+) -> RawLayer:
+    """Write raw rows to a folder. Raw files are never replaced, so it must be new unless they are to be appended.
+
+    The files aren't split between tasks anyway, so compressing them costs no parallelism. ``level`` is Hadoop's name
+    for a gzip level.
+    """
+    options = {"compression": "gzip", "zlib.compress.level": level} if compressed else {}
+    with temporary_settings(raw.sparkSession, short_scan_tasks(raw.sparkSession)):
+        write_csv(spread(raw.select(schemas.RAW.names)), folder, options, append)
     return RawLayer(folder)
