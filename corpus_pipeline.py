@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from wardsight.llm.jaccard_join import drop_near_duplicates
 from wardsight.llm.packing import pack_documents
 from wardsight.llm.quality_rules import apply_quality_rules, learn_quality_rules
-from wardsight.llm.repeated_spans import remove_repeated_spans
+from wardsight.llm.repeated_spans import PASSAGE_WORDS, remove_repeated_spans
 from wardsight.llm.tables import packing_vocabulary, read_table, training_labels
 from wardsight.llm.toxicity import learn_toxicity, score_toxicity
 from wardsight.sources.workspace import work_folder
 
-# More than 50 words are a passage, even if they are too short to reach the length in bytes that makes one.
-PASSAGE_WORDS = 51
-
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator reads, and the whole ``document``, whose columns are then safe from those it adds."""

@@ -19,7 +19,7 @@ from wardsight.llm.repeated_spans import remove_repeated_spans
 STRINGS = st.lists(st.text("ab", max_size=40).map(str.encode), min_size=1, max_size=6)
 
 
-def spans_by_brute_force(strings: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+def spans_by_brute_force(strings: list[bytes | tuple], length: int) -> list[list[tuple[int, int]]]:
     counts = Counter(data[start : start + length] for data in strings for start in range(len(data) - length + 1))
     result = []
     for data in strings:
@@ -31,6 +31,10 @@ def spans_by_brute_force(strings: list[bytes], length: int) -> list[list[tuple[i
     return result
 
 
+def word_runs_by_brute_force(strings: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+    return spans_by_brute_force([tuple(data.split()) for data in strings], length)
+
+
 def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     for start, end in reversed(spans):
         data = data[:start] + data[end:]
@@ -64,6 +68,17 @@ def test_repeats_in_one_task_match_brute_force(strings, length):
     assert found == spans_by_brute_force(strings, length)
 
 
+@given(st.dictionaries(st.text("ab", max_size=40).map(str.encode), st.integers(1, 3), min_size=1), st.integers(1, 9))
+@settings(deadline=None, max_examples=300)
+def test_counted_copies_repeat_like_copies_that_are_written_out(copies, length):
+    strings, covered = list(copies), [bytearray(len(data)) for data in copies]
+    for number, start, end in zip(*repeats(*bytes_of(pa.array(strings)), length, np.array([*copies.values()]))):
+        covered[number][start:end] = b"x" * (end - start)
+    found = [[match.span() for match in re.finditer(b"x+", marks)] for marks in covered]
+    others = [data for data in strings for _ in range(copies[data] - 1)]
+    assert found == spans_by_brute_force(strings + others, length)[: len(strings)]
+
+
 @pytest.mark.parametrize("choices", [1, 5, 30])
 def test_every_window_lies_in_one_segment_whose_anchor_it_decides(choices):
     strings = [prose(seed % 3, 300 * seed, vocabulary=2).encode() for seed in range(14)] + [b"", b"a" * 200]
@@ -112,9 +127,36 @@ def test_query_on_sample_documents(spark):
         for row, data, spans in zip(rows, strings, spans_by_brute_force(strings, 400))
         for kept in [without(data, spans)]
     ]
+    passages = [(len(runs), sum(end - start for start, end in runs)) for runs in word_runs_by_brute_force(strings, 51)]
+    expected = [by_bytes + by_words for by_bytes, by_words in zip(expected, passages, strict=True)]
     assert_rows(queries.repeated_passages(spark, folder), expected)
 
 
+def test_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    passage, too_few = f"{prose(0, 50)} né", prose(1, 50)
+    assert len(passage.encode()) < 400
+    texts = [f"a {passage} b", passage.replace(" ", "\n"), f"c {too_few} d", f"e {too_few} f", "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (number, len(data), 0, 0, hashlib.sha256(data).hexdigest(), passages, 51 * passages)
+        for number, (text, passages) in enumerate(zip(texts, [1, 1, 0, 0, 0, 0]))
+        for data in [(text or "").encode()]
+    ]
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
+def test_marked_words_match_brute_force_on_odd_rows_and_crowded_anchors(spark, few_partitions, monkeypatch):
+    monkeypatch.setattr("wardsight.llm.repeated_spans.MAX_ANCHOR_BYTES", 1000)
+    passage = prose(0, 30)
+    texts = [*ODD_TEXTS, *(edited(passage, seed, 2) for seed in range(60)), "la " * 13, "le " * 12]
+    same_ids = [(None, prose(1, 20)), (None, prose(2, 20)), (500, prose(3, 12)), (500, prose(3, 12))]
+    rows = with_clutter(documents(spark, [*texts, *same_ids]), "repeated_words")
+    found = remove_repeated_spans(rows, mark_words=12).collect()
+    assert len(found) == len(texts) + len(same_ids)
+    expected = word_runs_by_brute_force([(row.text or "").encode() for row in found], 12)
+    assert [[tuple(run) for run in row.repeated_words] for row in found] == expected
+
+
 def test_kept_text_loses_only_the_characters_that_a_span_runs_through(spark):
     passage = "a passage that comes again"
     # Each pair of faces shares its last or its first bytes, so the span reaches into them.

@@ -88,16 +88,23 @@ def common_prefix_lengths(transform: np.ndarray, limit: int) -> np.ndarray:
     return lengths[:size]
 
 
-def repeats(data: np.ndarray, bounds: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """String number, start and end of stretches, possibly overlapping, that cover all repeats of ``min_length``."""
+def repeats(
+    data: np.ndarray, bounds: np.ndarray, min_length: int, copies: np.ndarray | int = 1
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String number, start and end of stretches, possibly overlapping, that cover all repeats of ``min_length``.
+
+    The symbols are unsigned integers. Each suffix counts as often as its string has ``copies``.
+    """
     count = len(bounds) - 1
+    alphabet, data = (range(256), data) if data.itemsize == 1 else np.unique(data, return_inverse=True)
     # Each string ends in a symbol of its own, so no match runs across two.
-    symbols = np.insert(data.astype(np.min_scalar_type(count + 255)) + count, bounds[1:], np.arange(count))
+    symbols = np.insert(data.astype(np.min_scalar_type(count + len(alphabet))) + count, bounds[1:], np.arange(count))
     order = suffix_array(symbols)
     continues = common_prefix_lengths(symbols[order - 1], min_length) == min_length
     is_repeated = np.zeros(len(symbols), bool)
     is_repeated[order[continues | np.roll(continues, -1)]] = True
+    origins, windows = bounds[:-1] + np.arange(count), np.maximum(np.diff(bounds) - min_length + 1, 0)
+    is_repeated[ranges(origins, windows * (copies > 1))] = True
     firsts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-    origins = bounds[:-1] + np.arange(count)
     strings = np.searchsorted(origins, firsts, "right") - 1
     return strings, firsts - origins[strings], ends - origins[strings] + min_length - 1

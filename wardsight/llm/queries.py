@@ -16,7 +16,7 @@ from wardsight.llm.labels import is_held_out
 from wardsight.llm.licence_scan import scan_licences
 from wardsight.llm.packing import pack_documents
 from wardsight.llm.quality_rules import apply_quality_rules, learn_quality_rules
-from wardsight.llm.repeated_spans import remove_repeated_spans
+from wardsight.llm.repeated_spans import PASSAGE_WORDS, remove_repeated_spans
 from wardsight.llm.segmentation import encode_n_best
 from wardsight.llm.tables import packing_vocabulary, read_table, training_labels
 from wardsight.llm.token_ids import tokenizer_file
@@ -62,15 +62,24 @@ SELECT doc_id, size AS n_shingles, min(one) AS component_id FROM sizes JOIN reac
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of what is left without them."""
-    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
-    removed = F.aggregate("repeated_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of what is left without them.
+
+    ``n_passages`` and ``n_passage_words`` count the repeated passages of over 50 words and the words in them, also
+    where they have too few bytes to be removed.
+    """
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"), mark_words=PASSAGE_WORDS)
+    removed, passage_words = (
+        F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+        for spans in ("repeated_spans", "repeated_words")
+    )
     return cleaned.select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("repeated_words").cast("long").alias("n_passages"),
+        passage_words.alias("n_passage_words"),
     )
 
 

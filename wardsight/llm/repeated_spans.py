@@ -1,8 +1,8 @@
 """Removing every long byte string that occurs more than once in a corpus.
 
 No machine can sort all suffixes of a corpus, and none has to. Texts are cut into segments such that two occurrences
-of a string lie in segments with the same anchor. Segments that share an anchor meet in a task, with at most two
-copies of each, and the Burrows-Wheeler transform of a few hundred kilobytes of them shows which bytes repeat. An
+of a string lie in segments with the same anchor. Segments that share an anchor meet in a task, each once with its
+number of copies, and the Burrows-Wheeler transform of a few hundred kilobytes of them shows which bytes repeat. An
 anchor with too many different segments, as at the edge of a very common passage, is split by longer anchors.
 """
 
@@ -26,6 +26,9 @@ from wardsight.sources.workspace import materialize
 MIN_LENGTH = 400
 LONGEST_MIN_LENGTH = 100_000
 
+# More than 50 words are a passage, even if they are too short to reach the length in bytes that makes one.
+PASSAGE_WORDS = 51
+
 # One transform takes whole anchors up to about the first size, and an anchor is split beyond the second.
 TRANSFORM_BYTES = 150_000
 MAX_ANCHOR_BYTES = 500_000
@@ -36,15 +39,21 @@ _REFINEMENT = 16
 # The lowest and highest byte that continues a UTF-8 character.
 _CONTINUATION_BYTES = (b"\x80", b"\xbf")
 
-# To find runs of words, each word is replaced by four ASCII bytes of its hash.
+# To find runs of words, each word is replaced by one symbol: four ASCII bytes of its hash.
 _WORD = re.compile(rb"\S+")
 _CODE_BYTES, _CODE_MASK = 4, 0x7F7F7F7F
 
 
-def _segments(strings: DataFrame, anchoring: Anchoring) -> DataFrame:
+def _symbols_of(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All strings in a row as symbols of ``width`` bytes, and the strings' bounds in them."""
+    data, bounds = bytes_of(strings)
+    return data.view(f"u{width}"), bounds // width
+
+
+def _segments(strings: DataFrame, anchoring: Anchoring, width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["bytes"])):
-            data, bounds = bytes_of(part["bytes"])
+            data, bounds = _symbols_of(part["bytes"], width)
             owners, starts, ends, anchors = anchoring.segments(data, bounds)
             view = memoryview(data)
             yield {
@@ -71,51 +80,62 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
     yield from rest
 
 
-def _transformed(segments: DataFrame, min_length: int) -> DataFrame:
+def _transformed(segments: DataFrame, min_length: int, width: int) -> DataFrame:
     """``digest``, ``start`` and ``end`` of the stretches of each segment that occur again."""
     size = TRANSFORM_BYTES
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for different in _whole_anchors(batches, size):
-            # Two copies of a segment show all that more would.
-            portion = pa.concat_batches([different, different.filter(pc.greater(different["copies"], 1))])
-            owners, starts, ends = repeats(*bytes_of(portion["bytes"]), min_length)
+        for portion in _whole_anchors(batches, size):
+            data, bounds = _symbols_of(portion["bytes"], width)
+            owners, starts, ends = repeats(data, bounds, min_length, portion["copies"].to_numpy())
             yield {"digest": portion["digest"].take(owners), "start": starts, "end": ends}
 
     by_anchor = segments.repartition("anchor").dropDuplicates(["anchor", "digest"]).sortWithinPartitions("anchor")
     return map_batches(by_anchor, search, "digest binary, start int, end int")
 
 
-def _repeats(stages: Stages, strings: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """``key``, ``start`` and ``end`` of stretches, possibly overlapping, that cover all repeated windows."""
-    segments = stages.store(_segments(strings, anchoring))
+def _with_shared_anchor(stages: Stages, segments: DataFrame) -> DataFrame:
+    """The segments whose anchor occurs again, stored. No other can hold a repeat."""
+    with staging(segments.sparkSession) as scratch:
+        segments = scratch.store(segments)
+        counts = segments.groupBy("anchor").agg(F.sum("copies").alias("segments"))
+        shared = scratch.store(counts.where(F.col("segments") > 1).select("anchor"))
+        return stages.store(segments.join(shared, "anchor", "semi"))
+
+
+def _repeats(stages: Stages, strings: DataFrame, anchoring: Anchoring, width: int = 1) -> DataFrame:
+    """``key``, ``start`` and ``end`` of stretches, possibly overlapping, that cover all repeated windows.
+
+    Windows and places are counted in symbols of ``width`` bytes.
+    """
+    segments = _with_shared_anchor(stages, _segments(strings, anchoring, width))
     different = stages.store(
         segments.groupBy("anchor", "digest", "length").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("key", "offset")).alias("source")
         )
     )
-    loads = different.groupBy("anchor").agg(F.sum("copies").alias("segments"), F.sum("length").alias("load"))
+    loads = different.groupBy("anchor").agg((F.sum("length") * width).alias("load"))
     # With a single choice, an anchor is a whole window and can't be refined.
     is_crowded = (F.col("load") > MAX_ANCHOR_BYTES) & F.lit(anchoring.choices > 1)
     shared, crowded = stages.measure(
-        different.join(stages.store(loads.where(F.col("segments") > 1)), "anchor")
+        different.join(stages.store(loads), "anchor")
         .join(strings.drop("copies"), F.col("source.key") == F.col("key"))
-        .withColumn("bytes", F.substring("bytes", F.col("source.offset") + 1, "length"))
+        .withColumn("bytes", F.substring("bytes", F.col("source.offset") * width + 1, F.col("length") * width))
         .select("anchor", "digest", "copies", "bytes", is_crowded.alias("is_crowded")),
         F.col("is_crowded"),
     )
-    found = _transformed(shared.where(~F.col("is_crowded")), anchoring.window)
+    found = _transformed(shared.where(~F.col("is_crowded")), anchoring.window, width)
     if crowded:
         finer = Anchoring(anchoring.window, max(anchoring.choices // _REFINEMENT, 1))
         to_split = shared.where("is_crowded").select(F.col("digest").alias("key"), "bytes", "copies")
-        found = found.union(_repeats(stages, stages.store(to_split.distinct()), finer))
+        found = found.union(_repeats(stages, stages.store(to_split.distinct()), finer, width))
 
     start, end = (F.col("offset") + F.col(name) for name in ("start", "end"))
     return segments.join(stages.store(found), "digest").select("key", start.alias("start"), end.alias("end"))
 
 
-def _merged(stretches: DataFrame) -> DataFrame:
-    """Per key, the maximal runs that its stretches cover, in order."""
+def _merged(stretches: DataFrame, name: str) -> DataFrame:
+    """Per key, the maximal runs that its stretches cover, in order, as a column of that name."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     opens_run = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -124,7 +144,7 @@ def _merged(stretches: DataFrame) -> DataFrame:
         .groupBy("key", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy("key")
-        .agg(F.array_sort(F.collect_list("span")).alias("repeated_spans"))
+        .agg(F.array_sort(F.collect_list("span")).alias(name))
     )
 
 
@@ -133,7 +153,7 @@ def _anchoring(window: int) -> Anchoring:
 
 
 def _repeated_words(strings: DataFrame, min_words: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of the bytes that runs of ``min_words`` words cover if they occur again."""
+    """Per key, as ``repeated_words``, the stretches of words that runs of ``min_words`` cover if they occur again."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["bytes"])):
@@ -141,21 +161,27 @@ def _repeated_words(strings: DataFrame, min_words: int) -> DataFrame:
             codes = strings_of((words.gram_hashes(1) & _CODE_MASK).astype(np.uint32), words.bounds)
             yield {"key": part["key"], "bytes": codes.cast(pa.binary()), "copies": part["copies"].cast(pa.int64())}
 
+    with staging(strings.sparkSession) as stages:
+        coded = stages.store(map_batches(strings, encode, "key binary, bytes binary, copies long"))
+        return materialize(_merged(_repeats(stages, coded, _anchoring(min_words), _CODE_BYTES), "repeated_words"))
+
+
+def _bytes_of_repeated_words(strings: DataFrame, min_words: int) -> DataFrame:
+    """``key``, ``start`` and ``end`` of the bytes that runs of ``min_words`` words cover if they occur again."""
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             found = {"key": [], "start": [], "end": []}
             for row in batch.to_pylist():
                 words = list(_WORD.finditer(row["bytes"]))
-                for span in row["repeated_spans"]:
-                    # A span may reach a byte or two into the codes of its neighbours by chance.
-                    if run := words[-(-span["start"] // _CODE_BYTES) : span["end"] // _CODE_BYTES]:
-                        for name, value in zip(found, (row["key"], run[0].start(), run[-1].end())):
-                            found[name].append(value)
+                for span in row["repeated_words"]:
+                    run = words[span["start"] : span["end"]]
+                    for name, value in zip(found, (row["key"], run[0].start(), run[-1].end())):
+                        found[name].append(value)
             yield found
 
+    runs = _repeated_words(strings, min_words)
     with staging(strings.sparkSession) as stages:
-        coded = stages.store(map_batches(strings, encode, "key binary, bytes binary, copies long"))
-        runs = stages.store(_merged(_repeats(stages, coded, _anchoring(_CODE_BYTES * min_words))))
         located = map_batches(strings.join(runs, "key"), locate, "key binary, start int, end int")
         return materialize(stages.store(located))
 
@@ -181,7 +207,9 @@ def _kept(content: Column, spans: Column, whole_characters: bool = False) -> Col
     return F.array_join(F.flatten(F.transform(F.array(content), parts)), "")
 
 
-def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH, min_words: int = 0) -> DataFrame:
+def remove_repeated_spans(
+    documents: DataFrame, min_length: int = MIN_LENGTH, min_words: int = 0, mark_words: int = 0
+) -> DataFrame:
     """Find each byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
     All occurrences count, also overlapping ones and those within one text; no match runs across two texts. With
@@ -191,14 +219,17 @@ def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH, mi
     - ``repeated_spans``: the maximal runs of such bytes, as ``start`` and exclusive ``end`` in the UTF-8 text.
     - ``kept_bytes``: exactly the other bytes.
     - ``kept_text``: the same as valid text, without the remains of characters that a span's edge runs through.
+    - ``repeated_words``, only with ``mark_words``: the maximal stretches that repeated runs of that many words cover,
+      as ``start`` and exclusive ``end`` among the text's words. Marking them removes nothing.
 
     A null text is empty, but its ``kept_text`` stays null. Every row is returned. Repeated rows are repeats of each
-    other, and ids may be null or shared. Columns of the three names are replaced; others stay.
+    other, and ids may be null or shared. Columns of the added names are replaced; others stay.
     """
     if not 1 <= min_length <= LONGEST_MIN_LENGTH:
         raise ValueError(f"min_length must be between 1 and {LONGEST_MIN_LENGTH}.")
-    if not 0 <= min_words <= LONGEST_MIN_LENGTH // _CODE_BYTES:
-        raise ValueError(f"min_words must be between 0 and {LONGEST_MIN_LENGTH // _CODE_BYTES}.")
+    for name, words in (("min_words", min_words), ("mark_words", mark_words)):
+        if not 0 <= words <= LONGEST_MIN_LENGTH // _CODE_BYTES:
+            raise ValueError(f"{name} must be between 0 and {LONGEST_MIN_LENGTH // _CODE_BYTES}.")
     content = F.coalesce("text", F.lit("")).cast("binary")
     # With the id in it, the key spreads the copies of a text over all partitions.
     key = F.unhex(F.md5(F.concat(F.xxhash64("doc_id").cast("string").cast("binary"), F.lit(b" "), content)))
@@ -207,12 +238,15 @@ def remove_repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH, mi
         long_enough = documents.where(F.octet_length("text") >= least_bytes)
         return long_enough.select(key.alias("key"), content.alias("bytes"), F.lit(1).alias("copies"))
 
-    by_words = _repeated_words(strings(2 * min_words - 1), min_words) if min_words else None
+    runs = _repeated_words(strings(2 * mark_words - 1), mark_words) if mark_words else None
+    by_words = _bytes_of_repeated_words(strings(2 * min_words - 1), min_words) if min_words else None
     with staging(documents.sparkSession) as stages:
         by_bytes = _repeats(stages, strings(min_length), _anchoring(min_length))
-        spans = materialize(_merged(by_bytes.union(by_words) if min_words else by_bytes))
+        spans = materialize(_merged(by_bytes.union(by_words) if min_words else by_bytes, "repeated_spans"))
 
     marked = attach(documents, key, spans).withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
+    if mark_words:
+        marked = attach(marked, key, runs).withColumn("repeated_words", F.coalesce("repeated_words", F.array()))
     kept_bytes = _kept(content, F.col("repeated_spans")).cast("binary")
     cut_text = F.make_valid_utf8(_kept(content, F.col("repeated_spans"), whole_characters=True))
     kept_text = F.when(F.size("repeated_spans") > 0, cut_text).otherwise(F.col("text"))
