@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,12 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clutter
 from tests.support import assert_rows, sample_data, stored_rows
-from wardsight.llm import queries
+from wardsight.llm import queries, repeated_spans
 from wardsight.llm.anchors import Anchoring
 from wardsight.llm.batches import bytes_of
 from wardsight.llm.burrows_wheeler import common_prefix_lengths, repeats, suffix_array
 from wardsight.llm.repeated_spans import remove_repeated_spans
+from wardsight.llm.words import word_hashes
 
 STRINGS = st.lists(st.text("ab", max_size=40).map(str.encode), min_size=1, max_size=6)
 
@@ -58,6 +60,21 @@ def test_the_transform_of_a_known_word():
     assert common_prefix_lengths(symbols[order - 1], 2).tolist() == [0, 0, 1, 2, 0, 0, 2]
 
 
+@given(st.lists(st.none() | st.text("aaabé\0\x08\x0e\xa0 \t\n\x0b\x0c\r", max_size=60), max_size=6))
+@settings(deadline=None, max_examples=300)
+def test_words_are_hashed_alike_wherever_they_stand(texts):
+    words = [(text or "").encode().split() for text in texts]
+    hashes, bounds = word_hashes(pa.array(["skipped", *texts], pa.string())[1:])
+    assert np.diff(bounds).tolist() == [len(own) for own in words]
+    assert hashes.tolist() == [word_hashes(pa.array([word]))[0].item() for own in words for word in own]
+
+
+def test_every_byte_of_a_word_and_their_order_count_in_its_hash():
+    words = {b"\0" * before + b"b" + b"\0" * after for before in range(30) for after in range(30)}
+    words |= {b"".join(parts) for parts in permutations([b"a" * 8, b"b" * 8, b"c" * 8, b"d" * 8])}
+    assert len(set(word_hashes(pa.array(words))[0])) == len(words)
+
+
 @given(STRINGS, st.integers(1, 9))
 @settings(deadline=None, max_examples=300)
 def test_repeats_in_one_task_match_brute_force(strings, length):
@@ -107,6 +124,20 @@ def test_crowded_anchors_are_split_without_loss(spark, monkeypatch):
     assert_exact(documents(spark, [*texts, *(edited(passage, seed, 2) for seed in range(40)), *[passage] * 60]), 60)
 
 
+def test_only_segments_that_differ_from_another_of_their_anchor_are_sorted(spark, monkeypatch):
+    transformed, handed = repeated_spans._transformed, []
+
+    def recording(segments, *arguments):
+        handed.extend(bytes(row.bytes) for row in segments.collect())
+        return transformed(segments, *arguments)
+
+    monkeypatch.setattr(repeated_spans, "_transformed", recording)
+    copied, varied = prose(0, 500), prose(1, 500)
+    assert_exact(documents(spark, [copied, copied, varied, varied, edited(varied, 0, 3)]), 400)
+    assert any(segment in varied.encode() for segment in handed)
+    assert not any(segment in copied.encode() for segment in handed)
+
+
 def test_kept_text_has_no_broken_characters(spark):
     texts = ["1ä-shared-é2", "3Ĥ-shared-è4", None]
     rows = remove_repeated_spans(documents(spark, texts), 8).orderBy("doc_id").collect()

@@ -58,7 +58,8 @@ class Anchoring:
     def segments(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """For the strings between the bounds: each segment's string, its start and end in the data, and its anchor."""
         changes, anchors = self._changes(data)
-        cuts = np.union1d(changes, bounds)
+        cuts = np.insert(changes, np.searchsorted(changes, bounds), bounds)
+        cuts = cuts[run_starts(cuts)]
         strings = np.searchsorted(bounds, cuts[:-1], "right") - 1
         starts, ends = cuts[:-1], np.minimum(cuts[1:] - 1 + self.window, bounds[strings + 1])
         whole = ends - starts >= self.window

@@ -42,17 +42,18 @@ class BackwardSearch:
     """Extends strings to the left. A string is given as the interval of the sorted suffixes that begin with it."""
 
     def __init__(self, transform: np.ndarray):
-        size = len(transform)
-        by_symbol = np.argsort(transform, kind="stable")
-        self._last_to_first = np.empty(size, np.int32)
-        self._last_to_first[by_symbol] = np.arange(size)
-        # For each row, the nearest rows above and below that have its symbol.
-        firsts = run_starts(transform[by_symbol])
-        self._above = np.where(firsts, -1, np.roll(by_symbol, 1)).astype(np.int32)[self._last_to_first]
-        self._below = np.where(np.roll(firsts, -1), size, np.roll(by_symbol, -1)).astype(np.int32)[self._last_to_first]
-        starts = run_starts(transform)
-        self._run_of = np.cumsum(starts, dtype=np.int32) - 1
-        self._run_bounds = np.append(np.flatnonzero(starts), size)
+        size, opens_run = len(transform), run_starts(transform)
+        self._run_of = np.cumsum(opens_run) - 1
+        self._tops = np.flatnonzero(opens_run)
+        self._ends = np.append(self._tops[1:], size)
+        by_symbol = np.argsort(transform[self._tops], kind="stable")
+        tops, ends = self._tops[by_symbol], self._ends[by_symbol]
+        firsts = run_starts(transform[tops])
+        # For each run, how far a step to the left moves its rows, and the nearest rows above and below with its symbol.
+        self._shift, self._above, self._below = np.empty((3, len(tops)), np.int64)
+        self._shift[by_symbol] = np.cumsum(ends - tops) - ends
+        self._above[by_symbol] = np.where(firsts, -1, np.roll(ends, 1) - 1)
+        self._below[by_symbol] = np.where(np.roll(firsts, -1), size, np.roll(tops, -1))
 
     def extensions(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The intervals of all strings that are one symbol longer than those of some disjoint intervals.
@@ -61,11 +62,16 @@ class BackwardSearch:
         the start of its extension, and its last run the end.
         """
         first_runs = self._run_of[lows]
-        counts = self._run_of[highs - 1] - first_runs + 1
-        runs, lows, highs = ranges(first_runs, counts), np.repeat(lows, counts), np.repeat(highs, counts)
-        tops, bottoms = np.maximum(self._run_bounds[runs], lows), np.minimum(self._run_bounds[runs + 1], highs) - 1
-        tops, bottoms = tops[self._above[tops] < lows], bottoms[self._below[bottoms] >= highs]
-        return np.sort(self._last_to_first[tops]), np.sort(self._last_to_first[bottoms]) + 1
+        end_runs = self._run_of[highs - 1] + 1
+        counts = end_runs - first_runs
+        runs = (end_runs - counts.cumsum()).repeat(counts)
+        runs += np.arange(len(runs))
+        lows, highs, shifts = lows.repeat(counts), highs.repeat(counts), self._shift[runs]
+        starts = (np.maximum(self._tops[runs], lows) + shifts).compress(self._above[runs] < lows)
+        ends = (np.minimum(self._ends[runs], highs) + shifts).compress(self._below[runs] >= highs)
+        starts.sort()
+        ends.sort()
+        return starts, ends
 
 
 def common_prefix_lengths(transform: np.ndarray, limit: int) -> np.ndarray:

@@ -3,24 +3,26 @@
 No machine can sort all suffixes of a corpus, and none has to. Texts are cut into segments such that two occurrences
 of a string lie in segments with the same anchor. Segments that share an anchor meet in a task, each once with its
 number of copies, and the Burrows-Wheeler transform of a few hundred kilobytes of them shows which bytes repeat. An
-anchor with too many different segments, as at the edge of a very common passage, is split by longer anchors.
+anchor with too many different segments, as at the edge of a very common passage, is split by longer anchors. One
+whose segments are all copies of each other leaves nothing to compare, so its bytes are neither fetched nor sorted.
 """
 
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from wardsight.llm.anchors import Anchoring
 from wardsight.llm.batches import Columns, bounds_of, bytes_of, map_batches, run_starts, slices, strings_of
 from wardsight.llm.burrows_wheeler import repeats
 from wardsight.llm.staging import Stages, attach, staging
-from wardsight.llm.words import Words
+from wardsight.llm.words import word_hashes
 from wardsight.sources.workspace import materialize
 
 MIN_LENGTH = 400
@@ -43,6 +45,12 @@ _CONTINUATION_BYTES = (b"\x80", b"\xbf")
 _WORD = re.compile(rb"\S+")
 _CODE_BYTES, _CODE_MASK = 4, 0x7F7F7F7F
 
+# Words are hashed in slices of text whose arrays stay in the processor's cache.
+_HASHING_BYTES = 2**18
+
+# Segments are copies of each other if both of these 64-bit hashes are equal.
+_SEGMENT = ["anchor", "digest"]
+
 
 def _symbols_of(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """All strings in a row as symbols of ``width`` bytes, and the strings' bounds in them."""
@@ -55,17 +63,19 @@ def _segments(strings: DataFrame, anchoring: Anchoring, width: int) -> DataFrame
         for part in (batch[rows] for batch in batches for rows in slices(batch["bytes"])):
             data, bounds = _symbols_of(part["bytes"], width)
             owners, starts, ends, anchors = anchoring.segments(data, bounds)
-            view = memoryview(data)
+            content, places = data.tobytes(), zip((starts * width).tolist(), (ends * width).tolist())
+            digests = np.array([xxh3_64_intdigest(content[start:end]) for start, end in places], np.uint64)
             yield {
                 "key": part["key"].take(owners),
                 "copies": part["copies"].take(owners),
                 "offset": starts - bounds[owners],
                 "length": ends - starts,
                 "anchor": anchors,
-                "digest": [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())],
+                "digest": digests.view(np.int64),
             }
 
-    return map_batches(strings, cut, "key binary, copies long, offset int, length int, anchor long, digest binary")
+    key_type = strings.schema["key"].dataType.simpleString()
+    return map_batches(strings, cut, f"key {key_type}, copies long, offset int, length int, anchor long, digest long")
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -80,27 +90,38 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
     yield from rest
 
 
-def _transformed(segments: DataFrame, min_length: int, width: int) -> DataFrame:
-    """``digest``, ``start`` and ``end`` of the stretches of each segment that occur again."""
+def _candidates(portions: Iterator[pa.RecordBatch], finer: Anchoring, width: int) -> Iterator[pa.RecordBatch]:
+    """The segments with a longer anchor that occurs again in their portion. No other can hold a repeat."""
+    for portion in portions:
+        owners, _, _, anchors = finer.segments(*_symbols_of(portion["bytes"], width))
+        may_repeat = portion["copies"].to_numpy() > 1
+        may_repeat[owners[pd.Index(anchors).duplicated(keep=False)]] = True
+        if may_repeat.any():
+            yield portion.filter(may_repeat)
+
+
+def _transformed(segments: DataFrame, finer: Anchoring, width: int) -> DataFrame:
+    """``anchor``, ``digest``, ``start`` and ``end`` of the stretches of each segment that occur again."""
     size = TRANSFORM_BYTES
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for portion in _whole_anchors(batches, size):
+        for portion in _whole_anchors(_candidates(_whole_anchors(batches, size), finer, width), size):
             data, bounds = _symbols_of(portion["bytes"], width)
-            owners, starts, ends = repeats(data, bounds, min_length, portion["copies"].to_numpy())
-            yield {"digest": portion["digest"].take(owners), "start": starts, "end": ends}
+            owners, starts, ends = repeats(data, bounds, finer.window, portion["copies"].to_numpy())
+            yield {name: portion[name].take(owners) for name in _SEGMENT} | {"start": starts, "end": ends}
 
-    by_anchor = segments.repartition("anchor").dropDuplicates(["anchor", "digest"]).sortWithinPartitions("anchor")
-    return map_batches(by_anchor, search, "digest binary, start int, end int")
+    by_anchor = segments.repartition("anchor").dropDuplicates(_SEGMENT).sortWithinPartitions("anchor")
+    return map_batches(by_anchor, search, "anchor long, digest long, start int, end int")
 
 
 def _with_shared_anchor(stages: Stages, segments: DataFrame) -> DataFrame:
-    """The segments whose anchor occurs again, stored. No other can hold a repeat."""
+    """The segments whose anchor occurs again, stored with whether it ``has_variants``. No other can hold a repeat."""
     with staging(segments.sparkSession) as scratch:
         segments = scratch.store(segments)
-        counts = segments.groupBy("anchor").agg(F.sum("copies").alias("segments"))
-        shared = scratch.store(counts.where(F.col("segments") > 1).select("anchor"))
-        return stages.store(segments.join(shared, "anchor", "semi"))
+        has_variants = (F.min("digest") < F.max("digest")).alias("has_variants")
+        counts = segments.groupBy("anchor").agg(F.sum("copies").alias("segments"), has_variants)
+        shared = scratch.store(counts.where(F.col("segments") > 1).drop("segments"))
+        return stages.store(segments.join(shared, "anchor"))
 
 
 def _repeats(stages: Stages, strings: DataFrame, anchoring: Anchoring, width: int = 1) -> DataFrame:
@@ -109,8 +130,9 @@ def _repeats(stages: Stages, strings: DataFrame, anchoring: Anchoring, width: in
     Windows and places are counted in symbols of ``width`` bytes.
     """
     segments = _with_shared_anchor(stages, _segments(strings, anchoring, width))
+    variants, alike = segments.where("has_variants"), segments.where(~F.col("has_variants"))
     different = stages.store(
-        segments.groupBy("anchor", "digest", "length").agg(
+        variants.groupBy(*_SEGMENT, "length").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("key", "offset")).alias("source")
         )
     )
@@ -124,14 +146,16 @@ def _repeats(stages: Stages, strings: DataFrame, anchoring: Anchoring, width: in
         .select("anchor", "digest", "copies", "bytes", is_crowded.alias("is_crowded")),
         F.col("is_crowded"),
     )
-    found = _transformed(shared.where(~F.col("is_crowded")), anchoring.window, width)
+    finer = Anchoring(anchoring.window, max(anchoring.choices // _REFINEMENT, 1))
+    found = _transformed(shared.where(~F.col("is_crowded")), finer, width)
     if crowded:
-        finer = Anchoring(anchoring.window, max(anchoring.choices // _REFINEMENT, 1))
-        to_split = shared.where("is_crowded").select(F.col("digest").alias("key"), "bytes", "copies")
-        found = found.union(_repeats(stages, stages.store(to_split.distinct()), finer, width))
+        to_split = shared.where("is_crowded").select(F.struct(*_SEGMENT).alias("key"), "bytes", "copies")
+        refined = _repeats(stages, stages.store(to_split.distinct()), finer, width)
+        found = found.union(refined.select("key.*", "start", "end"))
 
     start, end = (F.col("offset") + F.col(name) for name in ("start", "end"))
-    return segments.join(stages.store(found), "digest").select("key", start.alias("start"), end.alias("end"))
+    compared = variants.join(stages.store(found), _SEGMENT).select("key", start.alias("start"), end.alias("end"))
+    return compared.union(alike.select("key", "offset", F.col("offset") + F.col("length")))
 
 
 def _merged(stretches: DataFrame, name: str) -> DataFrame:
@@ -156,9 +180,9 @@ def _repeated_words(strings: DataFrame, min_words: int) -> DataFrame:
     """Per key, as ``repeated_words``, the stretches of words that runs of ``min_words`` cover if they occur again."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["bytes"])):
-            words = Words.of(part["bytes"].cast(pa.string(), safe=False))
-            codes = strings_of((words.gram_hashes(1) & _CODE_MASK).astype(np.uint32), words.bounds)
+        for part in (batch[rows] for batch in batches for rows in slices(batch["bytes"], _HASHING_BYTES)):
+            hashes, bounds = word_hashes(part["bytes"])
+            codes = strings_of(hashes & _CODE_MASK, bounds)
             yield {"key": part["key"], "bytes": codes.cast(pa.binary()), "copies": part["copies"].cast(pa.int64())}
 
     with staging(strings.sparkSession) as stages:

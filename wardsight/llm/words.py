@@ -14,6 +14,9 @@ from wardsight.llm.batches import bounds_of, bytes_of, ranges
 # An odd number near 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# What keeps none to all of the eight bytes of a little-endian number.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of pairs of 64-bit values, in that order."""
@@ -38,6 +41,28 @@ def count_words(texts: pa.Array) -> int:
     return int(np.count_nonzero(may_start[:-1] & ~is_space))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of each word that :meth:`Words.of` would find, and the texts' bounds in them.
+
+    The words are read where they stand, eight bytes at a time, which is much cheaper than building their vocabulary.
+    """
+    padded = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b" " * 8, b"")
+    data, bounds = bytes_of(padded)
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+    lengths = ends - starts
+    hashes = chained(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip"), lengths.view(np.uint64))
+
+    longer = np.flatnonzero(lengths > 8)
+    counts = (lengths[longer] - 1) // 8
+    before_end = 8 * ranges(np.ones_like(counts), counts)
+    rest = chained(eights[ends[longer].repeat(counts) - before_end], before_end.view(np.uint64))
+    # Mixed once more, or the sum would not depend on the order of a word's parts.
+    np.add.at(hashes, longer.repeat(counts), chained(rest, rest))
+    return (hashes >> np.uint64(32)).astype(np.uint32), np.searchsorted(starts, bounds)
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of several texts, in order.
